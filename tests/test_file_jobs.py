@@ -1,0 +1,165 @@
+"""The jobs on uploaded movie files, against Python's own CSV reader."""
+
+import re
+from typing import NamedTuple
+
+import pytest
+
+from tests.csv_model import ParsedFile, is_readable, parse_upload
+from tests.helpers import RUN, in_order, md5, rows_of, table_rows
+from vaultloom.jobs import files, loads, streams
+from vaultloom.jobs.common import model
+
+DECLARED = {field.name: field.type for field in model("movies").fields}
+COLUMNS = [*DECLARED, "casts", "directors", "writers"]
+ATTRIBUTES = ["movie_rank", "movie_year", "rating", "run_time", "tagline", "budget", "box_office"]
+AUDIT = (RUN.load_time, "movies", False, RUN.job_id)
+
+
+class Upload(NamedTuple):
+    id: int
+    row: dict
+    file: ParsedFile
+
+    @property
+    def is_plain(self) -> bool:
+        return [self.row[n] for n in ("codepage", "column_sep", "row_sep")] == ["UTF_8", ",", "\n"]
+
+    @property
+    def is_selected(self) -> bool:
+        return bool(re.fullmatch(r"input/movies_[^/]*\.csv", self.row["file_path"]))
+
+    @property
+    def missing(self) -> list[str]:
+        return [name for name in DECLARED if name not in self.file.header]
+
+    @property
+    def accepted(self) -> list[dict]:
+        sound = [] if self.missing else [r for r in self.file.records if not self.fault(r)]
+        return [{name: self.file.cell(record, name) for name in DECLARED} for record in sound]
+
+    def fault(self, record: list[str]) -> tuple | None:
+        if len(record) != len(self.file.header):
+            return "field_count", None, None
+        cells = ((name, self.file.cell(record, name)) for name in DECLARED)
+        bad = [(name, cell) for name, cell in cells if cell and not is_readable(cell, DECLARED[name])]
+        return ("bad_value", *bad[0]) if bad else None
+
+
+@pytest.fixture(scope="module")
+def uploads(larger_data_dir) -> list[Upload]:
+    rows = table_rows(larger_data_dir, "movie_files")
+    return [Upload(row["file_id"], row, parse_upload(row)) for row in rows]
+
+
+@pytest.fixture
+def result(spark, larger_data_dir):
+    return lambda job: rows_of(job(spark, larger_data_dir))
+
+
+def vault_of(uploads: list[Upload]) -> dict[tuple[str, str], str]:
+    """The greatest detail of each table and hash key."""
+    typed = {"INTEGER": int, "FLOAT": float, "STRING": str}
+    offers = []
+    for record in (record for upload in uploads for record in upload.accepted):
+        name, genre, cert = (
+            record[field] if (record[field] or "").strip(" ") else None
+            for field in ("movie_name", "genre", "certificate")
+        )
+        for hub, value in {"movie": name, "genre": genre, "cert": cert}.items():
+            if value:
+                offers.append((f"{hub}_hub", md5(value), value))
+            if value and name and hub != "movie":
+                parents = f"{md5(name)}|{md5(value)}"
+                offers.append((f"movie_{hub}_link", md5(f"{name}|{value}"), parents))
+        if name:
+            values = (record[field] and typed[DECLARED[field]](record[field]) for field in ATTRIBUTES)
+            offers.append(("movie_sat", md5(name), md5("|".join(map(str, values)))))
+    return {(table, key): detail for table, key, detail in sorted(offers)}
+
+
+@pytest.mark.parametrize(
+    ("job", "takes"),
+    [
+        (files.csv_scan, lambda upload: upload.is_plain and not upload.row["skip_rows"]),
+        (files.csv_dialect, lambda upload: not upload.is_plain),
+        (files.csv_skip_rows, lambda upload: upload.row["skip_rows"]),
+    ],
+)
+def test_scans(result, uploads, job, takes):
+    assert result(job) == in_order(
+        (upload.id, *(upload.file.cell(record, name) for name in COLUMNS))
+        for upload in filter(takes, uploads)
+        for record in upload.file.well_formed
+    )
+
+
+def test_csv_scan_pattern(result, uploads):
+    assert result(files.csv_scan_pattern) == sorted(
+        (number, row["file_path"], len(file.records), len(file.records) - len(file.well_formed))
+        for number, row, file in (upload for upload in uploads if upload.is_selected)
+    )
+
+
+def test_reject_rows(result, uploads):
+    expected = []
+    for upload in uploads:
+        faults = filter(None, map(upload.fault, upload.file.records))
+        faults = [("missing_field", upload.missing[0], None)] if upload.missing else faults
+        expected += [(upload.id, *fault) for fault in faults]
+    assert result(files.reject_rows) == in_order(expected)
+
+
+def test_header_drift_check(result, uploads):
+    expected = []
+    for upload in uploads:
+        expected += [(upload.id, name, "missing", None) for name in upload.missing]
+        for name in set(upload.file.header):
+            position = upload.file.header.index(name)
+            if COLUMNS[position : position + 1] != [name]:
+                finding = "moved" if name in COLUMNS else "unknown"
+                expected.append((upload.id, name, finding, position + 1))
+    assert result(files.header_drift_check) == in_order(expected)
+
+
+def test_infer_column_types(result, uploads):
+    expected = []
+    for number, _, file in uploads:
+        for name in set(file.header):
+            cells = list(filter(None, (file.cell(record, name) for record in file.well_formed)))
+            fits = [t for t in ("INTEGER", "FLOAT", "STRING") if all(is_readable(c, t) for c in cells)]
+            inferred = fits[0] if cells else "STRING"
+            expected.append((number, name, inferred, len(cells), len(file.well_formed) - len(cells)))
+    assert result(files.infer_column_types) == sorted(expected)
+
+
+def test_movie_hub_preview(result, uploads):
+    named = [upload.file for upload in uploads if "movie_name" in upload.file.header]
+    names = [file.cell(record, "movie_name") for file in named for record in file.well_formed]
+    assert result(loads.movie_hub_preview) == in_order((md5(str(n)), n, *AUDIT) for n in names)
+
+
+def test_movie_vault_load_and_its_second_run(spark, larger_data_dir, uploads, warehouse):
+    expected = sorted((*key, detail, *AUDIT) for key, detail in vault_of(uploads).items())
+    for _ in range(2):
+        assert rows_of(loads.movie_vault_load(spark, larger_data_dir, warehouse)) == expected
+
+
+def test_cloud_warehouse_load(result, uploads):
+    tables = [table for table, _ in vault_of([upload for upload in uploads if upload.is_selected])]
+    assert result(loads.cloud_warehouse_load) == [
+        (name, f"movies.{name}.json", tables.count(name), tables.count(name))
+        for name in sorted(set(tables))
+    ]
+
+
+def test_stream_file_intake(result, uploads):
+    assert result(streams.stream_file_intake) == sorted(
+        (
+            upload.id,
+            "refused" if upload.missing else "staged",
+            len(upload.accepted),
+            len(upload.file.records) - len(upload.accepted),
+        )
+        for upload in uploads
+    )

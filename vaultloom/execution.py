@@ -15,6 +15,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
+_TINY_INPUT_BYTES = 1 << 20
 
 
 def in_parallel(
@@ -34,13 +35,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` reads, from the file listing. It is huge if it is unknown."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan that has fewer files than the cluster has cores among all of them.
+    """Share a scan that has fewer splits than the cluster has cores among all of them.
 
-    A scan that already fills the cluster is returned as it is, without a shuffle.
+    A scan that already fills the cluster is returned as it is, and so is a tiny one.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    if input_bytes(rows) < _TINY_INPUT_BYTES or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores)
 
 
 @contextmanager

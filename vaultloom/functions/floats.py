@@ -7,61 +7,49 @@ shortest and only need plain notation. Outside that range the digits are worked
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 
-from vaultloom.functions.sql import quoted, with_columns
-
-# Shorter spellings of a fraction, shortest first. One digit matters for the tiniest doubles, and
-# the ceiling for powers of two, whose gap to the next double is wider above than below.
-_SHORTER = (
-    "bround(_fraction, 1)",
-    "bround(_fraction, 15)",
-    "bround(_fraction, 16)",
-    "ceil(_fraction, 16)",
-)
-
-
-def with_float_text(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the text of ``column`` as ``name``: ``9.0``, ``1e-05``, ``1.5e+16``, ``nan``, ``inf``."""
-    value = f"CAST({quoted(column)} AS DOUBLE)"
+def float_text(value: str) -> str:
+    """SQL for the text of a double: ``9.0``, ``1e-05``, ``1.5e+16``, ``nan``, ``-inf``."""
     size = f"abs({value})"
     plain = f"try_cast(try_cast({value} AS DECIMAL(38, 21)) AS STRING)"
-    digits = "trim(BOTH '0' FROM replace(CAST(_shortest AS STRING), '.', ''))"
-    text = f"""
-        CASE WHEN {size} = 0 OR {size} >= 1e-3 AND {size} < 1e7 THEN CAST({value} AS STRING)
+    return f"""
+        CASE WHEN {size} = 0 OR {size} >= 1e-3 AND {size} < 1e7 THEN string({value})
              WHEN {size} >= 1e-4 AND {size} < 1e16 THEN regexp_replace({plain}, '(?<![.])0+$', '')
-             WHEN _shortest IS NOT NULL THEN concat(
-                 IF({value} < 0, '-', ''),
-                 regexp_replace({digits}, '^(.)(.+)', '$1.$2'),
-                 format_string('e%+03d', _power - IF(_shortest < 1, 1, 0)))
-             WHEN isnan({value}) THEN 'nan'
-             WHEN {value} > 0 THEN 'inf'
-             WHEN {value} < 0 THEN '-inf'
+             WHEN {size} < double('inf') THEN IF({value} < 0, '-', '') || {_with_exponent(size)}
+             ELSE replace(replace(string({value}), 'Infinity', 'inf'), 'NaN', 'nan')
         END"""
-    spelled = with_columns(_with_shortest_digits(rows, size), {name: text})
-    return spelled.drop("_digits", "_fraction", "_power", "_shortest")
 
 
-def _with_shortest_digits(rows: DataFrame, size: str) -> DataFrame:
-    """Write very small and very large sizes as ``_shortest`` times ten to the ``_power``."""
+def _with_exponent(size: str) -> str:
+    """Spell a positive number as ``_fraction`` times ten to the ``_power``, and shorten that."""
+    # The ceiling matters for powers of two, whose gap to the next double is wider above than below.
+    shorter = (*(f"bround(_fraction, {places})" for places in range(1, 17)), "ceil(_fraction, 16)")
+    reads_back = f"_each -> double(concat(_each, 'E', _power)) = {size}"
+    digits = "trim(BOTH '0' FROM replace(string(_shortest), '.', ''))"
+    return _let(
+        _digits=_enough_digits(size),
+        _power="int(substring_index(_digits, 'E', -1)) + instr(_digits, '.') - 1",
+        _fraction="CAST('0.' || regexp_replace(_digits, '[.]|E.*', '') AS DECIMAL(38, 37))",
+        _shortest=f"""coalesce(
+            get(filter(array({", ".join(shorter)}), {reads_back}), 0), bround(_fraction, 17))""",
+        body=f"""regexp_replace({digits}, '^(.)(.+)', '$1.$2')
+            || format_string('e%+03d', _power - int(_shortest < 1))""",
+    )
+
+
+def _enough_digits(size: str) -> str:
+    """Text like ``12.5E7``. A large number is an integer, and is multiplied out exactly."""
     scale = f"pow(2, greatest(floor(log2({size})) - 60, 0))"
     factors = (f"CAST(bigint({part}) AS DECIMAL(19, 0))" for part in (f"{size} / {scale}", scale))
-    digits = f"""
-        CASE WHEN {size} >= 1e16 AND {size} < 1e36 THEN concat({" * ".join(factors)}, '.E0')
-             WHEN {size} > 0 AND {size} < 1e-4 OR {size} >= 1e36 AND {size} < double('inf')
-             THEN CAST({size} AS STRING)
-        END"""
-    fraction = "concat('0.', replace(substring_index(_digits, 'E', 1), '.', ''))"
-    reads_back = " ".join(
-        f"WHEN double(concat({shorter}, 'E', _power)) = {size} THEN {shorter}"
-        for shorter in _SHORTER
-    )
-    return (
-        rows.selectExpr("*", f"{digits} AS _digits")
-        .selectExpr(
-            "*",
-            f"CAST({fraction} AS DECIMAL(38, 37)) AS _fraction",
-            "int(substring_index(_digits, 'E', -1)) + instr(_digits, '.') - 1 AS _power",
-        )
-        .selectExpr("*", f"CASE {reads_back} ELSE bround(_fraction, 17) END AS _shortest")
-    )
+    return f"IF({size} >= 1e16 AND {size} < 1e36, concat({' * '.join(factors)}, '.E0'), string({size}))"
+
+
+def _let(body: str, **values: str) -> str:
+    """Name intermediate values in SQL, in order.
+
+    A lambda is evaluated only when it is reached and adds no generated code. Written out inline,
+    this rare path would make the method of the whole stage too large for the JVM to compile.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

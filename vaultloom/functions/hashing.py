@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from vaultloom.functions.floats import with_float_text
+from vaultloom.functions.floats import float_text
 from vaultloom.functions.sql import literal, quoted, require_columns, with_columns
 from vaultloom.functions.times import utc_wall_clock
 
@@ -23,12 +23,14 @@ NULL_TOKEN = "None"
 
 
 def value_text(value: str, data_type: T.DataType) -> str:
-    """The hashed text of a value. Floats have :func:`~.floats.with_float_text` instead."""
+    """SQL for the text under which a value is hashed."""
     match data_type:
         case T.StringType():
             return value
         case T.IntegralType() | T.DateType() | T.NullType():
             return f"CAST({value} AS STRING)"
+        case T.DoubleType() | T.FloatType():
+            return float_text(f"double({value})")
         case T.DecimalType(scale=0):
             return f"try_cast({value} AS STRING)"
         case T.DecimalType():
@@ -60,21 +62,14 @@ def add_hashes(
     covered = list(dict.fromkeys(name for columns in hashes.values() for name in columns))
     require_columns(rows, covered)
     schema = rows.schema
-    texts, helpers = {}, []
-    for name in covered:
-        if isinstance(schema[name].dataType, T.DoubleType | T.FloatType):
-            helpers.append(f"_text_{len(helpers)}")
-            rows = with_float_text(rows, name, helpers[-1])
-            texts[name] = helpers[-1]
-        else:
-            texts[name] = value_text(quoted(name), schema[name].dataType)
+    texts = {name: value_text(quoted(name), schema[name].dataType) for name in covered}
 
     def digest(columns: Sequence[str]) -> str:
         parts = ", ".join(f"coalesce({texts[name]}, {literal(null_token)})" for name in columns)
         return f"md5(concat_ws({literal(delimiter)}, {parts}))"
 
     added = {name: digest(columns) for name, columns in hashes.items() if columns}
-    return with_columns(rows, added).drop(*helpers)
+    return with_columns(rows, added)
 
 
 def add_fingerprint(rows: DataFrame, name: str, columns: Sequence[str] | None = None) -> DataFrame:

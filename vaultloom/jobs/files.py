@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.execution import cached
 from vaultloom.jobs.common import CREDIT_LISTS, RUN, landed_uploads, model, read_table, upload_model
 from vaultloom.plans.files import keep_rejects, reject_layout
 from vaultloom.sources.csv_files import pick_columns, read_records, well_formed
 from vaultloom.sources.files import list_files
 from vaultloom.sources.inspection import count_records, header_drift, infer_types, repeated_uploads
 from vaultloom.sources.landing import land_uploads
-from vaultloom.sources.rejects import read_source, split_rejects
-from vaultloom.storage import join_path, make_folder, temporary_folder
+from vaultloom.sources.rejects import accepted, read_source, rejects_to_keep
+from vaultloom.storage import join_path, make_folder, materialize, temporary_folder
 from vaultloom.warehouse import Warehouse
 
 _PLAIN_CSV = "codepage = 'UTF_8' AND column_sep = ',' AND row_sep = '\n'"
@@ -46,12 +45,11 @@ def reject_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     A refused file is reported once. The reject table keeps its records as well.
     """
     warehouse, movies = warehouse or Warehouse.scratch(spark), upload_model()
-    with temporary_folder(spark) as resources:
+    with temporary_folder(spark) as resources, temporary_folder(spark) as work:
         land_uploads(read_table(spark, data_dir, "movie_files"), resources)
-        with cached(read_source(spark, resources, movies)) as screened:
-            records, rejects = split_rejects(screened, movies.extraction.reject_procedure)
-            keep_rejects(warehouse, movies, rejects, RUN)
-            warehouse.save(*movies.side_table("accepted"), records)
+        screened = materialize(read_source(spark, resources, movies), work)
+        keep_rejects(warehouse, movies, rejects_to_keep(screened, "quarantine"), RUN)
+        warehouse.save(*movies.side_table("accepted"), accepted(screened))
     kept = warehouse.read(reject_layout(movies))
     reported = kept.where("reason != 'missing_field' OR record IS NULL")
     return reported.select("file_id", "reason", "field_name", "cell")

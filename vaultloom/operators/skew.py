@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultloom.execution import input_bytes
 from vaultloom.functions.sql import literal, name_list, one_of
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.vaultloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_BYTES_PER_ROW = 100
 
 BROADCAST_ROWS = 200_000
 
@@ -60,8 +62,11 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that would fill more than half a task's fair share.
 
     There are at most twice as many of them as tasks, whatever the size of ``rows``. Only the key
-    columns are read, so ``rows`` should be cheap to compute up to those.
+    columns are read, so ``rows`` should be cheap to compute up to those. An input that one
+    task handles with ease is not sampled at all.
     """
+    if input_bytes(rows) < _hot_key_rows(rows) * _BYTES_PER_ROW:
+        return HotKeys(keys, {})
     most = 2 * shuffle_tasks(rows.sparkSession)
     least_rows = min(_SAMPLED_ROWS_PER_HOT_KEY, _hot_key_rows(rows))
     counted = key_sample(rows).selectExpr(f"{_key_hash(keys)} AS key").rollup("key").count()

@@ -23,6 +23,7 @@ from vaultloom.operators.skew import HotKeys, find_hot_keys, key_sample, shuffle
 Step = Callable[[DataFrame], DataFrame]
 
 _SLICES_PER_TASK = 8
+_END_MARKS = ("_opens_slice", "_closes_slice", "_lane")
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -40,6 +41,7 @@ class Timeline:
     hot_keys: HotKeys
     ordinary: DataFrame
     sliced: DataFrame | None = None
+    has_crowded_times: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Timeline:
@@ -47,8 +49,19 @@ class Timeline:
         hot = find_hot_keys(rows, keys)
         if not hot:
             return cls(keys, time, hot, rows)
-        sliced = _with_slice(rows.where(hot.condition), time)
-        return cls(keys, time, hot, rows.where(f"NOT {hot.condition}"), sliced)
+        slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+        placed = rows.selectExpr("*", f"double({quoted(time)}) AS _position")
+        shares = [cut / slices for cut in range(1, slices)]
+        sample = key_sample(placed).where(hot.condition)
+        cuts = sorted(set(sample.approxQuantile("_position", shares, 0.25 / slices))) or [0.0]
+        slicer = Bucketizer(
+            splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_bucket"
+        )
+        sliced = slicer.transform(placed.where(hot.condition))
+        sliced = sliced.selectExpr("* EXCEPT (_position, _bucket)", "int(_bucket) AS _slice")
+        # Quantiles coincide where more rows share one time than a slice should hold.
+        crowded = len(cuts) < len(shares)
+        return cls(keys, time, hot, rows.where(f"NOT {hot.condition}"), sliced, crowded)
 
     def rows(self) -> DataFrame:
         """The rows of all keys."""
@@ -76,17 +89,20 @@ class Timeline:
 
     def one_per_time(self, greatest: Sequence[str]) -> Timeline:
         """Of the rows that share key and time, keep the highest in the columns ``greatest``."""
-        time = quoted(self.time)
-        window = f"PARTITION BY {name_list(self.keys)} ORDER BY {name_list([self.time, *greatest])}"
+        time, order = quoted(self.time), name_list([self.time, *greatest])
 
-        def ordinary(rows: DataFrame) -> DataFrame:
+        def last_of_each_time(rows: DataFrame, *within: str) -> DataFrame:
+            window = f"PARTITION BY {name_list([*self.keys, *within])} ORDER BY {order}"
             marked = rows.selectExpr("*", f"lead({time}) OVER ({window}) <=> {time} AS _beaten")
             return marked.where("NOT _beaten").drop("_beaten")
 
         def sliced(rows: DataFrame) -> DataFrame:
-            return first_per_key(rows, [*self.keys, self.time], greatest=greatest)
+            if self.has_crowded_times:
+                # No cut in time can part these rows, so they are reduced before any shuffle.
+                return first_per_key(rows, [*self.keys, self.time], greatest=greatest)
+            return last_of_each_time(rows, "_slice")
 
-        return self._apply(ordinary, sliced)
+        return self._apply(last_of_each_time, sliced)
 
     def with_previous(self, **expressions: str) -> Timeline:
         """Add SQL expressions as evaluated on the row before, or null on a key's first row."""
@@ -126,8 +142,8 @@ class Timeline:
                 name: f"IF({at_cut}, {shift}({text}) {self._over_ends()}, {name})"
                 for name, text in expressions.items()
             }
-            within = shifted(self._with_slice_ends(rows), self._over_slice())
-            return with_columns(within, mended).drop("_opens_slice", "_closes_slice")
+            within = self._grouped(shifted(self._with_slice_ends(rows), self._over_slice()), "_lane")
+            return with_columns(within, mended).drop(*_END_MARKS)
 
         return self._apply(lambda rows: shifted(rows, self._over()), sliced)
 
@@ -144,19 +160,27 @@ class Timeline:
             return (
                 self._with_slice_ends(rows)
                 .selectExpr("*", f"{running} {self._over_slice(_SO_FAR)} AS _own")
+                .transform(self._grouped, "_lane")
                 .selectExpr("*", f"{totals} {self._over_ends(_BEFORE)} AS _earlier")
+                .transform(self._grouped, "_slice")
                 .selectExpr("*", f"{combine.format(own='_own', earlier=earlier)} AS {name}")
-                .drop("_own", "_earlier", "_opens_slice", "_closes_slice")
+                .drop("_own", "_earlier", *_END_MARKS)
             )
 
         return self._apply(ordinary, sliced)
 
     def _with_slice_ends(self, rows: DataFrame) -> DataFrame:
+        """Mark each slice's first and last row. All of those share a lane; inner rows stay apart."""
         return rows.selectExpr(
             "*",
             f"lag(_slice) {self._over_slice()} IS NULL AS _opens_slice",
             f"lead(_slice) {self._over_slice()} IS NULL AS _closes_slice",
-        )
+        ).selectExpr("*", "IF(_opens_slice OR _closes_slice, NULL, _slice) AS _lane")
+
+    def _grouped(self, rows: DataFrame, column: str) -> DataFrame:
+        """Shuffle to a fixed number of tasks. One key's rows compress so well that Spark, which
+        sizes tasks by bytes, would put them together again."""
+        return rows.repartition(shuffle_tasks(rows.sparkSession), *self.keys, column)
 
     def _over(self, frame: str = "", *within: str) -> str:
         partition = ", ".join([name_list(self.keys), *within])
@@ -166,16 +190,4 @@ class Timeline:
         return self._over(frame, "_slice")
 
     def _over_ends(self, frame: str = "") -> str:
-        """A window in which the ends of all slices of a key meet, while inner rows stay apart."""
-        return self._over(frame, "IF(_opens_slice OR _closes_slice, NULL, _slice)")
-
-
-def _with_slice(rows: DataFrame, time: str) -> DataFrame:
-    """Add ``_slice``, which never decreases with time, cutting at the quantiles of a sample."""
-    rows = rows.selectExpr("*", f"CAST({quoted(time)} AS DOUBLE) AS _position")
-    slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
-    shares = [cut / slices for cut in range(1, slices)]
-    cuts = key_sample(rows).approxQuantile("_position", shares, 0.25 / slices) or [0.0]
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    slicer = Bucketizer(splits=splits, inputCol="_position", outputCol="_slice")
-    return slicer.transform(rows).drop("_position")
+        return self._over(frame, "_lane")

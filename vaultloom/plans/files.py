@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import json
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vaultloom.execution import cached
 from vaultloom.functions.sql import literal, quoted
 from vaultloom.model import AuditColumns, Descriptor, Layout, Partitioning, Run
 from vaultloom.operators.staging import add_audit_columns
-from vaultloom.plans.load import LoadOptions, LoadPlan, load
+from vaultloom.plans.load import Feed, LoadOptions, LoadPlan
 from vaultloom.sources.incremental import HighWaterMark
-from vaultloom.sources.rejects import REJECT_SCHEMA, read_source, split_rejects
-from vaultloom.storage import join_path, read_text
+from vaultloom.sources.rejects import REJECT_SCHEMA, accepted, read_source, rejects_to_keep
+from vaultloom.storage import join_path, materialize, read_text, temporary_folder
 from vaultloom.warehouse import TableStore
 
 
@@ -44,24 +42,31 @@ def load_files(
     only records above its mark are loaded, and the mark advances after the last table.
     """
     run, how = run or Run.now(), descriptor.extraction
-    screened = read_source(store.spark, resources, descriptor)
-    with nullcontext() if options.dry_run else cached(screened):
-        records, rejects = split_rejects(screened, how.reject_procedure)
-        if rejects is not None and not options.dry_run:
-            keep_rejects(store, descriptor, rejects, run)
-        if not how.increment_field:
-            return load(store, descriptor, records, run, options)
-
+    mark = None
+    if how.increment_field:
         field = descriptor.field(how.increment_field)
         mark = HighWaterMark(store, *descriptor.side_table("mark"), field)
-        if not options.delete:
-            records = mark.above(records)
-        elif not options.dry_run:
+
+    def plan_for(screened: DataFrame) -> LoadPlan:
+        records = accepted(screened)
+        records = mark.above(records) if mark and not options.delete else records
+        return LoadPlan(store, [Feed(descriptor, records)], run, options)
+
+    source = read_source(store.spark, resources, descriptor)
+    if options.dry_run:
+        rejects_to_keep(source, how.reject_procedure)
+        return plan_for(source)
+    with temporary_folder(store.spark) as work:
+        # The text is parsed once; every table then reads just its own columns of the result.
+        parsed = materialize(source, work)
+        if (rejects := rejects_to_keep(parsed, how.reject_procedure)) is not None:
+            keep_rejects(store, descriptor, rejects, run)
+        if mark and options.delete:
             mark.reset()
-        plan = load(store, descriptor, records, run, options)
-        if options.writes_everything:
-            mark.advance(records)
-        return plan
+        plan_for(parsed).execute()
+        if mark and options.writes_everything:
+            mark.advance(accepted(parsed))
+    return plan_for(source)
 
 
 def reject_layout(descriptor: Descriptor) -> Layout:

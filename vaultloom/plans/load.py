@@ -104,8 +104,7 @@ class LoadPlan:
         self.tables = _shared_tables(feeds)
         if unknown := set(options.steps) - set(self.tables):
             raise DescriptorError(f"steps are given for unknown tables: {sorted(unknown)}")
-        self._store, self._feeds, self._options = store, feeds, options
-        self._stages = [Feed(feed.descriptor, stage(feed.rows, feed.descriptor, run)) for feed in feeds]
+        self._store, self._feeds, self._run, self._options = store, feeds, run, options
 
     def projected(self, name: str) -> DataFrame:
         """One row of the table per source row, valid or not."""
@@ -143,6 +142,8 @@ class LoadPlan:
 
     def execute(self) -> None:
         """Set the tables up and append to them, side by side where none depends on another."""
+        # Staging comes first: a source that lacks a field must fail before a table is dropped.
+        one_day = not any(feed.descriptor.extraction.load_time_field for feed in self._stages)
         layouts = {name: self._layout(name) for name in self.tables}
         if self._options.delete:
             for tier in reversed(tiers(self.tables.values())):
@@ -154,7 +155,7 @@ class LoadPlan:
             layout = layouts[table.name]
             unread = table.name in created or self._options.blind
             stored = None if unread else self._store.read(layout)
-            self._store.append(layout, self._pending(table.name, stored))
+            self._store.append(layout, self._pending(table.name, stored), arranged=one_day)
             logger.info("loaded %s.%s", table.namespace, table.name)
 
         kinds = list(Kind)
@@ -162,6 +163,10 @@ class LoadPlan:
             if kinds.index(tier[0].kind) <= kinds.index(self._options.stop_after):
                 in_parallel(self._store.spark, append, tier)
 
+    @cached_property
+    def _stages(self) -> list[Feed]:
+        return [Feed(model, stage(rows, model, self._run)) for model, rows in self._feeds]
+
     @cached_property
     def _feed_sizes(self) -> list[int]:
         return [feed.rows.count() for feed in self._feeds]

@@ -16,12 +16,13 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from vaultloom.functions.sql import literal, quoted
+from vaultloom.functions.sql import literal, one_of, quoted
 from vaultloom.model.descriptor import COLUMN_SEPARATORS, ROW_SEPARATORS
 from vaultloom.sources.csv_blocks import IS_SPLITTABLE, split_large_files
 from vaultloom.sources.encodings import decode
 
 LARGE_FILE_BYTES = 16 << 20
+_TINY_FILE_BYTES = 1 << 20
 _BYTES_PER_TASK = 64 << 20
 
 
@@ -37,12 +38,18 @@ def read_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     cores = files.sparkSession.sparkContext.defaultParallelism
     small = f"(size <= {large_file_bytes} OR NOT ({IS_SPLITTABLE}))"
     sizes = files.selectExpr("size", f"{small} AS small").coalesce(cores)
-    small_bytes, large_files = sizes.selectExpr(
-        "coalesce(sum(size) FILTER (WHERE small), 0)", "count_if(NOT small)"
+    small_bytes, small_files, large_files = sizes.selectExpr(
+        "sum(size) FILTER (WHERE small)", "count_if(small)", "count_if(NOT small)"
     ).first()
-    # Spark reckons megabytes for opening each file, which would give tiny files too many tasks.
-    tasks = max(cores, small_bytes // _BYTES_PER_TASK)
-    records = _split_small_files(files.where(small).coalesce(tasks))
+    whole = files.where(small)
+    if small_files and small_bytes / small_files < _TINY_FILE_BYTES:
+        # Spark reckons megabytes for opening a file, which gives tiny files far too many tasks.
+        tasks = max(cores, small_bytes // _BYTES_PER_TASK)
+        whole = whole.coalesce(tasks)
+        if small_bytes > large_file_bytes:
+            # It also lists files by size, which leaves all the larger ones to the first task.
+            whole = whole.repartition(tasks, "location")
+    records = _split_small_files(whole)
     if large_files:
         large = split_large_files(files.where(f"NOT {small}").drop("content"))
         records = records.unionByName(_with_header(large, "header_text").drop("header_text"))
@@ -76,9 +83,9 @@ def cell_under(name: str) -> str:
 
 
 def _split_small_files(files: DataFrame) -> DataFrame:
-    body = """
+    body = f"""
         CASE WHEN skip_rows = 0 THEN text
-             WHEN skip_rows BETWEEN 1 AND size
+             WHEN skip_rows BETWEEN 1 AND size AND {one_of("row_sep", ROW_SEPARATORS)}
              THEN get(split(text, row_sep, skip_rows + 1), skip_rows)
         END"""
     kept = ("file_id", "file_path", "column_sep")

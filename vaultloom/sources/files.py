@@ -24,34 +24,30 @@ def list_files(
 
     The columns are ``location``, ``file_path`` (relative to ``resources``), ``file_id`` (of a
     tagged upload), ``size``, the four dialect settings and ``content``. Everything but the
-    content comes from the listing, so a filter on it leaves the other files unopened.
+    content comes from the listing, so a filter on it leaves the other files unopened. Spark
+    passes over files of no bytes and names that begin with a dot or an underscore.
     """
     reader = spark.readStream if watch else spark.read
     found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     found = found.load(join_path(resources, extraction.folder), recursiveFileLookup=True)
-    dialect = {
-        name: f"coalesce({tag_part('landed', name)}, {literal(str(default))})"
-        for name, default in asdict(extraction.dialect).items()
-    }
-    dialect["skip_rows"] = f"try_cast({dialect['skip_rows']} AS INT)"
-    folder = "".join(part + "/" for part in extraction.folder.split("/") if part not in ("", "."))
-    return (
-        found.selectExpr(
-            "_metadata.file_path AS location",
-            f"{relative_path(spark, resources)} AS landed",
-            "_metadata.file_size AS size",
-            "content",
-        )
-        .selectExpr(
-            "location",
-            f"{original_path('landed')} AS file_path",
-            f"try_cast({tag_part('landed', 'file_id')} AS BIGINT) AS file_id",
-            "size",
-            *(f"{setting} AS {name}" for name, setting in dialect.items()),
-            "content",
-        )
-        .where(f"file_path RLIKE {literal(_as_regex(folder + extraction.pattern))}")
+    defaults = {"file_id": None, **asdict(extraction.dialect)}
+    types = {"file_id": "BIGINT", "skip_rows": "INT"}
+    tagged = (
+        f"try_cast(coalesce({tag_part('_metadata.file_name', name)}, string({literal(default)}))"
+        f" AS {types.get(name, 'STRING')}) AS {name}"
+        for name, default in defaults.items()
+    )
+    files = found.selectExpr(
+        "_metadata.file_path AS location",
+        f"{original_path(relative_path(spark, resources))} AS file_path",
+        "_metadata.file_size AS size",
+        *tagged,
+        "content",
     )
+    if extraction.pattern == "**":
+        return files
+    folder = "".join(part + "/" for part in extraction.folder.split("/") if part not in ("", "."))
+    return files.where(f"file_path RLIKE {literal(_as_regex(folder + extraction.pattern))}")
 
 
 def relative_path(spark: SparkSession, folder: str) -> str:

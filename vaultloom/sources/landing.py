@@ -1,12 +1,13 @@
 """Put deliveries into a landing folder.
 
 An upload lands under its own path, with its id and dialect appended to the file name, as in
-``input/movies.csv@17@UTF_8@%2C@%0A@0``. Uploads of one path thus stay apart, and a reader
+``input/movies.csv@17@UTF_8@x2c@x0a@0``. Uploads of one path thus stay apart, and a reader
 knows a file's dialect from the listing alone, without a manifest to join.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -20,8 +21,8 @@ from vaultloom.functions.hashing import value_text
 from vaultloom.functions.sql import literal, quoted, with_columns
 from vaultloom.storage import absolute_uri
 
-UPLOAD_TAG = ("file_id", "codepage", "column_sep", "row_sep", "skip_rows")
-_TAG_PATTERN = literal(r"@(-?\d+)@([^@/]*)@([^@/]*)@([^@/]*)@(-?\d+)\z")
+_TAG_PARTS = ("file_id", "codepage", "column_sep", "row_sep", "skip_rows")
+_TAG_PATTERN = literal(r"@(-?\d+)@([\w-]+)@(x[0-9a-f]*)@(x[0-9a-f]*)@(-?\d+)\z")
 _LONGEST_NAME = 150
 
 # Files with quoted line breaks are read by one task each, so an export keeps them modest.
@@ -43,6 +44,11 @@ def land_uploads(uploads: DataFrame, folder: str) -> None:
         pieces = [name[at : at + _LONGEST_NAME] for at in range(0, len(name) or 1, _LONGEST_NAME)]
         return "+/".join("!" + piece if piece[:1] in "._" else piece for piece in pieces)
 
+    def tag(upload: dict) -> str:
+        codepage = re.sub(r"\W", "-", upload["codepage"], flags=re.ASCII) or "-"
+        separators = "".join(f"@x{upload[sep].encode().hex()}" for sep in ("column_sep", "row_sep"))
+        return f"@{upload['file_id']}@{codepage}{separators}@{upload['skip_rows']}"
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         # An object store shows a file only when it is closed; elsewhere a rename does that.
@@ -50,26 +56,27 @@ def land_uploads(uploads: DataFrame, folder: str) -> None:
         for batch in batches:
             for upload in batch.to_pylist():
                 path = "/".join([root, *map(safe_name, upload["file_path"].split("/"))])
-                path += "".join("@" + quote(str(upload[part]), safe="") for part in UPLOAD_TAG)
+                path += tag(upload)
                 parent = path.rpartition("/")[0]
                 draft = f"{parent}/_{uuid.uuid4().hex}" if renames else path
                 if renames:
                     file_system.create_dir(parent)
                 with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(upload["file_bytes"])
+                    # Spark never lists a file of no bytes. An empty line holds just as little.
+                    stream.write(upload["file_bytes"] or b"\n")
                 if renames:
                     file_system.move(draft, path)
             yield batch.select(["file_id"])
 
-    rows = uploads.select("file_path", "file_bytes", *UPLOAD_TAG)
+    rows = uploads.select("file_path", "file_bytes", *_TAG_PARTS)
     landed = rows.mapInArrow(write, rows.select("file_id").schema)
     landed.write.format("noop").mode("append").save()
 
 
 def tag_part(landed_path: str, part: str) -> str:
     """SQL for one part of a landed file's upload tag, as text; null if the file has no tag."""
-    found = f"regexp_extract({landed_path}, {_TAG_PATTERN}, {UPLOAD_TAG.index(part) + 1})"
-    return f"IF({landed_path} RLIKE {_TAG_PATTERN}, try_url_decode({found}), NULL)"
+    found = f"nullif(regexp_extract({landed_path}, {_TAG_PATTERN}, {_TAG_PARTS.index(part) + 1}), '')"
+    return f"string(unhex(substr({found}, 2)))" if part.endswith("_sep") else found
 
 
 def original_path(landed_path: str) -> str:

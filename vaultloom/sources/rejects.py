@@ -96,11 +96,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     )
 
 
-def split_rejects(screened: DataFrame, procedure: str) -> tuple[DataFrame, DataFrame | None]:
-    """Apply a reject procedure; return the accepted records and the rejects to keep, if any."""
+def rejects_to_keep(screened: DataFrame, procedure: str) -> DataFrame | None:
+    """Apply a reject procedure: ``quarantine`` returns the rejects, and ``fail`` raises on one."""
     if procedure == "fail" and (example := rejected(screened).first()):
         raise RejectedRecordError(f"the source has rejects, such as {example.asDict()}")
-    return accepted(screened), rejected(screened) if procedure == "quarantine" else None
+    return rejected(screened) if procedure == "quarantine" else None
 
 
 def _fault(reason: str, field_name: str | None = None, cell: str = "NULL") -> str:

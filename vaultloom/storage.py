@@ -82,12 +82,15 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``rows`` to the shared folder, where they outlive any executor."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Cut lineage by writing ``rows`` to the shared folder, where they outlive any executor.
+
+    Rows that are needed only for a while belong in a :func:`temporary_folder`.
+    """
     spark = rows.sparkSession
-    folder = join_path(shared_folder(spark), unique_name("rows"))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    location = join_path(folder or shared_folder(spark), unique_name("rows"))
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 def _resolve(spark: SparkSession, location: str):

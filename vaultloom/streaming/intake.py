@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultloom.execution import cached, in_parallel
+from vaultloom.execution import in_parallel
 from vaultloom.model import Descriptor
 from vaultloom.sources.files import list_files
 from vaultloom.sources.rejects import accepted, rejected, screen_files
+from vaultloom.storage import materialize, temporary_folder
 from vaultloom.streaming.runner import Progress
 from vaultloom.warehouse import NumberedTable, Warehouse
 
@@ -34,7 +35,8 @@ class FileIntake:
 
     def take_in(self, files: DataFrame, number: int) -> None:
         """Take in one batch of listed files. The log comes last, so it names only finished ones."""
-        with cached(screen_files(files, self.descriptor)) as screened:
+        with temporary_folder(self.warehouse.spark) as work:
+            screened = materialize(screen_files(files, self.descriptor), work)
             outputs = {"stage": accepted(screened), "quarantine": rejected(screened)}
             in_parallel(
                 self.warehouse.spark,

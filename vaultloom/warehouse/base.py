@@ -47,8 +47,11 @@ class TableStore(ABC):
         """Create the table if it is missing, and tell whether it was."""
         raise self._refusal("create", layout)
 
-    def append(self, layout: Layout, rows: DataFrame) -> None:
-        """Add rows to an existing table, matching columns by name."""
+    def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Add rows to an existing table, matching columns by name.
+
+        Rows that are ``arranged`` are written by the tasks that hold them, without a shuffle.
+        """
         raise self._refusal("append to", layout)
 
     def add_columns(self, layout: Layout, columns: Sequence[StructField]) -> None:

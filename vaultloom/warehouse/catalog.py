@@ -110,9 +110,9 @@ class Warehouse(TableStore):
         self._require(layout)
         return self._partitions(self.table_name(layout))
 
-    def append(self, layout: Layout, rows: DataFrame) -> None:
+    def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
         self._require(layout)
-        self._insert(self.table_name(layout), layout, rows)
+        self._insert(self.table_name(layout), layout, rows, arranged)
 
     def replace(self, layout: Layout, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once. They may be computed from the table."""
@@ -128,8 +128,7 @@ class Warehouse(TableStore):
     ) -> None:
         """Make ``rows`` the content of the partitions ``values``, and touch no other.
 
-        Each partition changes in one step, and one that gets no rows is dropped. With
-        ``arranged``, the rows are written by the tasks that hold them, without a shuffle.
+        Each partition changes in one step, and one that gets no rows is dropped.
         """
         if not values:
             return
@@ -202,13 +201,14 @@ class Warehouse(TableStore):
         columns = self.spark.table(name).columns
         rows = rows.selectExpr(*(f"{derived.get(c, quoted(c))} AS {quoted(c)}" for c in columns))
         if self.buckets and layout.key:
-            rows = rows.repartition(self.buckets, layout.key)
-        elif partitioning and not arranged:
-            # Gathers each small partition in one file and splits a large one among many tasks.
-            rows = rows.hint("rebalance", partitioning.column)
-        # Opening a file costs more than writing a few rows, so even a small write uses all cores.
-        with default_setting(rows.sparkSession, _MIN_PARTITION_SIZE, "1k"):
+            rows.repartition(self.buckets, layout.key).write.insertInto(name)
+        elif arranged or not partitioning:
             rows.write.insertInto(name)
+        else:
+            # Rebalancing gathers each small partition in one file and splits a large one among
+            # many tasks. Opening files is slow, so even a small write is spread over all cores.
+            with default_setting(rows.sparkSession, _MIN_PARTITION_SIZE, "1k"):
+                rows.hint("rebalance", partitioning.column).write.insertInto(name)
 
 
 def _column_ddl(column: StructField) -> str:

@@ -70,7 +70,7 @@ class ConnectorWarehouse(TableStore):
         self._write(layout, self.spark.createDataFrame([], layout.schema))
         return True
 
-    def append(self, layout: Layout, rows: DataFrame) -> None:
+    def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
         self._require(layout)
         require_columns(rows, layout.columns)
         self._write(layout, rows.selectExpr(*map(quoted, layout.columns)))
