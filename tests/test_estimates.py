@@ -2,7 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 
@@ -70,12 +71,22 @@ def test_lag_quantiles_lie_within_half_a_percent_of_their_rank(spark):
         assert abs(ranked.index(estimate) - share * count) <= 0.005 * count
 
 
-def test_arrival_lags_rise_with_their_quantile(spark, data_dir):
-    days = rows_of(arrival_lag_quantiles(spark, data_dir))
-    arrivals = Counter(row["delivered_at"].date() for row in table_rows(data_dir, "address_feed"))
-    assert sum(row[1] for row in days) > 0.9 * arrivals.total()
-    for date, count, *lags in days:
-        assert 0 < count <= arrivals[date] and lags == sorted(lags)
+def test_arrival_lag_quantiles(spark, larger_data_dir):
+    lags = defaultdict(list)
+    for row in table_rows(larger_data_dir, "address_feed"):
+        for form in ("%Y", "%Y-%m", "%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f"):
+            with suppress(ValueError):
+                seen = datetime.strptime((row["ldts"] or "").strip(" "), form).replace(tzinfo=UTC)
+                came = row["delivered_at"]
+                lags[came.date()].append((came - seen) // timedelta(seconds=1))
+    days = rows_of(arrival_lag_quantiles(spark, larger_data_dir))
+    assert [row[0] for row in days] == sorted(lags)
+    for date, count, *estimates, longest in days:
+        ranked = sorted(lags[date])
+        assert (count, longest) == (len(ranked), ranked[-1])
+        for estimate, share in zip(estimates, (0.5, 0.9, 0.99), strict=True):
+            first, last = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
+            assert estimate in ranked[max(first - 1, 0) : last]
 
 
 def test_the_summary_knows_every_stored_key_and_few_others(spark):

@@ -1,8 +1,11 @@
 """Satellite changes, deltas and the views on them."""
 
+import re
+
 import pytest
 
-from tests.helpers import HOMES, JOBS, PERSONS, RUN, STAFF, day, md5, rows_of, staff_rows
+from tests.helpers import HOMES, JOBS, PERSONS, RUN, STAFF, day, md5, plan_of, rows_of, staff_rows
+from vaultloom.functions.sql import with_columns
 from vaultloom.operators.delta import deduplicate, new_keys, place_in_history, satellite_delta
 from vaultloom.operators.extracts import change_rates, compare_deliveries
 from vaultloom.operators.history import changes, end_dated, link_effectivity, periods
@@ -16,6 +19,7 @@ from vaultloom.operators.upserts import (
     merge_sightings,
     tracking_schema,
 )
+from vaultloom.storage import materialize
 
 MOVES = [("Ulm", 2), ("Ulm", 1), ("Ulm", 4), ("Bonn", 3)]
 
@@ -60,6 +64,19 @@ def test_a_deleted_key_returns_even_with_the_same_attributes(homes):
     assert story(satellite_delta(incoming, stored, HOMES).inserts) == [("Ulm", 2)]
 
 
+@pytest.mark.parametrize(("deleted", "inserted"), [("town IS NULL", 0), ("town IS NOT NULL", 1)])
+def test_attributes_decide_between_a_deletion_mark_and_a_live_row(homes, deleted, inserted):
+    tied = homes((None, 1), ("None", 1)).select(HOMES.layout.columns)
+    stored = with_columns(tied, {"meta_is_deleted": deleted})
+    assert satellite_delta(homes((None, 2)), stored, HOMES).inserts.count() == inserted
+
+
+def test_a_delta_reads_no_stored_attribute(homes):
+    stored = materialize(changes(homes(*MOVES), HOMES))
+    scans = re.findall("ReadSchema: .*", plan_of(satellite_delta(homes(*MOVES), stored, HOMES).inserts))
+    assert scans and not any("town" in scan for scan in scans)
+
+
 def test_late_rows_are_placed_among_the_stored_ones(homes):
     stored = changes(homes(MOVES[0]), HOMES)
     placed = place_in_history(homes(("Kiel", 2), *MOVES[1:]), stored, HOMES)

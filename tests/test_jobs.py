@@ -2,14 +2,16 @@
 
 import pkgutil
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from tests.expected_rows import assert_same_rows, duckdb_over
 from tests.helpers import in_order, rows_of, table_rows
-from vaultloom import jobs
+from vaultloom import Warehouse, jobs
 from vaultloom.jobs.expected import expected_sql
 from vaultloom.jobs.streams import ingest_time
 from vaultloom.jobs.tables import vault_table_setup
@@ -22,6 +24,7 @@ JOBS = {
     for name, job in vars(import_module(module.name)).items()
     if getattr(job, "__module__", None) == module.name
 }
+# These jobs run twice on one warehouse, to show that a second run adds nothing.
 REPEATED = {
     "address_history_load",
     "credit_link_load",
@@ -36,20 +39,27 @@ REPEATED = {
 
 
 @pytest.fixture(scope="module")
-def expected(data_dir):
-    connection = duckdb_over(data_dir)
-    return lambda name: connection.sql(EXPECTED[name]).to_arrow_table()
-
-
-@pytest.mark.parametrize("name", sorted(EXPECTED.keys() - REPEATED))
-def test_job_matches_its_sql(spark, data_dir, expected, name):
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected(name))
-
-
-@pytest.mark.parametrize("name", sorted(REPEATED))
-def test_job_matches_its_sql_and_a_second_run_adds_nothing(spark, data_dir, expected, warehouse, name):
-    for _ in range(2):
-        assert_same_rows(JOBS[name](spark, data_dir, warehouse).toArrow(), expected(name))
+def results(request, spark, data_dir):
+    """The results of the selected jobs. They run side by side, as each leaves most cores idle."""
+
+    def run(name: str) -> list[pa.Table]:
+        if name not in REPEATED:
+            return [JOBS[name](spark, data_dir).toArrow()]
+        warehouse = Warehouse.scratch(spark)
+        return [JOBS[name](spark, data_dir, warehouse).toArrow() for _ in range(2)]
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_every_run_of_a_job_matches_its_sql(results, data_dir, name):
+    expected = duckdb_over(data_dir).sql(EXPECTED[name]).to_arrow_table()
+    for actual in results[name].result():
+        assert_same_rows(actual, expected)
 
 
 def test_vault_table_setup(spark, data_dir):

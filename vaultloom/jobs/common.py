@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from functools import cache
 from importlib.resources import files
@@ -125,3 +125,12 @@ def vault_listing(store: TableStore, tables: Iterable[Table]) -> DataFrame:
         )
 
     return union_all(map(listed, tables))
+
+
+def appended_rows(copy: Warehouse, data_dir: str, tables: Sequence[Table]) -> DataFrame:
+    """The :func:`vault_listing` of what this run added to a :func:`working_copy`."""
+    now, before = (
+        vault_listing(store, tables).where(f"meta_job_instance_id = {RUN.job_id}")
+        for store in (copy, stored_vault(copy.spark, data_dir, tables))
+    )
+    return now.join(before, ["table_name", "hash_key", "ldts"], "left_anti")

@@ -11,6 +11,7 @@ from vaultloom.jobs.common import (
     AUDIT,
     CREDIT_LISTS,
     RUN,
+    appended_rows,
     feed_model,
     landed_uploads,
     model,
@@ -94,8 +95,7 @@ def movie_vault_incremental_load(
     movies = feed_model("movies")
     warehouse = working_copy(spark, data_dir, movies.tables, warehouse)
     load(warehouse, movies, read_table(spark, data_dir, "movie_feed"), RUN)
-    appended = vault_listing(warehouse, movies.tables).where(f"meta_job_instance_id = {RUN.job_id}")
-    return appended.select(*_VERSION, "detail")
+    return appended_rows(warehouse, data_dir, movies.tables).select(*_VERSION, "detail")
 
 
 def vault_full_reload(

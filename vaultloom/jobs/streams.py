@@ -14,6 +14,7 @@ from vaultloom.functions.text import is_filled
 from vaultloom.functions.types import parse
 from vaultloom.jobs.common import (
     RUN,
+    appended_rows,
     candidates,
     feed_model,
     model,
@@ -99,8 +100,8 @@ def stream_hub_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feed = read_table(spark, data_dir, "movie_feed")
     replay(_deliveries(feed.select([field.name for field in movies.fields])), start)
-    hub = warehouse.read(movies.table("movie_hub").layout)
-    return hub.where(f"meta_job_instance_id = {RUN.job_id}").select("hk_movie", "movie_name", "ldts")
+    added = appended_rows(warehouse, data_dir, movies.tables)
+    return added.selectExpr("hash_key AS hk_movie", "detail AS movie_name", "ldts")
 
 
 def stream_sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,8 @@ def stream_sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
         return start_history(rows, warehouse, satellite, name, progress)
 
     replay(_deliveries(read_table(spark, data_dir, "address_feed")), start)
-    return warehouse.table(satellite.namespace, name).drop("key_shard")
+    history = warehouse.table(satellite.namespace, name)
+    return history.select("hk_person", "valid_from", "valid_to", "address")
 
 
 def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

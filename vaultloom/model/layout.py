@@ -26,8 +26,8 @@ class Partitioning:
 
     @classmethod
     def by_key_shard(cls, key: str, shards: int) -> Partitioning:
-        """A fixed number of partitions, each with all rows of its keys."""
-        return cls("key_shard", "BIGINT", f"pmod(xxhash64({quoted(key)}), {shards})")
+        """A fixed number of partitions, each with all rows of its keys. The name says how many."""
+        return cls(f"shard_of_{shards}", "BIGINT", f"pmod(xxhash64({quoted(key)}), {shards})")
 
     @classmethod
     def by_number(cls, column: str) -> Partitioning:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from vaultloom.functions.sql import name_list, quoted
 from vaultloom.model import Table
-from vaultloom.operators.history import changes, latest_versions, precedence, state_columns
+from vaultloom.operators.history import changes, latest_states, precedence, state_columns
 from vaultloom.operators.ranking import first_per_key
 from vaultloom.operators.staging import SEQUENCE
 from vaultloom.operators.timeline import Timeline
@@ -66,7 +66,7 @@ def satellite_delta(rows: DataFrame, stored: DataFrame, satellite: Table) -> Sat
     A key whose latest version is a deletion mark is stored again, even with the same attributes.
     """
     time, state = quoted(satellite.load_time), f"struct({name_list(state_columns(satellite))})"
-    latest = latest_versions(stored, satellite).selectExpr(
+    latest = latest_states(stored, satellite).selectExpr(
         quoted(satellite.key), f"{time} AS _stored_time", f"{state} AS _stored_state"
     )
     timeline = Timeline.of(rows, [satellite.key], satellite.load_time).join(latest)

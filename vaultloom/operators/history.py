@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vaultloom.functions.sql import quoted, with_columns
 from vaultloom.model import Table
@@ -54,6 +55,20 @@ def latest_versions(rows: DataFrame, satellite: Table) -> DataFrame:
     return first_per_key(rows, [satellite.key], greatest=order)
 
 
+def latest_states(rows: DataFrame, satellite: Table) -> DataFrame:
+    """Key, load time and :func:`state_columns` of each key's last version.
+
+    Attributes are most of a satellite's bytes, and they decide the state only where a deletion
+    mark ties with a live row. So they are read only if the satellite has such a tie.
+    """
+    identity = [satellite.key, satellite.load_time, satellite.hash_diff]
+    states, deleted = rows.select(*identity, satellite.audit.deleted.name), is_deleted(satellite)
+    ties = states.groupBy(identity).agg(F.expr(f"any({deleted}) != every({deleted}) AS tied"))
+    if states.where(deleted).isEmpty() or ties.where("tied").isEmpty():
+        return first_per_key(states, [satellite.key], greatest=identity[1:])
+    return latest_versions(rows, satellite).select(states.columns)
+
+
 def current_versions(rows: DataFrame, satellite: Table) -> DataFrame:
     """The last version of each key that has not been deleted."""
     return latest_versions(rows, satellite).where(f"NOT {is_deleted(satellite)}")

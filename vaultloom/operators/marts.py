@@ -12,7 +12,7 @@ from vaultloom.functions.sql import literal, name_list, quoted
 from vaultloom.model import Table
 from vaultloom.operators.history import current_versions
 from vaultloom.operators.ranking import first_per_key
-from vaultloom.operators.skew import lookup
+from vaultloom.operators.skew import lookup, lookup_small
 from vaultloom.warehouse import TableStore
 
 
@@ -62,7 +62,7 @@ def flatten(
         related = first_per_key(known(link), [hub.key], greatest=[link.load_time, *keys])
         related = related.select(hub.key, *keys)
         for parent in others:
-            related = lookup(related, business_keys(known(parent), parent), [parent.key])
+            related = lookup_small(related, business_keys(known(parent), parent), [parent.key])
         records = records.join(related.drop(*keys), hub.key, "left")
     return records
 

@@ -81,8 +81,9 @@ def one_edit_apart(rows: DataFrame, column: str) -> DataFrame:
         return gaps.selectExpr(f"{pattern} AS pattern", "id")
 
     replaced, inserted = patterns(1), patterns(0)
+    # Spark does not see how the patterns multiply the names, and might broadcast them.
     pairs = (
-        replaced.join(replaced.union(inserted).toDF("pattern", "other"), "pattern")
+        replaced.join(replaced.union(inserted).toDF("pattern", "other").hint("merge"), "pattern")
         .where("id != other")
         .selectExpr("least(id, other) AS id", "greatest(id, other) AS other")
         .distinct()

@@ -16,8 +16,8 @@ from vaultloom.operators.targets import is_valid
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_PRECISION = 14
-# A frequent-items sketch that tracks n values is off by at most 3.5/n of all rows.
-_TRACKED_PER_REPORTED = 100
+# Frequent-items sketches are merged in this many groups, so that no task gets them all.
+_MERGE_GROUPS = 64
 # A quantile is off by at most one in this many positions.
 _QUANTILE_ACCURACY = 2_000
 
@@ -84,19 +84,22 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 
     None of them is missed. A value down to three quarters of that share may be reported too.
     """
-    threshold = 0.75 * share
-    # One more than can pass the threshold, because the sketch counts null as a value.
-    reported = math.ceil(1 / threshold) + 1
+    # A value that a group leaves out has less than a tenth of the share there.
+    kept = math.ceil(10 / share)
     sketches = ", ".join(
-        f"{literal(name)},"
-        f" approx_top_k(string({quoted(name)}), {reported}, {reported * _TRACKED_PER_REPORTED})"
+        f"{literal(name)}, approx_top_k(string({quoted(name)}), {kept}, {4 * kept})"
         for name in columns
     )
     return (
-        rows.selectExpr("count(*) AS total", f"map({sketches}) AS found")
+        rows.withColumn("_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
+        .groupBy("_group")
+        .agg(F.count("*").alias("rows"), F.expr(f"map({sketches}) AS found"))
+        .selectExpr("sum(rows) OVER () AS total", "found")
         .selectExpr("total", "explode(found) AS (field_name, items)")
-        .selectExpr("total", "field_name", "inline(items) AS (business_key, estimated_rows)")
-        .where(f"business_key IS NOT NULL AND estimated_rows >= total * {threshold}D")
+        .selectExpr("total", "field_name", "inline(items) AS (business_key, rows)")
+        .groupBy("total", "field_name", "business_key")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .where(f"business_key IS NOT NULL AND estimated_rows >= total * {0.75 * share}D")
         .drop("total")
     )
 

@@ -6,8 +6,8 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.execution import cached
@@ -45,8 +45,12 @@ class GradeModel:
         with cached(examples.withColumn("features", array_to_vector("features"))) as training:
             if training.select("label").distinct().count() < 2:
                 return replace(self, intercept=0.0, weights=())
-            fitted = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(training)
-        return replace(self, intercept=fitted.intercept, weights=fitted.coefficients.toArray().tolist())
+            # With so few features, Newton steps need far fewer passes than gradient steps.
+            fitted = GeneralizedLinearRegression(
+                family="binomial", weightCol="count", regParam=1e-2, tol=1e-2
+            ).fit(training)
+        weights = fitted.coefficients.toArray().tolist()
+        return replace(self, intercept=fitted.intercept, weights=weights)
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the estimated probability that the label is true."""

@@ -13,7 +13,7 @@ from vaultloom.functions.sql import quoted, with_columns
 from vaultloom.model import Descriptor, Rules, Run, Table
 from vaultloom.operators.delta import without_duplicates
 from vaultloom.operators.marts import business_keys
-from vaultloom.operators.skew import lookup
+from vaultloom.operators.skew import lookup, lookup_small
 from vaultloom.operators.staging import apply_rules
 from vaultloom.operators.targets import is_valid, with_hash_diff
 from vaultloom.storage import materialize
@@ -117,7 +117,7 @@ def _with_new_link_key(rows: DataFrame, link: Table, hubs: dict[Table, DataFrame
     for number, hub in enumerate(link.parents):
         names = {name: f"_{number}_{name}" for name in hub.key_fields}
         keys = hubs[hub].withColumnsRenamed(names).selectExpr("*", f"TRUE AS _found_{number}")
-        rows = lookup(rows, keys, [hub.key])
+        rows = lookup_small(rows, keys, [hub.key])
         hashed += names.values()
         found.append(f"_found_{number}")
     rows = add_hashes(rows, {"_new_key": [*hashed, *link.key_fields]})

@@ -15,6 +15,9 @@ DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load has many small stages, and a stream repeats them with every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Isolation gives every restarted stream a class loader of its own, and an empty code cache.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,15 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vaultloom.execution import in_parallel
 from vaultloom.model import Descriptor
 from vaultloom.sources.files import list_files
-from vaultloom.sources.rejects import accepted, rejected, screen_files
+from vaultloom.sources.rejects import REJECT_SCHEMA, accepted, rejected, screen_files
 from vaultloom.storage import materialize, temporary_folder
 from vaultloom.streaming.runner import Progress
 from vaultloom.warehouse import NumberedTable, Warehouse
 
+_LOG_SCHEMA = (
+    "file_id BIGINT, file_path STRING, status STRING,"
+    " accepted_records BIGINT, rejected_records BIGINT"
+)
+
 
 @dataclass(frozen=True)
 class FileIntake:
@@ -30,6 +36,10 @@ class FileIntake:
 
     def start(self, resources: str, progress: Progress) -> StreamingQuery:
         """Start taking in the files that the descriptor selects, as they land."""
+        fields = (field.column for field in self.descriptor.fields)
+        self.table("stage").create(StructType([REJECT_SCHEMA["file_id"], *fields]))
+        self.table("quarantine").create(REJECT_SCHEMA)
+        self.table("log").create(StructType.fromDDL(_LOG_SCHEMA))
         files = list_files(self.warehouse.spark, resources, self.descriptor.extraction, watch=True)
         return progress.for_each_batch(files, self.take_in)
 
@@ -37,7 +47,8 @@ class FileIntake:
         """Take in one batch of listed files. The log comes last, so it names only finished ones."""
         with temporary_folder(self.warehouse.spark) as work:
             screened = materialize(screen_files(files, self.descriptor), work)
-            outputs = {"stage": accepted(screened), "quarantine": rejected(screened)}
+            staged = accepted(screened).withColumnRenamed("_file_id", "file_id")
+            outputs = {"stage": staged, "quarantine": rejected(screened)}
             in_parallel(
                 self.warehouse.spark,
                 lambda purpose: self.table(purpose).write(number, outputs[purpose]),

@@ -51,7 +51,7 @@ class Warehouse(TableStore):
         return f"{quoted(self.prefix + layout.namespace)}.{quoted(layout.name + suffix)}"
 
     def exists(self, layout: Layout) -> bool:
-        """Whether the table is there, finishing a :meth:`replace` that stopped in its last step."""
+        """Whether the table is there, finishing a swap that stopped in its last step."""
         name, successor = self.table_name(layout), self.table_name(layout, _SUCCESSOR)
         if self.spark.catalog.tableExists(name):
             return True
@@ -68,17 +68,7 @@ class Warehouse(TableStore):
             f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.prefix + layout.namespace)}"
             f" LOCATION {literal(join_path(self.root, layout.namespace))}"
         )
-        columns = [_column_ddl(column) for column in layout.schema]
-        clauses = [f"USING {self.file_format}", f"LOCATION {literal(self._new_location(layout))}"]
-        if partitioning := layout.partitioning:
-            clauses.append(f"PARTITIONED BY ({quoted(partitioning.column)})")
-            if partitioning.column not in layout.columns:
-                columns.append(f"{quoted(partitioning.column)} {partitioning.data_type}")
-        if self.buckets and layout.key:
-            clauses.append(f"CLUSTERED BY ({quoted(layout.key)}) INTO {self.buckets} BUCKETS")
-        self.spark.sql(
-            f"CREATE TABLE {self.table_name(layout)} ({', '.join(columns)}) {' '.join(clauses)}"
-        )
+        self._define(self.table_name(layout), layout)
         return True
 
     def drop(self, layout: Layout) -> None:
@@ -97,7 +87,7 @@ class Warehouse(TableStore):
         return self.spark.table(self.table_name(layout))
 
     def table(self, namespace: str, name: str) -> DataFrame:
-        """A table by name, with the columns that it has."""
+        """A table by name, with all its columns. A partition column is the last."""
         return self.scan(Layout(namespace, name, StructType()))
 
     def read_partitions(self, layout: Layout, values: Collection) -> DataFrame:
@@ -120,8 +110,7 @@ class Warehouse(TableStore):
             self.append(layout, rows)
             return
         self._write_successor(layout, rows)
-        self._unregister(self.table_name(layout))
-        self._require(layout)
+        self._promote_successor(layout)
 
     def replace_partitions(
         self, layout: Layout, values: Collection, rows: DataFrame, *, arranged: bool = False
@@ -136,10 +125,13 @@ class Warehouse(TableStore):
         folder = self._write_successor(layout, rows, arranged)
         successor = self.table_name(layout, _SUCCESSOR)
         written, wanted = self._partitions(successor), set(map(str, values))
-        self._unregister(successor)
         if stray := written - wanted:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
+        if len(stored) > 1 and stored <= wanted:
+            self._promote_successor(layout)
+            return
 
+        self._unregister(successor)
         alter, column = f"ALTER TABLE {self.table_name(layout)}", layout.partitioning.column
         spec = {value: f"PARTITION ({quoted(column)} = {literal(value)})" for value in wanted}
         place = {value: f"LOCATION {literal(f'{folder}/{column}={value}')}" for value in written}
@@ -155,7 +147,15 @@ class Warehouse(TableStore):
     ) -> DataFrame:
         """Store a derived table in place of its last edition, and read it back."""
         layout = Layout(namespace, name, rows.schema, partitioning)
-        self.replace(layout, rows)
+        if self.create(layout):
+            self.append(layout, rows)
+        else:
+            # Unlike a rewrite, a new edition may have other columns.
+            successor = self.table_name(layout, _SUCCESSOR)
+            self._unregister(successor)
+            self._define(successor, layout)
+            self._insert(successor, layout, rows)
+            self._promote_successor(layout)
         return self.read(layout)
 
     def retired_files(self, layout: Layout) -> DataFrame:
@@ -177,16 +177,35 @@ class Warehouse(TableStore):
         listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
         return {spec.partition("=")[2] for (spec,) in listed}
 
-    def _unregister(self, name: str) -> None:
-        if not self.spark.catalog.tableExists(name):
-            return
+    def _define(self, name: str, layout: Layout) -> None:
+        columns = [_column_ddl(column) for column in layout.schema]
+        clauses = [f"USING {self.file_format}", f"LOCATION {literal(self._new_location(layout))}"]
+        if partitioning := layout.partitioning:
+            clauses.append(f"PARTITIONED BY ({quoted(partitioning.column)})")
+            if partitioning.column not in layout.columns:
+                columns.append(f"{quoted(partitioning.column)} {partitioning.data_type}")
+        if self.buckets and layout.key:
+            clauses.append(f"CLUSTERED BY ({quoted(layout.key)}) INTO {self.buckets} BUCKETS")
+        self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) {' '.join(clauses)}")
+
+    def _require_external(self, name: str) -> None:
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise PermissionError(f"{name} is not an external table; dropping it would erase files")
-        self.spark.sql(f"DROP TABLE {name}")
+            raise PermissionError(f"{name} is not external, so the catalog would erase its files")
+
+    def _unregister(self, name: str) -> None:
+        if self.spark.catalog.tableExists(name):
+            self._require_external(name)
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def _promote_successor(self, layout: Layout) -> None:
+        """A successor without its table is complete, so :meth:`exists` can finish this swap."""
+        self._unregister(self.table_name(layout))
+        self._require(layout)
 
     def _write_successor(self, layout: Layout, rows: DataFrame, arranged: bool = False) -> str:
         """Write ``rows`` to a new table of the same shape, and return its folder."""
         successor, folder = self.table_name(layout, _SUCCESSOR), self._new_location(layout)
+        self._require_external(self.table_name(layout))
         self._unregister(successor)
         self.spark.sql(
             f"CREATE TABLE {successor} LIKE {self.table_name(layout)} LOCATION {literal(folder)}"

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from vaultloom.model import Layout, Partitioning
 from vaultloom.warehouse.catalog import Warehouse
 
+# Every touched shard costs a catalog update. A large one is still written by many tasks.
+_MOST_SHARDS = 256
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -32,21 +35,15 @@ class KeyedTable:
     ) -> KeyedTable:
         """Open the table, creating it if it is missing.
 
-        A new table gets ``shards`` shards, by default one per core of the cluster. The number
-        is kept with the table, since its keys could not be found under any other.
+        A new table gets ``shards`` shards, by default one per core up to 256. An existing one
+        keeps its number, since its keys could not be found under any other.
         """
-        spark = warehouse.spark
-
-        def layout(count: int) -> Layout:
-            return Layout(namespace, name, schema, Partitioning.by_key_shard(key, count))
-
-        shards = shards or spark.sparkContext.defaultParallelism
-        warehouse.create(layout(shards))
-        table = warehouse.table_name(layout(shards))
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-        if "shards" not in properties:
-            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('shards' = '{shards}')")
-        return cls(warehouse, layout(int(properties.get("shards", shards))), key)
+        if warehouse.exists(Layout(namespace, name, schema)):
+            shards = int(warehouse.table(namespace, name).columns[-1].rpartition("_")[2])
+        shards = shards or min(warehouse.spark.sparkContext.defaultParallelism, _MOST_SHARDS)
+        layout = Layout(namespace, name, schema, Partitioning.by_key_shard(key, shards))
+        warehouse.create(layout)
+        return cls(warehouse, layout, key)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The whole table, or only the shards that hold the keys in ``keys``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from vaultloom.functions.sql import literal, quoted
 from vaultloom.model import Layout, Partitioning
@@ -24,12 +24,17 @@ class NumberedTable:
     name: str
     number_column: str = "batch_id"
 
+    def create(self, schema: StructType) -> Layout:
+        """Create the table for rows of ``schema`` if it is missing."""
+        layout = self._layout(StructType([*schema, StructField(self.number_column, LongType())]))
+        self.warehouse.create(layout)
+        return layout
+
     def write(self, number: int, rows: DataFrame) -> None:
         """Make ``rows`` the part ``number``, creating the table if it is missing."""
-        rows = rows.selectExpr("*", f"{literal(number)} AS {quoted(self.number_column)}")
-        layout = self._layout(rows.schema)
-        self.warehouse.create(layout)
-        self.warehouse.replace_partitions(layout, [number], rows, arranged=True)
+        numbered = rows.selectExpr("*", f"{literal(number)} AS {quoted(self.number_column)}")
+        layout = self.create(rows.schema)
+        self.warehouse.replace_partitions(layout, [number], numbered, arranged=True)
 
     def numbers(self) -> list[int]:
         """The numbers of the parts that hold rows, in ascending order."""
