@@ -9,6 +9,8 @@ from vaultloom.operators.skew import HOT_KEY_ROWS_SETTING
 
 pytest.register_assert_rewrite("tests.expected_rows")
 
+SHORT_LIVED_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +24,11 @@ def spark(tmp_path_factory):
             # No result may depend on the session's zone, so the tests run far from UTC.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
-            # Small inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_LIVED_JVM),
+            # A task costs more than the few rows that a test gives it.
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -74,6 +74,8 @@ def write_odd_tables(folder: Path, model_dir: str, seed: int = 1) -> None:
         for number, row in enumerate(rows):
             if not name.startswith("stored"):
                 row[schema.names[0]] = number // 8 if name in ("events", "lineitem") else number
+            if name == "review_feed" and row["delivered_at"] == day(21) and number % 2:
+                row["date_review"] = "2024-03-01"
         if name not in ("movie_feed", "orders", "documents"):
             rows += rows[::5]
         draw.shuffle(rows)

@@ -54,8 +54,12 @@ def test_hot_business_keys(spark, larger_data_dir):
 
 
 def test_a_frequent_value_stands_out_among_more_values_than_the_sketch_holds(spark):
-    value = "CASE WHEN id % 100 = 0 THEN ' ' WHEN id % 250 = 1 THEN 'rare' WHEN id % 2 = 1 THEN string(id) END"
-    ((_, key, estimate),) = rows_of(frequent_values(spark.range(1_000_000).selectExpr(f"{value} AS v"), ["v"]))
+    value = """CASE WHEN id % 100 = 0 THEN ' '
+                    WHEN id % 250 = 1 THEN 'rare'
+                    WHEN id % 2 = 1 THEN string(id)
+               END AS value"""
+    source = spark.range(1_000_000).selectExpr(value)
+    ((_, key, estimate),) = rows_of(frequent_values(source, ["value"]))
     assert key == " " and abs(estimate - 10_000) < 500
 
 

@@ -11,11 +11,14 @@ import pytest
 
 from tests.expected_rows import assert_same_rows, duckdb_over
 from tests.helpers import in_order, rows_of, table_rows
+from tests.odd_tables import write_odd_tables
 from vaultloom import Warehouse, jobs
+from vaultloom.execution import default_setting
 from vaultloom.jobs.expected import expected_sql
 from vaultloom.jobs.streams import ingest_time
 from vaultloom.jobs.tables import vault_table_setup
 from vaultloom.jobs.upkeep import partition_compaction
+from vaultloom.operators.skew import HOT_KEY_ROWS_SETTING
 
 EXPECTED = expected_sql()
 JOBS = {
@@ -38,26 +41,38 @@ REPEATED = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample tables", "odd tables"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    """A folder of input tables. On the odd ones, the paths for hot keys are taken too."""
+    if request.param == "sample tables":
+        yield data_dir
+        return
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, data_dir)
+    with default_setting(spark, HOT_KEY_ROWS_SETTING, "3"):
+        yield str(folder)
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, tables):
     """The results of the selected jobs. They run side by side, as each leaves most cores idle."""
 
     def run(name: str) -> list[pa.Table]:
         if name not in REPEATED:
-            return [JOBS[name](spark, data_dir).toArrow()]
+            return [JOBS[name](spark, tables).toArrow()]
         warehouse = Warehouse.scratch(spark)
-        return [JOBS[name](spark, data_dir, warehouse).toArrow() for _ in range(2)]
+        return [JOBS[name](spark, tables, warehouse).toArrow() for _ in range(2)]
 
     selected = (item for item in request.session.items if "results" in item.fixturenames)
-    names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(4) as pool:
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_every_run_of_a_job_matches_its_sql(results, data_dir, name):
-    expected = duckdb_over(data_dir).sql(EXPECTED[name]).to_arrow_table()
+def test_every_run_of_a_job_matches_its_sql(results, tables, name):
+    expected = duckdb_over(tables).sql(EXPECTED[name]).to_arrow_table()
     for actual in results[name].result():
         assert_same_rows(actual, expected)
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.helpers import FIRMS, RUN, STAFF, day, plan_of, rows_of, staff_rows, values_of
+from tests.helpers import FIRMS, RUN, STAFF, day, plan_of, staff_rows, values_of
 from vaultloom import ConnectorWarehouse, Snapshot, Warehouse
 from vaultloom.model import Destination
 from vaultloom.operators.delta import new_keys
@@ -75,7 +75,7 @@ def test_a_swap_that_stopped_in_its_last_step_is_finished_on_the_next_use(filled
     assert stored(filled) == ["c", "d"]
 
 
-def test_replacing_partitions_adds_swaps_and_drops_only_those_named(spark, filled):
+def test_replacing_partitions_adds_swaps_and_empties_only_those_named(spark, filled):
     before = files_of(filled.scan(LAYOUT))
     untouched = files_of(filled.scan(LAYOUT), "firm = 'd'")
     days = [day(number).date() for number in (1, 2, 9)]
@@ -87,6 +87,17 @@ def test_replacing_partitions_adds_swaps_and_drops_only_those_named(spark, fille
         filled.replace_partitions(LAYOUT, days, firms(spark, stray=3))
 
 
+def test_an_append_to_an_emptied_day_does_not_revive_its_old_rows(spark, filled):
+    filled.replace_partitions(LAYOUT, [day(2).date()], firms(spark))
+    filled.append(LAYOUT, firms(spark, new=2))
+    assert stored(filled) == ["a", "d", "new"]
+
+
+def test_a_new_edition_of_a_derived_table_may_have_other_columns(spark, warehouse):
+    warehouse.save("test", "derived", spark.range(2))
+    assert warehouse.save("test", "derived", spark.range(1).toDF("other")).collect() == [(0,)]
+
+
 def test_a_managed_table_is_never_dropped(spark, filled):
     layout = replace(LAYOUT, name="managed")
     firms(spark, a=1).write.saveAsTable(filled.table_name(layout))

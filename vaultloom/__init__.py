@@ -1,7 +1,7 @@
 """Load and maintain a Data Vault on Spark, from a descriptor of its hubs, links and satellites."""
 
 from vaultloom.model import AuditColumns, Descriptor, DescriptorError, Run
-from vaultloom.plans.files import load_files
+from vaultloom.plans.files import load_files, read_descriptor
 from vaultloom.plans.load import Feed, LoadOptions, LoadPlan, load, load_feeds
 from vaultloom.session import get_session
 from vaultloom.warehouse import ConnectorWarehouse, Snapshot, Warehouse
@@ -21,4 +21,5 @@ __all__ = [
     "load",
     "load_feeds",
     "load_files",
+    "read_descriptor",
 ]

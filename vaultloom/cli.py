@@ -39,6 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     descriptor = read_descriptor(spark, args.resources, args.descriptor, args.audit_config)
+    if args.input_folder is not None:
+        descriptor = descriptor.extracting(folder=args.input_folder)
     run = Run.at(args.load_time) if args.load_time else Run.now()
     if args.job_id is not None:
         run = replace(run, job_id=args.job_id)
@@ -76,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     add("descriptor", help="the descriptor's JSON file, relative to the resource folder")
     add("--resources", default=".", help="folder or URI that holds descriptor and input files")
     add("--audit-config", help="JSON file that names the audit columns, relative to the same")
+    add("--input-folder", help="read from this folder instead of the descriptor's")
     target.add_argument("--warehouse", help="folder or URI for tables in Spark's catalog")
     target.add_argument("--external", action="store_true", help="use the descriptor's destination")
     add("--prefix", default="", help="text to put before every namespace")

@@ -52,6 +52,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def evened(rows: DataFrame) -> DataFrame:
+    """Even out the tasks of rows that a filter has left in a few of them, unless they are tiny."""
+    return rows if input_bytes(rows) < _TINY_INPUT_BYTES else rows.hint("rebalance")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are computed again."""

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from vaultloom.execution import spread
 from vaultloom.functions.text import is_filled
 from vaultloom.functions.types import parse
 from vaultloom.jobs.common import (
@@ -46,7 +45,8 @@ def ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.drop("delivered_at")
 
     def start(stream: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.start(stamped(stream).writeStream.format("parquet").option("path", folder))
+        writer = stamped(stream).writeStream.format("parquet").option("path", folder)
+        return progress.start(writer)
 
     replay(_deliveries(feed), start)
     return spark.read.schema(stamped(feed).schema).parquet(folder)
@@ -86,7 +86,7 @@ def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
         stream = watch_uniform(spark, folder, reviews.extraction, feed.columns)
         return start_vault_load(stream, warehouse, reviews, progress, RUN)
 
-    replay_files([spread(rows) for rows in _deliveries(feed)], export_csv, start)
+    replay_files(_deliveries(feed), export_csv, start)
     return vault_listing(warehouse, reviews.tables).select("table_name", "hash_key", "ldts", "hdiff")
 
 

@@ -19,7 +19,7 @@ from vaultloom.functions.sql import literal, name_list, one_of
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.vaultloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+_SAMPLED_PER_HOT_KEY = 50
 _BYTES_PER_ROW = 100
 
 BROADCAST_ROWS = 200_000
@@ -27,10 +27,16 @@ BROADCAST_ROWS = 200_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys, each with the number of pieces that it should be cut into."""
+    """The hot values of the columns ``keys``.
+
+    Attributes:
+        pieces: For the hash of each, the number of pieces that its rows should be cut into.
+        rows: About how many rows they have together.
+    """
 
     keys: Sequence[str]
     pieces: Mapping[int, int]
+    rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -53,11 +59,6 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def key_sample(rows: DataFrame) -> DataFrame:
-    """A sample that is just large enough to show every hot key."""
-    return rows.sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / _hot_key_rows(rows)), seed=1)
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that would fill more than half a task's fair share.
 
@@ -65,16 +66,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     columns are read, so ``rows`` should be cheap to compute up to those. An input that one
     task handles with ease is not sampled at all.
     """
-    if input_bytes(rows) < _hot_key_rows(rows) * _BYTES_PER_ROW:
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    if input_bytes(rows) < least_rows * _BYTES_PER_ROW:
         return HotKeys(keys, {})
-    most = 2 * shuffle_tasks(rows.sparkSession)
-    least_rows = min(_SAMPLED_ROWS_PER_HOT_KEY, _hot_key_rows(rows))
-    counted = key_sample(rows).selectExpr(f"{_key_hash(keys)} AS key").rollup("key").count()
-    heaviest = counted.where(f"count >= {least_rows}").orderBy(F.desc("count")).limit(most + 1)
-    counts = dict(heaviest.collect())
+    most, fraction = 2 * shuffle_tasks(rows.sparkSession), min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
+    counts = dict(
+        rows.sample(fraction, seed=1)
+        .selectExpr(f"{_key_hash(keys)} AS key")
+        .rollup("key")
+        .count()
+        .where(f"count >= {least_rows * fraction}")
+        .orderBy(F.desc("count"))
+        .take(most + 1)
+    )
     total = counts.pop(None, 0)
-    pieces = {key: math.ceil(most * count / total) for key, count in counts.items()}
-    return HotKeys(keys, {key: count for key, count in pieces.items() if count > 1})
+    hot = {key: count for key, count in counts.items() if count * most > total}
+    pieces = {key: math.ceil(most * count / total) for key, count in hot.items()}
+    return HotKeys(keys, pieces, int(sum(hot.values()) / fraction))
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -102,9 +110,5 @@ def lookup_small(
     return lookup(rows, other, keys, how)
 
 
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-
-
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({name_list(keys)})"

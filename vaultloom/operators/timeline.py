@@ -8,21 +8,20 @@ over just their first and last rows, to hand values across the cuts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.sql import name_list, quoted, with_columns
 from vaultloom.operators.ranking import first_per_key
-from vaultloom.operators.skew import HotKeys, find_hot_keys, key_sample, shuffle_tasks
+from vaultloom.operators.skew import HotKeys, find_hot_keys, shuffle_tasks
 
 Step = Callable[[DataFrame], DataFrame]
 
 _SLICES_PER_TASK = 8
+_SAMPLED_PER_SLICE = 20
 _END_MARKS = ("_opens_slice", "_closes_slice", "_lane")
 _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -50,15 +49,13 @@ class Timeline:
         if not hot:
             return cls(keys, time, hot, rows)
         slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
-        placed = rows.selectExpr("*", f"double({quoted(time)}) AS _position")
-        shares = [cut / slices for cut in range(1, slices)]
-        sample = key_sample(placed).where(hot.condition)
-        cuts = sorted(set(sample.approxQuantile("_position", shares, 0.25 / slices))) or [0.0]
-        slicer = Bucketizer(
-            splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_bucket"
-        )
-        sliced = slicer.transform(placed.where(hot.condition))
-        sliced = sliced.selectExpr("* EXCEPT (_position, _bucket)", "int(_bucket) AS _slice")
+        shares = [f"{cut / slices}D" for cut in range(1, slices)]
+        position = f"double({quoted(time)})"
+        quantiles = f"percentile_approx({position}, array({', '.join(shares)}), {4 * slices})"
+        sample = rows.sample(min(1.0, _SAMPLED_PER_SLICE * slices / hot.rows), seed=1)
+        (cuts,) = sample.where(hot.condition).selectExpr(quantiles).first()
+        cuts = sorted(set(cuts or [0.0]))
+        sliced = rows.where(hot.condition).selectExpr("*", f"{_bisect(cuts, position)} AS _slice")
         # Quantiles coincide where more rows share one time than a slice should hold.
         crowded = len(cuts) < len(shares)
         return cls(keys, time, hot, rows.where(f"NOT {hot.condition}"), sliced, crowded)
@@ -191,3 +188,11 @@ class Timeline:
 
     def _over_ends(self, frame: str = "") -> str:
         return self._over(frame, "_lane")
+
+
+def _bisect(cuts: Sequence[float], value: str) -> str:
+    """SQL for how many of the sorted ``cuts`` are at or below ``value``, by binary search."""
+    ordered = f"CAST(split('{' '.join(map(repr, cuts))}', ' ') AS ARRAY<DOUBLE>)"
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+    advance = f"IF({value} >= try_element_at({ordered}, _passed + _stride), _stride, 0)"
+    return f"aggregate(array({strides}), 0, (_passed, _stride) -> _passed + {advance})"

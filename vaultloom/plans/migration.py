@@ -47,6 +47,7 @@ def migrate_link_keys(source: TableStore, target: Warehouse, link: Table, run: R
     Rows with a parent that is not in its hub go to the table ``<link>_quarantine``. The result
     has one row per ``old_key`` and parent keys that needed attention, with ``new_key``,
     ``status`` (``rekeyed`` or ``orphan``) and ``row_count``. ``source`` may be ``target``.
+    A satellite of the link must be reloaded, as a faulty key does not say which link it meant.
     """
     hubs = {hub: business_keys(source.read(hub.layout), hub) for hub in link.parents}
     rows = materialize(_with_new_link_key(source.read(link.layout), link, hubs))

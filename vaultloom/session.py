@@ -6,11 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # By default a stream looks up each new file with a task of its own.
+    LISTING_TASKS: "64",
     # The JVM never compiles a longer method; Spark then falls back to several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load has many small stages, and a stream repeats them with every batch.

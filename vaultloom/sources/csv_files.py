@@ -41,15 +41,17 @@ def read_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     small_bytes, small_files, large_files = sizes.selectExpr(
         "sum(size) FILTER (WHERE small)", "count_if(small)", "count_if(NOT small)"
     ).first()
-    whole = files.where(small)
+    whole, text = files.where(small), f"{decode('content', 'codepage')} AS text"
     if small_files and small_bytes / small_files < _TINY_FILE_BYTES:
         # Spark reckons megabytes for opening a file, which gives tiny files far too many tasks.
         tasks = max(cores, small_bytes // _BYTES_PER_TASK)
-        whole = whole.coalesce(tasks)
+        texts = whole.coalesce(tasks).selectExpr("*", text)
         if small_bytes > large_file_bytes:
             # It also lists files by size, which leaves all the larger ones to the first task.
-            whole = whole.repartition(tasks, "location")
-    records = _split_small_files(whole)
+            texts = texts.repartition(tasks, "location")
+    else:
+        texts = whole.selectExpr("*", text)
+    records = _split_texts(texts)
     if large_files:
         large = split_large_files(files.where(f"NOT {small}").drop("content"))
         records = records.unionByName(_with_header(large, "header_text").drop("header_text"))
@@ -82,7 +84,7 @@ def cell_under(name: str) -> str:
     return f"""replace(nullif({cell}, ''), '""', '"')"""
 
 
-def _split_small_files(files: DataFrame) -> DataFrame:
+def _split_texts(files: DataFrame) -> DataFrame:
     body = f"""
         CASE WHEN skip_rows = 0 THEN text
              WHEN skip_rows BETWEEN 1 AND size AND {one_of("row_sep", ROW_SEPARATORS)}
@@ -90,9 +92,7 @@ def _split_small_files(files: DataFrame) -> DataFrame:
         END"""
     kept = ("file_id", "file_path", "column_sep")
     lines = f"array_remove(regexp_extract_all({body}, {_by_dialect(_record_pattern)}, 1), '')"
-    split = files.selectExpr("*", f"{decode('content', 'codepage')} AS text").selectExpr(
-        *kept, f"{lines} AS lines"
-    )
+    split = files.selectExpr(*kept, f"{lines} AS lines")
     return (
         _with_header(split, "get(lines, 0)")
         .selectExpr(*kept, "header", "posexplode_outer(lines) AS (line_no, line)")

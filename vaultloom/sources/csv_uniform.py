@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vaultloom.functions.sql import literal, quoted, require_columns
 from vaultloom.model import Extraction
-from vaultloom.sources.files import relative_path
 from vaultloom.storage import join_path
 
 
@@ -28,7 +27,7 @@ def read_uniform(
     cells = ", ".join(_enclosed(quoted(name)) for name in sample.columns)
     return reader.csv(folder, columnNameOfCorruptRecord="_record").selectExpr(
         "CAST(NULL AS BIGINT) AS _file_id",
-        f"{relative_path(spark, resources)} AS _file_path",
+        "_metadata.file_path AS _file_path",
         f"array({', '.join(map(literal, sample.columns))}) AS _header",
         "TRUE AS _is_record",
         f"coalesce(_record, concat_ws({literal(extraction.dialect.column_sep)}, {cells})) AS _record",

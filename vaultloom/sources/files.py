@@ -39,7 +39,7 @@ def list_files(
     )
     files = found.selectExpr(
         "_metadata.file_path AS location",
-        f"{original_path(relative_path(spark, resources))} AS file_path",
+        f"{original_path(_relative_path(spark, resources))} AS file_path",
         "_metadata.file_size AS size",
         *tagged,
         "content",
@@ -50,7 +50,7 @@ def list_files(
     return files.where(f"file_path RLIKE {literal(_as_regex(folder + extraction.pattern))}")
 
 
-def relative_path(spark: SparkSession, folder: str) -> str:
+def _relative_path(spark: SparkSession, folder: str) -> str:
     """SQL for the path of the file being scanned, relative to ``folder``."""
     root = unquote(urlparse(absolute_uri(spark, folder)).path)
     encoded = "regexp_replace(_metadata.file_path, '^[^/]*:(//[^/]*)?', '')"

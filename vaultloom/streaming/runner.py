@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vaultloom.execution import cached
+from vaultloom.execution import cached, default_setting, evened
+from vaultloom.session import LISTING_TASKS
 from vaultloom.storage import join_path, make_folder, temporary_folder
 
 LIVE_INTERVAL = "15 seconds"
@@ -42,7 +43,8 @@ class Progress:
             with cached(batch):
                 handle(batch, number)
 
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached))
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached)
+        return self.start(writer)
 
 
 def replay_files(
@@ -56,10 +58,11 @@ def replay_files(
     progress for the next.
     """
     spark = deliveries[0].sparkSession
-    with temporary_folder(spark) as work:
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with temporary_folder(spark) as work, default_setting(spark, LISTING_TASKS, listing_tasks):
         landing = make_folder(spark, join_path(work, "landing"))
         for delivery in deliveries:
-            land(delivery, landing)
+            land(evened(delivery), landing)
             start(landing, Progress(join_path(work, "progress"))).awaitTermination()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 from vaultloom.execution import default_setting
 from vaultloom.functions.sql import literal, one_of, quoted, require_columns
 from vaultloom.model import Layout, Partitioning
-from vaultloom.storage import join_path, new_folder, unique_name
+from vaultloom.storage import join_path, make_folder, new_folder, unique_name
 from vaultloom.warehouse.base import TableStore
 
 _SUCCESSOR = "__next"
@@ -117,7 +117,7 @@ class Warehouse(TableStore):
     ) -> None:
         """Make ``rows`` the content of the partitions ``values``, and touch no other.
 
-        Each partition changes in one step, and one that gets no rows is dropped.
+        Each partition changes in one step, and one that gets no rows is emptied.
         """
         if not values:
             return
@@ -134,13 +134,14 @@ class Warehouse(TableStore):
         self._unregister(successor)
         alter, column = f"ALTER TABLE {self.table_name(layout)}", layout.partitioning.column
         spec = {value: f"PARTITION ({quoted(column)} = {literal(value)})" for value in wanted}
-        place = {value: f"LOCATION {literal(f'{folder}/{column}={value}')}" for value in written}
-        if added := written - stored:
-            self.spark.sql(f"{alter} ADD " + " ".join(f"{spec[v]} {place[v]}" for v in added))
-        for value in sorted(written & stored):
-            self.spark.sql(f"{alter} {spec[value]} SET {place[value]}")
-        if emptied := (wanted & stored) - written:
-            self.spark.sql(f"{alter} DROP " + ", ".join(spec[value] for value in emptied))
+        place = {value: f"{folder}/{column}={value}" for value in wanted}
+        if added := [f"{spec[v]} LOCATION {literal(place[v])}" for v in written - stored]:
+            self.spark.sql(f"{alter} ADD {' '.join(added)}")
+        for value in sorted(wanted & stored):
+            # An emptied partition gets an empty folder. If it were dropped, the next append
+            # would create it again in its old folder, on top of the retired files.
+            make_folder(self.spark, place[value])
+            self.spark.sql(f"{alter} {spec[value]} SET LOCATION {literal(place[value])}")
 
     def save(
         self, namespace: str, name: str, rows: DataFrame, partitioning: Partitioning | None = None
