@@ -1,13 +1,12 @@
 """The jobs on uploaded movie files, against Python's own CSV reader."""
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
-import pytest
-
 from tests.csv_model import ParsedFile, is_readable, parse_upload
-from tests.helpers import RUN, in_order, md5, rows_of, table_rows
-from vaultloom.jobs import files, loads, streams
+from tests.helpers import RUN, in_order, md5, table_rows
 from vaultloom.jobs.common import model
 
 DECLARED = {field.name: field.type for field in model("movies").fields}
@@ -46,15 +45,17 @@ class Upload(NamedTuple):
         return ("bad_value", *bad[0]) if bad else None
 
 
-@pytest.fixture(scope="module")
-def uploads(larger_data_dir) -> list[Upload]:
-    rows = table_rows(larger_data_dir, "movie_files")
+def uploads_in(tables: str) -> list[Upload]:
+    rows = table_rows(tables, "movie_files")
     return [Upload(row["file_id"], row, parse_upload(row)) for row in rows]
 
 
-@pytest.fixture
-def result(spark, larger_data_dir):
-    return lambda job: rows_of(job(spark, larger_data_dir))
+def scanned(tables: str, takes: Callable[[Upload], bool]) -> list[tuple]:
+    return in_order(
+        (upload.id, *(upload.file.cell(record, name) for name in COLUMNS))
+        for upload in filter(takes, uploads_in(tables))
+        for record in upload.file.well_formed
+    )
 
 
 def vault_of(uploads: list[Upload]) -> dict[tuple[str, str], str]:
@@ -78,88 +79,83 @@ def vault_of(uploads: list[Upload]) -> dict[tuple[str, str], str]:
     return {(table, key): detail for table, key, detail in sorted(offers)}
 
 
-@pytest.mark.parametrize(
-    ("job", "takes"),
-    [
-        (files.csv_scan, lambda upload: upload.is_plain and not upload.row["skip_rows"]),
-        (files.csv_dialect, lambda upload: not upload.is_plain),
-        (files.csv_skip_rows, lambda upload: upload.row["skip_rows"]),
-    ],
-)
-def test_scans(result, uploads, job, takes):
-    assert result(job) == in_order(
-        (upload.id, *(upload.file.cell(record, name) for name in COLUMNS))
-        for upload in filter(takes, uploads)
-        for record in upload.file.well_formed
-    )
+def csv_scan(rows, tables):
+    assert rows == scanned(tables, lambda upload: upload.is_plain and not upload.row["skip_rows"])
+
 
+def csv_dialect(rows, tables):
+    assert rows == scanned(tables, lambda upload: not upload.is_plain)
 
-def test_csv_scan_pattern(result, uploads):
-    assert result(files.csv_scan_pattern) == sorted(
+
+def csv_skip_rows(rows, tables):
+    assert rows == scanned(tables, lambda upload: upload.row["skip_rows"] > 0)
+
+
+def movie_vault_load(rows, tables):
+    vault = vault_of(uploads_in(tables))
+    assert rows == sorted((*key, detail, *AUDIT) for key, detail in vault.items())
+
+
+def csv_scan_pattern(rows, tables):
+    assert rows == sorted(
         (number, row["file_path"], len(file.records), len(file.records) - len(file.well_formed))
-        for number, row, file in (upload for upload in uploads if upload.is_selected)
+        for number, row, file in (upload for upload in uploads_in(tables) if upload.is_selected)
     )
 
 
-def test_reject_rows(result, uploads):
+def reject_rows(rows, tables):
     expected = []
-    for upload in uploads:
+    for upload in uploads_in(tables):
         faults = filter(None, map(upload.fault, upload.file.records))
         faults = [("missing_field", upload.missing[0], None)] if upload.missing else faults
         expected += [(upload.id, *fault) for fault in faults]
-    assert result(files.reject_rows) == in_order(expected)
+    assert rows == in_order(expected)
 
 
-def test_header_drift_check(result, uploads):
+def header_drift_check(rows, tables):
     expected = []
-    for upload in uploads:
+    for upload in uploads_in(tables):
         expected += [(upload.id, name, "missing", None) for name in upload.missing]
         for name in set(upload.file.header):
             position = upload.file.header.index(name)
             if COLUMNS[position : position + 1] != [name]:
                 finding = "moved" if name in COLUMNS else "unknown"
                 expected.append((upload.id, name, finding, position + 1))
-    assert result(files.header_drift_check) == in_order(expected)
+    assert rows == in_order(expected)
 
 
-def test_infer_column_types(result, uploads):
+def infer_column_types(rows, tables):
     expected = []
-    for number, _, file in uploads:
+    for number, _, file in uploads_in(tables):
         for name in set(file.header):
             cells = list(filter(None, (file.cell(record, name) for record in file.well_formed)))
             fits = [t for t in ("INTEGER", "FLOAT", "STRING") if all(is_readable(c, t) for c in cells)]
             inferred = fits[0] if cells else "STRING"
             expected.append((number, name, inferred, len(cells), len(file.well_formed) - len(cells)))
-    assert result(files.infer_column_types) == sorted(expected)
+    assert rows == sorted(expected)
 
 
-def test_movie_hub_preview(result, uploads):
-    named = [upload.file for upload in uploads if "movie_name" in upload.file.header]
+def movie_hub_preview(rows, tables):
+    named = [upload.file for upload in uploads_in(tables) if "movie_name" in upload.file.header]
     names = [file.cell(record, "movie_name") for file in named for record in file.well_formed]
-    assert result(loads.movie_hub_preview) == in_order((md5(str(n)), n, *AUDIT) for n in names)
-
-
-def test_movie_vault_load_and_its_second_run(spark, larger_data_dir, uploads, warehouse):
-    expected = sorted((*key, detail, *AUDIT) for key, detail in vault_of(uploads).items())
-    for _ in range(2):
-        assert rows_of(loads.movie_vault_load(spark, larger_data_dir, warehouse)) == expected
+    assert rows == in_order((md5(str(n)), n, *AUDIT) for n in names)
 
 
-def test_cloud_warehouse_load(result, uploads):
-    tables = [table for table, _ in vault_of([upload for upload in uploads if upload.is_selected])]
-    assert result(loads.cloud_warehouse_load) == [
-        (name, f"movies.{name}.json", tables.count(name), tables.count(name))
-        for name in sorted(set(tables))
+def cloud_warehouse_load(rows, tables):
+    selected = [upload for upload in uploads_in(tables) if upload.is_selected]
+    counts = Counter(table for table, _ in vault_of(selected))
+    assert rows == [
+        (name, f"movies.{name}.json", count, count) for name, count in sorted(counts.items())
     ]
 
 
-def test_stream_file_intake(result, uploads):
-    assert result(streams.stream_file_intake) == sorted(
+def stream_file_intake(rows, tables):
+    assert rows == sorted(
         (
             upload.id,
             "refused" if upload.missing else "staged",
             len(upload.accepted),
             len(upload.file.records) - len(upload.accepted),
         )
-        for upload in uploads
+        for upload in uploads_in(tables)
     )

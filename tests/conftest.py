@@ -7,7 +7,7 @@ import pytest
 from vaultloom import Warehouse, get_session
 from vaultloom.operators.skew import HOT_KEY_ROWS_SETTING
 
-pytest.register_assert_rewrite("tests.expected_rows")
+pytest.register_assert_rewrite("tests.expected_rows", "tests.brute_force")
 
 SHORT_LIVED_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
 
@@ -37,11 +37,6 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def larger_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -28,7 +28,10 @@ def day(number: float) -> datetime:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows in ascending order, nulls first, with times in UTC."""
-    table = (frame.selectExpr(*columns) if columns else frame).toArrow()
+    return sorted_rows((frame.selectExpr(*columns) if columns else frame).toArrow())
+
+
+def sorted_rows(table: pa.Table) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 

@@ -5,6 +5,8 @@ Values come from short lists, so that keys collide, times tie and rows repeat.
 
 from __future__ import annotations
 
+import csv
+import io
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -12,6 +14,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.brute_force.files import COLUMNS
 from tests.helpers import RUN, day, md5
 
 NAMES = ["hot"] * 8 + [None, "", "  ", "\t", "None", "a|b", "a", " A", "b|c", "c", "Straße", "007"]
@@ -48,8 +51,9 @@ _BY_TYPE = {
 }
 _NUMBER_CELLS = {"movie_rank", "rating", "budget", "box_office", "overall_rating"}
 _VARIED_TEXTS = {"tagline", "address", "pros", "event_type", "text", "o_orderpriority"}
+_DIALECTS = [("UTF_8", ",", "\n")] * 3 + [("ISO_8859_1", ";", "\r\n"), ("UTF_16", "\t", "\n")]
 _SIZES = {
-    "review_feed": 600,
+    "review_feed": 3_600,
     "address_feed": 300,
     "movie_feed": 150,
     "stored_movie_sat": 120,
@@ -76,11 +80,44 @@ def write_odd_tables(folder: Path, model_dir: str, seed: int = 1) -> None:
                 row[schema.names[0]] = number // 8 if name in ("events", "lineitem") else number
             if name == "review_feed" and row["delivered_at"] == day(21) and number % 2:
                 row["date_review"] = "2024-03-01"
+            if name == "review_feed" and row["overall_rating"] == "-0.00005":
+                row["recommend"] = "no"
         if name not in ("movie_feed", "orders", "documents"):
             rows += rows[::5]
         draw.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    pq.write_table(pq.read_table(Path(model_dir, "movie_files.parquet")), folder / "movie_files.parquet")
+    schema = pq.read_schema(Path(model_dir, "movie_files.parquet")).remove_metadata()
+    pq.write_table(pa.Table.from_pylist(_uploads(draw), schema), folder / "movie_files.parquet")
+
+
+def _uploads(draw: random.Random) -> list[dict]:
+    """Movie files with drifting headers and faulty records, and some that are no CSV at all."""
+    headers = [COLUMNS] * 3 + [COLUMNS[::-1], COLUMNS[1:], ["rating", "studio", *COLUMNS[:10]]]
+    paths = ["input/movies_1.csv"] * 4 + ["input/movies_/1.csv", "../movies_1.csv", "input/_x.csv"]
+    uploads = []
+    for number in range(40):
+        codepage, sep, end = draw.choice(_DIALECTS)
+        header, skipped, text = draw.choice(headers), draw.choice([0, 0, 2]), io.StringIO()
+        text.write(f'"7 inch{end}{end}' if skipped else "")
+        writer = csv.writer(text, delimiter=sep, lineterminator=end, quoting=csv.QUOTE_ALL)
+        writer.writerow(header)
+        for _ in range(draw.choice([0, 3, 40])):
+            cells = [draw.choice(_choices(pa.field(name, pa.string()))) for name in header]
+            writer.writerow(cells[: draw.choice([None] * 9 + [-1])])
+        content = text.getvalue().encode(codepage, errors="replace")
+        uploads.append(
+            {
+                "file_id": number - 5,
+                "file_path": draw.choice(paths),
+                "modified_at": draw.choice(ARRIVALS),
+                "codepage": codepage,
+                "column_sep": sep,
+                "row_sep": end,
+                "skip_rows": skipped,
+                "file_bytes": {0: b"", 1: b"", 2: b"\xff"}.get(number, content),
+            }
+        )
+    return uploads
 
 
 def _choices(column: pa.Field) -> list:

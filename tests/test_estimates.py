@@ -1,57 +1,11 @@
-"""Sketches and the learned score, against exact counts and held-out labels."""
-
 import math
-from collections import Counter, defaultdict
-from contextlib import suppress
-from datetime import UTC, datetime, timedelta
-
-import numpy as np
+from datetime import timedelta
 
-from tests.helpers import day, frame_of, md5, rows_of, table_rows, values_of
-from vaultloom.jobs.derived import recommend_score_sat, stored_key_prescreen
-from vaultloom.jobs.profiling import approx_key_counts, arrival_lag_quantiles, hot_business_keys
+from tests.helpers import day, frame_of, rows_of, values_of
 from vaultloom.operators.prescreen import prescreen, summarize_keys
 from vaultloom.operators.profiling import frequent_values, lag_quantiles
 from vaultloom.operators.scoring import GradeModel
 
-HUB_KEYS = {
-    "employer_hub": [("test_field", "firm")],
-    "job_hub": [("job_title",)],
-    "location_hub": [("job_location",)],
-    "job_review_lnk": [("test_field", "firm"), ("job_title",)],
-}
-
-
-def area_under_curve(scores: list[float], labels: list[bool]) -> float:
-    yes, no = np.array(scores)[labels], np.array(scores)[np.logical_not(labels)]
-    return (np.sign(yes[:, None] - no).mean() + 1) / 2
-
-
-def test_key_counts_are_within_five_percent(spark, larger_data_dir):
-    keys = defaultdict(list)
-    for row in table_rows(larger_data_dir, "review_feed"):
-        for table, hubs in HUB_KEYS.items():
-            if all(any((row[name] or "").strip(" ") for name in hub) for hub in hubs):
-                key = tuple(row[name] for hub in hubs for name in hub)
-                keys[table, row["delivered_at"].date()].append(key)
-    estimates, so_far = rows_of(approx_key_counts(spark, larger_data_dir)), defaultdict(set)
-    assert [row[:2] for row in estimates] == sorted(keys)
-    for table, date, rows, day_keys, total_keys in estimates:
-        so_far[table].update(keys[table, date])
-        assert rows == len(keys[table, date])
-        for estimate, exact in [(day_keys, set(keys[table, date])), (total_keys, so_far[table])]:
-            assert abs(estimate - len(exact)) <= max(2, 0.05 * len(exact))
-
-
-def test_hot_business_keys(spark, larger_data_dir):
-    feed = table_rows(larger_data_dir, "review_feed")
-    fields = ("firm", "job_title", "job_location")
-    exact = Counter((name, row[name]) for row in feed for name in fields if row[name] is not None)
-    found = {row[:2]: row[2] for row in rows_of(hot_business_keys(spark, larger_data_dir))}
-    assert found.keys() >= {key for key, count in exact.items() if count >= 0.01 * len(feed)}
-    for key, estimate in found.items():
-        assert exact[key] >= 0.005 * len(feed) >= abs(estimate - exact[key])
-
 
 def test_a_frequent_value_stands_out_among_more_values_than_the_sketch_holds(spark):
     value = """CASE WHEN id % 100 = 0 THEN ' '
@@ -75,24 +29,6 @@ def test_lag_quantiles_lie_within_half_a_percent_of_their_rank(spark):
         assert abs(ranked.index(estimate) - share * count) <= 0.005 * count
 
 
-def test_arrival_lag_quantiles(spark, larger_data_dir):
-    lags = defaultdict(list)
-    for row in table_rows(larger_data_dir, "address_feed"):
-        for form in ("%Y", "%Y-%m", "%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d %H:%M:%S.%f"):
-            with suppress(ValueError):
-                seen = datetime.strptime((row["ldts"] or "").strip(" "), form).replace(tzinfo=UTC)
-                came = row["delivered_at"]
-                lags[came.date()].append((came - seen) // timedelta(seconds=1))
-    days = rows_of(arrival_lag_quantiles(spark, larger_data_dir))
-    assert [row[0] for row in days] == sorted(lags)
-    for date, count, *estimates, longest in days:
-        ranked = sorted(lags[date])
-        assert (count, longest) == (len(ranked), ranked[-1])
-        for estimate, share in zip(estimates, (0.5, 0.9, 0.99), strict=True):
-            first, last = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
-            assert estimate in ranked[max(first - 1, 0) : last]
-
-
 def test_the_summary_knows_every_stored_key_and_few_others(spark):
     keys = spark.range(200_000).selectExpr("id < 100000 AS stored", "md5(string(id)) AS key")
     summary = summarize_keys(keys.where("stored"), "key")
@@ -103,35 +39,16 @@ def test_the_summary_knows_every_stored_key_and_few_others(spark):
     assert summary.count() < 30_000
 
 
-def test_stored_key_prescreen(spark, larger_data_dir):
-    stored = {row["hk_movie"] for row in table_rows(larger_data_dir, "stored_movie_hub")}
-    names = {row["movie_name"] or "" for row in table_rows(larger_data_dir, "movie_feed")}
-    screened = rows_of(stored_key_prescreen(spark, larger_data_dir))
-    assert [row[:2] for row in screened] == sorted((md5(n), n) for n in names if n.strip(" "))
-    assert all(maybe for key, _, maybe in screened if key in stored)
-    wrong = [maybe for key, _, maybe in screened if key not in stored]
-    assert sum(wrong) <= 0.02 * len(wrong) + 3
-
-
-def test_scores_rank_held_out_reviews_as_well_as_their_overall_rating(spark, larger_data_dir, warehouse):
-    feed = table_rows(larger_data_dir, "review_feed")
-    later = {row["row_id"]: row for row in feed if row["delivered_at"] >= day(21)}
-    scored = rows_of(recommend_score_sat(spark, larger_data_dir, warehouse))
-    assert [row[:2] for row in scored] == [(n, later[n]["recommend"]) for n in sorted(later)]
-    assert all(0 <= score <= 1 for _, _, score in scored)
-
-    def rating(number: int) -> float:
-        cell = (later[number]["overall_rating"] or "").strip(" ")
-        return float(cell) if cell.replace(".", "", 1).isdigit() else 3.0
-
-    labelled = [row for row in scored if row[1] in ("yes", "no")]
-    labels = [answer == "yes" for _, answer, _ in labelled]
-    baseline = area_under_curve([rating(number) for number, _, _ in labelled], labels)
-    assert area_under_curve([score for _, _, score in labelled], labels) >= baseline - 0.02
-    satellite = warehouse.table("reviews", "review_score_sat")
-    assert set(values_of(satellite, "rsrc")) == {"recommend_model"}
-
-
 def test_without_both_labels_every_score_is_one_half(spark):
     rows = frame_of(spark, [(5.0, True), (None, True), (1e30, None)], "grade DOUBLE, yes BOOLEAN")
     assert values_of(GradeModel(["grade"]).trained(rows, "yes").score(rows), "score") == [0.5] * 3
+
+
+def test_a_saved_model_scores_alike_even_if_the_labels_were_separable(spark, tmp_path):
+    examples = [(1.0, False), (2.0, False), (4.0, True), (5.0, True), (1e30, True)]
+    rows, location = frame_of(spark, examples, "grade DOUBLE, yes BOOLEAN"), str(tmp_path / "model")
+    model = GradeModel(["grade"]).trained(rows, "yes")
+    model.save(spark, location)
+    scores = [score for *_, score in rows_of(GradeModel.load(spark, location).score(rows))]
+    assert scores == values_of(model.score(rows), "score")
+    assert 0 < scores[0] < scores[1] < 0.5 < scores[2] < scores[3] == scores[4] < 1

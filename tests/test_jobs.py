@@ -1,7 +1,7 @@
-"""Every job that SQL can state, against that SQL; and the few others that have no module."""
+"""Every job against its SQL or its brute-force version, on sample tables and on odd ones."""
 
+import inspect
 import pkgutil
-from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from importlib import import_module
@@ -9,24 +9,33 @@ from importlib import import_module
 import pyarrow as pa
 import pytest
 
+from tests import brute_force
 from tests.expected_rows import assert_same_rows, duckdb_over
-from tests.helpers import in_order, rows_of, table_rows
+from tests.helpers import rows_of, sorted_rows, values_of
 from tests.odd_tables import write_odd_tables
 from vaultloom import Warehouse, jobs
 from vaultloom.execution import default_setting
 from vaultloom.jobs.expected import expected_sql
-from vaultloom.jobs.streams import ingest_time
-from vaultloom.jobs.tables import vault_table_setup
-from vaultloom.jobs.upkeep import partition_compaction
 from vaultloom.operators.skew import HOT_KEY_ROWS_SETTING
 
-EXPECTED = expected_sql()
-JOBS = {
-    name: job
-    for module in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")
-    for name, job in vars(import_module(module.name)).items()
-    if getattr(job, "__module__", None) == module.name
-}
+
+def functions_of(package, *parameters: str) -> dict:
+    """The public functions in a package's modules that begin with ``parameters``."""
+    modules = (each.name for each in pkgutil.iter_modules(package.__path__) if each.name != "common")
+    return {
+        name: function
+        for module in (import_module(f"{package.__name__}.{name}") for name in modules)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and tuple(inspect.signature(function).parameters)[:2] == parameters
+    }
+
+
+JOBS = functions_of(jobs, "spark", "data_dir")
+BRUTE_FORCE = functions_of(brute_force, "rows", "tables")
+SQL = expected_sql()
+
 # These jobs run twice on one warehouse, to show that a second run adds nothing.
 REPEATED = {
     "address_history_load",
@@ -34,6 +43,7 @@ REPEATED = {
     "incremental_extract",
     "movie_dimension_upsert",
     "movie_vault_incremental_load",
+    "movie_vault_load",
     "multi_source_load",
     "review_vault_load",
     "sat_delete_detection",
@@ -70,50 +80,28 @@ def results(request, spark, tables):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_every_run_of_a_job_matches_its_sql(results, tables, name):
-    expected = duckdb_over(tables).sql(EXPECTED[name]).to_arrow_table()
+@pytest.mark.parametrize("name", JOBS)
+def test_every_run_of_a_job_is_right(results, tables, name):
     for actual in results[name].result():
-        assert_same_rows(actual, expected)
-
-
-def test_vault_table_setup(spark, data_dir):
-    described = vault_table_setup(spark, data_dir)
-    tables = defaultdict(list)
-    columns = ("table_name", "row_count", "column_position", "column_name || ' ' || data_type")
-    for table, count, position, column in rows_of(described, *columns):
-        tables[table, count].append(column)
-        assert position == len(tables[table, count])
-    audit = ["ldts timestamp", "rsrc string", "meta_is_deleted boolean", "meta_job_instance_id bigint"]
-    movies = len(table_rows(data_dir, "stored_movie_hub"))
-    assert sorted(count for _, count in tables) == [0] * 10 + [movies]
-    assert all(layout[-4:] == audit for layout in tables.values())
-    assert tables["employer_hub", 0][:-4] == ["hk_employer string", "firm string"]
-    assert tables["job_review_lnk", 0][1:-4] == ["hk_employer string", "hk_job string"]
-    assert tables["review_sat", 0][3] == "overall_rating decimal(38,9)"
-    assert tables["movie_sat", 0][-6:-4] == ["box_office bigint", "hdiff string"]
-
-
-def test_partition_compaction(spark, data_dir):
-    days = defaultdict(list)
-    for row in table_rows(data_dir, "stored_movie_sat"):
-        days[row["ldts"].date()].append(tuple(row.values()))
-    report = rows_of(partition_compaction(spark, data_dir))
-    assert [row[:4] for row in report] == [
-        (date, len(rows), len(set(rows)), len({row[0] for row in rows}))
-        for date, rows in sorted(days.items())
-    ]
-    assert all(before > after == 1 for *_, before, after in report)
-
-
-def test_ingest_time(spark, data_dir):
+        if name in SQL:
+            assert_same_rows(actual, duckdb_over(tables).sql(SQL[name]).to_arrow_table())
+        else:
+            BRUTE_FORCE[name](sorted_rows(actual), tables)
+
+
+def test_every_job_has_exactly_one_check():
+    assert sorted(JOBS) == sorted([*SQL, *BRUTE_FORCE])
+
+
+def test_stamps_lie_within_their_run_and_stay_the_same(spark, data_dir):
     start = datetime.now(UTC)
-    stamped = ingest_time(spark, data_dir)
-    end, rows = datetime.now(UTC), rows_of(stamped)
-    assert [row[:3] for row in rows] == in_order(
-        (row["row_id"], row["person_name"], row["delivered_at"])
-        for row in table_rows(data_dir, "address_feed")
-    )
-    stamps = {row[3] for row in rows}
-    assert len(stamps) == 3 and start <= min(stamps) and max(stamps) <= end
-    assert rows_of(stamped) == rows
+    stamped = JOBS["ingest_time"](spark, data_dir)
+    end, stamps = datetime.now(UTC), values_of(stamped, "ingested_at")
+    assert start <= stamps[0] and stamps[-1] <= end
+    assert values_of(stamped, "ingested_at") == stamps
+
+
+def test_scores_are_stored_under_their_own_record_source(spark, data_dir, warehouse):
+    scores = rows_of(JOBS["recommend_score_sat"](spark, data_dir, warehouse), "row_id", "score")
+    stored = rows_of(warehouse.table("reviews", "review_score_sat"), "row_id", "score", "rsrc")
+    assert stored and set(stored) <= {(*score, "recommend_model") for score in scores}

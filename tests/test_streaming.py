@@ -43,7 +43,7 @@ def test_a_streamed_satellite_continues_across_restarts(spark, warehouse):
         deliveries(spark, [("A", 1), ("B", 2)], [("B", 3), ("A", 4)]),
         lambda stream, progress: start_vault_load(stream, warehouse, STAFF.only("homes"), progress, RUN),
     )
-    assert rows_of(warehouse.read(HOMES.layout), "ldts", "town") == [
+    assert rows_of(spark.table(warehouse.table_name(HOMES.layout)), "ldts", "town") == [
         (day(1), "A"),
         (day(2), "B"),
         (day(4), "A"),

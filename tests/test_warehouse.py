@@ -1,4 +1,5 @@
 import json
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -98,6 +99,15 @@ def test_a_new_edition_of_a_derived_table_may_have_other_columns(spark, warehous
     assert warehouse.save("test", "derived", spark.range(1).toDF("other")).collect() == [(0,)]
 
 
+def test_a_relative_root_means_the_same_to_the_catalog(spark, tmp_path):
+    root = os.path.relpath(tmp_path / "my vault")
+    warehouse = Warehouse(spark, root, prefix="relative_")
+    warehouse.replace(LAYOUT, firms(spark, a=1, b=2))
+    warehouse.replace_partitions(LAYOUT, [day(2).date()], firms(spark, c=2))
+    assert stored(warehouse) == ["a", "c"]
+    assert len(list(tmp_path.rglob("part-*.parquet"))) == 3
+
+
 def test_a_managed_table_is_never_dropped(spark, filled):
     layout = replace(LAYOUT, name="managed")
     firms(spark, a=1).write.saveAsTable(filled.table_name(layout))
@@ -161,7 +171,8 @@ def test_published_schemas_list_the_layout(spark, tmp_path):
 def test_intermediate_rows_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     with temporary_folder(spark) as folder:
-        assert folder.startswith(shared_folder(spark))
+        folder = folder.removeprefix("file:")
+        assert Path(folder).parent == Path(shared_folder(spark))
         assert all(folder in path for path in materialize(spark.range(3), folder).inputFiles())
     assert not Path(folder).exists()
 

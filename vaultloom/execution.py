@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
@@ -18,16 +18,24 @@ _CONCURRENT_ACTIONS = 8
 _TINY_INPUT_BYTES = 1 << 20
 
 
-def in_parallel(
+@contextmanager
+def started(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run independent Spark actions side by side, in the caller's job group.
+) -> Iterator[list[Future[Result]]]:
+    """Start independent Spark actions in the caller's job group, and give a future for each.
 
-    All of them end before the first failure is raised, so none goes on writing unnoticed.
+    The block ends only after all of them, so none goes on writing unnoticed after a failure.
     """
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in running]
+        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+
+def in_parallel(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark actions side by side, and return their results in order."""
+    with started(spark, action, items) as running:
+        return [future.result() for future in running]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

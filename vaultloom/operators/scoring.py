@@ -9,11 +9,17 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultloom.execution import cached
 from vaultloom.functions.sql import quoted
 from vaultloom.storage import read_text, write_text
 
+# No label is quite certain, which keeps the weights finite if the grades separate the labels.
+_DOUBT = 0.001
+# The weights are drawn towards zero, with a force that fades as the examples grow in number.
+_PRIOR_ROWS = 20
+
 
 @dataclass(frozen=True)
 class GradeModel:
@@ -32,22 +38,28 @@ class GradeModel:
     def trained(self, rows: DataFrame, label: str) -> GradeModel:
         """Fit the model to the rows for which the SQL condition ``label`` is true or false.
 
-        Equal examples are merged into one weighted row first, so each step of the optimizer
-        reads combinations of grades and not the source. Without both labels nothing is learned.
+        Rows with equal grades are merged into one weighted example first, so each step of the
+        optimizer reads those and not the source. Without both labels nothing is learned.
         """
         examples = (
-            rows.selectExpr(*map(quoted, self.grades), f"double({label}) AS label")
-            .where("label IS NOT NULL")
-            .groupBy(*self.grades, "label")
-            .count()
-            .selectExpr(f"array({', '.join(self._features)}) AS features", "label", "count")
+            rows.selectExpr(*map(quoted, self.grades), f"double({label}) AS yes")
+            .where("yes IS NOT NULL")
+            .groupBy(*self.grades)
+            .agg(F.count("*").alias("count"), F.sum("yes").alias("yes"))
+            .selectExpr(
+                f"array({', '.join(self._features)}) AS features",
+                f"{_DOUBT}D + {1 - 2 * _DOUBT}D * yes / count AS label",
+                "count",
+                "yes",
+            )
         )
         with cached(examples.withColumn("features", array_to_vector("features"))) as training:
-            if training.select("label").distinct().count() < 2:
+            total, yes = training.agg(F.sum("count"), F.sum("yes")).first()
+            if not total or yes in (0, total):
                 return replace(self, intercept=0.0, weights=())
             # With so few features, Newton steps need far fewer passes than gradient steps.
             fitted = GeneralizedLinearRegression(
-                family="binomial", weightCol="count", regParam=1e-2, tol=1e-2
+                family="binomial", weightCol="count", regParam=_PRIOR_ROWS / total, tol=1e-2
             ).fit(training)
         weights = fitted.coefficients.toArray().tolist()
         return replace(self, intercept=fitted.intercept, weights=weights)

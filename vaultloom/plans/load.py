@@ -11,13 +11,14 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import groupby
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaultloom.execution import in_parallel, union_all
+from vaultloom.execution import in_parallel, started, union_all
 from vaultloom.functions.sql import literal, quoted
 from vaultloom.model import Descriptor, DescriptorError, Kind, Layout, Run, Table
 from vaultloom.operators.delta import deduplicate, new_keys, place_in_history, satellite_delta
@@ -105,6 +106,8 @@ class LoadPlan:
         if unknown := set(options.steps) - set(self.tables):
             raise DescriptorError(f"steps are given for unknown tables: {sorted(unknown)}")
         self._store, self._feeds, self._run, self._options = store, feeds, run, options
+        self._sizes: list[int] | None = None
+        self._counting = Lock()
 
     def projected(self, name: str) -> DataFrame:
         """One row of the table per source row, valid or not."""
@@ -128,7 +131,7 @@ class LoadPlan:
 
         def counts(name: str) -> list[DataFrame]:
             keys = self.candidates(name).groupBy(self.tables[name].key).count()
-            sizes = zip(self._feeds, self._feed_sizes)
+            sizes = zip(self._feeds, self._feed_sizes())
             offered = sum(size for feed, size in sizes if self.tables[name] in feed.descriptor.tables)
             return [
                 self._store.spark.sql(f"SELECT {literal(name)}, {offered}L, 0L, 0L, 0L"),
@@ -151,25 +154,31 @@ class LoadPlan:
                     self._store.drop(table.layout)
         created = set_up(self._store, list(layouts.values()), extend=self._options.extend_tables)
 
-        def append(table: Table) -> None:
-            layout = layouts[table.name]
+        def prepare(table: Table) -> DataFrame:
             unread = table.name in created or self._options.blind
-            stored = None if unread else self._store.read(layout)
-            self._store.append(layout, self._pending(table.name, stored), arranged=one_day)
+            return self._pending(table.name, None if unread else self._store.read(layouts[table.name]))
+
+        def append(table: Table) -> None:
+            rows = prepared[due.index(table)].result()
+            self._store.append(layouts[table.name], rows, arranged=one_day)
             logger.info("loaded %s.%s", table.namespace, table.name)
 
-        kinds = list(Kind)
-        for tier in tiers(self.tables.values()):
-            if kinds.index(tier[0].kind) <= kinds.index(self._options.stop_after):
+        kinds = list(Kind)[: list(Kind).index(self._options.stop_after) + 1]
+        due = [table for table in self.tables.values() if table.kind in kinds]
+        # The later tables are sampled and planned while the earlier ones are being written.
+        with started(self._store.spark, prepare, due) as prepared:
+            for tier in tiers(due):
                 in_parallel(self._store.spark, append, tier)
 
     @cached_property
     def _stages(self) -> list[Feed]:
         return [Feed(model, stage(rows, model, self._run)) for model, rows in self._feeds]
 
-    @cached_property
     def _feed_sizes(self) -> list[int]:
-        return [feed.rows.count() for feed in self._feeds]
+        with self._counting:
+            if self._sizes is None:
+                self._sizes = [feed.rows.count() for feed in self._feeds]
+        return self._sizes
 
     def _rows(self, name: str, project: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
         table = self.tables[name]
@@ -193,7 +202,7 @@ class LoadPlan:
             return rows.drop(SEQUENCE)
         if stored is None:
             return deduplicate(rows, table)
-        if sum(self._feed_sizes) <= BROADCAST_ROWS and name not in self._options.steps:
+        if sum(self._feed_sizes()) <= BROADCAST_ROWS and name not in self._options.steps:
             # A small load filters the stored rows where they lie, and so never shuffles the vault.
             keys = rows.selectExpr(quoted(table.key))
             stored = stored.join(F.broadcast(keys), table.key, "left_semi")

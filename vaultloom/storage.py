@@ -24,10 +24,13 @@ def absolute_uri(spark: SparkSession, location: str) -> str:
 
 
 def make_folder(spark: SparkSession, location: str) -> str:
-    """Create a folder and its parents if they are missing."""
+    """Create a folder and its parents if they are missing, and return its full name.
+
+    A catalog must be given that, as it would take a relative one to lie in its own folder.
+    """
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
-    return location
+    return file_system.makeQualified(path).toString()
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -94,5 +97,5 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

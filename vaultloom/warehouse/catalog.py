@@ -64,10 +64,10 @@ class Warehouse(TableStore):
         """Create the table and its namespace if they are missing; tell whether the table was."""
         if self.exists(layout):
             return False
-        self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.prefix + layout.namespace)}"
-            f" LOCATION {literal(join_path(self.root, layout.namespace))}"
-        )
+        namespace = quoted(self.prefix + layout.namespace)
+        if not self.spark.catalog.databaseExists(namespace):
+            folder = make_folder(self.spark, join_path(self.root, layout.namespace))
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(folder)}")
         self._define(self.table_name(layout), layout)
         return True
 
@@ -82,7 +82,7 @@ class Warehouse(TableStore):
 
     def scan(self, layout: Layout) -> DataFrame:
         self._require(layout)
-        # Another session, such as a stream's, may have appended since the files were listed.
+        # Another application may have appended since the files were listed.
         self.spark.catalog.refreshTable(self.table_name(layout))
         return self.spark.table(self.table_name(layout))
 
@@ -103,6 +103,9 @@ class Warehouse(TableStore):
     def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
         self._require(layout)
         self._insert(self.table_name(layout), layout, rows, arranged)
+        if rows.sparkSession is not self.spark:
+            # A stream writes through a session of its own, which leaves this one's listing stale.
+            self.spark.catalog.refreshTable(self.table_name(layout))
 
     def replace(self, layout: Layout, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, all at once. They may be computed from the table."""
@@ -172,7 +175,8 @@ class Warehouse(TableStore):
         return files.join(live, "path", "left_anti")
 
     def _new_location(self, layout: Layout) -> str:
-        return join_path(self.root, layout.namespace, layout.name, unique_name("data"))
+        folder = join_path(self.root, layout.namespace, layout.name, unique_name("data"))
+        return make_folder(self.spark, folder)
 
     def _partitions(self, name: str) -> set[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
