@@ -10,7 +10,7 @@ from tests.csv_model import parse_upload
 from tests.helpers import day, frame_of, in_order, rows_of, values_of
 from vaultloom.model import Dialect, Extraction
 from vaultloom.model.descriptor import COLUMN_SEPARATORS, ROW_SEPARATORS
-from vaultloom.sources.csv_files import pick_columns, read_records, well_formed
+from vaultloom.sources.csv_files import read_records, well_formed
 from vaultloom.sources.csv_uniform import read_uniform
 from vaultloom.sources.files import list_files
 from vaultloom.sources.inspection import count_records, header_drift, infer_types
@@ -61,8 +61,7 @@ def awkward_upload(number: int, codepage: str, sep: str, end: str, records: int
 
 def assert_read_like_python(records, uploads: list[dict]) -> None:
     files = {each["file_id"]: parse_upload(each) for each in uploads}
-    cells = pick_columns(well_formed(records), ["x", "y", "z"])
-    assert rows_of(cells, "_file_id", "x", "y", "z") == in_order(
+    assert rows_of(well_formed(records), "_file_id", "x", "y", "z") == in_order(
         (number, *(file.cell(record, name) for name in "xyz"))
         for number, file in files.items()
         for record in file.well_formed
@@ -77,7 +76,6 @@ def test_every_dialect_reads_like_the_csv_module(spark, tmp_path):
     dialects = list(product(ENCODINGS, COLUMN_SEPARATORS, ROW_SEPARATORS)) * 4
     uploads = [awkward_upload(number, *dialect) for number, dialect in enumerate(dialects)]
     uploads += [
-        upload(100, b""),
         upload(101, b"x,y\n"),
         upload(102, b"only a preamble", skip_rows=2),
         upload(103, b"x,y\n\xff,1\n"),
@@ -87,8 +85,10 @@ def test_every_dialect_reads_like_the_csv_module(spark, tmp_path):
         upload(107, "x\n🙂上".encode("utf-16"), codepage="UTF_16"),
         upload(108, b'x,y\n"' + b'long ""cell"",\n' * 30_000 + b'",1\n'),
         upload(109, b'x,y\n7" reel,1\n2,3\n'),
+        upload(110, b"x,y\n" + (b"a file that outweighs the others" * 20 + b",1\n") * 2_000),
     ]
-    assert_read_like_python(read_records(landed(spark, tmp_path, uploads)), uploads)
+    uploads += [upload(200 + n, b"", **vars(Dialect(*dialect))) for n, dialect in enumerate(dialects)]
+    assert_read_like_python(read_records(landed(spark, tmp_path, uploads), "xyz"), uploads)
 
 
 def test_large_files_are_read_in_blocks(spark, tmp_path):
@@ -103,7 +103,7 @@ def test_large_files_are_read_in_blocks(spark, tmp_path):
     ]
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     try:
-        records = read_records(landed(spark, tmp_path, uploads), large_file_bytes=100)
+        records = read_records(landed(spark, tmp_path, uploads), "xyz", large_file_bytes=100)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_read_like_python(records, uploads)
@@ -148,8 +148,8 @@ def test_unselected_files_are_never_opened(spark, tmp_path):
 def test_plain_files_take_the_descriptors_dialect(spark, tmp_path):
     (tmp_path / "a+b 100%.csv").write_bytes("title\r\nx;y\r\nKöln;2\r\n".encode("latin-1"))
     extraction = Extraction(pattern="a?b*", dialect=Dialect("ISO_8859_1", ";", "\r\n", 1))
-    records = well_formed(read_records(list_files(spark, str(tmp_path), extraction)))
-    found = rows_of(pick_columns(records, ["x"]), "_file_id", "_file_path", "x")
+    records = well_formed(read_records(list_files(spark, str(tmp_path), extraction), ["x"]))
+    found = rows_of(records, "_file_id", "_file_path", "x")
     assert found == [(None, "a+b 100%.csv", "Köln")]
 
 
@@ -164,9 +164,11 @@ def test_exported_rows_read_back_unchanged(spark, tmp_path):
     )
 
 
-def test_uniform_files_report_wrong_field_counts(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [True, False])
+def test_uniform_files_report_wrong_field_counts(spark, tmp_path, multiline):
     (tmp_path / "a.csv").write_bytes(b"x;y\r\n1;2\r\n3\r\n4;5;6\r\n")
-    extraction = Extraction(uniform=True, dialect=Dialect(column_sep=";", row_sep="\r\n"))
+    dialect = Dialect(column_sep=";", row_sep="\r\n")
+    extraction = Extraction(uniform=True, multiline=multiline, dialect=dialect)
     read = read_uniform(spark, str(tmp_path), extraction, ["x", "y"])
     assert rows_of(read, "x", "y", "_malformed") == [
         ("1", "2", False),

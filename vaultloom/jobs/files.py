@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.jobs.common import CREDIT_LISTS, RUN, landed_uploads, model, read_table, upload_model
 from vaultloom.plans.files import keep_rejects, reject_layout
-from vaultloom.sources.csv_files import pick_columns, read_records, well_formed
+from vaultloom.sources.csv_files import read_records, well_formed
 from vaultloom.sources.files import list_files
 from vaultloom.sources.inspection import count_records, header_drift, infer_types, repeated_uploads
 from vaultloom.sources.landing import land_uploads
@@ -47,7 +47,7 @@ def reject_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     warehouse, movies = warehouse or Warehouse.scratch(spark), upload_model()
     with temporary_folder(spark) as resources, temporary_folder(spark) as work:
         land_uploads(read_table(spark, data_dir, "movie_files"), resources)
-        screened = materialize(read_source(spark, resources, movies), work)
+        screened = materialize(read_source(spark, resources, movies, work), work)
         keep_rejects(warehouse, movies, rejects_to_keep(screened, "quarantine"), RUN)
         warehouse.save(*movies.side_table("accepted"), accepted(screened))
     kept = warehouse.read(reject_layout(movies))
@@ -79,5 +79,5 @@ def _declared() -> list[str]:
 def _source_columns(spark: SparkSession, data_dir: str, dialects: str) -> DataFrame:
     files = list_files(spark, landed_uploads(spark, data_dir)).where(dialects)
     columns = [*_declared(), *CREDIT_LISTS]
-    records = pick_columns(well_formed(read_records(files)), columns)
+    records = well_formed(read_records(files, columns))
     return records.selectExpr("_file_id AS file_id", *columns)

@@ -46,6 +46,7 @@ class Extraction:
         pattern: Selects files in it. ``*`` and ``?`` stop at a slash and ``**`` does not.
         dialect: Applies to every file that does not carry its own.
         uniform: All files share one header, so Spark's CSV reader can take them in one scan.
+        multiline: Cells of uniform files may hold line breaks. If not, tasks can share a file.
         reject_procedure: Whether faulty records are quarantined, dropped or fail the load.
         null_unreadable: An unreadable cell becomes null instead of rejecting its record.
         increment_field: Only records above the highest loaded value of this field are taken.
@@ -57,6 +58,7 @@ class Extraction:
     pattern: str = "**"
     dialect: Dialect = Dialect()
     uniform: bool = False
+    multiline: bool = True
     reject_procedure: str = "quarantine"
     null_unreadable: bool = False
     increment_field: str | None = None
@@ -259,6 +261,7 @@ def _extraction(spec: Mapping) -> Extraction:
         pattern=spec.get("search_expression") or Extraction.pattern,
         dialect=dialect,
         uniform=spec.get("uniform_files", False),
+        multiline=spec.get("multiline_cells", True),
         reject_procedure=spec.get("reject_procedure") or Extraction.reject_procedure,
         null_unreadable=spec.get("null_unreadable", False),
         increment_field=spec.get("increment_logic") or None,

@@ -55,7 +55,7 @@ def hash_collisions(rows: DataFrame, tables: Iterable[Table]) -> DataFrame:
 def reconcile(extract: DataFrame, store: TableStore, satellite: Table) -> DataFrame:
     """Compare the satellite rows of a full extract with the vault's current state, key by key.
 
-    ``status`` is ``source_only``, ``vault_only``, ``equal`` or ``different``, judged by values
+    ``status`` is ``source_only``, ``vault_only``, ``equal`` or ``different``, decided by values
     and never by stored hashes. ``in_hub`` tells whether the parent table has the key.
     """
     key, values = satellite.key, f"struct({name_list(satellite.attributes)})"

@@ -35,11 +35,12 @@ def load_files(
     resources: str,
     run: Run | None = None,
     options: LoadOptions = LoadOptions(),
-) -> LoadPlan:
+) -> LoadPlan | None:
     """Read a descriptor's files once, deal with their rejects, and load the accepted records.
 
     Quarantined rejects go to :func:`reject_layout`. If the descriptor names an increment field,
     only records above its mark are loaded, and the mark advances after the last table.
+    A dry run returns its plan, which offers the pending rows.
     """
     run, how = run or Run.now(), descriptor.extraction
     mark = None
@@ -52,13 +53,13 @@ def load_files(
         records = mark.above(records) if mark and not options.delete else records
         return LoadPlan(store, [Feed(descriptor, records)], run, options)
 
-    source = read_source(store.spark, resources, descriptor)
     if options.dry_run:
+        source = read_source(store.spark, resources, descriptor)
         rejects_to_keep(source, how.reject_procedure)
         return plan_for(source)
     with temporary_folder(store.spark) as work:
         # The text is parsed once; every table then reads just its own columns of the result.
-        parsed = materialize(source, work)
+        parsed = materialize(read_source(store.spark, resources, descriptor, work), work)
         if (rejects := rejects_to_keep(parsed, how.reject_procedure)) is not None:
             keep_rejects(store, descriptor, rejects, run)
         if mark and options.delete:
@@ -66,7 +67,7 @@ def load_files(
         plan_for(parsed).execute()
         if mark and options.writes_everything:
             mark.advance(accepted(parsed))
-    return plan_for(source)
+    return None
 
 
 def reject_layout(descriptor: Descriptor) -> Layout:

@@ -9,8 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cached_property
-from itertools import groupby
+from functools import cached_property, partial, reduce
+from itertools import chain, groupby
 from threading import Lock
 from typing import NamedTuple
 
@@ -140,7 +140,8 @@ class LoadPlan:
             ]
 
         measures = ("source_rows", "valid_rows", "distinct_keys", "would_insert")
-        parts = (part.toDF("table_name", *measures) for name in self.tables for part in counts(name))
+        counted = chain.from_iterable(in_parallel(self._store.spark, counts, self.tables))
+        parts = (part.toDF("table_name", *measures) for part in counted)
         return union_all(parts).groupBy("table_name").agg(*(F.sum(m).alias(m) for m in measures))
 
     def execute(self) -> None:
@@ -183,9 +184,7 @@ class LoadPlan:
     def _rows(self, name: str, project: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
         table = self.tables[name]
         parts = [project(rows, table) for descriptor, rows in self._stages if table in descriptor.tables]
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part, allowMissingColumns=True)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         step = self._options.steps.get(name)
         return rows if step is None else apply_step(rows, step)
 

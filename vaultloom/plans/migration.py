@@ -83,26 +83,31 @@ def rekey_hub(
     cleaned = materialize(
         add_hashes(cleaned.where(is_valid(cleaned, hub)), {"_hub_key": hub.key_fields})
     )
-    new_keys = cleaned.select(hub.key, "_hub_key")
 
     def write(table: Table) -> None:
-        rows = source.read(table.layout)
-        if table not in holders:
-            return target.replace(table.layout, rows)
-        if table == hub:
-            rows = lookup(rows, cleaned.selectExpr(quoted(hub.key), "struct(*) AS _clean"), [hub.key])
-            names = {n: f"nvl2(_clean, _clean.{quoted(n)}, {quoted(n)})" for n in hub.key_fields}
-            rows = with_columns(rows, {**names, "_new_key": "_clean._hub_key"})
-        elif table.is_satellite:
-            rows = lookup(rows, new_keys.toDF(table.key, "_new_key"), [table.key])
+        if table in holders:
+            _write_rekeyed(target, table, _with_cleaned_key(source, table, hub, cleaned), run)
         else:
-            others = {p: _usable_keys(source, p) for p in table.parents if p != hub}
-            rows = _with_new_link_key(rows, table, {hub: cleaned, **others})
-            rows = with_columns(rows, {hub.key: f"nvl2(_new_key, _hub_key, {quoted(hub.key)})"})
-        return _write_rekeyed(target, table, rows, run)
+            target.replace(table.layout, source.read(table.layout))
 
     in_parallel(target.spark, write, descriptor.tables)
-    return _key_map(source, holders, hub, new_keys.toDF("old_key", "new_key"))
+    new_keys = cleaned.select(hub.key, "_hub_key").toDF("old_key", "new_key")
+    return _key_map(source, holders, hub, new_keys)
+
+
+def _with_cleaned_key(source: TableStore, table: Table, hub: Table, cleaned: DataFrame) -> DataFrame:
+    """The rows of ``hub`` or of a child, each with its ``_new_key`` if that can be worked out."""
+    rows = source.read(table.layout)
+    if table == hub:
+        rows = lookup(rows, cleaned.selectExpr(quoted(hub.key), "struct(*) AS _clean"), [hub.key])
+        names = {n: f"nvl2(_clean, _clean.{quoted(n)}, {quoted(n)})" for n in hub.key_fields}
+        return with_columns(rows, {**names, "_new_key": "_clean._hub_key"})
+    if table.is_satellite:
+        new_keys = cleaned.select(hub.key, "_hub_key").toDF(table.key, "_new_key")
+        return lookup(rows, new_keys, [table.key])
+    others = {parent: _usable_keys(source, parent) for parent in table.parents if parent != hub}
+    rows = _with_new_link_key(rows, table, {hub: cleaned, **others})
+    return with_columns(rows, {hub.key: f"nvl2(_new_key, _hub_key, {quoted(hub.key)})"})
 
 
 def _usable_keys(source: TableStore, hub: Table) -> DataFrame:

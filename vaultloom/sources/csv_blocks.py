@@ -9,15 +9,16 @@ line how many came before it, and that number says which record the line belongs
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.execution import union_all
-from vaultloom.functions.sql import literal, one_of, with_columns
+from vaultloom.functions.sql import literal, one_of
 from vaultloom.model.descriptor import COLUMN_SEPARATORS, ROW_SEPARATORS, Dialect
-from vaultloom.operators.skew import lookup_small
+from vaultloom.operators.skew import lookup_small, shuffle_tasks
 from vaultloom.storage import materialize
 
 # In these dialects the bytes of a row separator occur nowhere else. That is not so in UTF-16.
@@ -35,42 +36,53 @@ IS_SPLITTABLE = " AND ".join(
 )
 
 
-def split_large_files(files: DataFrame) -> DataFrame:
-    """One row per ``record`` with its ``header_text``, and one per file with a null record.
+def split_large_files(
+    files: DataFrame, with_header: Callable[[DataFrame], DataFrame], work: str | None = None
+) -> DataFrame:
+    """Repeat each file's row for every ``record``, and once more with a null one.
 
-    A file's preamble must end within its first block.
+    ``with_header`` is applied to the files beforehand, when each has got its ``header_text``.
+    A file's header must begin within its first block. The lines are kept in the folder ``work``.
     """
     by_dialect = files.groupBy("codepage", "column_sep", "row_sep", "skip_rows")
     listing = by_dialect.agg(F.collect_list("location")).collect()
     records = union_all(
-        _records(files.sparkSession, locations, Dialect(*dialect)) for *dialect, locations in listing
+        _records(files.sparkSession, locations, Dialect(*dialect), work)
+        for *dialect, locations in listing
     )
-    first = records.groupBy("location").agg(F.min(F.struct("position", "record")).alias("first"))
-    headed = materialize(files.join(first, "location", "left"))
-    kept = ("file_id", "file_path", "column_sep", "first.record AS header_text")
-    body = lookup_small(records, headed, ["location"]).where("position != first.position")
-    return body.selectExpr(*kept, "record").unionByName(headed.selectExpr(*kept, "NULL AS record"))
+    first = records.where("position.block = 0").groupBy("location")
+    first = first.agg(
+        F.min("position").alias("header_at"), F.min_by("record", "position").alias("header_text")
+    )
+    headed = materialize(with_header(files.join(first, "location", "left")), work)
+    body = lookup_small(records, headed, ["location"]).where("position != header_at")
+    return body.unionByName(headed, allowMissingColumns=True)
 
 
-def _records(spark: SparkSession, locations: list[str], dialect: Dialect) -> DataFrame:
-    lines = materialize(_numbered_lines(spark, locations, dialect))
+def _records(
+    spark: SparkSession, locations: list[str], dialect: Dialect, work: str | None
+) -> DataFrame:
+    lines = materialize(_numbered_lines(spark, locations, dialect), work)
+    in_file = "OVER (PARTITION BY location)"
+    totals = [
+        "sum(odd) AS odd",
+        "sum(IF(in_preamble, odd, 0)) AS meaningless",
+        "every(odd IS NOT NULL) AS decoded",
+    ]
+    earlier = f"sum(odd) OVER (PARTITION BY location ORDER BY block) - odd - sum(meaningless) {in_file}"
     blocks = (
         lines.groupBy("location", "block")
-        .agg(F.sum("odd").alias("odd"), F.expr("every(odd IS NOT NULL) AS decoded"))
-        .selectExpr(
-            "location",
-            "block",
-            "sum(odd) OVER (PARTITION BY location ORDER BY block) - odd AS odd_in_earlier_blocks",
-            "every(decoded) OVER (PARTITION BY location) AS decoded",
-        )
+        .agg(*map(F.expr, totals))
+        .selectExpr("location", "block", f"{earlier} AS earlier", f"every(decoded) {in_file} AS decoded")
         .where("decoded")
     )
-    placed = lookup_small(lines, blocks, ["location", "block"], "inner").selectExpr(
+    body = lines.where("NOT in_preamble")
+    placed = lookup_small(body, materialize(blocks, work), ["location", "block"], "inner").selectExpr(
         "location",
         "struct(block, line_no) AS position",
         "line",
         "odd",
-        "odd_in_earlier_blocks + odd_earlier_in_block AS odd_before",
+        "earlier + odd_so_far - odd AS odd_before",
     )
     stands_alone = "odd = 0 AND (odd_before & 1) = 0"
     single = placed.where(f"{stands_alone} AND line != ''")
@@ -89,14 +101,13 @@ def _records(spark: SparkSession, locations: list[str], dialect: Dialect) -> Dat
 
 
 def _numbered_lines(spark: SparkSession, locations: list[str], dialect: Dialect) -> DataFrame:
-    """The lines of each block in order. Those of the preamble are emptied, undecodable ones null."""
+    """The lines of each block in order, counting the odd ones. An undecodable line is null."""
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(location)) for location in locations]
-    in_block = "PARTITION BY location, block ORDER BY serial"
-    in_preamble = f"block = 0 AND line_no <= {dialect.skip_rows}"
+    so_far = "OVER (PARTITION BY location, block ORDER BY serial ROWS UNBOUNDED PRECEDING)"
     # A quote that touches neither a separator nor another quote is stray text, as in 7" reel.
     other = f'[^{dialect.column_sep}"]'
     quote = literal(f'"(?:(?<!{other}")|(?!{other}))')
-    lines = (
+    return (
         spark.read.text(paths, lineSep=dialect.row_sep)
         .selectExpr(
             "_metadata.file_path AS location",
@@ -104,10 +115,11 @@ def _numbered_lines(spark: SparkSession, locations: list[str], dialect: Dialect)
             "monotonically_increasing_id() AS serial",
             f"{_LINE_TEXT[dialect.codepage]} AS line",
         )
-        .selectExpr("*", f"row_number() OVER ({in_block}) AS line_no")
-    )
-    return (
-        with_columns(lines, {"line": f"IF({in_preamble} AND line IS NOT NULL, '', line)"})
         .selectExpr("*", f"regexp_count(line, {quote}) & 1 AS odd")
-        .selectExpr("* EXCEPT (serial)", f"sum(odd) OVER ({in_block}) - odd AS odd_earlier_in_block")
+        # With many more tasks than blocks, two blocks seldom meet in one.
+        .repartition(4 * shuffle_tasks(spark), "location", "block")
+        .selectExpr(
+            "* EXCEPT (serial)", f"row_number() {so_far} AS line_no", f"sum(odd) {so_far} AS odd_so_far"
+        )
+        .selectExpr("*", f"block = 0 AND line_no <= {dialect.skip_rows} AS in_preamble")
     )

@@ -12,6 +12,7 @@ Columns that describe a record begin with an underscore, which no field name doe
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -21,88 +22,109 @@ from vaultloom.model.descriptor import COLUMN_SEPARATORS, ROW_SEPARATORS
 from vaultloom.sources.csv_blocks import IS_SPLITTABLE, split_large_files
 from vaultloom.sources.encodings import decode
 
-LARGE_FILE_BYTES = 16 << 20
+LARGE_FILE_BYTES = 64 << 20
 _TINY_FILE_BYTES = 1 << 20
 _BYTES_PER_TASK = 64 << 20
+_WORTH_A_SHUFFLE_BYTES = 16 << 20
 
 
-def read_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def read_records(
+    files: DataFrame,
+    names: Sequence[str] = (),
+    work: str | None = None,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+) -> DataFrame:
     """Cut the files of :func:`~vaultloom.sources.files.list_files` into records.
 
-    Every file gives one row of its own, with ``_is_record`` false, so that an empty or refused
-    file can be reported without a join. Every record gives a row with its text as ``_record``,
-    its ``_cells``, and whether it is ``_malformed``: of another field count than ``_header``.
-    All rows have ``_file_id`` and ``_file_path``. A file above ``large_file_bytes`` is shared
-    among tasks, unless it is in UTF-16.
+    The cells under ``names`` become text columns, found by exact header name and null where the
+    header lacks it. Before those stand:
+
+    * ``_file_id``, ``_file_path``, ``_header``, and the first of ``names`` that is ``_missing``.
+    * ``_is_record``. Every file also gives one row that is no record, so that an empty or
+      refused file can be reported without a join.
+    * The record's text as ``_record``, its ``_cells``, and whether it is ``_malformed``, that is
+      of another field count than its header.
+
+    A file above ``large_file_bytes`` is shared among tasks, unless it is in UTF-16. Its lines
+    pass through the scratch folder ``work``.
     """
+    is_small = f"(size <= {large_file_bytes} OR NOT ({IS_SPLITTABLE}))"
     cores = files.sparkSession.sparkContext.defaultParallelism
-    small = f"(size <= {large_file_bytes} OR NOT ({IS_SPLITTABLE}))"
-    sizes = files.selectExpr("size", f"{small} AS small").coalesce(cores)
-    small_bytes, small_files, large_files = sizes.selectExpr(
-        "sum(size) FILTER (WHERE small)", "count_if(small)", "count_if(NOT small)"
+    sizes = files.selectExpr("size", f"{is_small} AS small").coalesce(cores)
+    small_bytes, longest, small_files, large_files = sizes.selectExpr(
+        "sum(IF(small, size, 0))", "max(IF(small, size, 0))", "count_if(small)", "count_if(NOT small)"
     ).first()
-    whole, text = files.where(small), f"{decode('content', 'codepage')} AS text"
-    if small_files and small_bytes / small_files < _TINY_FILE_BYTES:
-        # Spark reckons megabytes for opening a file, which gives tiny files far too many tasks.
-        tasks = max(cores, small_bytes // _BYTES_PER_TASK)
-        texts = whole.coalesce(tasks).selectExpr("*", text)
-        if small_bytes > large_file_bytes:
-            # It also lists files by size, which leaves all the larger ones to the first task.
-            texts = texts.repartition(tasks, "location")
-    else:
-        texts = whole.selectExpr("*", text)
-    records = _split_texts(texts)
+
+    with_header = partial(_with_header, names=names)
+    records = _split_texts(_texts(files.where(is_small), small_files, small_bytes), with_header)
+    if small_files and longest > max(_TINY_FILE_BYTES, small_bytes / cores):
+        # One file outweighs a core's share, so all cores help to cut and type its cells.
+        records = records.repartition(cores)
     if large_files:
-        large = split_large_files(files.where(f"NOT {small}").drop("content"))
-        records = records.unionByName(_with_header(large, "header_text").drop("header_text"))
+        large = files.where(f"NOT {is_small}").drop("content")
+        records = records.union(split_large_files(large, with_header, work).select(records.columns))
     # Coming out of a generator, the cells are cut once, however many filters look at them.
-    return records.selectExpr("*", f"explode(array({_cells('record')})) AS cells").selectExpr(
+    return records.selectExpr("*", f"explode(array({_cells('record')})) AS _cells").selectExpr(
         "file_id AS _file_id",
         "file_path AS _file_path",
         "header AS _header",
+        "missing AS _missing",
         "record IS NOT NULL AS _is_record",
         "record AS _record",
-        "cells AS _cells",
-        "record IS NOT NULL AND size(cells) != size(header) AS _malformed",
+        "_cells",
+        "record IS NOT NULL AND size(_cells) != width AS _malformed",
+        *(f"{cell_at(f'positions[{n}]')} AS {quoted(name)}" for n, name in enumerate(names)),
     )
 
 
-def pick_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace ``_cells`` by text columns, found by exact header name and null where absent."""
-    picked = (f"{cell_under(literal(name))} AS {quoted(name)}" for name in names)
-    return records.selectExpr("* EXCEPT (_cells)", *picked)
-
-
 def well_formed(records: DataFrame) -> DataFrame:
     """Keep the records that have as many fields as their header."""
     return records.where("_is_record AND NOT _malformed")
 
 
-def cell_under(name: str) -> str:
-    """SQL for a record's cell under the first header entry that equals ``name``."""
-    cell = f"get(_cells, int(array_position(_header, {name})) - 1)"
-    return f"""replace(nullif({cell}, ''), '""', '"')"""
+def cell_at(position: str) -> str:
+    """SQL for the text of a record's cell at a position counted from 1. At 0 there is none."""
+    return f"""replace(nullif(get(_cells, int({position}) - 1), ''), '""', '"')"""
+
 
+def _texts(files: DataFrame, count: int, total_bytes: int) -> DataFrame:
+    """Add each file's decoded ``text``."""
+    text = f"{decode('content', 'codepage')} AS text"
+    if not count or total_bytes / count >= _TINY_FILE_BYTES:
+        return files.selectExpr("*", text)
+    # Spark reckons megabytes for opening a file, which gives tiny files far too many tasks.
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    texts = files.coalesce(tasks).selectExpr("*", text)
+    # It also lists files by size, which leaves all the larger ones to the first task.
+    return texts.repartition(tasks, "location") if total_bytes > _WORTH_A_SHUFFLE_BYTES else texts
 
-def _split_texts(files: DataFrame) -> DataFrame:
+
+def _split_texts(files: DataFrame, with_header: Callable[[DataFrame], DataFrame]) -> DataFrame:
     body = f"""
         CASE WHEN skip_rows = 0 THEN text
              WHEN skip_rows BETWEEN 1 AND size AND {one_of("row_sep", ROW_SEPARATORS)}
              THEN get(split(text, row_sep, skip_rows + 1), skip_rows)
         END"""
-    kept = ("file_id", "file_path", "column_sep")
     lines = f"array_remove(regexp_extract_all({body}, {_by_dialect(_record_pattern)}, 1), '')"
-    split = files.selectExpr(*kept, f"{lines} AS lines")
     return (
-        _with_header(split, "get(lines, 0)")
-        .selectExpr(*kept, "header", "posexplode_outer(lines) AS (line_no, line)")
-        .selectExpr(*kept, "header", "IF(line_no > 0, line, NULL) AS record")
+        files.selectExpr("file_id", "file_path", "column_sep", f"{lines} AS lines")
+        .selectExpr("*", "get(lines, 0) AS header_text")
+        .transform(with_header)
+        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
+        .selectExpr("* EXCEPT (line_no, line)", "IF(line_no > 0, line, NULL) AS record")
     )
 
 
-def _with_header(rows: DataFrame, header_text: str) -> DataFrame:
-    names = f"""transform({_cells(header_text)}, name -> replace(name, '""', '"'))"""
-    return rows.selectExpr("*", f"coalesce({names}, array()) AS header")
+def _with_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Work out from ``header_text``, once per file, all that its records need to know."""
+    header = f"""transform({_cells("header_text")}, name -> replace(name, '""', '"'))"""
+    wanted = f"CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>)"
+    return files.selectExpr("*", f"coalesce({header}, array()) AS header").selectExpr(
+        "* EXCEPT (header_text)",
+        "size(header) AS width",
+        f"transform({wanted}, name -> array_position(header, name)) AS positions",
+        f"get(array_except({wanted}, header), 0) AS missing",
+    )
 
 
 def _cells(record: str) -> str:

@@ -15,7 +15,7 @@ from vaultloom.storage import join_path
 def read_uniform(
     spark: SparkSession, resources: str, extraction: Extraction, names: Sequence[str]
 ) -> DataFrame:
-    """Read the columns ``names`` as text, in the shape that ``pick_columns`` gives.
+    """Read the columns ``names`` as text, in the shape that ``screen`` takes.
 
     The header is taken from one file. A file with another header fails the read.
     """
@@ -28,7 +28,7 @@ def read_uniform(
     return reader.csv(folder, columnNameOfCorruptRecord="_record").selectExpr(
         "CAST(NULL AS BIGINT) AS _file_id",
         "_metadata.file_path AS _file_path",
-        f"array({', '.join(map(literal, sample.columns))}) AS _header",
+        "CAST(NULL AS STRING) AS _missing",
         "TRUE AS _is_record",
         f"coalesce(_record, concat_ws({literal(extraction.dialect.column_sep)}, {cells})) AS _record",
         "_record IS NOT NULL AS _malformed",
@@ -65,7 +65,7 @@ def _options(extraction: Extraction) -> dict[str, str | bool]:
         "header": True,
         "enforceSchema": False,
         "escape": '"',
-        "multiLine": True,
+        "multiLine": extraction.multiline or dialect.codepage == "UTF_16",
         # A pruned parse would not notice a wrong field count.
         "columnPruning": False,
     }

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.sql import literal
 from vaultloom.functions.types import is_unreadable
+from vaultloom.operators.ranking import first_per_key
 from vaultloom.operators.skew import lookup
-from vaultloom.sources.csv_files import cell_under
+from vaultloom.sources.csv_files import cell_at
 from vaultloom.storage import materialize
 
 _INFERRED_TYPES = ("INTEGER", "FLOAT", "DATE")
@@ -56,21 +57,25 @@ def header_drift(records: DataFrame, expected: Sequence[str], declared: Sequence
 def infer_types(records: DataFrame) -> DataFrame:
     """Find, per file and column, the narrowest type that reads every cell.
 
-    Malformed records are ignored. A column without a filled cell is a ``STRING``.
+    Malformed records are ignored. A column without a filled cell is a ``STRING``, and a
+    repeated name counts where it first stands.
     """
     cells = (
         records.where("NOT _malformed")
-        .selectExpr("*", "explode(array_distinct(_header)) AS column_name")
-        .selectExpr(*_FILE, "column_name", "_is_record", f"{cell_under('column_name')} AS cell")
+        # For a plain explode, Spark would parse each file again to see if its header is empty.
+        .selectExpr("*", "posexplode_outer(_header) AS (before, column_name)")
+        .where("column_name IS NOT NULL")
+        .selectExpr(*_FILE, "column_name", "before", "_is_record", f"{cell_at('before + 1')} AS cell")
     )
     fits = (f"WHEN NOT any({is_unreadable('cell', t)}) THEN '{t}'" for t in _INFERRED_TYPES)
-    return cells.groupBy("file_id", "file_path", "column_name").agg(
-        F.expr(
-            f"CASE WHEN count(cell) = 0 THEN 'STRING' {' '.join(fits)} ELSE 'STRING' END"
-        ).alias("inferred_type"),
-        F.count("cell").alias("filled_cells"),
-        F.expr("count_if(_is_record AND cell IS NULL) AS null_cells"),
-    )
+    measures = [
+        f"CASE WHEN count(cell) = 0 THEN 'STRING' {' '.join(fits)} ELSE 'STRING' END AS inferred_type",
+        "count(cell) AS filled_cells",
+        "count_if(_is_record AND cell IS NULL) AS null_cells",
+    ]
+    column = ["file_id", "file_path", "column_name"]
+    inferred = cells.groupBy(*column, "before").agg(*map(F.expr, measures))
+    return first_per_key(inferred, column, least=["before"]).drop("before")
 
 
 def repeated_uploads(uploads: DataFrame) -> DataFrame:

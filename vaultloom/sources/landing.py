@@ -49,6 +49,10 @@ def land_uploads(uploads: DataFrame, folder: str) -> None:
         separators = "".join(f"@x{upload[sep].encode().hex()}" for sep in ("column_sep", "row_sep"))
         return f"@{upload['file_id']}@{codepage}{separators}@{upload['skip_rows']}"
 
+    def empty_line(upload: dict) -> bytes:
+        """Spark never lists a file of no bytes. One empty line holds just as little."""
+        return (upload["row_sep"] or "\n").encode("utf-16" if upload["codepage"] == "UTF_16" else "utf-8")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
         # An object store shows a file only when it is closed; elsewhere a rename does that.
@@ -62,8 +66,7 @@ def land_uploads(uploads: DataFrame, folder: str) -> None:
                 if renames:
                     file_system.create_dir(parent)
                 with file_system.open_output_stream(draft, compression=None) as stream:
-                    # Spark never lists a file of no bytes. An empty line holds just as little.
-                    stream.write(upload["file_bytes"] or b"\n")
+                    stream.write(upload["file_bytes"] or empty_line(upload))
                 if renames:
                     file_system.move(draft, path)
             yield batch.select(["file_id"])

@@ -17,7 +17,7 @@ from vaultloom.functions.sql import literal, quoted
 from vaultloom.functions.types import parse
 from vaultloom.model import Descriptor, Field
 from vaultloom.operators.staging import apply_rules, has_value
-from vaultloom.sources.csv_files import pick_columns, read_records
+from vaultloom.sources.csv_files import read_records
 from vaultloom.sources.csv_uniform import read_uniform
 from vaultloom.sources.files import list_files
 
@@ -33,18 +33,20 @@ class RejectedRecordError(ValueError):
     """The source holds a faulty file or record, and the reject procedure is ``fail``."""
 
 
-def read_source(spark: SparkSession, resources: str, descriptor: Descriptor) -> DataFrame:
+def read_source(
+    spark: SparkSession, resources: str, descriptor: Descriptor, work: str | None = None
+) -> DataFrame:
     """Read the files that a descriptor selects, and :func:`screen` their records."""
     names = [field.name for field in descriptor.fields]
     if descriptor.extraction.uniform:
         return screen(read_uniform(spark, resources, descriptor.extraction, names), descriptor)
-    return screen_files(list_files(spark, resources, descriptor.extraction), descriptor)
+    return screen_files(list_files(spark, resources, descriptor.extraction), descriptor, work)
 
 
-def screen_files(files: DataFrame, descriptor: Descriptor) -> DataFrame:
+def screen_files(files: DataFrame, descriptor: Descriptor, work: str | None = None) -> DataFrame:
     """Read listed files, each in its own dialect, and :func:`screen` their records."""
     names = [field.name for field in descriptor.fields]
-    return screen(pick_columns(read_records(files), names), descriptor)
+    return screen(read_records(files, names, work), descriptor)
 
 
 def screen(records: DataFrame, descriptor: Descriptor) -> DataFrame:
@@ -55,18 +57,18 @@ def screen(records: DataFrame, descriptor: Descriptor) -> DataFrame:
     fields = descriptor.fields
     typed = {field.name: f"_typed_{position}" for position, field in enumerate(fields)}
     faults = [
-        (f"NOT array_contains(_header, {literal(field.name)})", _fault("missing_field", field.name))
-        for field in fields
+        ("_missing IS NOT NULL", _fault("missing_field", "_missing")),
+        ("_malformed", _fault("field_count")),
+        ("NOT _is_record", "NULL"),
     ]
-    faults.append(("_malformed", _fault("field_count")))
-    faults.append(("NOT _is_record", "NULL"))
     for field in fields:
-        cell, needed = quoted(field.name), field in descriptor.required_fields
+        name, cell = literal(field.name), quoted(field.name)
+        needed = field in descriptor.required_fields
         if field.type != "STRING" and (needed or not descriptor.extraction.null_unreadable):
             unreadable = f"{cell} IS NOT NULL AND {typed[field.name]} IS NULL"
-            faults.append((unreadable, _fault("bad_value", field.name, cell)))
+            faults.append((unreadable, _fault("bad_value", name, cell)))
         if needed:
-            faults.append((f"NOT {has_value(field)}", _fault("missing_value", field.name, cell)))
+            faults.append((f"NOT {has_value(field)}", _fault("missing_value", name, cell)))
     first_fault = " ".join(f"WHEN {condition} THEN {fault}" for condition, fault in faults)
     return (
         apply_rules(records, fields)
@@ -103,6 +105,6 @@ def rejects_to_keep(screened: DataFrame, procedure: str) -> DataFrame | None:
     return rejected(screened) if procedure == "quarantine" else None
 
 
-def _fault(reason: str, field_name: str | None = None, cell: str = "NULL") -> str:
-    parts = {"reason": literal(reason), "field_name": literal(field_name), "cell": cell}
+def _fault(reason: str, field_name: str = "NULL", cell: str = "NULL") -> str:
+    parts = {"reason": literal(reason), "field_name": field_name, "cell": cell}
     return f"struct({', '.join(f'string({value}) AS {name}' for name, value in parts.items())})"

@@ -46,7 +46,7 @@ class FileIntake:
     def take_in(self, files: DataFrame, number: int) -> None:
         """Take in one batch of listed files. The log comes last, so it names only finished ones."""
         with temporary_folder(self.warehouse.spark) as work:
-            screened = materialize(screen_files(files, self.descriptor), work)
+            screened = materialize(screen_files(files, self.descriptor, work), work)
             staged = accepted(screened).withColumnRenamed("_file_id", "file_id")
             outputs = {"stage": staged, "quarantine": rejected(screened)}
             in_parallel(
