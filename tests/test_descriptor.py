@@ -112,4 +112,4 @@ def test_a_part_of_a_model_needs_only_its_own_fields():
 def test_work_by_hub_key_refuses_a_model_that_it_would_orphan():
     reviews = model("reviews")
     with pytest.raises(DescriptorError, match="job_review_lnk"):
-        reviews.key_holders(reviews.table("job_hub"))
+        reviews.require_flat(reviews.table("job_hub"))

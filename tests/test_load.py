@@ -1,6 +1,5 @@
 """Whole loads of a small model. The faulty files here are made up."""
 
-import json
 from dataclasses import replace
 
 import pytest
@@ -30,7 +29,6 @@ from vaultloom import (
     load_feeds,
     load_files,
 )
-from vaultloom.cli import main
 from vaultloom.jobs.common import vault_listing
 from vaultloom.plans.files import reject_layout
 from vaultloom.plans.restart import load_or_resume, open_run
@@ -213,20 +211,3 @@ def test_an_external_warehouse_is_loaded_through_its_data_source(spark, loaded_a
     for rows in (FIRST, FIRST + SECOND):
         load(store, STAFF, staff_rows(spark, *rows), RUN)
     assert content(store) == loaded_at_once
-
-
-def test_the_command_line_previews_and_loads(spark, resources, tmp_path, capsys):
-    spec = staff_spec(file_archive_path="input/", search_expression="a.csv", skip_first_rows="0")
-    audit = {"technical_fields": {"ldts": {"name": "LOADED", "type": "TIMESTAMP"}}}
-    (resources / "staff.json").write_text(json.dumps(spec))
-    (resources / "audit.json").write_text(json.dumps(audit))
-    common = ["--resources", resources.as_uri(), "--audit-config", "audit.json"]
-
-    assert main(["audit.json", *common, "--dry-run"]) == 1
-    assert main(["staff.json", *common, "--dry-run"]) == 0
-    assert "Acme" in capsys.readouterr().out
-    target = ["--warehouse", str(tmp_path / "vault"), "--prefix", "cli_"]
-    assert main(["staff.json", *common, *target, "--load-time", "2024-01-05", "--job-id", "7"]) == 0
-    assert rows_of(spark.table("cli_staff.homes"), "town", "LOADED", "meta_job_instance_id") == [
-        ("Ulm", day(5), 7)
-    ]

@@ -1,6 +1,7 @@
 """What upkeep leaves in the tables. Its reports are checked against SQL in test_jobs."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -107,6 +108,17 @@ def test_a_purge_that_stopped_is_finished_from_its_record(spark, warehouse, monk
         assert set(values_of(warehouse.read(table.layout), "hk_person")) == {md5("Bo")}
 
 
+def test_a_purge_reaches_the_satellites_of_links(spark, warehouse):
+    workplaces = replace(HOMES, name="workplaces", key="hk_workplace", parents=(JOBS,))
+    descriptor = replace(STAFF, tables=(*STAFF.tables, workplaces))
+    marks = {"homes": lambda rows: with_columns(rows, {"meta_is_deleted": "town = 'gone'"})}
+    source = staff_rows(spark, ("Ann", "Acme", "gone", 1), ("Bo", "Acme", "Ulm", 1))
+    load(warehouse, descriptor, source, RUN, LoadOptions(steps=marks))
+    purge_deleted(warehouse, descriptor, HOMES, RUN)
+    assert values_of(warehouse.read(workplaces.layout), "hk_workplace") == [md5("Bo|Acme")]
+    assert orphans(warehouse, descriptor.tables).isEmpty()
+
+
 def test_faulty_hashes_are_corrected_in_place_and_only_once(spark, warehouse):
     faults = {
         "jobs": lambda rows: with_columns(rows, {"lk_job": "hk_firm"}),

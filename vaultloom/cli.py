@@ -1,58 +1,62 @@
-"""Load the files of a descriptor from the command line."""
+"""Load and maintain the vault of a descriptor from the command line."""
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from vaultloom.model import Descriptor, DescriptorError, Run
+from vaultloom.operators.integrity import orphans, run_log
 from vaultloom.plans.files import load_files, read_descriptor
 from vaultloom.plans.load import LoadOptions
+from vaultloom.plans.subsets import purge_deleted
+from vaultloom.plans.upkeep import clean_up, compact, roll_back
 from vaultloom.session import get_session
 from vaultloom.sources.rejects import RejectedRecordError
-from vaultloom.warehouse import ConnectorWarehouse, Snapshot, TableStore, Warehouse
+from vaultloom.warehouse import ConnectorWarehouse, MissingTableError, Snapshot, TableStore, Warehouse
 from vaultloom.warehouse.schemas import LayoutError, publish_schemas
 
 logger = logging.getLogger("vaultloom")
 
+_SHOWN_ROWS = 100
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one load, and return the exit status."""
+    """Run one command, and return the exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
     if not (args.warehouse or args.external or args.dry_run):
-        parser.error("name a --warehouse, or choose --external or --dry-run")
+        parser.error("name a --warehouse; a load may also be --external or a --dry-run")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    spark = get_session()
     try:
-        _load(get_session(), args)
-    except (DescriptorError, LayoutError, RejectedRecordError) as refusal:
-        logger.error("%s", refusal)
+        descriptor = read_descriptor(spark, args.resources, args.descriptor, args.audit_config)
+        return args.command(_store(spark, args, descriptor), descriptor, args) or 0
+    except (DescriptorError, LayoutError, MissingTableError, PermissionError, RejectedRecordError) as error:
+        logger.error("%s", error)
         return 1
-    return 0
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    descriptor = read_descriptor(spark, args.resources, args.descriptor, args.audit_config)
+def _load(store: TableStore, descriptor: Descriptor, args: Namespace) -> None:
+    """Load the CSV files that the descriptor selects."""
     if args.input_folder is not None:
         descriptor = descriptor.extracting(folder=args.input_folder)
-    run = Run.at(args.load_time) if args.load_time else Run.now()
-    if args.job_id is not None:
-        run = replace(run, job_id=args.job_id)
     options = LoadOptions(
         dry_run=args.dry_run,
         delete=args.delete,
         extend_tables=args.extend_tables,
+        blind=args.blind,
         place_late_rows=args.place_late_rows,
     )
     if args.publish_schemas and not args.dry_run:
-        publish_schemas(spark, descriptor, args.publish_schemas)
-    plan = load_files(_store(spark, args, descriptor), descriptor, args.resources, run, options)
+        publish_schemas(store.spark, descriptor, args.publish_schemas)
+    plan = load_files(store, descriptor, args.resources, _run(args), options)
     if args.dry_run:
         for name in plan.tables:
             print(f"Pending rows of {name}:")
@@ -60,7 +64,53 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         plan.summary().orderBy("table_name").show(len(plan.tables), truncate=False)
 
 
-def _store(spark: SparkSession, args: argparse.Namespace, descriptor: Descriptor) -> TableStore:
+def _check(store: Warehouse, descriptor: Descriptor, _: Namespace) -> int:
+    """Show keys that a link or satellite holds and its parent lacks; fail if there are any."""
+    if not any(table.parents for table in descriptor.tables):
+        return 0
+    found = orphans(store, descriptor.tables).take(_SHOWN_ROWS)
+    for orphan in found:
+        print(f"{orphan.child_table} holds {orphan.missing_key}, which {orphan.parent_table} lacks")
+    return 1 if found else 0
+
+
+def _runs(store: Warehouse, descriptor: Descriptor, _: Namespace) -> None:
+    """Show what the latest runs wrote to each table."""
+    log = run_log(store, descriptor.tables)
+    log.orderBy(log[descriptor.audit.job_id.name].desc(), "table_name").show(_SHOWN_ROWS, False)
+
+
+def _clean(store: Warehouse, descriptor: Descriptor, _: Namespace) -> None:
+    """Remove the duplicates that blind appends left."""
+    clean_up(store, descriptor.tables)
+
+
+def _compact(store: Warehouse, descriptor: Descriptor, _: Namespace) -> None:
+    """Merge the small files of each table and day."""
+    for table in descriptor.tables:
+        compact(store, table.layout)
+
+
+def _rollback(store: Warehouse, descriptor: Descriptor, args: Namespace) -> None:
+    """Remove the rows that one run wrote."""
+    for name, rows in roll_back(store, descriptor.tables, args.job_id).items():
+        logger.info("removed %d rows from %s", rows, name)
+
+
+def _purge(store: Warehouse, descriptor: Descriptor, args: Namespace) -> None:
+    """Erase the keys that a satellite marks as deleted."""
+    record = purge_deleted(store, descriptor, descriptor.table(args.satellite), _run(args))
+    logger.info("purged %d keys", record.count())
+
+
+def _run(args: Namespace) -> Run:
+    run = Run.at(args.load_time) if args.load_time else Run.now()
+    run = run if args.job_id is None else replace(run, job_id=args.job_id)
+    logger.info("job id %d, load time %s", run.job_id, run.load_time.isoformat())
+    return run
+
+
+def _store(spark: SparkSession, args: Namespace, descriptor: Descriptor) -> TableStore:
     if args.external:
         if descriptor.destination is None:
             raise DescriptorError("the descriptor names no destination")
@@ -68,26 +118,46 @@ def _store(spark: SparkSession, args: argparse.Namespace, descriptor: Descriptor
     if not args.warehouse:
         return Snapshot(spark)
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.warning("this session has no metastore, so a later one will not know these tables")
+        logger.warning("this session has no metastore, so it shares no tables with any other")
     return Warehouse(spark, args.warehouse, args.prefix, buckets=args.buckets)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="vaultloom", description=__doc__)
-    add, target = parser.add_argument, parser.add_mutually_exclusive_group()
-    add("descriptor", help="the descriptor's JSON file, relative to the resource folder")
-    add("--resources", default=".", help="folder or URI that holds descriptor and input files")
-    add("--audit-config", help="JSON file that names the audit columns, relative to the same")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="vaultloom", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, action: Callable) -> Callable:
+        """Add a command with the arguments that all share, and return a way to add more."""
+        own = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        own.set_defaults(command=action, external=False, dry_run=False, load_time=None)
+        add = own.add_argument
+        add("descriptor", help="the descriptor's JSON file, relative to the resource folder")
+        add("--resources", default=".", help="folder or URI that holds descriptor and input files")
+        add("--audit-config", help="JSON file that names the audit columns, relative to the same")
+        add("--warehouse", help="folder or URI of the tables in Spark's catalog")
+        add("--prefix", default="", help="text to put before every namespace")
+        add("--buckets", type=int, help="the number of buckets by key of each table")
+        return add
+
+    add = command("load", _load)
     add("--input-folder", help="read from this folder instead of the descriptor's")
-    target.add_argument("--warehouse", help="folder or URI for tables in Spark's catalog")
-    target.add_argument("--external", action="store_true", help="use the descriptor's destination")
-    add("--prefix", default="", help="text to put before every namespace")
-    add("--buckets", type=int, help="bucket new tables by their key")
+    add("--external", action="store_true", help="load the descriptor's destination instead")
     add("--dry-run", action="store_true", help="show the pending rows and write nothing")
     add("--delete", action="store_true", help="drop and recreate the descriptor's tables first")
     add("--extend-tables", action="store_true", help="add new fields to stored tables")
+    add("--blind", action="store_true", help="append without reading the tables; clean up later")
     add("--place-late-rows", action="store_true", help="fit older rows into satellite history")
     add("--publish-schemas", metavar="FOLDER", help="write each table's JSON schema there")
     add("--load-time", type=datetime.fromisoformat, help="ISO time, UTC unless zoned; default now")
     add("--job-id", type=int, help="default: the load time in epoch seconds")
+
+    command("check", _check)
+    command("runs", _runs)
+    command("clean", _clean)
+    command("compact", _compact)
+    add = command("rollback", _rollback)
+    add("--job-id", type=int, required=True, help="the run to undo")
+    add = command("purge", _purge)
+    add("--satellite", required=True, help="the satellite that holds the deletion marks")
+    add("--job-id", type=int, help="that of a purge which stopped, to finish it")
     return parser

@@ -110,7 +110,7 @@ def movie_dimension_upsert(
     stored = stored_vault(spark, data_dir, [satellite]).read(satellite.layout)
     start = initial_dimension(stored, satellite)
     dimension = KeyedTable.open(warehouse, "marts", "movie_dimension", start.schema, satellite.key)
-    if not warehouse.partitions(dimension.layout):
+    if not warehouse.may_hold_rows(dimension.layout):
         warehouse.append(dimension.layout, start)
     for delivered in split_by_days(read_table(spark, data_dir, "movie_feed"), "delivered_at"):
         rows = candidates(delivered, movies, satellite.name)

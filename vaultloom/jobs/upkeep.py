@@ -125,7 +125,7 @@ def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored_vault(spark, data_dir, [satellite]).read(layout)
     warehouse.create(layout)
     for rows in stored.randomSplit([1.0] * _FREQUENT_APPENDS, seed=1):
-        warehouse.append(layout, rows)
+        warehouse.append(layout, rows, arranged=True)
 
     before = compact(warehouse, layout).selectExpr("load_date", "files AS files_before")
     after = partition_files(warehouse, layout).selectExpr("load_date", "files AS files_after")

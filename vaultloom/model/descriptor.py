@@ -152,17 +152,14 @@ class Descriptor:
         return [table for table in self.tables if parent in table.parents]
 
     def key_holders(self, hub: Table) -> dict[Table, str]:
-        """A hub and its children, each with the column that holds the hub's key.
+        """A hub and its children, each with the column that holds the hub's key."""
+        return {t: t.key if t.is_satellite else hub.key for t in (hub, *self.children(hub))}
 
-        Refuses a model in which more tables hang on those, because work that follows this one
-        key would turn their rows into orphans.
-        """
-        columns = {hub: hub.key}
+    def require_flat(self, hub: Table) -> None:
+        """Refuse a model in which work on just the :meth:`key_holders` would leave orphans."""
         for child in self.children(hub):
             if self.children(child) or child.depth > 1:
                 raise DescriptorError(f"{child.name} is a nested link or has children of its own")
-            columns[child] = child.key if child.is_satellite else hub.key
-        return columns
 
     def side_table(self, purpose: str) -> tuple[str, str]:
         """Namespace and name of a table that serves this source's loads, such as its rejects."""

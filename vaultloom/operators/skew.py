@@ -20,8 +20,10 @@ from vaultloom.functions.sql import literal, name_list, one_of
 HOT_KEY_ROWS_SETTING = "spark.vaultloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 10_000
 _SAMPLED_PER_HOT_KEY = 50
+# Turns that number of rows into a size of input files.
 _BYTES_PER_ROW = 100
 
+# This many keys take some tens of megabytes on each executor.
 BROADCAST_ROWS = 200_000
 
 
@@ -102,10 +104,13 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def lookup_small(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left", size: int | None = None
 ) -> DataFrame:
-    """Like :func:`lookup`, but broadcast a narrow ``other`` once it is counted and found small."""
-    if other.count() <= BROADCAST_ROWS:
+    """Like :func:`lookup`, but broadcast a narrow ``other`` once it is counted and found small.
+
+    A caller who has counted it already passes the result as ``size``.
+    """
+    if (other.count() if size is None else size) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(other), list(keys), how)
     return lookup(rows, other, keys, how)
 

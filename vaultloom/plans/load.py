@@ -153,11 +153,12 @@ class LoadPlan:
             for tier in reversed(tiers(self.tables.values())):
                 for table in tier:
                     self._store.drop(table.layout)
-        created = set_up(self._store, list(layouts.values()), extend=self._options.extend_tables)
+        set_up(self._store, list(layouts.values()), extend=self._options.extend_tables)
 
         def prepare(table: Table) -> DataFrame:
-            unread = table.name in created or self._options.blind
-            return self._pending(table.name, None if unread else self._store.read(layouts[table.name]))
+            layout = layouts[table.name]
+            unread = self._options.blind or not self._store.may_hold_rows(layout)
+            return self._pending(table.name, None if unread else self._store.read(layout))
 
         def append(table: Table) -> None:
             rows = prepared[due.index(table)].result()

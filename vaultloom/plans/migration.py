@@ -77,6 +77,7 @@ def rekey_hub(
     """
     if source == target:
         raise ValueError("a stop between two tables would leave mixed keys; name a new warehouse")
+    descriptor.require_flat(hub)
     holders = descriptor.key_holders(hub)
     key_fields = [replace(descriptor.field(name), rules=rules) for name in hub.key_fields]
     cleaned = apply_rules(business_keys(source.read(hub.layout), hub), key_fields)

@@ -13,8 +13,8 @@ from vaultloom.warehouse import TableStore
 from vaultloom.warehouse.schemas import check_layout
 
 
-def set_up(store: TableStore, layouts: Sequence[Layout], *, extend: bool = False) -> set[str]:
-    """Create the missing namespaces and tables, and return the names of the new tables.
+def set_up(store: TableStore, layouts: Sequence[Layout], *, extend: bool = False) -> None:
+    """Create the missing namespaces and tables.
 
     Every existing table is compared with its layout before anything is changed. With
     ``extend`` it gains the columns that it lacks; any other difference is refused.
@@ -24,12 +24,15 @@ def set_up(store: TableStore, layouts: Sequence[Layout], *, extend: bool = False
     for layout, change in zip(existing, changes):
         if change.added:
             store.add_columns(layout, [layout.schema[name] for name in change.added])
-    return {layout.name for layout in layouts if layout not in existing and store.create(layout)}
+    for layout in layouts:
+        if layout not in existing:
+            store.create(layout)
 
 
 def copy_tables(source: TableStore, target: TableStore, tables: Iterable[Table]) -> None:
-    """Copy the tables that ``target`` lacks, with all their rows. Others are left alone."""
-    missing = [table.layout for table in tables if target.create(table.layout)]
+    """Copy the tables that are missing or empty in ``target``. Others are left alone."""
+    missing = [table.layout for table in tables if not target.may_hold_rows(table.layout)]
+    set_up(target, missing)
     in_parallel(target.spark, lambda layout: target.append(layout, source.read(layout)), missing)
 
 

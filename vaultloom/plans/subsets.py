@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.execution import in_parallel, union_all
 from vaultloom.functions.sql import literal, quoted
-from vaultloom.model import Descriptor, Run, Table
+from vaultloom.model import Descriptor, DescriptorError, Kind, Run, Table
 from vaultloom.operators.history import is_deleted, latest_versions
 from vaultloom.operators.skew import lookup_small
 from vaultloom.plans.load import tiers
 from vaultloom.plans.upkeep import rows_per_day
+from vaultloom.storage import materialize
 from vaultloom.warehouse import NumberedTable, Snapshot, TableStore, Warehouse
 
 
@@ -22,26 +25,35 @@ def purge_deleted(
 ) -> DataFrame:
     """Erase the keys whose latest version in ``satellite`` is a deletion mark.
 
-    They leave their hub and all its links and satellites. The purge record is written first:
-    key, ``deleted_at`` and a ``<table>_rows`` count per table. A repeat of ``run`` finishes the
-    purge from that record, even if the deletion marks are gone by then. The rewritten days'
-    old files remain until :meth:`~vaultloom.warehouse.Warehouse.retired_files` are expired.
+    They leave their hub and every table beneath it. The purge record is written first: key,
+    ``deleted_at`` and a ``<table>_rows`` count for the hub and each child. A repeat of ``run``
+    finishes the purge from that record, even if the deletion marks are gone by then. The old files
+    of rewritten days remain until :meth:`~vaultloom.warehouse.Warehouse.retired_files` are expired.
     """
-    (hub,) = satellite.parents
-    holders = descriptor.key_holders(hub)
+    hub = satellite.parents[0] if satellite.is_satellite else None
+    if hub is None or hub.kind is not Kind.HUB:
+        raise DescriptorError(f"{satellite.name} is not the satellite of a hub")
     records = NumberedTable(warehouse, hub.namespace, f"{hub.name}_purges", "job_id")
     if run.job_id not in records.numbers():
-        records.write(run.job_id, _purge_record(warehouse, satellite, holders))
+        records.write(run.job_id, _purge_record(warehouse, satellite, descriptor.key_holders(hub)))
     record = records.read(run.job_id)
 
+    # Keys are handed down from parents to children before anything is erased from the bottom up.
+    doomed = {hub: _Keys.counted(record.select(hub.key))}
+    beneath = [table for table in descriptor.tables if hub in table.hubs]
+    for link in chain.from_iterable(tiers(beneath)[1:]):
+        if descriptor.children(link):
+            erased, kept = _divide(warehouse.read(link.layout), link, doomed)
+            keys = erased.select(link.key).subtract(kept.select(link.key).distinct())
+            doomed[link] = _Keys.counted(materialize(keys))
+
     def erase(table: Table) -> None:
-        layout, column = table.layout, holders[table]
-        keys = record.selectExpr(f"{quoted(hub.key)} AS {quoted(column)}")
-        days = rows_per_day(lookup_small(warehouse.read(layout), keys, [column], "left_semi"), table)
-        kept = lookup_small(warehouse.read_partitions(layout, days), keys, [column], "left_anti")
+        layout = table.layout
+        days = rows_per_day(_divide(warehouse.read(layout), table, doomed)[0], table)
+        _, kept = _divide(warehouse.read_partitions(layout, days), table, doomed)
         warehouse.replace_partitions(layout, days, kept)
 
-    for tier in reversed(tiers(holders)):
+    for tier in reversed(tiers(beneath)):
         in_parallel(warehouse.spark, erase, tier)
     return record
 
@@ -60,6 +72,7 @@ def sample_vault(
     filter on each scan and needs no join. Other hubs, and their satellites, keep the keys that a
     taken link row points to.
     """
+    descriptor.require_flat(hub)
     # Every hash sorts below "g", so a share of one takes all of them.
     bound = "g" if share >= 1 else f"{int(share * 16**8):08x}".rstrip("0")
     holders = descriptor.key_holders(hub)
@@ -82,6 +95,26 @@ def sample_vault(
     return Snapshot(target.spark, dict(in_parallel(target.spark, write, taken)))
 
 
+class _Keys(NamedTuple):
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def counted(cls, rows: DataFrame) -> _Keys:
+        return cls(rows, rows.count())
+
+
+def _divide(rows: DataFrame, table: Table, doomed: dict[Table, _Keys]) -> tuple[DataFrame, DataFrame]:
+    """The rows that have, or point to, a doomed key; and the others."""
+    erased = []
+    for column, parent in (table.parent_keys or {table.key: table}).items():
+        if parent in doomed:
+            keys, size = doomed[parent].rows.toDF(column), doomed[parent].size
+            erased.append(lookup_small(rows, keys, [column], "left_semi", size))
+            rows = lookup_small(rows, keys, [column], "left_anti", size)
+    return union_all(erased), rows
+
+
 def _purge_record(store: TableStore, satellite: Table, holders: dict[Table, str]) -> DataFrame:
     key = quoted(satellite.parents[0].key)
     deleted = (

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unlike the default encoding, this one lets a filter on a load time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # By default a stream looks up each new file with a task of its own.
     LISTING_TASKS: "64",
     # The JVM never compiles a longer method; Spark then falls back to several short ones.

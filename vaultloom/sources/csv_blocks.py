@@ -3,7 +3,8 @@
 A task that starts in the middle of a file cannot know whether it is inside a quoted cell. But a
 record that spans lines begins with a line that has an odd number of quotes and ends with the
 next such line. So each block counts its odd lines, a running total over the blocks tells every
-line how many came before it, and that number says which record the line belongs to.
+line how many came before it, and that number says which record the line belongs to. This relies
+on sound quoting: a lone quote at the edge of a cell joins all lines up to the next one.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -62,10 +63,9 @@ def start_history(
         # A repeated batch is retained twice, which changes no period.
         warehouse.append(facts.layout, batch)
         keys = batch.select(key).distinct()
-        fresh = periods(lookup_small(facts.read(batch), keys, [key], "left_semi"), satellite)
-        history.merge(
-            batch, lambda stored: lookup_small(stored, keys, [key], "left_anti").unionByName(fresh)
-        )
+        by_key = partial(lookup_small, other=keys, keys=[key], size=keys.count())
+        fresh = periods(by_key(facts.read_shards_of(batch), how="left_semi"), satellite)
+        history.merge(batch, lambda stored: by_key(stored, how="left_anti").unionByName(fresh))
 
     return progress.for_each_batch(rows, correct)
 

@@ -31,6 +31,10 @@ class TableStore(ABC):
     def scan(self, layout: Layout) -> DataFrame:
         """The table with the columns that it really has, a partition column included."""
 
+    def may_hold_rows(self, layout: Layout) -> bool:
+        """False if the table is known to be empty without running a job."""
+        return self.exists(layout)
+
     def read(self, layout: Layout) -> DataFrame:
         """The table with the columns of ``layout``, in their order."""
         return self.scan(layout).selectExpr(*map(quoted, layout.columns))

@@ -100,6 +100,13 @@ class Warehouse(TableStore):
         self._require(layout)
         return self._partitions(self.table_name(layout))
 
+    def may_hold_rows(self, layout: Layout) -> bool:
+        if not self.exists(layout):
+            return False
+        partitioning, name = layout.partitioning, self.table_name(layout)
+        is_partitioned = partitioning and partitioning.column in self.spark.table(name).columns
+        return not is_partitioned or bool(self._partitions(name))
+
     def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
         self._require(layout)
         self._insert(self.table_name(layout), layout, rows, arranged)
@@ -163,7 +170,10 @@ class Warehouse(TableStore):
         return self.read(layout)
 
     def retired_files(self, layout: Layout) -> DataFrame:
-        """List ``path`` and ``bytes`` of the table's files that the catalog no longer points to."""
+        """List ``path`` and ``bytes`` of the table's files that the catalog no longer points to.
+
+        Ask while nothing writes to the table, since an unfinished rewrite looks the same.
+        """
         files = (
             self.spark.read.format("binaryFile")
             .load(join_path(self.root, layout.namespace, layout.name), recursiveFileLookup=True)

@@ -45,10 +45,12 @@ class KeyedTable:
         warehouse.create(layout)
         return cls(warehouse, layout, key)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The whole table, or only the shards that hold the keys in ``keys``."""
-        if keys is None:
-            return self.warehouse.read(self.layout)
+    def read(self) -> DataFrame:
+        """The whole table."""
+        return self.warehouse.read(self.layout)
+
+    def read_shards_of(self, keys: DataFrame) -> DataFrame:
+        """The shards that hold the keys in ``keys``."""
         return self.warehouse.read_partitions(self.layout, self.layout.partitioning.values_of(keys))
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
