@@ -57,7 +57,8 @@ def arrival_lag_quantiles(rows, tables):
         ranked = sorted(lags[date])
         assert (count, longest) == (len(ranked), ranked[-1])
         for estimate, share in zip(estimates, (0.5, 0.9, 0.99), strict=True):
-            first, last = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
+            first = math.floor((share - 0.005) * count)
+            last = math.ceil((share + 0.005) * count)
             assert estimate in ranked[max(first - 1, 0) : last]
 
 
@@ -71,7 +72,8 @@ def stored_key_prescreen(rows, tables):
 
 
 def area_under_curve(scores: list[float], labels: list[bool]) -> float:
-    yes, no = np.array(scores)[labels], np.array(scores)[np.logical_not(labels)]
+    yes = np.array(scores)[labels]
+    no = np.array(scores)[np.logical_not(labels)]
     return (np.sign(yes[:, None] - no).mean() + 1) / 2
 
 

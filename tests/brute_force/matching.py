@@ -50,7 +50,8 @@ def near_duplicate_firms(rows, tables):
 def same_as_clusters(rows, tables):
     edges = []
     for row in named_movies(tables):
-        name, facts = row["movie_name"], (row["movie_year"], row["run_time"], row["directors"])
+        name = row["movie_name"]
+        facts = (row["movie_year"], row["run_time"], row["directors"])
         edges.append((name, (re.sub(" +", " ", folded(name)),)))
         if all((fact or "").strip(" ") for fact in facts):
             edges.append((name, facts))

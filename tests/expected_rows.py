@@ -20,11 +20,14 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal column names, types and rows, in any row order."""
-    actual, expected = _without_zones(actual), _without_zones(expected)
+    actual = _without_zones(actual)
+    expected = _without_zones(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    got, wanted = _counted(actual), _counted(expected)
-    surplus, missing = list((got - wanted).elements()), list((wanted - got).elements())
+    got = _counted(actual)
+    wanted = _counted(expected)
+    surplus = list((got - wanted).elements())
+    missing = list((wanted - got).elements())
     assert not surplus and not missing, (
         f"{len(surplus)} surplus rows like {surplus[:2]}; {len(missing)} missing like {missing[:2]}"
     )

@@ -97,7 +97,9 @@ def _uploads(draw: random.Random) -> list[dict]:
     uploads = []
     for number in range(40):
         codepage, sep, end = draw.choice(_DIALECTS)
-        header, skipped, text = draw.choice(headers), draw.choice([0, 0, 2]), io.StringIO()
+        header = draw.choice(headers)
+        skipped = draw.choice([0, 0, 2])
+        text = io.StringIO()
         text.write(f'"7 inch{end}{end}' if skipped else "")
         writer = csv.writer(text, delimiter=sep, lineterminator=end, quoting=csv.QUOTE_ALL)
         writer.writerow(header)

@@ -46,7 +46,8 @@ def test_without_both_labels_every_score_is_one_half(spark):
 
 def test_a_saved_model_scores_alike_even_if_the_labels_were_separable(spark, tmp_path):
     examples = [(1.0, False), (2.0, False), (4.0, True), (5.0, True), (1e30, True)]
-    rows, location = frame_of(spark, examples, "grade DOUBLE, yes BOOLEAN"), str(tmp_path / "model")
+    rows = frame_of(spark, examples, "grade DOUBLE, yes BOOLEAN")
+    location = str(tmp_path / "model")
     model = GradeModel(["grade"]).trained(rows, "yes")
     model.save(spark, location)
     scores = [score for *_, score in rows_of(GradeModel.load(spark, location).score(rows))]

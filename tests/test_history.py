@@ -1,13 +1,14 @@
 """Satellite changes, deltas and the views on them."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from tests.helpers import HOMES, JOBS, PERSONS, RUN, STAFF, day, md5, plan_of, rows_of, staff_rows
 from vaultloom.functions.sql import with_columns
 from vaultloom.operators.delta import deduplicate, new_keys, place_in_history, satellite_delta
-from vaultloom.operators.extracts import change_rates, compare_deliveries
+from vaultloom.operators.extracts import change_rates, compare_deliveries, status_rows
 from vaultloom.operators.history import changes, end_dated, link_effectivity, periods
 from vaultloom.operators.multi_active import changed_sets, daily_members
 from vaultloom.operators.staging import stage
@@ -142,6 +143,20 @@ def test_a_delivery_without_records_removes_every_key(spark):
     assert rows_of(change_rates(records, "person", "seen", ["firm"])) == [("firm", 2, 1, 1, 1, 0.5)]
 
 
+def test_a_status_satellite_goes_on_from_what_it_has_stored(spark):
+    def recorded(stored, *sightings):
+        source = staff_rows(spark, *((person, None, None, at) for person, at in sightings))
+        return stored.union(status_rows(stage(source, STAFF, RUN), stored, status, "payroll", RUN))
+
+    status = replace(HOMES, fields=())
+    stored = recorded(spark.createDataFrame([], status.layout.schema), ("Ann", 1), ("Bo", 1), ("Bo", 2))
+    stored = recorded(materialize(stored), ("Bo", 2), ("Ann", 3))
+    flags = [("Ann", 1, False), ("Ann", 2, True), ("Ann", 3, False), ("Bo", 1, False), ("Bo", 3, True)]
+    assert rows_of(stored, "hk_person", "ldts", "meta_is_deleted") == sorted(
+        (md5(person), day(at), deleted) for person, at, deleted in flags
+    )
+
+
 def test_a_set_is_stored_only_when_it_differs_from_the_one_before(spark):
     crowd = [f"town {number}" for number in range(700)]
     sets = {1: crowd, 2: crowd[::-1] + crowd[:5], 5: crowd[1:], 6: crowd}
@@ -168,7 +183,8 @@ def test_a_snapshot_sees_rows_loaded_up_to_its_very_moment(spark):
 
 def test_sightings_may_be_merged_in_any_order_and_again(spark):
     source = staff_rows(spark, *(("Ann", "A", None, at) for at in (1, 1.5, 2, 3)))
-    source, tracked = source.union(source), spark.createDataFrame([], tracking_schema("person"))
+    source = source.union(source)
+    tracked = spark.createDataFrame([], tracking_schema("person"))
     for numbers in ("3", "0, 1", "2, 3"):
         load = source.where(f"number IN ({numbers})")
         tracked = merge_sightings(tracked, load, "person", "seen", "number")

@@ -96,7 +96,8 @@ def test_every_job_has_exactly_one_check():
 def test_stamps_lie_within_their_run_and_stay_the_same(spark, data_dir):
     start = datetime.now(UTC)
     stamped = JOBS["ingest_time"](spark, data_dir)
-    end, stamps = datetime.now(UTC), values_of(stamped, "ingested_at")
+    end = datetime.now(UTC)
+    stamps = values_of(stamped, "ingested_at")
     assert start <= stamps[0] and stamps[-1] <= end
     assert values_of(stamped, "ingested_at") == stamps
 

@@ -63,7 +63,9 @@ def test_loads_in_order_equal_one_load_and_a_replay_adds_nothing(
 
 
 def test_a_failed_load_is_resumed_under_its_own_run(spark, warehouse, loaded_at_once, monkeypatch):
-    source, append, written = staff_rows(spark, *FIRST, *SECOND), Warehouse.append, []
+    source = staff_rows(spark, *FIRST, *SECOND)
+    append = Warehouse.append
+    written = []
 
     def failing_append(self, layout, rows, **options):
         if layout.name == "jobs":
@@ -99,7 +101,8 @@ def test_a_dry_run_offers_the_pending_rows_and_touches_nothing(spark, warehouse)
 
 def test_a_full_reload_drops_only_its_own_tables_and_only_for_a_usable_source(spark, warehouse):
     load(warehouse, STAFF.only("firms", "persons"), staff_rows(spark, *FIRST), RUN)
-    source, reload = staff_rows(spark, SECOND[2]), LoadOptions(delete=True)
+    source = staff_rows(spark, SECOND[2])
+    reload = LoadOptions(delete=True)
     with pytest.raises(ValueError, match="firm"):
         load(warehouse, STAFF, source.drop("firm"), RUN, reload)
     load(warehouse, STAFF.only("firms"), source, RUN, reload)
@@ -108,7 +111,8 @@ def test_a_full_reload_drops_only_its_own_tables_and_only_for_a_usable_source(sp
 
 
 def test_late_rows_are_placed_on_request(spark, warehouse):
-    homes, late = STAFF.only("homes"), staff_rows(spark, ("Ann", None, "Kiel", 1.5))
+    homes = STAFF.only("homes")
+    late = staff_rows(spark, ("Ann", None, "Kiel", 1.5))
     load(warehouse, homes, staff_rows(spark, *FIRST[:2]), RUN)
     load(warehouse, homes, late, RUN, LoadOptions(place_late_rows=True))
     assert values_of(warehouse.read(HOMES.layout), "town") == ["Bonn", "Kiel", "Ulm"]
@@ -142,7 +146,9 @@ def test_a_table_gains_a_field_on_request_but_never_loses_or_retypes_one(spark,
         others = [field for field in STAFF.fields if field.name not in {f.name for f in fields}]
         return replace(STAFF, tables=(replace(HOMES, fields=fields),), fields=(*fields, *others))
 
-    town, firm, extend = STAFF.field("town"), STAFF.field("firm"), LoadOptions(extend_tables=True)
+    town = STAFF.field("town")
+    firm = STAFF.field("firm")
+    extend = LoadOptions(extend_tables=True)
     later = staff_rows(spark, ("Ann", "Bolt", "Ulm", 2))
     load(warehouse, homes_with(town), staff_rows(spark, FIRST[0]), RUN)
     with pytest.raises(LayoutError, match=r"added=\('firm',\)"):

@@ -91,7 +91,8 @@ def test_no_row_is_too_late_for_its_window(spark, warehouse):
 
     replay(batches, count)
     replay(batches, deduplicate)
-    counts, once = warehouse.table("staff", "counts"), warehouse.table("staff", "once")
+    counts = warehouse.table("staff", "counts")
+    once = warehouse.table("staff", "once")
     assert rows_of(counts, "window_start", "row_count") == list(zip(starts, [2, 1, 1]))
     assert rows_of(once, "window_start", "town") == list(zip(starts, "ADB"))
 
@@ -112,7 +113,8 @@ def test_routing_keeps_every_row_and_its_watermark_outlives_a_restart(spark, war
 def test_each_landed_file_is_taken_in_once(warehouse, tmp_path):
     # Made-up files: one with a faulty record, and one that lacks declared fields.
     files = {"a.csv": "person,firm,town,number\nAnn,Acme,,1\nBo,Bolt,,x\n", "b.csv": "person\nCy\n"}
-    intake, landing = FileIntake(warehouse, Descriptor.from_dict(staff_spec())), tmp_path / "landing"
+    intake = FileIntake(warehouse, Descriptor.from_dict(staff_spec()))
+    landing = tmp_path / "landing"
     landing.mkdir()
     for name, text in files.items():
         (landing / name).write_text(text)

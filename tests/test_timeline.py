@@ -45,7 +45,8 @@ def test_steps_agree_with_a_walk_through_each_key(spark, small_hot_keys, times,
 
     expected = []
     for history in histories(rows):
-        serials, rare = [None, *(row[2] for row in history), None], None
+        serials = [None, *(row[2] for row in history), None]
+        rare = None
         for number, row in enumerate(history, start=1):
             rare = row[2] if row[2] % 40 == 0 else rare
             expected.append((*row, serials[number - 1], serials[number + 1], number, rare))
@@ -91,6 +92,12 @@ def test_salted_lookup_equals_a_plain_join(spark, small_hot_keys, how):
     assert rows_of(salted) == rows_of(rows.join(other, "key", how))
 
 
+def test_a_salted_lookup_matches_keys_of_different_widths(spark, small_hot_keys):
+    rows = frame_of(spark, [(7, number) for number in range(50)], "key INT, number INT")
+    other = frame_of(spark, [(7,), (2**40,)], "key BIGINT")
+    assert lookup(rows, other, ["key"], "inner").count() == 50
+
+
 def test_only_a_counted_small_side_is_broadcast(spark, monkeypatch):
     def is_hinted(rows: int) -> bool:
         joined = lookup_small(spark.range(100), spark.range(rows), ["id"])
@@ -117,7 +124,8 @@ def test_earliest_row_puts_nulls_last(spark):
 
 
 def test_as_of_join_agrees_with_a_search_of_all_facts(spark, small_hot_keys):
-    facts, asked = events(300, count=200), [row[:2] for row in events(300, seed=4)]
+    facts = events(300, count=200)
+    asked = [row[:2] for row in events(300, seed=4)]
     asked += [("hot", None), ("unknown", day(9))]
 
     def answer(key, moment):

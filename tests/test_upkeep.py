@@ -68,7 +68,8 @@ def test_compaction_merges_small_files_and_leaves_compact_days_alone(spark, ware
     for days in [(1, 2), (1,), (1,)]:
         source = staff_rows(spark, *((None, "Acme", None, at) for at in days))
         load(warehouse, STAFF.only("firms"), source, RUN, BLIND)
-    before, untouched = rows_of(warehouse.scan(FIRMS.layout)), files_of(warehouse, FIRMS, 2)
+    before = rows_of(warehouse.scan(FIRMS.layout))
+    untouched = files_of(warehouse, FIRMS, 2)
     assert values_of(compact(warehouse, FIRMS.layout), "files") == [1, 3]
     assert values_of(partition_files(warehouse, FIRMS.layout), "files") == [1, 1]
     assert rows_of(warehouse.scan(FIRMS.layout)) == before
@@ -77,7 +78,9 @@ def test_compaction_merges_small_files_and_leaves_compact_days_alone(spark, ware
 
 def test_a_rollback_restores_the_vault_of_the_run_before(spark, warehouse):
     load(warehouse, STAFF, staff_rows(spark, ("Ann", "Acme", "A", 1), ("Bo", "Acme", "B", 2)), RUN)
-    before, untouched, second = content(warehouse), files_of(warehouse, HOMES, 1), Run.at(day(3))
+    before = content(warehouse)
+    untouched = files_of(warehouse, HOMES, 1)
+    second = Run.at(day(3))
     load(warehouse, STAFF, staff_rows(spark, ("Cy", "Cogs", "C", 2), ("Ann", "Acme", "D", 3)), second)
 
     removed = roll_back(warehouse, STAFF.tables, second.job_id)
@@ -144,7 +147,8 @@ def test_faulty_hashes_are_corrected_in_place_and_only_once(spark, warehouse):
 def test_rekeying_merges_spellings_in_every_table(spark, warehouse):
     source = staff_rows(spark, (" ann", "Acme", "A", 1), ("Ann", "Acme", "B", 2), ("n/a", "Bolt", "C", 1))
     load(warehouse, STAFF, source, RUN)
-    target, rules = Warehouse.scratch(spark), Rules(trim=True, upper=True, null_markers=("N/A",))
+    target = Warehouse.scratch(spark)
+    rules = Rules(trim=True, upper=True, null_markers=("N/A",))
     rekey_hub(warehouse, target, STAFF, PERSONS, rules, RUN)
 
     assert rows_of(target.read(PERSONS.layout), "hk_person", "person", "ldts") == [

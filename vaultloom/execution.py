@@ -16,6 +16,7 @@ Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
 _TINY_INPUT_BYTES = 1 << 20
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @contextmanager
@@ -68,7 +69,9 @@ def evened(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are computed again."""
-    rows.persist()
+    # By default Spark does not merge the small shuffle partitions of a plan that it caches.
+    with default_setting(rows.sparkSession, _ADAPT_CACHED_PLANS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -81,7 +81,8 @@ def working_copy(
     spark: SparkSession, data_dir: str, tables: Iterable[Table], warehouse: Warehouse | None = None
 ) -> Warehouse:
     """A warehouse with day-partitioned copies of stored tables. Earlier copies are kept."""
-    warehouse, tables = warehouse or Warehouse.scratch(spark), list(tables)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    tables = list(tables)
     copy_tables(stored_vault(spark, data_dir, tables), warehouse, tables)
     return warehouse
 

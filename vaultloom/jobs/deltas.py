@@ -60,7 +60,8 @@ def sat_delta(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
     Rows that are no newer than that are handed back in the table ``addresses_late``.
     """
-    warehouse, addresses = warehouse or Warehouse.scratch(spark), model("addresses")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    addresses = model("addresses")
     stored, incoming = _address_loads(spark, data_dir)
     delta = satellite_delta(incoming, stored, addresses.table("address_sat"))
     warehouse.save(*addresses.side_table("late"), delta.late)
@@ -86,7 +87,8 @@ def incremental_extract(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Extract reviews twice, the second time only those dated after all that the first took."""
-    warehouse, reviews = warehouse or Warehouse.scratch(spark), model("reviews")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    reviews = model("reviews")
     date = reviews.field("date_review")
     feed = apply_types(read_table(spark, data_dir, "review_feed"), [date])
     feed = feed.select("row_id", "delivered_at", "firm", "job_title", date.name)
@@ -109,7 +111,8 @@ def sat_delete_detection(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Record in a status satellite when each movie enters the chart, leaves it and returns."""
-    warehouse, status = warehouse or Warehouse.scratch(spark), model("movie_status")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    status = model("movie_status")
     satellite = status.table("movie_status_sat")
     staged = stage(read_table(spark, data_dir, "movie_feed"), status, RUN)
     warehouse.create(satellite.layout)
@@ -129,7 +132,8 @@ def multi_active_review_sat(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store each day's set of reviews per employer and job, unless it is that of the day before."""
-    warehouse, reviews = warehouse or Warehouse.scratch(spark), feed_model("reviews")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    reviews = feed_model("reviews")
     satellite = reviews.table("review_sat")
     rows = candidates(read_table(spark, data_dir, "review_feed"), reviews, satellite.name)
     with cached(daily_members(rows.drop(SEQUENCE), satellite)) as members:
@@ -139,13 +143,15 @@ def multi_active_review_sat(
 
 
 def _second_load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    reviews, feed = feed_model("reviews"), read_table(spark, data_dir, "review_feed")
+    reviews = feed_model("reviews")
+    feed = read_table(spark, data_dir, "review_feed")
     first, second = (candidates(rows, reviews, name) for rows in two_loads(feed))
     return new_keys(second, first, reviews.table(name))
 
 
 def _address_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The address history that a first load stores, and the rows that a second one brings."""
-    addresses, feed = model("addresses"), read_table(spark, data_dir, "address_feed")
+    addresses = model("addresses")
+    feed = read_table(spark, data_dir, "address_feed")
     first, second = (candidates(rows, addresses, "address_sat") for rows in two_loads(feed))
     return materialize(deduplicate(first, addresses.table("address_sat"))), second

@@ -29,7 +29,8 @@ def same_as_clusters(
     Names match if they differ only in spacing or ASCII case, or if some records of theirs agree
     in year, run time and directors. The hub keeps its keys.
     """
-    warehouse, movies = warehouse or Warehouse.scratch(spark), _named_movies(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = _named_movies(spark, data_dir)
     rules = [[fold_spelling("movie_name")], ["movie_year", "run_time", "directors"]]
     names = movies.select("hk_movie", "movie_name").distinct()
     clusters = names.join(same_as(movies, "hk_movie", rules), "hk_movie")
@@ -57,7 +58,8 @@ def stored_key_prescreen(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a compact summary of the movie hub, and tell from it which movies are surely new."""
-    warehouse, hub = warehouse or Warehouse.scratch(spark), model("movies").table("movie_hub")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    hub = model("movies").table("movie_hub")
     stored = stored_vault(spark, data_dir, [hub]).read(hub.layout)
     summary = warehouse.save(hub.namespace, "movie_hub_summary", summarize_keys(stored, hub.key))
     names = _named_movies(spark, data_dir).select(hub.key, "movie_name").distinct()
@@ -71,9 +73,11 @@ def recommend_score_sat(
 
     The model is saved in the warehouse, and the scores fill a satellite of the review link.
     """
-    warehouse, reviews = warehouse or Warehouse.scratch(spark), model("reviews")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    reviews = model("reviews")
     grades = [field for field in reviews.fields if field.type == "NUMERIC"]
-    names, keys = [grade.name for grade in grades], reviews.table("job_review_lnk").business_key
+    names = [grade.name for grade in grades]
+    keys = reviews.table("job_review_lnk").business_key
     earlier, later = two_loads(read_table(spark, data_dir, "review_feed"), _SCORED_FROM)
     earlier = earlier.select("row_id", "recommend", *names).distinct()
     later = later.select("row_id", "recommend", *names, "delivered_at", *keys).distinct()

@@ -34,7 +34,8 @@ def csv_skip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records of the files that the descriptor's folder and pattern select."""
-    resources, extraction = landed_uploads(spark, data_dir), model("movies").extraction
+    resources = landed_uploads(spark, data_dir)
+    extraction = model("movies").extraction
     make_folder(spark, join_path(resources, extraction.folder))
     return count_records(read_records(list_files(spark, resources, extraction)))
 
@@ -44,7 +45,8 @@ def reject_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
 
     A refused file is reported once. The reject table keeps its records as well.
     """
-    warehouse, movies = warehouse or Warehouse.scratch(spark), upload_model()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = upload_model()
     with temporary_folder(spark) as resources, temporary_folder(spark) as work:
         land_uploads(read_table(spark, data_dir, "movie_files"), resources)
         screened = materialize(read_source(spark, resources, movies, work), work)

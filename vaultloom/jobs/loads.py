@@ -46,7 +46,8 @@ def movie_vault_load(
 
     Every file is read in its own dialect. Faulty files and records go to a reject table.
     """
-    warehouse, movies = warehouse or Warehouse.scratch(spark), upload_model()
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = upload_model()
     with temporary_folder(spark) as resources:
         land_uploads(read_table(spark, data_dir, "movie_files"), resources)
         load_files(warehouse, movies, resources, RUN)
@@ -64,7 +65,8 @@ def review_vault_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load job reviews from CSV into three hubs, a link and the link's satellite."""
-    warehouse, reviews = warehouse or Warehouse.scratch(spark), feed_model("reviews")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    reviews = feed_model("reviews")
     with temporary_folder(spark) as resources:
         export_csv(spread(read_table(spark, data_dir, "review_feed")), resources)
         load_files(warehouse, reviews, resources, RUN)
@@ -78,7 +80,8 @@ def address_history_load(
 
     Sightings without a name or a readable time are quarantined.
     """
-    warehouse, addresses = warehouse or Warehouse.scratch(spark), model("addresses")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    addresses = model("addresses")
     with temporary_folder(spark) as resources:
         export_csv(spread(read_table(spark, data_dir, "address_feed")), resources)
         load_files(warehouse, addresses, resources, RUN, LoadOptions(place_late_rows=True))
@@ -110,7 +113,8 @@ def vault_full_reload(
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what the pending movie deliveries would add to each table, and change nothing."""
-    movies, feed = feed_model("movies"), read_table(spark, data_dir, "movie_feed")
+    movies = feed_model("movies")
+    feed = read_table(spark, data_dir, "movie_feed")
     return load(stored_vault(spark, data_dir, movies.tables), movies, feed, RUN, _DRY_RUN).summary()
 
 
@@ -173,7 +177,8 @@ def split_sat_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Route movie attributes to a fast- and a slow-changing satellite; the year feeds both."""
-    warehouse, split = warehouse or Warehouse.scratch(spark), model("movies_split")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    split = model("movies_split")
     load(warehouse, split, read_table(spark, data_dir, "movie_feed"), RUN)
     listing = vault_listing(warehouse, split.children(split.table("movie_hub")))
     return listing.selectExpr("table_name", "hash_key AS hk_movie", "ldts", "hdiff")
@@ -183,7 +188,8 @@ def credit_link_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Unfold the cast, director and writer lists into a person hub and a link with roles."""
-    warehouse, descriptor = warehouse or Warehouse.scratch(spark), model("credits")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    descriptor = model("credits")
     # Most lists are the same in every delivery, so each is unfolded only for its first.
     lists = read_table(spark, data_dir, "movie_feed").groupBy("movie_name", *CREDIT_LISTS)
     lists = lists.agg(F.min("delivered_at").alias("delivered_at"))
@@ -212,7 +218,8 @@ def cloud_warehouse_load(
     The table schemas are published beside them. ``warehouse`` may be an external one. The result
     has each table's schema file and its numbers of rows and keys.
     """
-    warehouse, bucket = warehouse or Warehouse.scratch(spark), landed_uploads(spark, data_dir)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    bucket = landed_uploads(spark, data_dir)
     settings = ("descriptors/movies.json", "audit.json")
     for name in settings:
         write_text(spark, join_path(bucket, name), resource_text(name))

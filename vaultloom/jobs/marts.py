@@ -32,8 +32,10 @@ def sat_end_dating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pit_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store, for each movie and day, the load times of the satellite and link rows in force."""
-    warehouse, movies = warehouse or Warehouse.scratch(spark), model("movies")
-    hub, children = movies.table("movie_hub"), movies.only("movie_sat", *_LINKS).tables
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = model("movies")
+    hub = movies.table("movie_hub")
+    children = movies.only("movie_sat", *_LINKS).tables
     vault = stored_vault(spark, data_dir, [hub, *children])
     pointers = {f"{t.name.removeprefix('movie_')}_ldts": vault.read(t.layout) for t in children}
     snapshots = point_in_time(vault.read(hub.layout), hub, pointers, *_SNAPSHOT_RANGE)
@@ -44,8 +46,10 @@ def bridge_table(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the paths from genre through movie to certificate."""
-    warehouse, movies = warehouse or Warehouse.scratch(spark), model("movies")
-    hub, links = movies.table("movie_hub"), movies.only(*_LINKS).tables
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = model("movies")
+    hub = movies.table("movie_hub")
+    links = movies.only(*_LINKS).tables
     paths = bridge(stored_vault(spark, data_dir, [hub, *links]), hub, links)
     return warehouse.save(
         "marts", "movie_bridge", paths.select("hk_movie", "hk_genre", "hk_cert", "known_from")
@@ -55,7 +59,8 @@ def bridge_table(
 def source_rebuild_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the flat movie records as the vault knew them on 25 December 2023."""
     movies = model("movies")
-    satellite, vault = movies.table("movie_sat"), stored_vault(spark, data_dir, movies.tables)
+    satellite = movies.table("movie_sat")
+    vault = stored_vault(spark, data_dir, movies.tables)
     records = flatten(vault, satellite, movies.only(*_LINKS).tables, _REBUILT_AS_OF)
     return records.select(
         "hk_movie", "movie_name", "genre", "certificate", *satellite.attributes, "ldts"
@@ -92,7 +97,8 @@ def employer_rating_mart(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store review counts and ratings per employer and job, with totals. A resent review is one."""
-    warehouse, reviews = warehouse or Warehouse.scratch(spark), model("reviews")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    reviews = model("reviews")
     satellite = reviews.table("review_sat")
     typed = apply_types(read_table(spark, data_dir, "review_feed"), reviews.fields)
     distinct = valid_rows(typed, satellite).select(*satellite.business_key, *satellite.attributes)

@@ -26,7 +26,8 @@ _PROFIT_AND_LENGTH = r"""
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the four audit columns to the address feed, under configured names."""
-    feed, audit = read_table(spark, data_dir, "address_feed"), audit_config("audit_spelled_out")
+    feed = read_table(spark, data_dir, "address_feed")
+    audit = audit_config("audit_spelled_out")
     return add_audit_columns(feed, audit, model("addresses").record_source, RUN).selectExpr(
         "row_id",
         "person_name",
@@ -160,7 +161,8 @@ def link_sat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed all six movie tables from one stage: every valid row, before any is deduplicated."""
-    movies, feed = feed_model("movies"), read_table(spark, data_dir, "movie_feed")
+    movies = feed_model("movies")
+    feed = read_table(spark, data_dir, "movie_feed")
     plan = load(Snapshot(spark), movies, feed, RUN, LoadOptions(dry_run=True))
     offered = Snapshot(spark, {name: plan.candidates(name) for name in plan.tables})
     return vault_listing(offered, movies.tables).select("table_name", "hash_key", "ldts", "detail")

@@ -54,7 +54,8 @@ def ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving reviews in 15-second windows."""
-    warehouse, table = Warehouse.scratch(spark), ("reviews", "arrival_counts")
+    warehouse = Warehouse.scratch(spark)
+    table = ("reviews", "arrival_counts")
 
     def start(stream: DataFrame, progress: Progress) -> StreamingQuery:
         return start_window_counts(stream, "delivered_at", warehouse, *table, progress)
@@ -65,7 +66,8 @@ def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one employer hub row per employer and 15-second window of the review stream."""
-    warehouse, table = Warehouse.scratch(spark), ("reviews", "employer_windows")
+    warehouse = Warehouse.scratch(spark)
+    table = ("reviews", "employer_windows")
 
     def start(stream: DataFrame, progress: Progress) -> StreamingQuery:
         rows = candidates(stream, feed_model("reviews"), "employer_hub")
@@ -79,7 +81,8 @@ def stream_window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vault_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the review vault loaded from arriving CSV files, exactly once across restarts."""
-    warehouse, reviews = Warehouse.scratch(spark), feed_model("reviews")
+    warehouse = Warehouse.scratch(spark)
+    reviews = feed_model("reviews")
     feed = read_table(spark, data_dir, "review_feed")
 
     def start(folder: str, progress: Progress) -> StreamingQuery:
@@ -106,8 +109,10 @@ def stream_hub_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an exact, end-dated address history from a stream of late and unordered rows."""
-    warehouse, addresses = Warehouse.scratch(spark), model("addresses")
-    satellite, name = addresses.table("address_sat"), "address_history"
+    warehouse = Warehouse.scratch(spark)
+    addresses = model("addresses")
+    satellite = addresses.table("address_sat")
+    name = "address_history"
 
     def start(stream: DataFrame, progress: Progress) -> StreamingQuery:
         rows = candidates(stream, addresses, satellite.name)
@@ -120,7 +125,8 @@ def stream_sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each person's latest address from a stream; an older fact never overwrites a newer."""
-    warehouse, feed = Warehouse.scratch(spark), read_table(spark, data_dir, "address_feed")
+    warehouse = Warehouse.scratch(spark)
+    feed = read_table(spark, data_dir, "address_feed")
 
     def facts(rows: DataFrame) -> DataFrame:
         staged = stage(rows, model("addresses"), RUN)

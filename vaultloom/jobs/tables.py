@@ -70,7 +70,8 @@ def vault_append(
 
 def vault_partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every review's link row in two writes that share a day, and count each stored day."""
-    warehouse, reviews = Warehouse.scratch(spark), feed_model("reviews").only("job_review_lnk")
+    warehouse = Warehouse.scratch(spark)
+    reviews = feed_model("reviews").only("job_review_lnk")
     (link,) = reviews.tables
     warehouse.create(link.layout)
     for rows in two_loads(read_table(spark, data_dir, "review_feed"), _SECOND_APPEND_START):
@@ -91,7 +92,8 @@ def key_tracking_upsert(
 
     The last load is merged a second time, as after a retry, and is not counted twice.
     """
-    warehouse, key = warehouse or Warehouse.scratch(spark), "hk_employer"
+    warehouse = warehouse or Warehouse.scratch(spark)
+    key = "hk_employer"
     tracking = KeyedTable.open(warehouse, "reviews", "employer_tracking", tracking_schema(key), key)
     loads = split_by_days(read_table(spark, data_dir, "review_feed"), "delivered_at")
     for delivered in (*loads, loads[-1]):
@@ -105,7 +107,8 @@ def movie_dimension_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Start a current-state movie table from the satellite, and merge the deliveries into it."""
-    warehouse, movies = warehouse or Warehouse.scratch(spark), feed_model("movies")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = feed_model("movies")
     satellite = movies.table("movie_sat")
     stored = stored_vault(spark, data_dir, [satellite]).read(satellite.layout)
     start = initial_dimension(stored, satellite)

@@ -58,7 +58,8 @@ def hash_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_vault_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the latest movie chart with the vault's current state, movie by movie."""
-    movies, feed = feed_model("movies"), read_table(spark, data_dir, "movie_feed")
+    movies = feed_model("movies")
+    feed = read_table(spark, data_dir, "movie_feed")
     latest = feed.where(F.col("delivered_at") == feed.select(F.max("delivered_at")).scalar())
     vault = stored_vault(spark, data_dir, movies.only("movie_hub", "movie_sat").tables)
     return reconcile(candidates(latest, movies, "movie_sat"), vault, movies.table("movie_sat"))
@@ -78,8 +79,10 @@ def sat_history_repair(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Repair the address history of a first load from the whole feed; list what that changed."""
-    warehouse, addresses = warehouse or Warehouse.scratch(spark), model("addresses")
-    satellite, feed = addresses.table("address_sat"), read_table(spark, data_dir, "address_feed")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    addresses = model("addresses")
+    satellite = addresses.table("address_sat")
+    feed = read_table(spark, data_dir, "address_feed")
     if not warehouse.exists(satellite.layout):
         load(warehouse, addresses.only(satellite.name), two_loads(feed)[0], RUN)
     differences = repair_history(warehouse, satellite, candidates(feed, addresses, satellite.name))
@@ -90,7 +93,8 @@ def link_key_migration(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Re-key the links whose keys hashed only their last parent, and report each correction."""
-    warehouse, tables = warehouse or Warehouse.scratch(spark), model("movies").tables
+    warehouse = warehouse or Warehouse.scratch(spark)
+    tables = model("movies").tables
     vault = stored_vault(spark, data_dir, tables)
 
     def migrate(link: Table) -> DataFrame:
@@ -113,14 +117,17 @@ def hash_diff_rebuild(
 
 def vault_rekey(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write a new vault keyed by trimmed, upper-cased movie names, and return the key map."""
-    warehouse, movies = warehouse or Warehouse.scratch(spark), model("movies")
-    vault, rules = stored_vault(spark, data_dir, movies.tables), Rules(trim=True, upper=True)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = model("movies")
+    vault = stored_vault(spark, data_dir, movies.tables)
+    rules = Rules(trim=True, upper=True)
     return rekey_hub(vault, warehouse, movies, movies.table("movie_hub"), rules, RUN)
 
 
 def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the satellite in five appends, merge each day's small files, and report each day."""
-    warehouse, satellite = Warehouse.scratch(spark), model("movies").table("movie_sat")
+    warehouse = Warehouse.scratch(spark)
+    satellite = model("movies").table("movie_sat")
     layout = satellite.layout
     stored = stored_vault(spark, data_dir, [satellite]).read(layout)
     warehouse.create(layout)
@@ -174,8 +181,10 @@ def consistent_vault_sample(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Copy a repeatable quarter of the movies, with history and parents, to a test namespace."""
-    warehouse, movies = warehouse or Warehouse.scratch(spark), model("movies")
-    vault, hub = stored_vault(spark, data_dir, movies.tables), movies.table("movie_hub")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = model("movies")
+    vault = stored_vault(spark, data_dir, movies.tables)
+    hub = movies.table("movie_hub")
     sample = sample_vault(vault, warehouse, "movies_sample", movies, hub, _SAMPLED_SHARE)
     holders = movies.key_holders(hub)
     return union_all(

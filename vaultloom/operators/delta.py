@@ -65,7 +65,8 @@ def satellite_delta(rows: DataFrame, stored: DataFrame, satellite: Table) -> Sat
 
     A key whose latest version is a deletion mark is stored again, even with the same attributes.
     """
-    time, state = quoted(satellite.load_time), f"struct({name_list(state_columns(satellite))})"
+    time = quoted(satellite.load_time)
+    state = f"struct({name_list(state_columns(satellite))})"
     latest = latest_states(stored, satellite).selectExpr(
         quoted(satellite.key), f"{time} AS _stored_time", f"{state} AS _stored_state"
     )

@@ -65,7 +65,8 @@ def status_rows(
     The keys that the status satellite ``stored`` holds as present act as one more delivery, at
     its latest load time. Deliveries up to that time have been recorded and are left out.
     """
-    key, time = satellite.key, satellite.load_time
+    key = satellite.key
+    time = satellite.load_time
     deliveries = staged.select(time)
     present = valid_rows(staged, satellite).select(key, time).distinct()
     (recorded,) = stored.agg(F.unix_micros(F.max(time))).first()

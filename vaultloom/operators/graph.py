@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMO
     hash each time, so even a long chain shrinks by a constant factor per pass. A node with very
     many edges is no burden: they may lie in any tasks, and each reports the node once.
     """
-    edges, levels = edges.toDF("a", "b"), []
+    edges = edges.toDF("a", "b")
+    levels = []
     for seed in count():
         oriented = edges.selectExpr(
             f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), array(b, a), array(a, b)) AS ends"
@@ -68,19 +69,22 @@ def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
             while not np.array_equal(above := parent[parent], parent):
                 parent = above
             apart = parent[left] != parent[right]
-            left, right = parent[left[apart]], parent[right[apart]]
+            left = parent[left[apart]]
+            right = parent[right[apart]]
         nodes = ends.dictionary.take(by_rank)
         return pa.record_batch({"node": nodes, "root": nodes.take(parent)})
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
+        chunk = []
+        size = 0
         for batch in batches:
             for start in range(0, batch.num_rows, edges_in_memory):
                 chunk.append(batch.slice(start, edges_in_memory))
                 size += chunk[-1].num_rows
                 if size >= edges_in_memory:
                     yield stars(chunk)
-                    chunk, size = [], 0
+                    chunk = []
+                    size = 0
         if chunk:
             yield stars(chunk)
 

@@ -62,7 +62,8 @@ def latest_states(rows: DataFrame, satellite: Table) -> DataFrame:
     mark ties with a live row. So they are read only if the satellite has such a tie.
     """
     identity = [satellite.key, satellite.load_time, satellite.hash_diff]
-    states, deleted = rows.select(*identity, satellite.audit.deleted.name), is_deleted(satellite)
+    states = rows.select(*identity, satellite.audit.deleted.name)
+    deleted = is_deleted(satellite)
     ties = states.groupBy(identity).agg(F.expr(f"any({deleted}) != every({deleted}) AS tied"))
     if states.where(deleted).isEmpty() or ties.where("tied").isEmpty():
         return first_per_key(states, [satellite.key], greatest=identity[1:])

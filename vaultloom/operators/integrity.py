@@ -58,7 +58,8 @@ def reconcile(extract: DataFrame, store: TableStore, satellite: Table) -> DataFr
     ``status`` is ``source_only``, ``vault_only``, ``equal`` or ``different``, decided by values
     and never by stored hashes. ``in_hub`` tells whether the parent table has the key.
     """
-    key, values = satellite.key, f"struct({name_list(satellite.attributes)})"
+    key = satellite.key
+    values = f"struct({name_list(satellite.attributes)})"
     (parent,) = satellite.parents
     source = latest_versions(extract, satellite).selectExpr(quoted(key), f"{values} AS _source")
     vault = current_versions(store.read(satellite.layout), satellite)

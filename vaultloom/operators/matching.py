@@ -80,7 +80,8 @@ def one_edit_apart(rows: DataFrame, column: str) -> DataFrame:
         pattern = f"xxhash64(at, left(name, at), substr(name, at + {1 + gap_width}))"
         return gaps.selectExpr(f"{pattern} AS pattern", "id")
 
-    replaced, inserted = patterns(1), patterns(0)
+    replaced = patterns(1)
+    inserted = patterns(0)
     # Spark does not see how the patterns multiply the names, and might broadcast them.
     pairs = (
         replaced.join(replaced.union(inserted).toDF("pattern", "other").hint("merge"), "pattern")

@@ -29,7 +29,8 @@ def changed_sets(members: DataFrame, satellite: Table) -> DataFrame:
     only those sums meet to compare the days and to tell each range where its numbers begin.
     ``members`` is read twice.
     """
-    key, hash_diff = quoted(satellite.key), quoted(satellite.hash_diff)
+    key = quoted(satellite.key)
+    hash_diff = quoted(satellite.hash_diff)
     members = members.selectExpr("*", f"left({hash_diff}, 2) AS _range")
     part = [satellite.key, "load_date", "_range"]
     sums = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.execution import input_bytes
-from vaultloom.functions.sql import literal, name_list, one_of
+from vaultloom.functions.sql import literal, one_of, quoted
 
 # A key with fewer rows than this setting is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.vaultloom.hotKeyRows"
@@ -29,14 +29,15 @@ BROADCAST_ROWS = 200_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of the columns ``keys``.
+    """The hot values of some key columns.
 
     Attributes:
-        pieces: For the hash of each, the number of pieces that its rows should be cut into.
+        key_hash: SQL for the number that stands for a row's key.
+        pieces: For the hash of each hot key, the number of pieces that its rows should be cut into.
         rows: About how many rows they have together.
     """
 
-    keys: Sequence[str]
+    key_hash: str
     pieces: Mapping[int, int]
     rows: int = 0
 
@@ -46,13 +47,13 @@ class HotKeys:
     @property
     def condition(self) -> str:
         """SQL for whether a row has a hot key."""
-        return one_of(_key_hash(self.keys), self.pieces)
+        return one_of(self.key_hash, self.pieces)
 
     @property
     def piece_count(self) -> str:
         """SQL for the number of pieces of a row's key, which is 1 unless it is hot."""
         entries = ", ".join(f"{literal(key)}, {count}" for key, count in self.pieces.items())
-        return f"IF({self.condition}, map({entries})[{_key_hash(self.keys)}], 1)"
+        return f"IF({self.condition}, map({entries})[{self.key_hash}], 1)"
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -68,13 +69,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     columns are read, so ``rows`` should be cheap to compute up to those. An input that one
     task handles with ease is not sampled at all.
     """
+    # The cast lets a join partner with a wider or narrower key type arrive at the same hash.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     if input_bytes(rows) < least_rows * _BYTES_PER_ROW:
-        return HotKeys(keys, {})
-    most, fraction = 2 * shuffle_tasks(rows.sparkSession), min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
+        return HotKeys(key_hash, {})
+    most = 2 * shuffle_tasks(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     counts = dict(
         rows.sample(fraction, seed=1)
-        .selectExpr(f"{_key_hash(keys)} AS key")
+        .selectExpr(f"{key_hash} AS key")
         .rollup("key")
         .count()
         .where(f"count >= {least_rows * fraction}")
@@ -84,7 +89,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     total = counts.pop(None, 0)
     hot = {key: count for key, count in counts.items() if count * most > total}
     pieces = {key: math.ceil(most * count / total) for key, count in hot.items()}
-    return HotKeys(keys, pieces, int(sum(hot.values()) / fraction))
+    return HotKeys(key_hash, pieces, int(sum(hot.values()) / fraction))
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -113,7 +118,3 @@ def lookup_small(
     if (other.count() if size is None else size) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(other), list(keys), how)
     return lookup(rows, other, keys, how)
-
-
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({name_list(keys)})"

@@ -56,7 +56,8 @@ def restatements(
     Both are structs of ``valid_time`` and the remaining columns, the highest of which wins a tie.
     """
     others = [name for name in facts.columns if name not in (key, valid_time, known_time)]
-    latest, at = f"max(struct({name_list([valid_time, *others])}))", literal(moment)
+    latest = f"max(struct({name_list([valid_time, *others])}))"
+    at = literal(moment)
     return (
         facts.where(f"{quoted(valid_time)} <= {at}")
         .groupBy(key)
@@ -81,7 +82,9 @@ def point_in_time(
     has snapshots from its first hub row on. Every row is assigned to the first snapshot that
     sees it and reduced there, so a key carries at most one row per snapshot into the window.
     """
-    key, width, final = quoted(hub.key), step // timedelta(microseconds=1), (last - first) // step
+    key = quoted(hub.key)
+    width = step // timedelta(microseconds=1)
+    final = (last - first) // step
     start = f"unix_micros({literal(first)})"
     sources = {"_hub": hub_rows, **pointers}
     events = union_all(

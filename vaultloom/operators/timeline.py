@@ -86,7 +86,8 @@ class Timeline:
 
     def one_per_time(self, greatest: Sequence[str]) -> Timeline:
         """Of the rows that share key and time, keep the highest in the columns ``greatest``."""
-        time, order = quoted(self.time), name_list([self.time, *greatest])
+        time = quoted(self.time)
+        order = name_list([self.time, *greatest])
 
         def last_of_each_time(rows: DataFrame, *within: str) -> DataFrame:
             window = f"PARTITION BY {name_list([*self.keys, *within])} ORDER BY {order}"

@@ -81,7 +81,8 @@ def merge_dimension(dimension: DataFrame, rows: DataFrame, satellite: Table) ->
     An unknown key is ``inserted``. A known one is ``updated`` by a later row whose values
     differ. Keys that the deliveries lack stay as they are.
     """
-    key, time = quoted(satellite.key), quoted(satellite.load_time)
+    key = quoted(satellite.key)
+    time = quoted(satellite.load_time)
     values = f"struct({name_list(satellite.attributes)})"
     known = dimension.selectExpr(key, f"{time} AS _known_time", f"{values} AS _known_values")
     written = (

@@ -42,7 +42,8 @@ def load_files(
     only records above its mark are loaded, and the mark advances after the last table.
     A dry run returns its plan, which offers the pending rows.
     """
-    run, how = run or Run.now(), descriptor.extraction
+    run = run or Run.now()
+    how = descriptor.extraction
     mark = None
     if how.increment_field:
         field = descriptor.field(how.increment_field)
@@ -80,7 +81,8 @@ def reject_layout(descriptor: Descriptor) -> Layout:
 
 def keep_rejects(store: TableStore, descriptor: Descriptor, rejects: DataFrame, run: Run) -> None:
     """Append a run's rejects, unless an earlier attempt of the same run has done so."""
-    layout, audit = reject_layout(descriptor), descriptor.audit
+    layout = reject_layout(descriptor)
+    audit = descriptor.audit
     of_this_run = f"{quoted(audit.job_id.name)} = {literal(run.job_id)}"
     if store.create(layout) or store.read(layout).where(of_this_run).isEmpty():
         store.append(layout, add_audit_columns(rejects, audit, descriptor.record_source, run))

@@ -105,7 +105,10 @@ class LoadPlan:
         self.tables = _shared_tables(feeds)
         if unknown := set(options.steps) - set(self.tables):
             raise DescriptorError(f"steps are given for unknown tables: {sorted(unknown)}")
-        self._store, self._feeds, self._run, self._options = store, feeds, run, options
+        self._store = store
+        self._feeds = feeds
+        self._run = run
+        self._options = options
         self._sizes: list[int] | None = None
         self._counting = Lock()
 
@@ -197,7 +200,8 @@ class LoadPlan:
         return replace(layout, schema=StructType([*layout.schema, *added]))
 
     def _pending(self, name: str, stored: DataFrame | None) -> DataFrame:
-        table, rows = self.tables[name], self.candidates(name)
+        table = self.tables[name]
+        rows = self.candidates(name)
         if self._options.blind:
             return rows.drop(SEQUENCE)
         if stored is None:

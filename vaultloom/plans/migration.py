@@ -120,7 +120,8 @@ def _with_new_link_key(rows: DataFrame, link: Table, hubs: dict[Table, DataFrame
     """Add ``_new_key`` from the business keys in ``hubs``; it is null if a parent is missing."""
     if link.depth > 1:
         raise ValueError(f"the parents of {link.name} are not all hubs")
-    hashed, found = [], []
+    hashed = []
+    found = []
     for number, hub in enumerate(link.parents):
         names = {name: f"_{number}_{name}" for name in hub.key_fields}
         keys = hubs[hub].withColumnsRenamed(names).selectExpr("*", f"TRUE AS _found_{number}")

@@ -109,7 +109,8 @@ def _divide(rows: DataFrame, table: Table, doomed: dict[Table, _Keys]) -> tuple[
     erased = []
     for column, parent in (table.parent_keys or {table.key: table}).items():
         if parent in doomed:
-            keys, size = doomed[parent].rows.toDF(column), doomed[parent].size
+            keys = doomed[parent].rows.toDF(column)
+            size = doomed[parent].size
             erased.append(lookup_small(rows, keys, [column], "left_semi", size))
             rows = lookup_small(rows, keys, [column], "left_anti", size)
     return union_all(erased), rows

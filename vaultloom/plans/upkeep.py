@@ -107,7 +107,8 @@ def roll_back(warehouse: Warehouse, tables: Iterable[Table], job_id: int | None)
     """Remove the rows of one run, children before parents, and count them by table name."""
 
     def undo(table: Table) -> tuple[str, int]:
-        layout, of_run = table.layout, f"{quoted(table.audit.job_id.name)} <=> {literal(job_id)}"
+        layout = table.layout
+        of_run = f"{quoted(table.audit.job_id.name)} <=> {literal(job_id)}"
         days = rows_per_day(warehouse.read(layout).where(of_run), table)
         others = warehouse.read_partitions(layout, days).where(f"NOT ({of_run})")
         warehouse.replace_partitions(layout, days, others)

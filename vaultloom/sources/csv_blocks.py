@@ -46,6 +46,7 @@ def split_large_files(
     A file's header must begin within its first block. The lines are kept in the folder ``work``.
     """
     by_dialect = files.groupBy("codepage", "column_sep", "row_sep", "skip_rows")
+    # Spark's reader must be handed the paths, and has just held them all in its own listing.
     listing = by_dialect.agg(F.collect_list("location")).collect()
     records = union_all(
         _records(files.sparkSession, locations, Dialect(*dialect), work)

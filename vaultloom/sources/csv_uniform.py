@@ -19,7 +19,8 @@ def read_uniform(
 
     The header is taken from one file. A file with another header fails the read.
     """
-    folder, options = join_path(resources, extraction.folder), _options(extraction)
+    folder = join_path(resources, extraction.folder)
+    options = _options(extraction)
     sample = spark.read.options(**options).csv(folder)
     require_columns(sample, names)
     reader = spark.read.options(**options).schema(_text_schema([*sample.columns, "_record"]))

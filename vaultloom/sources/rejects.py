@@ -62,7 +62,8 @@ def screen(records: DataFrame, descriptor: Descriptor) -> DataFrame:
         ("NOT _is_record", "NULL"),
     ]
     for field in fields:
-        name, cell = literal(field.name), quoted(field.name)
+        name = literal(field.name)
+        cell = quoted(field.name)
         needed = field in descriptor.required_fields
         if field.type != "STRING" and (needed or not descriptor.extraction.null_unreadable):
             unreadable = f"{cell} IS NOT NULL AND {typed[field.name]} IS NULL"

@@ -53,7 +53,8 @@ def start_history(
     A late row can turn an old repeat into a change, so all rows are retained in
     ``<name>_facts``. Each batch recomputes the periods of its own keys from those.
     """
-    key, namespace = satellite.key, satellite.namespace
+    key = satellite.key
+    namespace = satellite.namespace
     bounds = Field("valid_from", "TIMESTAMP"), Field("valid_to", "TIMESTAMP")
     schema = StructType([field.column for field in (Field(key), *bounds, *satellite.fields)])
     history = KeyedTable.open(warehouse, namespace, name, schema, key)

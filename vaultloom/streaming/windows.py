@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vaultloom.execution import default_setting
 from vaultloom.model import Layout, Partitioning
 from vaultloom.operators.ranking import first_per_key
 from vaultloom.operators.upserts import merge_latest
@@ -15,6 +16,7 @@ from vaultloom.streaming.runner import Progress
 from vaultloom.warehouse import Warehouse
 
 WINDOW = "15 seconds"
+_STATE_PARTITIONS = "8"
 _BY_WINDOW_DAY = Partitioning.by_day("window_start")
 
 
@@ -54,7 +56,9 @@ def start_window_counts(
         merged = merge_latest(stored, updated, "window_start", ["row_count"])
         warehouse.replace_partitions(layout, days, merged)
 
-    return progress.for_each_batch(counts, upsert, output_mode="update")
+    # Every state partition writes files in every batch, and so small a state needs only a few.
+    with default_setting(stream.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return progress.for_each_batch(counts, upsert, output_mode="update")
 
 
 def start_window_dedup(
@@ -69,14 +73,19 @@ def start_window_dedup(
     """Append one row per key and window to a table, with the window's ``window_start``.
 
     Spark's own ``dropDuplicates`` must either keep every pair in its state or drop late rows.
-    Here the table is the memory: a batch is checked against just the days that it touches.
+    Here the table is the memory: a batch is checked against just the days that it touches, from
+    its earliest window on.
     """
     windowed = stream.withColumn("window_start", F.window(time, WINDOW).start)
-    layout, pair = Layout(namespace, name, windowed.schema, _BY_WINDOW_DAY), ["window_start", *keys]
+    layout = Layout(namespace, name, windowed.schema, _BY_WINDOW_DAY)
+    pair = ["window_start", *keys]
     warehouse.create(layout)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        seen = warehouse.read_partitions(layout, _BY_WINDOW_DAY.values_of(batch)).select(pair)
+        by_day = batch.groupBy(F.expr(_BY_WINDOW_DAY.expression))
+        earliest = dict(by_day.agg(F.unix_micros(F.min("window_start"))).collect())
+        since = F.timestamp_micros(F.lit(min(earliest.values(), default=0)))
+        seen = warehouse.read_partitions(layout, earliest).where(F.col("window_start") >= since)
         first = first_per_key(batch, pair, least=dict.fromkeys([time, *stream.columns]))
         warehouse.append(layout, first.join(seen, pair, "left_anti"))
 

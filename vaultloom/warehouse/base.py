@@ -68,7 +68,8 @@ class TableStore(ABC):
 
     def _read_loaded(self, table: Table, bounds: Mapping[str, datetime]) -> DataFrame:
         layout = table.layout
-        rows, day = self.scan(layout), layout.partitioning.column
+        rows = self.scan(layout)
+        day = layout.partitioning.column
         for comparison, bound in bounds.items():
             rows = rows.where(f"{quoted(table.load_time)} {comparison} {literal(bound)}")
             # Spark does not know that the day follows from the load time.

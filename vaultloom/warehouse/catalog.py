@@ -52,7 +52,8 @@ class Warehouse(TableStore):
 
     def exists(self, layout: Layout) -> bool:
         """Whether the table is there, finishing a swap that stopped in its last step."""
-        name, successor = self.table_name(layout), self.table_name(layout, _SUCCESSOR)
+        name = self.table_name(layout)
+        successor = self.table_name(layout, _SUCCESSOR)
         if self.spark.catalog.tableExists(name):
             return True
         if not self.spark.catalog.tableExists(successor):
@@ -103,7 +104,8 @@ class Warehouse(TableStore):
     def may_hold_rows(self, layout: Layout) -> bool:
         if not self.exists(layout):
             return False
-        partitioning, name = layout.partitioning, self.table_name(layout)
+        partitioning = layout.partitioning
+        name = self.table_name(layout)
         is_partitioned = partitioning and partitioning.column in self.spark.table(name).columns
         return not is_partitioned or bool(self._partitions(name))
 
@@ -134,7 +136,8 @@ class Warehouse(TableStore):
         stored = self.partitions(layout)
         folder = self._write_successor(layout, rows, arranged)
         successor = self.table_name(layout, _SUCCESSOR)
-        written, wanted = self._partitions(successor), set(map(str, values))
+        written = self._partitions(successor)
+        wanted = set(map(str, values))
         if stray := written - wanted:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
         if len(stored) > 1 and stored <= wanted:
@@ -142,7 +145,8 @@ class Warehouse(TableStore):
             return
 
         self._unregister(successor)
-        alter, column = f"ALTER TABLE {self.table_name(layout)}", layout.partitioning.column
+        alter = f"ALTER TABLE {self.table_name(layout)}"
+        column = layout.partitioning.column
         spec = {value: f"PARTITION ({quoted(column)} = {literal(value)})" for value in wanted}
         place = {value: f"{folder}/{column}={value}" for value in wanted}
         if added := [f"{spec[v]} LOCATION {literal(place[v])}" for v in written - stored]:
@@ -219,7 +223,8 @@ class Warehouse(TableStore):
 
     def _write_successor(self, layout: Layout, rows: DataFrame, arranged: bool = False) -> str:
         """Write ``rows`` to a new table of the same shape, and return its folder."""
-        successor, folder = self.table_name(layout, _SUCCESSOR), self._new_location(layout)
+        successor = self.table_name(layout, _SUCCESSOR)
+        folder = self._new_location(layout)
         self._require_external(self.table_name(layout))
         self._unregister(successor)
         self.spark.sql(
