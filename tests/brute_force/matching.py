@@ -70,5 +70,6 @@ def link_graph_components(rows, tables):
     expected = []
     for group in components(edges):
         keys = [node for node in group if isinstance(node, str)]
-        expected += [(key, min(keys), len(keys), len(group) - len(keys)) for key in keys]
+        summary = min(keys), len(keys), len(group) - len(keys)
+        expected += [(key, *summary) for key in keys]
     assert rows == sorted(expected)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import day, frame_of, in_order, plan_of, rows_of
+from vaultloom.jobs.common import read_table
 from vaultloom.operators import skew
 from vaultloom.operators.ranking import earliest_with_count, first_per_key
 from vaultloom.operators.skew import find_hot_keys, lookup, lookup_small
@@ -79,6 +80,13 @@ def test_ordinary_keys_cost_one_shuffle_and_one_sort(spark):
     assert plan.count("Sort [") == 1
 
 
+def test_the_sample_reads_only_the_key_and_hashes_only_what_it_takes(spark, data_dir):
+    keyed = read_table(spark, data_dir, "review_feed").selectExpr("*", "md5(firm) AS key")
+    plan = plan_of(skew.early_sample(keyed, 0.01).select("key"))
+    assert "ReadSchema: struct<firm:string>" in plan
+    assert plan.index("md5") < plan.index("rand")
+
+
 def test_even_keys_are_not_hot(spark):
     assert not find_hot_keys(spark.range(2_000_000).selectExpr("id % 100 AS key"), ["key"])
 

@@ -62,6 +62,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def early_sample(rows: DataFrame, fraction: float) -> DataFrame:
+    """A random part of ``rows``. Unlike ``sample``, a filter is applied before keys are hashed."""
+    return rows.where(F.rand(seed=1) < fraction)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that would fill more than half a task's fair share.
 
@@ -78,7 +83,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     most = 2 * shuffle_tasks(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / least_rows)
     counts = dict(
-        rows.sample(fraction, seed=1)
+        early_sample(rows, fraction)
         .selectExpr(f"{key_hash} AS key")
         .rollup("key")
         .count()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.sql import name_list, quoted, with_columns
 from vaultloom.operators.ranking import first_per_key
-from vaultloom.operators.skew import HotKeys, find_hot_keys, shuffle_tasks
+from vaultloom.operators.skew import HotKeys, early_sample, find_hot_keys, shuffle_tasks
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -52,7 +52,7 @@ class Timeline:
         shares = [f"{cut / slices}D" for cut in range(1, slices)]
         position = f"double({quoted(time)})"
         quantiles = f"percentile_approx({position}, array({', '.join(shares)}), {4 * slices})"
-        sample = rows.sample(min(1.0, _SAMPLED_PER_SLICE * slices / hot.rows), seed=1)
+        sample = early_sample(rows, _SAMPLED_PER_SLICE * slices / hot.rows)
         (cuts,) = sample.where(hot.condition).selectExpr(quantiles).first()
         cuts = sorted(set(cuts or [0.0]))
         sliced = rows.where(hot.condition).selectExpr("*", f"{_bisect(cuts, position)} AS _slice")
