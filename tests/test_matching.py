@@ -6,13 +6,13 @@ from vaultloom.operators.graph import connected_components
 from vaultloom.operators.matching import connected_keys, one_edit_apart, same_as
 
 
-def test_components_of_a_chain_a_star_and_loops_when_no_task_sees_much(spark, small_hot_keys):
+def test_components_of_a_chain_a_star_and_loops_when_no_task_sees_much(spark, small_hot_keys, tmp_path):
     draw = random.Random(1)
     edges = [(f"c{n:03}", f"c{n + 1:03}") for n in range(300)]
     edges += [("centre", f"s{n}") for n in range(300)] + [("alone", "alone")] * 3
     edges += [(f"r{draw.randrange(300)}", f"r{draw.randrange(300)}") for _ in range(150)]
     draw.shuffle(edges)
-    labels = rows_of(connected_components(frame_of(spark, edges, "a STRING, b STRING"), 60))
+    labels = rows_of(connected_components(frame_of(spark, edges, "a STRING, b STRING"), str(tmp_path), 60))
     assert len(labels) == len(dict(labels))
     assert components(labels) == components(edges)
     assert len({component for _, component in labels}) == len(components(edges))

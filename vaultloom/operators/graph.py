@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from vaultloom.operators.skew import lookup
 from vaultloom.storage import materialize
 
-_EDGES_IN_MEMORY = 1_000_000
+EDGES_IN_MEMORY = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame, folder: str, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Label each ``node`` with its ``component``, which is one of the component's nodes.
 
-    ``edges`` has two text columns without nulls. In each pass, every task contracts its share
+    ``edges`` has two columns of one type, without nulls. The passes are written to ``folder``, which
+    must outlive the use of the result. In each pass, every task contracts its share
     of the edges to one root per connected piece. Where a node got several roots, those are
     connected, and these edges among roots are the next pass's graph. Roots are drawn by a fresh
     hash each time, so even a long chain shrinks by a constant factor per pass. A node with very
@@ -37,7 +38,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = _EDGES_IN_MEMO
         roots = materialize(
             _contract(grouped, seed, edges_in_memory)
             .selectExpr("*", f"first(root) {window} AS chosen", f"row_number() {window} = 1 AS first")
-            .where("first OR root != chosen")
+            .where("first OR root != chosen"),
+            folder,
         )
         levels.append(roots.where("first").select("node", "root"))
         edges = roots.where("NOT first").selectExpr("root AS a", "chosen AS b")
@@ -89,4 +91,4 @@ def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
             yield stars(chunk)
 
     ranked = edges.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"))
-    return ranked.mapInArrow(contract, "node STRING, root STRING")
+    return ranked.mapInArrow(contract, edges.toDF("node", "root").schema)

@@ -11,7 +11,7 @@ from vaultloom.functions.sql import quoted
 from vaultloom.functions.text import fold_ascii, is_filled
 from vaultloom.operators.graph import connected_components
 from vaultloom.operators.skew import lookup
-from vaultloom.storage import materialize
+from vaultloom.storage import materialize, temporary_folder
 
 
 def connected_keys(pairs: DataFrame) -> DataFrame:
@@ -24,11 +24,12 @@ def connected_keys(pairs: DataFrame) -> DataFrame:
     edges = pairs.toDF("key", "partner").selectExpr(
         "'k' || key", "coalesce('p' || partner, 'k' || key)"
     )
-    nodes = materialize(
-        connected_components(edges).selectExpr(
-            "component", "IF(startswith(node, 'k'), substr(node, 2), NULL) AS key"
+    with temporary_folder(pairs.sparkSession) as folder:
+        nodes = materialize(
+            connected_components(edges, folder).selectExpr(
+                "component", "IF(startswith(node, 'k'), substr(node, 2), NULL) AS key"
+            )
         )
-    )
     groups = nodes.groupBy("component").agg(
         F.min("key").alias("least_key"),
         F.count("key").alias("keys"),
