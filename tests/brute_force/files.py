@@ -1,7 +1,7 @@
 """The jobs on uploaded movie files, against Python's own CSV reader."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -129,7 +129,7 @@ def infer_column_types(rows, tables):
     for number, _, file in uploads_in(tables):
         for name in set(file.header):
             cells = list(filter(None, (file.cell(record, name) for record in file.well_formed)))
-            fits = [t for t in ("INTEGER", "FLOAT", "STRING") if all(is_readable(c, t) for c in cells)]
+            fits = [t for t in ("INTEGER", "FLOAT", "DATE", "STRING") if all(is_readable(c, t) for c in cells)]
             inferred = fits[0] if cells else "STRING"
             expected.append((number, name, inferred, len(cells), len(file.well_formed) - len(cells)))
     assert rows == sorted(expected)
@@ -145,7 +145,7 @@ def cloud_warehouse_load(rows, tables):
     selected = [upload for upload in uploads_in(tables) if upload.is_selected]
     counts = Counter(table for table, _ in vault_of(selected))
     assert rows == [
-        (name, f"movies.{name}.json", count, count) for name, count in sorted(counts.items())
+        (name, f"example-project.movies.{name}.json", count, count) for name, count in sorted(counts.items())
     ]
 
 
@@ -159,3 +159,37 @@ def stream_file_intake(rows, tables):
         )
         for upload in uploads_in(tables)
     )
+
+
+def reject_replay(rows, tables):
+    typed = {"INTEGER": int, "FLOAT": float, "STRING": str}
+    expected = []
+    for upload in uploads_in(tables):
+        for record in upload.file.well_formed if set(upload.missing) <= {"certificate"} else []:
+            cells = [(upload.file.cell(record, name), kind) for name, kind in DECLARED.items()]
+            cells = [(None if kind != "STRING" and cell in ("unknown", "n/a") else cell, kind) for cell, kind in cells]
+            reason = ("missing_field",) if upload.missing else upload.fault(record)
+            if reason and all(is_readable(cell, kind) for cell, kind in cells if cell):
+                expected.append((upload.id, reason[0], *(cell and typed[kind](cell) for cell, kind in cells)))
+    assert rows == in_order(expected)
+
+
+def csv_large_file_scan(rows, tables):
+    contents = defaultdict(bytes)
+    for piece in sorted(table_rows(tables, "movie_export"), key=lambda piece: piece["piece_id"]):
+        contents[piece["file_id"]] += piece["piece_bytes"]
+    dialect = {"codepage": "UTF_8", "column_sep": ",", "row_sep": "\n", "skip_rows": 0}
+    files = {number: parse_upload({"file_bytes": content, **dialect}) for number, content in contents.items()}
+    assert rows == in_order(
+        (number, *(file.cell(record, name) for name in ["chart_date", *COLUMNS]))
+        for number, file in files.items()
+        for record in file.well_formed
+    )
+
+
+def csv_any_codepage(rows, tables):
+    assert rows == in_order(
+        (page, row["row_id"], *((row[name] or "").encode(page, "replace").decode(page) or None for name in COLUMNS))
+        for row in table_rows(tables, "movie_feed")
+        for page in ("ASCII", "WINDOWS_1252", "ISO_8859_5", "UTF_16LE")
+    )

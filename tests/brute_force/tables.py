@@ -1,9 +1,10 @@
 """Jobs whose results describe stored tables, or hold the clock."""
 
+import re
 from collections import defaultdict
 from datetime import UTC, datetime
 
-from tests.helpers import in_order, table_rows
+from tests.helpers import day, in_order, md5, table_rows
 
 AUDIT = ["ldts timestamp", "rsrc string", "meta_is_deleted boolean", "meta_job_instance_id bigint"]
 TESTS_BEGAN = datetime.now(UTC)
@@ -42,3 +43,31 @@ def ingest_time(rows, tables):
     stamps = {row[3] for row in rows}
     assert len(stamps) == 3
     assert TESTS_BEGAN <= min(stamps) and max(stamps) <= datetime.now(UTC)
+
+
+def _readable_time(cell: str | None) -> datetime | None:
+    found = re.fullmatch(r" *(\d{4}(-\d\d(-\d\d( \d\d:\d\d:\d\d(\.\d{1,6})?)?)?)?) *", cell or "")
+    try:
+        return found and datetime.fromisoformat(found[1] + "0000-01-01"[len(found[1]) :]).replace(tzinfo=UTC)
+    except ValueError:
+        return None
+
+
+def vault_reopen_load(rows, tables):
+    runs = defaultdict(dict)
+    for row in sorted(table_rows(tables, "address_feed"), key=lambda row: row["row_id"]):
+        if (row["person_name"] or "").strip(" ") and (time := _readable_time(row["ldts"])):
+            start = next((day(n) for n in (11, 21) if row["delivered_at"] < day(n)), day(31))
+            runs[int(start.timestamp())][md5(row["person_name"]), time] = md5(str(row["address"]))
+    expected, histories = [], defaultdict(list)
+    for job, facts in sorted(runs.items()):
+        for (key, time), hdiff in sorted(facts.items()):
+            history = histories[key]
+            if not history:
+                expected.append(("person_hub", key, time, None, job))
+            if history and time <= history[-1][0]:
+                expected += [("address_late", key, time, hdiff, job)] * ((time, hdiff) not in history)
+            elif not history or history[-1][1] != hdiff:
+                history.append((time, hdiff))
+                expected.append(("address_sat", key, time, hdiff, job))
+    assert rows == in_order(expected)

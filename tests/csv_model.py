@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+from datetime import date
 from typing import NamedTuple
 
 _CODECS = {"UTF_8": "utf-8-sig", "ISO_8859_1": "latin-1", "UTF_16": "utf-16"}
@@ -38,4 +39,9 @@ def parse_upload(upload: dict) -> ParsedFile:
 def is_readable(cell: str, declared: str) -> bool:
     if declared == "INTEGER":
         return bool(re.fullmatch(r" *[+-]?[0-9]+ *", cell)) and -(2**63) <= int(cell) < 2**63
+    if declared == "DATE":
+        try:
+            return date.fromisoformat(cell.strip(" ")).isoformat() == cell.strip(" ")
+        except ValueError:
+            return False
     return declared == "STRING" or bool(re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", cell))

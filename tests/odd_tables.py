@@ -62,6 +62,7 @@ _SIZES = {
     "stored_movie_hub": 14,
     "stored_genre_hub": 14,
     "stored_cert_hub": 14,
+    "erasure_requests": 30,
     "events": 80,
     "lineitem": 80,
     "orders": 40,
@@ -82,12 +83,25 @@ def write_odd_tables(folder: Path, model_dir: str, seed: int = 1) -> None:
                 row["date_review"] = "2024-03-01"
             if name == "review_feed" and row["overall_rating"] == "-0.00005":
                 row["recommend"] = "no"
-        if name not in ("movie_feed", "orders", "documents"):
+        if name not in ("movie_feed", "erasure_requests", "orders", "documents"):
             rows += rows[::5]
         draw.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    schema = pq.read_schema(Path(model_dir, "movie_files.parquet")).remove_metadata()
-    pq.write_table(pa.Table.from_pylist(_uploads(draw), schema), folder / "movie_files.parquet")
+    uploads = _uploads(draw)
+    for name, rows in {"movie_files": uploads, "movie_export": _pieces(uploads, draw)}.items():
+        schema = pq.read_schema(Path(model_dir, f"{name}.parquet")).remove_metadata()
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+
+
+def _pieces(uploads: list[dict], draw: random.Random) -> list[dict]:
+    """The plain uploads as exports, cut anywhere and out of order."""
+    cut = [
+        {"file_id": upload["file_id"], "piece_bytes": upload["file_bytes"][start : start + 37]}
+        for upload in uploads
+        if upload["codepage"] == "UTF_8" and not upload["skip_rows"]
+        for start in range(0, len(upload["file_bytes"]) + 1, 37)
+    ]
+    return draw.sample([{"piece_id": number, **piece} for number, piece in enumerate(cut)], len(cut))
 
 
 def _uploads(draw: random.Random) -> list[dict]:

@@ -9,10 +9,10 @@ import pytest
 from tests.csv_model import parse_upload
 from tests.helpers import day, frame_of, in_order, rows_of, values_of
 from vaultloom.model import Dialect, Extraction
-from vaultloom.model.descriptor import COLUMN_SEPARATORS, ROW_SEPARATORS
-from vaultloom.sources.csv_files import read_records, well_formed
+from vaultloom.sources.csv_blocks import find_chunks
+from vaultloom.sources.csv_files import read_headers, read_records, well_formed
 from vaultloom.sources.csv_uniform import read_uniform
-from vaultloom.sources.files import list_files
+from vaultloom.sources.files import UPLOAD_COLUMN_SEPARATORS, UPLOAD_ROW_SEPARATORS, list_files
 from vaultloom.sources.inspection import count_records, header_drift, infer_types
 from vaultloom.sources.landing import export_csv, land_uploads
 
@@ -73,7 +73,7 @@ def assert_read_like_python(records, uploads: list[dict]) -> None:
 
 
 def test_every_dialect_reads_like_the_csv_module(spark, tmp_path):
-    dialects = list(product(ENCODINGS, COLUMN_SEPARATORS, ROW_SEPARATORS)) * 4
+    dialects = list(product(ENCODINGS, UPLOAD_COLUMN_SEPARATORS, UPLOAD_ROW_SEPARATORS)) * 4
     uploads = [awkward_upload(number, *dialect) for number, dialect in enumerate(dialects)]
     uploads += [
         upload(101, b"x,y\n"),
@@ -101,14 +101,62 @@ def test_large_files_are_read_in_blocks(spark, tmp_path):
         upload(6, b"\n" * 300),
         upload(7, b"x\nsmall"),
     ]
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
-        records = read_records(landed(spark, tmp_path, uploads), "xyz", large_file_bytes=100)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    records = read_records(landed(spark, tmp_path, uploads), "xyz", large_file_bytes=100, block_bytes=700)
     assert_read_like_python(records, uploads)
 
 
+def test_the_same_bytes_read_the_same_at_every_size_however_broken(spark, tmp_path):
+    draw, uploads = random.Random(3), []
+    for number in range(150):
+        codepage = draw.choice(list(ENCODINGS))
+        dialect = Dialect(codepage, ",", draw.choice(UPLOAD_ROW_SEPARATORS), draw.choice([0, 0, 1, 12]))
+        # In UTF-16, the last piece has the bytes of a line feed between its two characters.
+        pieces = ["a", "é", ",", dialect.row_sep, '"', "\r", "\n", "\u0a41\u0100\u0a41"]
+        text = "".join(draw.choices(pieces, [9, 1, 4, 4, draw.choice([0.1, 1, 5]), 1, 1, 1], k=draw.randrange(200)))
+        codec, mark = draw.choice(ENCODINGS[codepage])
+        content = (mark + text).encode(codec, "replace") + draw.choice([b""] * 9 + [b"\xff"])
+        uploads.append(upload(number, content, **vars(dialect)))
+    files = landed(spark, tmp_path, [*uploads, upload(150, b"x:y\n1:2\n", column_sep=":")])
+    columns = ("_file_id", "string(_header)", "_record", "string(_cells)")
+    whole = rows_of(read_records(files), *columns)
+    assert len(whole) > 1_000
+    for block_bytes in (5, 40):
+        assert rows_of(read_records(files, large_file_bytes=0, block_bytes=block_bytes), *columns) == whole
+    headers = [row[:2] for row in whole if row[2] is None]
+    for large_file_bytes in (0, 1 << 20):
+        assert rows_of(read_headers(files, large_file_bytes=large_file_bytes), *columns[:2]) == headers
+
+
+@pytest.mark.parametrize("cell", ['Vinyl 12"', '"never closed', 'two""quotes'])
+def test_a_stray_quote_costs_no_record_and_no_parallelism(spark, tmp_path, cell):
+    files = landed(spark, tmp_path, [upload(1, f"x,y\n{cell},0\n".encode() + b"plain,1\n" * 999)])
+    records = well_formed(read_records(files, "x", large_file_bytes=0, block_bytes=500))
+    assert values_of(records, "x") == sorted([cell, *["plain"] * 999])
+    assert max(values_of(find_chunks(files, 8_000, 500), "end - start")) < 520
+
+
+@pytest.mark.parametrize(
+    "dialect",
+    [
+        Dialect("CP037", "||", "\n\n", 2),
+        Dialect("SHIFT_JIS", "?", "|"),
+        Dialect("UTF_32", "ab", "ba"),
+        Dialect("UTF_8", "→", "\\"),
+    ],
+    ids=str,
+)
+def test_any_declared_dialect_reads_back_what_was_exported(spark, tmp_path, dialect):
+    draw = random.Random(6)
+    rows = [(awkward_text(draw), awkward_text(draw) + draw.choice(["", "ポ", "b"])) for _ in range(200)]
+    export_csv(frame_of(spark, rows, "x STRING, y STRING"), str(tmp_path), dialect)
+    files = list_files(spark, str(tmp_path), Extraction(dialect=dialect))
+    codec = dialect.codepage
+    expected = in_order(tuple(cell.encode(codec, "replace").decode(codec) or None for cell in row) for row in rows)
+    for large_file_bytes in (0, 1 << 20):
+        records = read_records(files, "xy", large_file_bytes=large_file_bytes, block_bytes=50)
+        assert rows_of(well_formed(records), "x", "y") == expected
+
+
 def test_unlisted_dialects_and_unmarked_utf_16(spark, tmp_path):
     uploads = [
         upload(1, b"x:y\n1:2\n", column_sep=":"),
@@ -186,7 +234,7 @@ def test_uniform_files_must_share_their_header(spark, tmp_path):
 
 def test_header_drift_counts_a_repeated_name_where_it_first_stands(spark, tmp_path):
     uploads = [upload(1, b"a,b,c\n"), upload(2, b"b,b,new,c\n"), upload(3, b"")]
-    drift = header_drift(read_records(landed(spark, tmp_path, uploads)), "abc", "ab")
+    drift = header_drift(read_headers(landed(spark, tmp_path, uploads)), "abc", "ab")
     assert rows_of(drift.drop("file_path")) == [
         (2, "a", "missing", None),
         (2, "b", "moved", 1),

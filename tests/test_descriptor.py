@@ -76,6 +76,11 @@ def test_an_inconsistent_field_is_refused(change, complaint):
     "extraction",
     [
         {"codepage": "EBCDIC"},
+        {"codepage": "base64"},
+        {"columnseparator": ""},
+        {"rowseparator": ""},
+        {"rowseparator": ",\n"},
+        {"codepage": "ASCII", "columnseparator": "§"},
         {"reject_procedure": "ignore"},
         {"increment_logic": "undeclared"},
         {"load_time_field": "town"},
@@ -109,7 +114,7 @@ def test_a_part_of_a_model_needs_only_its_own_fields():
     assert [field.name for field in STAFF.only("firms").fields] == ["firm", "number", "seen"]
 
 
-def test_work_by_hub_key_refuses_a_model_that_it_would_orphan():
+def test_the_tables_beneath_a_hub_come_parents_first():
     reviews = model("reviews")
-    with pytest.raises(DescriptorError, match="job_review_lnk"):
-        reviews.require_flat(reviews.table("job_hub"))
+    beneath = reviews.beneath(reviews.table("job_hub"))
+    assert [table.name for table in beneath] == ["job_hub", "job_review_lnk", "review_sat"]

@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.expected_rows import assert_same_rows, duckdb_over
-from tests.helpers import rows_of, sorted_rows, values_of
+from tests.helpers import rows_of, sorted_rows, table_rows, values_of
 from tests.odd_tables import write_odd_tables
 from vaultloom import Warehouse, jobs
 from vaultloom.execution import default_setting
@@ -45,9 +45,12 @@ REPEATED = {
     "movie_vault_incremental_load",
     "movie_vault_load",
     "multi_source_load",
+    "reject_replay",
     "review_vault_load",
     "sat_delete_detection",
+    "sat_history_archive",
     "vault_load_restart",
+    "vault_reopen_load",
 }
 
 
@@ -102,7 +105,12 @@ def test_stamps_lie_within_their_run_and_stay_the_same(spark, data_dir):
     assert values_of(stamped, "ingested_at") == stamps
 
 
-def test_scores_are_stored_under_their_own_record_source(spark, data_dir, warehouse):
-    scores = rows_of(JOBS["recommend_score_sat"](spark, data_dir, warehouse), "row_id", "score")
+def test_every_score_with_a_link_key_is_stored_under_its_own_record_source(spark, tables, warehouse):
+    scores = rows_of(JOBS["recommend_score_sat"](spark, tables, warehouse), "row_id", "score")
+    keyed = {
+        row["row_id"]
+        for row in table_rows(tables, "review_feed")
+        if f"{row['test_field'] or ''}{row['firm'] or ''}".strip(" ") and (row["job_title"] or "").strip(" ")
+    }
     stored = rows_of(warehouse.table("reviews", "review_score_sat"), "row_id", "score", "rsrc")
-    assert stored and set(stored) <= {(*score, "recommend_model") for score in scores}
+    assert stored and stored == [(*score, "recommend_model") for score in scores if score[0] in keyed]

@@ -1,6 +1,8 @@
 """Whole loads of a small model. The faulty files here are made up."""
 
+import shutil
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,6 +13,7 @@ from tests.helpers import (
     RUN,
     STAFF,
     day,
+    plan_of,
     rows_of,
     staff_rows,
     staff_spec,
@@ -30,9 +33,13 @@ from vaultloom import (
     load_files,
 )
 from vaultloom.jobs.common import vault_listing
+from vaultloom.model import Rules
 from vaultloom.plans.files import reject_layout
+from vaultloom.plans.late_rows import late_table
+from vaultloom.plans.replay import StagingArea
 from vaultloom.plans.restart import load_or_resume, open_run
 from vaultloom.sources.rejects import RejectedRecordError
+from vaultloom.warehouse import DataSourceConnector, FolderConnector, MissingTableError
 from vaultloom.warehouse.schemas import LayoutError
 
 FIRST = [("Ann", "Acme", "Ulm", 1), ("Ann", "Acme", "Bonn", 2), ("Bo", " ", None, 2)]
@@ -118,6 +125,24 @@ def test_late_rows_are_placed_on_request(spark, warehouse):
     assert values_of(warehouse.read(HOMES.layout), "town") == ["Bonn", "Kiel", "Ulm"]
 
 
+def test_late_rows_that_tell_something_new_are_kept_aside_once(spark, warehouse, caplog):
+    homes = STAFF.only("homes")
+    first = [*FIRST[:2], ("Ann", None, "Ulm", 1.2)]
+    load(warehouse, homes, staff_rows(spark, *first), RUN)
+    again = staff_rows(spark, *first, ("Ann", None, "Kiel", 1.5), ("Ann", None, "Jena", 2), ("Ann", None, "Ulm", 0))
+    assert [load(warehouse, homes, again, Run.at(day(n))).late_rows for n in (5, 6)] == [{"homes": 3}, {"homes": 0}]
+    assert values_of(warehouse.read(late_table(HOMES).layout), "town") == ["Jena", "Kiel", "Ulm"]
+    assert values_of(warehouse.read(HOMES.layout), "town") == ["Bonn", "Ulm"]
+    assert "3 rows came too late for homes" in caplog.text
+
+
+def test_a_summary_scans_each_stored_table_once(spark, warehouse):
+    marks = {"homes": "SELECT * EXCEPT (meta_is_deleted), town <=> 'Bonn' AS meta_is_deleted FROM {rows}"}
+    load(warehouse, STAFF, staff_rows(spark, *FIRST), RUN, LoadOptions(steps=marks))
+    plan = plan_of(load(warehouse, STAFF, staff_rows(spark, *SECOND), RUN, LoadOptions(dry_run=True)).summary())
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (4, 4)
+
+
 def test_a_shared_hub_gets_each_key_once_in_either_order(spark):
     feeds = [
         Feed(replace(STAFF, record_source="b"), staff_rows(spark, ("Ann", "", "", 1), ("Bo", "", "", 1))),
@@ -212,8 +237,47 @@ def test_the_mark_advances_only_after_a_successful_load(warehouse, resources):
     assert values_of(warehouse.read(FIRMS.layout), "firm") == ["Above", "Acme"]
 
 
+def test_one_run_keeps_the_rejects_of_every_folder(warehouse, resources, tmp_path):
+    for folder in (resources, shutil.copytree(resources, tmp_path / "more"), resources):
+        load_files(warehouse, firms_from(), str(folder), RUN)
+    assert warehouse.read(reject_layout(firms_from())).count() == 8
+
+
+def test_a_replay_that_stopped_loses_and_doubles_no_record(warehouse, resources, monkeypatch):
+    (resources / "input/c.csv").write_text(HEADER + "Bo,Bolt,Kiel,two\n" * 2)
+    strict = firms_from()
+    StagingArea(warehouse, strict).take_in(str(resources), RUN)
+    relaxed = [replace(field, optional_column=True, rules=Rules(null_markers=("two",))) for field in strict.fields]
+    area = StagingArea(warehouse, replace(strict, fields=tuple(relaxed)))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "replace", Mock(side_effect=ConnectionError))
+        area.replay()
+    for _ in range(2):
+        area.replay()
+    assert rows_of(area.staged(), "person", "_first_reason") == [
+        ("Ann", None),
+        *[("Bo", "bad_value")] * 3,
+        ("Di", "missing_field"),
+    ]
+    assert rows_of(area.quarantined(), "reason", "record") == [("field_count", "Cy,Cogs")]
+
+
 def test_an_external_warehouse_is_loaded_through_its_data_source(spark, loaded_at_once, tmp_path):
-    store = ConnectorWarehouse(spark, "orc", lambda layout: {"path": str(tmp_path / layout.name)})
+    connector = DataSourceConnector(spark, "orc", lambda table, _: {"path": str(tmp_path / table.table)})
+    store = ConnectorWarehouse(spark, connector)
     for rows in (FIRST, FIRST + SECOND):
         load(store, STAFF, staff_rows(spark, *rows), RUN)
     assert content(store) == loaded_at_once
+
+
+def test_an_external_warehouse_takes_a_load_a_repeat_and_a_full_reload(spark, loaded_at_once, tmp_path):
+    store = ConnectorWarehouse(spark, FolderConnector(spark, str(tmp_path)), "project")
+    with pytest.raises(MissingTableError):
+        store.append(FIRMS.layout, spark.range(1))
+    for created in (4, 0):
+        assert len(load(store, STAFF, staff_rows(spark, *FIRST, *SECOND), RUN).created) == created
+        assert content(store) == loaded_at_once
+    assert list(tmp_path.glob("project/staff/firms/*/load_date=2024-01-03"))
+    load(store, STAFF.only("firms"), staff_rows(spark, SECOND[2]), RUN, LoadOptions(delete=True))
+    assert values_of(store.read(FIRMS.layout), "firm") == ["Cogs"]
+    assert values_of(store.read(PERSONS.layout), "person") == ["Ann", "Bo"]

@@ -1,19 +1,24 @@
 """Streams whose rows come out of order, and whose every batch is delivered twice."""
 
+import os
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 
-from tests.helpers import HOMES, RUN, STAFF, day, rows_of, staff_rows, staff_spec, values_of
-from vaultloom import Descriptor, LoadOptions
+from tests.helpers import FIRMS, HOMES, RUN, STAFF, day, rows_of, staff_rows, staff_spec, values_of
+from vaultloom import Descriptor, LoadOptions, Warehouse, load
 from vaultloom.operators.staging import stage
 from vaultloom.operators.targets import candidate_rows
+from vaultloom.plans.upkeep import roll_back
+from vaultloom.sources.csv_uniform import watch_uniform
+from vaultloom.sources.incremental import split_by_number, split_by_time
 from vaultloom.streaming.intake import FileIntake
 from vaultloom.streaming.lateness import LateRowRouter
 from vaultloom.streaming.runner import Progress, replay
-from vaultloom.streaming.vault import start_history, start_latest, start_vault_load
+from vaultloom.streaming.vault import History, start_latest, start_vault_load
 from vaultloom.streaming.windows import start_window_counts, start_window_dedup
-from vaultloom.warehouse import KeyedTable
+from vaultloom.warehouse import IndexedWarehouse, KeyedTable
 
 SECOND = 1 / 86_400
 
@@ -50,6 +55,45 @@ def test_a_streamed_satellite_continues_across_restarts(spark, warehouse):
     ]
 
 
+def test_indexed_loads_never_read_the_vault(spark, warehouse, monkeypatch):
+    store = IndexedWarehouse(warehouse, STAFF.tables)
+    first, second = deliveries(spark, [("A", 1), ("B", 3)], [("C", 2), ("B", 4), ("A", 5)])
+    load(store, STAFF, first, RUN)
+    with monkeypatch.context() as patch:
+        patch.setattr("vaultloom.warehouse.TableStore.read", Mock(side_effect=AssertionError))
+        load(store, STAFF, second, RUN)
+    assert rows_of(warehouse.read(HOMES.layout), "ldts", "town") == [(day(1), "A"), (day(3), "B"), (day(5), "A")]
+    assert values_of(warehouse.table("staff", "homes_late"), "town") == ["C"]
+    assert values_of(warehouse.read(FIRMS.layout), "firm") == ["Acme"]
+
+
+@pytest.mark.parametrize("size", [200, 3_200])
+def test_a_look_up_opens_no_more_files_as_the_vault_grows(spark, warehouse, size):
+    load(warehouse, STAFF.only("firms"), staff_rows(spark, *((None, str(n), None, 1) for n in range(size))), RUN)
+    keys = spark.sql("SELECT md5('7') AS hk_firm")
+    known = IndexedWarehouse(warehouse, [FIRMS], shard_rows=100).known(FIRMS, keys, few=True)
+    assert rows_of(known) == rows_of(keys)
+    assert len(known.inputFiles()) == 1 and spark.read.parquet(*known.inputFiles()).count() < 150
+
+
+def test_an_index_follows_a_stop_and_other_jobs(spark, warehouse, monkeypatch):
+    store, firms = IndexedWarehouse(warehouse, [FIRMS]), STAFF.only("firms")
+    (batch,) = deliveries(spark, [("A", 1)])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "upsert", Mock(side_effect=ConnectionError))
+        load(store, firms, batch, RUN)
+    load(store, firms, batch, RUN)
+    assert roll_back(warehouse, [FIRMS], RUN.job_id) == {"firms": 1}
+    load(store, firms, batch, RUN)
+    assert values_of(warehouse.read(FIRMS.layout), "firm") == ["Acme"]
+
+
+def test_a_feed_of_one_day_is_cut_into_three_batches(spark):
+    (feed,) = deliveries(spark, [("A", 1 + n // 2 * SECOND) for n in range(6)])
+    for parts in (split_by_time(feed, "seen"), split_by_number(feed, "number")):
+        assert [values_of(part, "number") for part in parts] == [[0, 1], [2, 3], [4, 5]]
+
+
 def test_a_stream_refuses_options_that_a_repeated_batch_would_break(warehouse):
     with pytest.raises(ValueError):
         start_vault_load(None, warehouse, STAFF, Progress("unused"), RUN, LoadOptions(delete=True))
@@ -58,12 +102,13 @@ def test_a_stream_refuses_options_that_a_repeated_batch_would_break(warehouse):
 
 
 def test_a_late_row_corrects_the_stored_history(spark, warehouse):
+    history = History(warehouse, HOMES, "history")
+
     def start(stream, progress):
-        rows = candidate_rows(stage(stream, STAFF, RUN), HOMES)
-        return start_history(rows, warehouse, HOMES, "history", progress)
+        return history.start(candidate_rows(stage(stream, STAFF, RUN), HOMES), progress)
 
     replay(deliveries(spark, [("A", 1), ("A", 3)], [("B", 2)]), start)
-    assert rows_of(warehouse.table("staff", "history"), "valid_from", "valid_to", "town") == [
+    assert rows_of(history.read(), "valid_from", "valid_to", "town") == [
         (day(1), day(2), "A"),
         (day(2), day(3), "B"),
         (day(3), None, "A"),
@@ -72,7 +117,7 @@ def test_a_late_row_corrects_the_stored_history(spark, warehouse):
 
 def test_an_older_fact_never_overwrites_a_newer_one(spark, warehouse):
     batches = deliveries(spark, [(None, 5)], [("A", 4)])
-    table = KeyedTable.open(warehouse, "staff", "latest", batches[0].schema, "person")
+    table = KeyedTable(warehouse, "staff", "latest", batches[0].schema, "person")
     replay(batches, lambda stream, progress: start_latest(stream, table, ["seen"], progress))
     assert rows_of(table.read(), "town", "seen") == [(None, day(5))]
 
@@ -127,6 +172,27 @@ def test_each_landed_file_is_taken_in_once(warehouse, tmp_path):
     assert values_of(intake.table("quarantine").read(), "record") == [None, "Bo,Bolt,,x", "Cy"]
 
 
+def test_old_and_empty_files_are_taken_in_too(spark, warehouse, tmp_path):
+    descriptor = Descriptor.from_dict(staff_spec(search_expression="*.csv"))
+    intake, landing, seen = FileIntake(warehouse, descriptor), tmp_path / "landing", []
+    landing.mkdir()
+    header = "person,firm,town,number"
+    for names, modified in [(["new.csv", "other.txt"], None), (["moved.csv"], (0, 0)), (["no bytes.csv"], None)]:
+        for name in names:
+            (landing / name).write_text(f"{header}\n{name},,,\n" * (name != "no bytes.csv"))
+            os.utime(landing / name, modified)
+        intake.start(str(landing), Progress(str(tmp_path / "intake"))).awaitTermination()
+        stream = watch_uniform(spark, str(landing), descriptor.extraction, header.split(","))
+        progress = Progress(str(tmp_path / "uniform"))
+        progress.for_each_batch(stream, lambda batch, _: seen.extend(values_of(batch, "person"))).awaitTermination()
+    assert rows_of(intake.table("log").read(), "file_path", "status") == [
+        ("moved.csv", "staged"),
+        ("new.csv", "staged"),
+        ("no bytes.csv", "refused"),
+    ]
+    assert set(seen) == {"new.csv", "moved.csv"}
+
+
 def test_a_live_stream_takes_a_batch_every_fifteen_seconds(spark, tmp_path):
     stream = spark.readStream.format("rate").load()
     query = Progress(str(tmp_path), live=True).start(stream.writeStream.format("noop"))

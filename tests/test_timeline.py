@@ -125,10 +125,17 @@ def test_first_per_key_reduces_before_the_shuffle(spark):
 
 
 def test_earliest_row_puts_nulls_last(spark):
-    rows = [("a", None, 1), ("a", 5, None), ("a", 5, 9), ("b", None, None)]
-    source = frame_of(spark, rows, "key STRING, x INT, y INT")
-    earliest = earliest_with_count(source, ["key"], ["x", "y"], "n")
-    assert rows_of(earliest) == [("a", 5, 9, 3), ("b", None, None, 1)]
+    early = day(-700_000)
+    rows = [("a", None, 1), ("a", day(5), None), ("a", day(5), 9), ("b", None, None)]
+    rows += [("c", early, 2**31 - 1), ("c", day(1), 0), ("d", None, -(2**31)), ("d", None, -1)]
+    earliest = earliest_with_count(frame_of(spark, rows, "key STRING, x TIMESTAMP, y INT"), ["key"], "x", "y", "n")
+    assert "Sort" not in plan_of(earliest)
+    assert rows_of(earliest) == [
+        ("a", day(5), 9, 3),
+        ("b", None, None, 1),
+        ("c", early, 2**31 - 1, 2),
+        ("d", None, -(2**31), 2),
+    ]
 
 
 def test_as_of_join_agrees_with_a_search_of_all_facts(spark, small_hot_keys):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -20,15 +21,30 @@ from tests.helpers import (
 )
 from vaultloom import LoadOptions, Run, Warehouse, load
 from vaultloom.functions.sql import with_columns
-from vaultloom.jobs.common import vault_listing
+from vaultloom.jobs.common import read_table, vault_listing
+from vaultloom.jobs.loads import append_then_cleanup_load
 from vaultloom.model import Rules
 from vaultloom.operators.integrity import orphans
-from vaultloom.plans.migration import migrate_link_keys, rebuild_hash_diffs, rekey_hub
-from vaultloom.plans.subsets import purge_deleted, sample_vault
-from vaultloom.plans.upkeep import clean_up, compact, partition_files, repair_history, roll_back
+from vaultloom.plans.migration import migrate_link_keys, rebuild_hash_diffs, rekey_hub, rekey_vault
+from vaultloom.plans.subsets import purge_deleted, purge_keys, sample_vault
+from vaultloom.plans.upkeep import (
+    archive_history,
+    clean_up,
+    compact,
+    partition_files,
+    repair_history,
+    repair_orphans,
+    roll_back,
+)
 
 BLIND = LoadOptions(blind=True)
 
+# A link from a job to a town, which stores no business key, and a satellite on that nested link.
+TOWNS = replace(FIRMS, name="towns", key="hk_town", key_fields=("town",), fields=())
+SITES = replace(JOBS, name="sites", key="lk_site", parents=(JOBS, TOWNS))
+DESKS = replace(HOMES, name="desks", key="hk_desk", parents=(SITES,), fields=(STAFF.field("firm"),))
+NESTED = replace(STAFF, tables=(*STAFF.tables, TOWNS, SITES, DESKS))
+
 
 def content(store, descriptor=STAFF) -> list[tuple]:
     return rows_of(vault_listing(store, descriptor.tables))
@@ -169,3 +185,90 @@ def test_a_sample_is_a_sound_part_of_the_vault(spark, warehouse):
     assert Counter(row[0] for row in content(sample)) == {t.name: taken for t in STAFF.tables}
     assert set(content(sample)) < set(content(warehouse))
     assert orphans(sample, STAFF.tables).isEmpty()
+
+
+def test_a_sample_follows_nested_links_and_takes_no_more_parents_than_it_needs(spark, warehouse):
+    names = [f"person {number}" for number in range(20)]
+    load(warehouse, NESTED, staff_rows(spark, *((name, "Acme", name, 1) for name in names)), RUN)
+    taken = sum(md5(name) < "8" for name in names)
+    for hub in (PERSONS, TOWNS):
+        sample = sample_vault(warehouse, warehouse, "sample", NESTED, hub, share=0.5)
+        sizes = {table.name: sample.read(table.layout).count() for table in NESTED.tables}
+        assert sizes == {**dict.fromkeys(sizes, taken), "firms": 1}
+        assert orphans(sample, NESTED.tables).isEmpty()
+
+
+def test_rekeying_reaches_through_nested_links_and_merges_histories(spark, warehouse):
+    source = staff_rows(spark, (" ann", "Acme", "ulm", 2), ("Ann", "Acme", "Ulm ", 1), ("Ann", "Acme", "Kiel", 3))
+    load(warehouse, NESTED, source, RUN)
+    target = Warehouse.scratch(spark)
+    rules = dict.fromkeys(["persons", "towns"], Rules(trim=True, upper=True))
+    key_map = rekey_vault(warehouse, target, NESTED, rules, RUN, retained=source)
+    merged = md5("ANN|Acme|ULM")
+    expected = sorted([(merged, day(1)), (md5("ANN|Acme|KIEL"), day(3))])
+    for table in (SITES, DESKS):
+        assert rows_of(target.read(table.layout), table.key, "ldts") == expected
+    assert key_map.where(f"new_key = '{merged}'").count() == 2
+    assert orphans(target, NESTED.tables).isEmpty()
+
+
+def test_a_requested_purge_that_stopped_is_finished_from_its_record(spark, warehouse, monkeypatch):
+    load(warehouse, NESTED, staff_rows(spark, ("Ann", "Acme", "Ulm", 1), ("Ann", "Bolt", "Ulm", 1)), RUN)
+    keys = spark.sql("SELECT md5(explode) AS hk_firm FROM explode(array('Acme', 'Acme', 'unknown')) t(explode)")
+    replace_partitions = Warehouse.replace_partitions
+
+    def stop_at_the_inner_link(self, layout, *arguments, **options):
+        if layout.name == "jobs":
+            raise ConnectionError("stopped")
+        replace_partitions(self, layout, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "replace_partitions", stop_at_the_inner_link)
+        purge_keys(warehouse, NESTED, FIRMS, keys, RUN)
+    assert orphans(warehouse, NESTED.tables).isEmpty()
+    gone = {"desks": "Ann|Acme|Ulm", "firms": "Acme", "jobs": "Ann|Acme", "sites": "Ann|Acme|Ulm"}
+    record = purge_keys(warehouse, NESTED, FIRMS, keys.limit(0), RUN)
+    assert rows_of(record) == [(name, md5(text), md5("Acme"), 1) for name, text in gone.items()]
+    assert [warehouse.read(table.layout).count() for table in NESTED.tables] == [1] * 7
+    assert values_of(warehouse.read(DESKS.layout), "firm") == ["Bolt"]
+
+
+def test_planted_orphans_are_found_and_repaired_once(spark, warehouse):
+    source = staff_rows(spark, ("Ann", "Acme", "A", 2), ("Ann", "Bolt", "B", 3), ("Bo", "Acme", "A", 4))
+    load(warehouse, STAFF, source, RUN, LoadOptions(steps={"persons": "SELECT * FROM {rows} LIMIT 0"}))
+    assert set(rows_of(orphans(warehouse, STAFF.tables))) == {
+        (child, "persons", md5(person), count, day(first))
+        for child in ("homes", "jobs")
+        for person, count, first in [("Ann", 2, 2), ("Bo", 1, 4)]
+    }
+    for _ in range(2):
+        repair_orphans(warehouse, STAFF, staff_rows(spark, ("Ann", None, None, 9), ("Cy", "Cogs", None, 9)), RUN)
+        assert rows_of(warehouse.read(PERSONS.layout), "ldts", "hk_person", "person", "rsrc") == [
+            (day(2), md5("Ann"), "Ann", "repair"),
+            (day(4), md5("Bo"), None, "repair"),
+        ]
+
+
+def test_archiving_that_stopped_loses_and_doubles_no_row(spark, warehouse, monkeypatch):
+    moves = [("Ann", "A", 1), ("Ann", "A", 1), ("Ann", "B", 2), ("Ann", "C", 4), ("Bo", "D", 1)]
+    source = staff_rows(spark, *((person, None, town, at) for person, town, at in moves))
+    load(warehouse, STAFF.only("homes"), source, RUN, BLIND)
+    untouched = files_of(warehouse, HOMES, 2)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "replace_partitions", Mock(side_effect=ConnectionError))
+        archive_history(warehouse, HOMES, day(3))
+    for _ in range(2):
+        assert values_of(warehouse.read(archive_history(warehouse, HOMES, day(3))), "town") == ["A", "A"]
+        assert values_of(warehouse.read(HOMES.layout), "town") == list("BCD")
+    assert files_of(warehouse, HOMES, 2) == untouched
+
+
+def test_a_cleanup_after_a_blind_load_keeps_one_row_per_link_key(spark, data_dir, tmp_path):
+    rows = [
+        {"row_id": 1, "delivered_at": day(1), "movie_name": "a|b", "genre": "c"},
+        {"row_id": 2, "delivered_at": day(5), "movie_name": "a", "genre": "b|c"},
+    ]
+    feed = spark.createDataFrame(rows, read_table(spark, data_dir, "movie_feed").schema)
+    feed.write.parquet(str(tmp_path / "movie_feed.parquet"))
+    links = append_then_cleanup_load(spark, str(tmp_path)).where("table_name = 'movie_genre_link'")
+    assert rows_of(links, "hash_key", "ldts", "rows_removed") == [(md5("a|b|c"), day(1), 1)]

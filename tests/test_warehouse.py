@@ -4,17 +4,28 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.helpers import FIRMS, RUN, STAFF, day, plan_of, staff_rows, values_of
+from tests.helpers import FIRMS, RUN, STAFF, day, plan_of, rows_of, staff_rows, values_of
 from vaultloom import ConnectorWarehouse, Snapshot, Warehouse
 from vaultloom.model import Destination
 from vaultloom.operators.delta import new_keys
 from vaultloom.operators.staging import stage
 from vaultloom.operators.targets import target_rows
+from vaultloom.operators.upserts import merge_latest
 from vaultloom.storage import materialize, shared_folder, temporary_folder
-from vaultloom.warehouse import KeyedTable, MissingTableError, NumberedTable
+from vaultloom.warehouse import (
+    BatchTable,
+    DataSourceConnector,
+    KeyedTable,
+    MissingTableError,
+    NumberedTable,
+    TableId,
+    UnknownStateError,
+)
+from vaultloom.warehouse.journal import Journal
 from vaultloom.warehouse.schemas import publish_schemas
 
 LAYOUT = FIRMS.layout
@@ -69,13 +80,46 @@ def test_a_failed_rewrite_leaves_the_old_table(filled):
 
 def test_a_swap_that_stopped_in_its_last_step_is_finished_on_the_next_use(filled, monkeypatch):
     kept = filled.read(LAYOUT).where("firm > 'b'")
-    with monkeypatch.context() as patch:
-        patch.setattr(Warehouse, "_require", lambda *_: None)
+    add = Journal.add
+
+    def add_and_stop(self, entry):
+        add(self, entry)
+        raise ConnectionError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Journal, "add", add_and_stop)
         filled.replace(LAYOUT, kept)
-    assert not filled.spark.catalog.tableExists(filled.table_name(LAYOUT))
     assert stored(filled) == ["c", "d"]
 
 
+def test_sessions_that_share_only_storage_see_each_others_changes(spark, filled):
+    filled.replace_partitions(LAYOUT, [day(1).date(), day(2).date()], firms(spark, x=2))
+    other = filled.reopened()
+    assert not other.create(LAYOUT)
+    other.append(LAYOUT, firms(spark, y=2, z=9))
+    assert stored(filled) == stored(filled.reopened()) == list("dxyz")
+    retired = set(values_of(filled.reopened().retired_files(LAYOUT), "path"))
+    assert len(retired) == 2 and not retired & files_of(filled.scan(LAYOUT))
+    other.drop(LAYOUT)
+    assert not filled.exists(LAYOUT)
+
+
+def test_files_without_a_journal_are_neither_retired_nor_built_over(spark, warehouse):
+    firms(spark, a=1).write.parquet(f"{warehouse.folder('staff', 'firms')}/data_0123")
+    for action in (warehouse.retired_files, warehouse.create):
+        with pytest.raises(UnknownStateError):
+            action(LAYOUT)
+
+
+def test_a_journal_finds_its_last_entry_however_far_behind_it_is(spark, tmp_path):
+    writer, reader = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    assert reader.last() == (0, None)
+    for number in range(1, 20):
+        writer.add({"n": number})
+        assert Journal(spark, str(tmp_path)).last() == (number, {"n": number})
+        assert number % 6 or reader.last()[0] == number
+
+
 def test_replacing_partitions_adds_swaps_and_empties_only_those_named(spark, filled):
     before = files_of(filled.scan(LAYOUT))
     untouched = files_of(filled.scan(LAYOUT), "firm = 'd'")
@@ -123,15 +167,53 @@ def test_a_bucketed_table_is_joined_where_it_lies(spark):
     assert values_of(unknown, "firm") == ["c"]
 
 
-def test_a_merge_rewrites_only_the_shards_of_its_keys(spark, warehouse):
-    schema = StructType.fromDDL("id BIGINT")
-    table = KeyedTable.open(warehouse, "test", "keyed", schema, "id", shards=4)
-    warehouse.append(table.layout, spark.range(100))
-    before = files_of(warehouse.scan(table.layout))
-    reopened = KeyedTable.open(warehouse, "test", "keyed", schema, "id", shards=9)
-    reopened.merge(spark.range(7, 8), lambda rows: rows.where("id != 7"))
-    assert values_of(table.read(), "id") == [number for number in range(100) if number != 7]
-    assert len(before & files_of(warehouse.scan(table.layout))) == 3
+def counters(warehouse, **options) -> KeyedTable:
+    return KeyedTable(warehouse, "test", "counters", StructType.fromDDL("id BIGINT, n BIGINT"), "id", **options)
+
+
+def rows_in(paths) -> int:
+    return sum(pq.read_metadata(str(path).removeprefix("file://")).num_rows for path in paths)
+
+
+def test_a_merge_costs_as_much_as_its_keys_and_a_repeat_writes_nothing(spark, tmp_path):
+    table = counters(Warehouse(spark, str(tmp_path)), shard_rows=1_000)
+    table.upsert(spark.range(100_000).selectExpr("id", "0L AS n"))
+    batch = spark.range(99_990, 100_010).selectExpr("id", "1L AS n")
+    assert rows_in(table.rows_of(batch).inputFiles()) <= 20 * 1_000
+    for _ in range(2):
+        table.merge(batch, lambda known: merge_latest(known, batch, "id", ["n"]))
+        assert rows_in(tmp_path.rglob("part-*.parquet")) == 100_020
+    assert rows_of(counters(Warehouse(spark, str(tmp_path))).read().groupBy("n").count()) == [(0, 99_990), (1, 20)]
+
+
+def test_compaction_keeps_the_newest_rows_in_few_runs(spark, warehouse):
+    table = counters(warehouse)
+    for step in range(10):
+        table.upsert(spark.range(step, step + 5).selectExpr("id", f"{step}L AS n"))
+    assert rows_of(table.read()) == [(key, min(key, 9)) for key in range(14)]
+    live = {Path(path).name for path in table.read().inputFiles()}
+    retired = {Path(path).name for path in values_of(table.retired_files(), "path")}
+    assert len(live) <= 4 and retired and not live & retired
+
+
+def test_batches_share_a_partition_and_each_counts_once(spark, warehouse, monkeypatch):
+    table = BatchTable(warehouse, "test", "batches")
+    for number in (0, 1, 1, 2):
+        table.write(number, spark.range(number, number + 1))
+    append = Warehouse.append
+
+    def append_and_stop(*arguments, **options):
+        append(*arguments, **options)
+        raise ConnectionError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "append", append_and_stop)
+        table.write(3, spark.range(3, 4))
+    assert values_of(table.read(), "id") == [0, 1, 2]
+    BatchTable(warehouse.reopened(), "test", "batches").write(3, spark.range(3, 4))
+    assert rows_of(warehouse.table("test", "batches"), "id", "batch_group") == [(n, 0) for n in range(4)]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.write(0, spark.range(1))
 
 
 def test_writing_a_part_again_replaces_it(spark, warehouse):
@@ -148,7 +230,8 @@ def test_a_snapshot_refuses_changes(spark):
 
 def test_a_destination_gives_connector_options(spark):
     destination = Destination("bigquery", "some-project", "gs://some-bucket/tmp")
-    assert ConnectorWarehouse.for_destination(spark, destination, STAFF.audit).options(LAYOUT) == {
+    store = ConnectorWarehouse.for_descriptor(spark, replace(STAFF, destination=destination))
+    assert store.connector.options(TableId(store.project, "staff", "firms"), store.load_time) == {
         "table": "some-project.staff.firms",
         "temporaryGcsBucket": "some-bucket",
         "partitionField": "ldts",
@@ -156,6 +239,17 @@ def test_a_destination_gives_connector_options(spark):
     }
 
 
+def test_a_data_source_leaves_datasets_and_drops_to_its_hook(spark, tmp_path):
+    statements = []
+    plain = DataSourceConnector(spark, "orc", lambda table, _: {"path": str(tmp_path / str(table))})
+    store = ConnectorWarehouse(spark, replace(plain, execute=statements.append), "p")
+    for action in (store.drop, store.create, store.create, store.drop):
+        action(LAYOUT)
+    assert statements == ["CREATE SCHEMA IF NOT EXISTS `p.staff`", "DROP TABLE IF EXISTS `p.staff.firms`"]
+    with pytest.raises(PermissionError):
+        ConnectorWarehouse(spark, plain, "p").drop(LAYOUT)
+
+
 def test_published_schemas_list_the_layout(spark, tmp_path):
     names = publish_schemas(spark, STAFF, tmp_path.as_uri())
     columns = json.loads((tmp_path / names["jobs"]).read_text())

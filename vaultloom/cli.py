@@ -10,12 +10,13 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from vaultloom.execution import cached
 from vaultloom.model import Descriptor, DescriptorError, Run
 from vaultloom.operators.integrity import orphans, run_log
 from vaultloom.plans.files import load_files, read_descriptor
 from vaultloom.plans.load import LoadOptions
 from vaultloom.plans.subsets import purge_deleted
-from vaultloom.plans.upkeep import clean_up, compact, roll_back
+from vaultloom.plans.upkeep import archive_history, clean_up, compact, roll_back
 from vaultloom.session import get_session
 from vaultloom.sources.rejects import RejectedRecordError
 from vaultloom.warehouse import ConnectorWarehouse, MissingTableError, Snapshot, TableStore, Warehouse
@@ -68,10 +69,12 @@ def _check(store: Warehouse, descriptor: Descriptor, _: Namespace) -> int:
     """Show keys that a link or satellite holds and its parent lacks; fail if there are any."""
     if not any(table.parents for table in descriptor.tables):
         return 0
-    found = orphans(store, descriptor.tables).take(_SHOWN_ROWS)
-    for orphan in found:
-        print(f"{orphan.child_table} holds {orphan.missing_key}, which {orphan.parent_table} lacks")
-    return 1 if found else 0
+    with cached(orphans(store, descriptor.tables)) as found:
+        count = found.count()
+        for orphan in found.take(_SHOWN_ROWS):
+            print(f"{orphan.child_table} holds {orphan.missing_key}, which {orphan.parent_table} lacks")
+    print(f"{count} orphaned keys in all" + f"; the first {_SHOWN_ROWS} are shown" * (count > _SHOWN_ROWS))
+    return 1 if count else 0
 
 
 def _runs(store: Warehouse, descriptor: Descriptor, _: Namespace) -> None:
@@ -91,6 +94,11 @@ def _compact(store: Warehouse, descriptor: Descriptor, _: Namespace) -> None:
         compact(store, table.layout)
 
 
+def _archive(store: Warehouse, descriptor: Descriptor, args: Namespace) -> None:
+    """Move the versions of a satellite that were superseded at some time to its archive."""
+    archive_history(store, descriptor.table(args.satellite), args.before)
+
+
 def _rollback(store: Warehouse, descriptor: Descriptor, args: Namespace) -> None:
     """Remove the rows that one run wrote."""
     for name, rows in roll_back(store, descriptor.tables, args.job_id).items():
@@ -112,13 +120,9 @@ def _run(args: Namespace) -> Run:
 
 def _store(spark: SparkSession, args: Namespace, descriptor: Descriptor) -> TableStore:
     if args.external:
-        if descriptor.destination is None:
-            raise DescriptorError("the descriptor names no destination")
-        return ConnectorWarehouse.for_destination(spark, descriptor.destination, descriptor.audit)
+        return ConnectorWarehouse.for_descriptor(spark, descriptor)
     if not args.warehouse:
         return Snapshot(spark)
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        logger.warning("this session has no metastore, so it shares no tables with any other")
     return Warehouse(spark, args.warehouse, args.prefix, buckets=args.buckets)
 
 
@@ -134,7 +138,7 @@ def _parser() -> ArgumentParser:
         add("descriptor", help="the descriptor's JSON file, relative to the resource folder")
         add("--resources", default=".", help="folder or URI that holds descriptor and input files")
         add("--audit-config", help="JSON file that names the audit columns, relative to the same")
-        add("--warehouse", help="folder or URI of the tables in Spark's catalog")
+        add("--warehouse", help="folder or URI that holds the tables")
         add("--prefix", default="", help="text to put before every namespace")
         add("--buckets", type=int, help="the number of buckets by key of each table")
         return add
@@ -155,6 +159,9 @@ def _parser() -> ArgumentParser:
     command("runs", _runs)
     command("clean", _clean)
     command("compact", _compact)
+    add = command("archive", _archive)
+    add("--satellite", required=True, help="the satellite to thin out")
+    add("--before", type=datetime.fromisoformat, required=True, help="ISO time, UTC unless zoned")
     add = command("rollback", _rollback)
     add("--job-id", type=int, required=True, help="the run to undo")
     add = command("purge", _purge)

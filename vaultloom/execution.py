@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,9 @@ _CONCURRENT_ACTIONS = 8
 _TINY_INPUT_BYTES = 1 << 20
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = Lock()
+
 
 @contextmanager
 def started(
@@ -80,12 +85,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Use a tuning value inside the block, unless the session has chosen its own."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Use a tuning value inside the block, unless the session has chosen its own.
+
+    Blocks may overlap in several threads. The value then holds until the last of them ends.
+    """
+    with _settings_lock:
+        is_ours = (spark, key) in _setting_users or spark.conf.get(key, None) is None
+        if is_ours:
+            spark.conf.set(key, value)
+            _setting_users[spark, key] += 1
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _settings_lock:
+            if is_ours:
+                _setting_users[spark, key] -= 1
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)

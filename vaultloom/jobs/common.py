@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cache
 from importlib.resources import files
@@ -16,6 +17,7 @@ from vaultloom.model import AuditColumns, Descriptor, Kind, Run, Table
 from vaultloom.operators.ranking import first_per_key
 from vaultloom.operators.staging import apply_types, stage
 from vaultloom.operators.targets import candidate_rows, valid_rows
+from vaultloom.plans.load import load
 from vaultloom.plans.setup import copy_tables
 from vaultloom.sources.landing import land_uploads
 from vaultloom.storage import join_path, new_folder
@@ -50,6 +52,12 @@ def feed_model(name: str) -> Descriptor:
     return model(name).ordered_by(load_time="delivered_at", sequence="row_id")
 
 
+def site_model() -> Descriptor:
+    """The review feed's model, with a further link from the review link to the location."""
+    reviews = feed_model("reviews")
+    return replace(reviews, tables=(*reviews.tables, model("review_sites").table("job_site_link")))
+
+
 def upload_model() -> Descriptor:
     """The movie descriptor, taking every uploaded file wherever it lies."""
     return model("movies").extracting(folder="", pattern="**")
@@ -87,6 +95,18 @@ def working_copy(
     return warehouse
 
 
+def review_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review feed with null for empty cells, as a CSV file would deliver it."""
+    return read_table(spark, data_dir, "review_feed").replace("", None)
+
+
+def loaded_reviews(spark: SparkSession, data_dir: str, descriptor: Descriptor) -> Warehouse:
+    """A new warehouse that holds all :func:`review_cells`."""
+    warehouse = Warehouse.scratch(spark)
+    load(warehouse, descriptor, review_cells(spark, data_dir), RUN)
+    return warehouse
+
+
 def two_loads(feed: DataFrame, second_start: datetime = SECOND_LOAD_START) -> list[DataFrame]:
     """The rows delivered before ``second_start``, and the rest."""
     return [feed.where(f"delivered_at {side} {literal(second_start)}") for side in ("<", ">=")]

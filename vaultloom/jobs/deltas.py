@@ -36,10 +36,9 @@ def dedup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     link = model("order_lines").table("order_part_supplier_link")
     lines = valid_rows(read_table(spark, data_dir, "lineitem"), link)
-    order = ["l_shipdate", "l_linenumber"]
-    earliest = earliest_with_count(lines, link.business_key, order, "source_rows")
-    keyed = add_hash_keys(apply_types(earliest, [Field("l_shipdate", "TIMESTAMP")]), [link])
-    return keyed.selectExpr(
+    lines = apply_types(lines, [Field("l_shipdate", "TIMESTAMP")])
+    earliest = earliest_with_count(lines, link.business_key, "l_shipdate", "l_linenumber", "source_rows")
+    return add_hash_keys(earliest, [link]).selectExpr(
         link.key, *link.parent_keys, "l_linenumber", "l_shipdate AS ldts", "source_rows"
     )
 

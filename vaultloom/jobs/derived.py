@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.functions.hashing import add_hashes
 from vaultloom.functions.text import fold_spelling
-from vaultloom.jobs.common import CREDIT_LISTS, RUN, model, read_table, stored_vault, two_loads
+from vaultloom.jobs.common import CREDIT_LISTS, RUN, candidates, model, read_table, stored_vault, two_loads
 from vaultloom.operators.matching import connected_keys, one_edit_apart, same_as
+from vaultloom.operators.multi_active import new_members
 from vaultloom.operators.prescreen import prescreen, summarize_keys
 from vaultloom.operators.scoring import GradeModel
 from vaultloom.operators.staging import add_audit_columns, add_hash_keys, apply_types, unfold_lists
 from vaultloom.operators.targets import valid_rows
-from vaultloom.plans.load import load
 from vaultloom.storage import join_path, materialize
 from vaultloom.warehouse import Warehouse
 
@@ -71,7 +71,8 @@ def recommend_score_sat(
 ) -> DataFrame:
     """Learn from earlier reviews' grades whether they recommend, and score the later ones.
 
-    The model is saved in the warehouse, and the scores fill a satellite of the review link.
+    The model is saved in the warehouse, and the scores fill a multi-active satellite of the review
+    link, so reviews that share their key and time all keep theirs.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     reviews = model("reviews")
@@ -87,7 +88,11 @@ def recommend_score_sat(
     GradeModel(names).trained(apply_types(earlier, grades), label).save(spark, location)
     scored = GradeModel.load(spark, location).score(apply_types(later, grades))
     scored = materialize(scored.drop(*names))
-    load(warehouse, model("review_scores").only("review_score_sat"), scored, RUN)
+    scores = model("review_scores")
+    satellite = scores.table("review_score_sat")
+    warehouse.create(satellite.layout)
+    offered, stored = candidates(scored, scores, satellite.name), warehouse.read(satellite.layout)
+    warehouse.append(satellite.layout, new_members(offered, stored, satellite, "row_id"))
     return scored.select("row_id", "recommend", "score")
 
 

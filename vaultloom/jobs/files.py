@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultloom.execution import in_parallel, union_all
+from vaultloom.functions.sql import literal
 from vaultloom.jobs.common import CREDIT_LISTS, RUN, landed_uploads, model, read_table, upload_model
+from vaultloom.model import Dialect, Rules
 from vaultloom.plans.files import keep_rejects, reject_layout
-from vaultloom.sources.csv_files import read_records, well_formed
+from vaultloom.plans.replay import StagingArea
+from vaultloom.sources.csv_files import read_headers, read_records, well_formed
 from vaultloom.sources.files import list_files
 from vaultloom.sources.inspection import count_records, header_drift, infer_types, repeated_uploads
-from vaultloom.sources.landing import land_uploads
+from vaultloom.sources.landing import export_csv, land_pieces, land_uploads
 from vaultloom.sources.rejects import accepted, read_source, rejects_to_keep
-from vaultloom.storage import join_path, make_folder, materialize, temporary_folder
+from vaultloom.storage import join_path, make_folder, materialize, new_folder, temporary_folder
 from vaultloom.warehouse import Warehouse
 
 _PLAIN_CSV = "codepage = 'UTF_8' AND column_sep = ',' AND row_sep = '\n'"
+_PARTNER_DIALECTS = (
+    Dialect("ASCII", ":", "\r"),
+    Dialect("WINDOWS_1252", "||", "\r\n"),
+    Dialect("ISO_8859_5", "\x1f", "\x1e"),
+    Dialect("UTF_16LE", "\t", "\n"),
+)
+_NO_NUMBER = Rules(null_markers=("unknown", "n/a"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +45,30 @@ def csv_skip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _source_columns(spark, data_dir, "skip_rows > 0")
 
 
+def csv_large_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each export of the chart's history as one file, and read it in several blocks side by side."""
+    folder = new_folder(spark, "exports")
+    land_pieces(read_table(spark, data_dir, "movie_export"), folder, "chart_history.csv")
+    columns = ["chart_date", *_declared(), *CREDIT_LISTS]
+    records = read_records(list_files(spark, folder), columns, large_file_bytes=0)
+    return well_formed(records).selectExpr("_file_id AS file_id", *columns)
+
+
+def csv_any_codepage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the movie feed in four partners' codepages and separators, and read each delivery back."""
+    columns = [*_declared(), *CREDIT_LISTS]
+    feed = read_table(spark, data_dir, "movie_feed").select("row_id", *columns)
+    resources = new_folder(spark, "resources")
+
+    def round_trip(dialect: Dialect) -> DataFrame:
+        how = upload_model().extracting(folder=dialect.codepage, dialect=dialect).extraction
+        export_csv(feed, make_folder(spark, join_path(resources, how.folder)), how.dialect)
+        records = well_formed(read_records(list_files(spark, resources, how), feed.columns))
+        return records.selectExpr(f"{literal(dialect.codepage)} AS codepage", "bigint(row_id) AS row_id", *columns)
+
+    return union_all(in_parallel(spark, round_trip, _PARTNER_DIALECTS))
+
+
 def csv_scan_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records of the files that the descriptor's folder and pattern select."""
     resources = landed_uploads(spark, data_dir)
@@ -49,18 +86,40 @@ def reject_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     movies = upload_model()
     with temporary_folder(spark) as resources, temporary_folder(spark) as work:
         land_uploads(read_table(spark, data_dir, "movie_files"), resources)
-        screened = materialize(read_source(spark, resources, movies, work), work)
-        keep_rejects(warehouse, movies, rejects_to_keep(screened, "quarantine"), RUN)
+        screened = materialize(read_source(spark, resources, movies), work)
+        keep_rejects(warehouse, movies, rejects_to_keep(screened, "quarantine"), resources, RUN)
         warehouse.save(*movies.side_table("accepted"), accepted(screened))
     kept = warehouse.read(reject_layout(movies))
     reported = kept.where("reason != 'missing_field' OR record IS NULL")
     return reported.select("file_id", "reason", "field_name", "cell")
 
 
+def reject_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stage the movie files, relax two reading rules, and return what a replay of the quarantine recovers.
+
+    The new rules let a header lack the certificate, and take ``unknown`` and ``n/a`` for no number.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    movies = upload_model()
+    with temporary_folder(spark) as resources:
+        land_uploads(read_table(spark, data_dir, "movie_files"), resources)
+        StagingArea(warehouse, movies).take_in(resources, RUN)
+    relaxed = tuple(
+        replace(field, optional_column=field.name == "certificate")
+        if field.type == "STRING"
+        else replace(field, rules=_NO_NUMBER)
+        for field in movies.fields
+    )
+    area = StagingArea(warehouse, replace(movies, fields=relaxed))
+    area.replay()
+    recovered = area.staged().where("_first_reason IS NOT NULL")
+    return recovered.selectExpr("file_id", "_first_reason AS first_reason", *_declared())
+
+
 def header_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files whose columns no longer agree with the descriptor."""
-    records = read_records(list_files(spark, landed_uploads(spark, data_dir)))
-    return header_drift(records, [*_declared(), *CREDIT_LISTS], _declared()).drop("file_path")
+    headers = read_headers(list_files(spark, landed_uploads(spark, data_dir)))
+    return header_drift(headers, [*_declared(), *CREDIT_LISTS], _declared()).drop("file_path")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,25 +21,28 @@ from vaultloom.jobs.common import (
     read_table,
     resource_text,
     stored_vault,
+    two_loads,
     upload_model,
     vault_listing,
     working_copy,
 )
-from vaultloom.model import Kind
+from vaultloom.model import Field, Kind, Run
 from vaultloom.operators.skew import lookup
 from vaultloom.operators.staging import unfold_lists
 from vaultloom.operators.temporal import as_of_join
 from vaultloom.plans.files import load_files, read_descriptor
+from vaultloom.plans.late_rows import late_table
 from vaultloom.plans.load import Feed, LoadOptions, load, load_feeds
-from vaultloom.plans.restart import load_or_resume
+from vaultloom.plans.restart import load_increment, load_or_resume
 from vaultloom.plans.upkeep import clean_up
 from vaultloom.sources.landing import export_csv, land_uploads
-from vaultloom.storage import join_path, make_folder, materialize, temporary_folder, write_text
-from vaultloom.warehouse import Snapshot, TableStore, Warehouse
+from vaultloom.storage import join_path, make_folder, materialize, new_folder, temporary_folder, write_text
+from vaultloom.warehouse import Connector, ConnectorWarehouse, FolderConnector, Snapshot, Warehouse
 from vaultloom.warehouse.schemas import publish_schemas
 
 _DRY_RUN = LoadOptions(dry_run=True)
 _VERSION = ("table_name", "hash_key", "ldts")
+_ADDRESS_RUNS = [Run.at(datetime(2024, 1, day, tzinfo=UTC)) for day in (11, 21, 31)]
 
 
 def movie_vault_load(
@@ -145,7 +151,7 @@ def append_then_cleanup_load(
     movies = feed_model("movies").only("movie_hub", "movie_genre_link", "movie_sat")
     load(warehouse, movies, read_table(spark, data_dir, "movie_feed"), RUN, LoadOptions(blind=True))
     appended = materialize(vault_listing(warehouse, movies.tables).groupBy(*_VERSION).count())
-    clean_up(warehouse, movies.tables)
+    clean_up(warehouse, movies.tables, trust_keys=True)
     kept = vault_listing(warehouse, movies.tables).select(*_VERSION, "hdiff")
     return (
         as_of_join(appended, kept, ["table_name", "hash_key"], "ldts", "ldts", "kept")
@@ -211,20 +217,21 @@ def sat_schema_change(
 
 
 def cloud_warehouse_load(
-    spark: SparkSession, data_dir: str, warehouse: TableStore | None = None
+    spark: SparkSession, data_dir: str, connector: Connector | None = None
 ) -> DataFrame:
     """Run a movie load whose descriptor, configuration and input all lie in shared storage.
 
-    The table schemas are published beside them. ``warehouse`` may be an external one. The result
-    has each table's schema file and its numbers of rows and keys.
+    The table schemas are published beside them. The tables go to the external warehouse behind
+    ``connector``, by default a new one of files. The result has each table's schema file and its
+    numbers of rows and keys.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
     bucket = landed_uploads(spark, data_dir)
     settings = ("descriptors/movies.json", "audit.json")
     for name in settings:
         write_text(spark, join_path(bucket, name), resource_text(name))
 
     movies = read_descriptor(spark, bucket, *settings)
+    warehouse = ConnectorWarehouse.for_descriptor(spark, movies, connector or _scratch_connector(spark))
     make_folder(spark, join_path(bucket, movies.extraction.folder))
     schema_files = publish_schemas(spark, movies, join_path(bucket, "schemas"))
     load_files(warehouse, movies, bucket, RUN)
@@ -237,3 +244,64 @@ def cloud_warehouse_load(
         )
         for table in movies.tables
     )
+
+
+def external_warehouse_reload(
+    spark: SparkSession, data_dir: str, connector: Connector | None = None
+) -> DataFrame:
+    """Load the first movie deliveries into an external warehouse twice, then reload it with the others.
+
+    Another team's table joins the dataset after the first run, and outlives the reload. The result
+    describes every table as it stands after each run.
+    """
+    movies = feed_model("movies")
+    warehouse = ConnectorWarehouse.for_descriptor(spark, movies, connector or _scratch_connector(spark))
+    hub = movies.table("movie_hub")
+    other = replace(hub.layout, name="other_hub")
+
+    def run(number: int, rows: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+        created = load(warehouse, movies, rows, RUN, options).created
+        report = union_all(
+            warehouse.read(layout).selectExpr(
+                f"{number} AS run_no",
+                f"{literal(layout.name)} AS table_name",
+                f"{literal(layout.name in created)} AS created",
+                "count(*) AS row_count",
+                "min(ldts) AS first_ldts",
+                "max(ldts) AS last_ldts",
+            )
+            for layout in (*(table.layout for table in movies.tables), other)
+            if warehouse.exists(layout)
+        )
+        return materialize(report)
+
+    early, rest = two_loads(read_table(spark, data_dir, "movie_feed"))
+    first = run(1, early)
+    warehouse.create(other)
+    warehouse.append(other, stored_vault(spark, data_dir, [hub]).read(hub.layout))
+    return union_all([first, run(2, early), run(3, rest, LoadOptions(delete=True))])
+
+
+def vault_reopen_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load addresses in three runs that share nothing but the vault's storage, keeping late facts aside.
+
+    Each run finds the earlier tables, and how far the deliveries were loaded, as a new process would.
+    """
+    storage = warehouse or Warehouse.scratch(spark)
+    addresses = model("addresses")
+    addresses = replace(addresses, fields=(*addresses.fields, Field("delivered_at", "TIMESTAMP")))
+    addresses = addresses.extracting(increment_field="delivered_at")
+    feed = read_table(spark, data_dir, "address_feed")
+    for run in _ADDRESS_RUNS:
+        delivered = feed if run is _ADDRESS_RUNS[-1] else two_loads(feed, run.load_time)[0]
+        load_increment(storage.reopened(), addresses, delivered, run, LoadOptions(keep_unchanged_late_rows=True))
+    vault = storage.reopened()
+    tables = (*addresses.tables, late_table(addresses.table("address_sat")))
+    listing = vault_listing(vault, (table for table in tables if vault.exists(table.layout)))
+    return listing.selectExpr("table_name", "hash_key AS hk_person", "ldts", "hdiff", "meta_job_instance_id")
+
+
+def _scratch_connector(spark: SparkSession) -> Connector:
+    return FolderConnector(spark, new_folder(spark, "external"))

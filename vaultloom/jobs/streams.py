@@ -24,13 +24,13 @@ from vaultloom.jobs.common import (
 )
 from vaultloom.operators.staging import SEQUENCE, stage
 from vaultloom.sources.csv_uniform import watch_uniform
-from vaultloom.sources.incremental import split_by_days
+from vaultloom.sources.incremental import split_by_days, split_by_number, split_by_time
 from vaultloom.sources.landing import export_csv, land_uploads
 from vaultloom.storage import new_folder
 from vaultloom.streaming.intake import FileIntake
 from vaultloom.streaming.lateness import LateRowRouter
 from vaultloom.streaming.runner import Progress, replay, replay_files
-from vaultloom.streaming.vault import start_history, start_latest, start_vault_load
+from vaultloom.streaming.vault import History, start_latest, start_vault_load
 from vaultloom.streaming.windows import stamp, start_window_counts, start_window_dedup
 from vaultloom.warehouse import KeyedTable, Warehouse
 
@@ -102,7 +102,7 @@ def stream_hub_delta(spark: SparkSession, data_dir: str) -> DataFrame:
         return start_vault_load(stream, warehouse, movies, progress, RUN)
 
     feed = read_table(spark, data_dir, "movie_feed")
-    replay(_deliveries(feed.select([field.name for field in movies.fields])), start)
+    replay(split_by_number(feed.select([field.name for field in movies.fields]), "row_id"), start)
     added = appended_rows(warehouse, data_dir, movies.tables)
     return added.selectExpr("hash_key AS hk_movie", "detail AS movie_name", "ldts")
 
@@ -111,16 +111,13 @@ def stream_sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an exact, end-dated address history from a stream of late and unordered rows."""
     warehouse = Warehouse.scratch(spark)
     addresses = model("addresses")
-    satellite = addresses.table("address_sat")
-    name = "address_history"
+    history = History(warehouse, addresses.table("address_sat"), "address_history")
 
     def start(stream: DataFrame, progress: Progress) -> StreamingQuery:
-        rows = candidates(stream, addresses, satellite.name)
-        return start_history(rows, warehouse, satellite, name, progress)
+        return history.start(candidates(stream, addresses, "address_sat"), progress)
 
     replay(_deliveries(read_table(spark, data_dir, "address_feed")), start)
-    history = warehouse.table(satellite.namespace, name)
-    return history.select("hk_person", "valid_from", "valid_to", "address")
+    return history.read()
 
 
 def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +133,8 @@ def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return start_latest(facts(stream), current, ["ldts", "row_id"], progress)
 
     schema = facts(feed).schema
-    current = KeyedTable.open(warehouse, "addresses", "current_address", schema, "hk_person")
-    replay(_deliveries(feed), start)
+    current = KeyedTable(warehouse, "addresses", "current_address", schema, "hk_person")
+    replay(split_by_number(feed, "row_id"), start)
     return current.read()
 
 
@@ -149,7 +146,7 @@ def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(stream: DataFrame, progress: Progress) -> StreamingQuery:
         return router.start(stream.selectExpr("*", seen_at), progress)
 
-    replay(_deliveries(read_table(spark, data_dir, "address_feed")), start)
+    replay(split_by_days(read_table(spark, data_dir, "address_feed"), "delivered_at"), start)
     late = router.table("late").read()
     return late.selectExpr("row_id", "person_name", "seen_at AS ldts", "watermark")
 
@@ -157,10 +154,10 @@ def stream_late_row_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each movie CSV file once as it lands, and return the intake log."""
     intake = FileIntake(Warehouse.scratch(spark), upload_model())
-    uploads = split_by_days(read_table(spark, data_dir, "movie_files"), "modified_at")
+    uploads = split_by_number(read_table(spark, data_dir, "movie_files"), "file_id")
     replay_files(uploads, land_uploads, intake.start)
     return intake.table("log").read().drop("file_path")
 
 
 def _deliveries(feed: DataFrame) -> list[DataFrame]:
-    return split_by_days(feed, "delivered_at")
+    return split_by_time(feed, "delivered_at")

@@ -28,7 +28,7 @@ from vaultloom.operators.upserts import (
     tracking_schema,
 )
 from vaultloom.plans.setup import describe, set_up
-from vaultloom.sources.incremental import split_by_days
+from vaultloom.sources.incremental import split_by_days, split_by_time
 from vaultloom.warehouse import KeyedTable, Warehouse
 
 _SCANNED_RANGE = datetime(2023, 12, 12, tzinfo=UTC), datetime(2023, 12, 24, 2, tzinfo=UTC)
@@ -94,7 +94,7 @@ def key_tracking_upsert(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     key = "hk_employer"
-    tracking = KeyedTable.open(warehouse, "reviews", "employer_tracking", tracking_schema(key), key)
+    tracking = KeyedTable(warehouse, "reviews", "employer_tracking", tracking_schema(key), key)
     loads = split_by_days(read_table(spark, data_dir, "review_feed"), "delivered_at")
     for delivered in (*loads, loads[-1]):
         rows = candidates(delivered, feed_model("reviews"), "employer_hub")
@@ -112,10 +112,10 @@ def movie_dimension_upsert(
     satellite = movies.table("movie_sat")
     stored = stored_vault(spark, data_dir, [satellite]).read(satellite.layout)
     start = initial_dimension(stored, satellite)
-    dimension = KeyedTable.open(warehouse, "marts", "movie_dimension", start.schema, satellite.key)
-    if not warehouse.may_hold_rows(dimension.layout):
-        warehouse.append(dimension.layout, start)
-    for delivered in split_by_days(read_table(spark, data_dir, "movie_feed"), "delivered_at"):
+    dimension = KeyedTable(warehouse, "marts", "movie_dimension", start.schema, satellite.key)
+    if dimension.is_empty:
+        dimension.upsert(start)
+    for delivered in split_by_time(read_table(spark, data_dir, "movie_feed"), "delivered_at"):
         rows = candidates(delivered, movies, satellite.name)
         dimension.merge(rows, partial(merge_dimension, rows=rows, satellite=satellite))
     return dimension.read()

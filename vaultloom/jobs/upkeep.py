@@ -1,7 +1,9 @@
-"""Check, repair and migrate the stored movie vault. Jobs that change it work on copies."""
+"""Check, repair and migrate stored vaults. Jobs that change the movie vault work on copies."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from vaultloom.jobs.common import (
     RUN,
     candidates,
     feed_model,
+    loaded_reviews,
     model,
     read_table,
+    review_cells,
+    site_model,
     stored_vault,
     two_loads,
     vault_listing,
@@ -21,21 +26,26 @@ from vaultloom.jobs.common import (
 )
 from vaultloom.model import Kind, Rules, Table
 from vaultloom.operators.integrity import hash_collisions, orphans, reconcile, run_log
+from vaultloom.operators.staging import add_hash_keys
 from vaultloom.plans.load import load
-from vaultloom.plans.migration import migrate_link_keys, rebuild_hash_diffs, rekey_hub
-from vaultloom.plans.subsets import purge_deleted, sample_vault
+from vaultloom.plans.migration import migrate_link_keys, rebuild_hash_diffs, rekey_hub, rekey_vault
+from vaultloom.plans.subsets import purge_deleted, purge_keys, sample_vault
 from vaultloom.plans.upkeep import (
+    archive_history,
     clean_up,
     compact,
     latest_job_id,
     partition_files,
     repair_history,
+    repair_orphans,
     roll_back,
 )
-from vaultloom.warehouse import Warehouse
+from vaultloom.warehouse import Snapshot, Warehouse
 
 _FREQUENT_APPENDS = 5
 _SAMPLED_SHARE = 0.25
+_KEY_CLEANING = Rules(trim=True, upper=True)
+_RETENTION = datetime(2023, 12, 22, tzinfo=UTC)
 
 
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +130,7 @@ def vault_rekey(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     warehouse = warehouse or Warehouse.scratch(spark)
     movies = model("movies")
     vault = stored_vault(spark, data_dir, movies.tables)
-    rules = Rules(trim=True, upper=True)
-    return rekey_hub(vault, warehouse, movies, movies.table("movie_hub"), rules, RUN)
+    return rekey_hub(vault, warehouse, movies, movies.table("movie_hub"), _KEY_CLEANING, RUN)
 
 
 def partition_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +205,52 @@ def consistent_vault_sample(
         )
         for table in movies.tables
     )
+
+
+def review_vault_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a repeatable quarter of the employers, with their nested links and history, to a test namespace."""
+    sites = site_model()
+    vault = loaded_reviews(spark, data_dir, sites)
+    sample = sample_vault(vault, vault, "reviews_sample", sites, sites.table("employer_hub"), _SAMPLED_SHARE)
+    return vault_listing(sample, sites.tables).select("table_name", "hash_key", "ldts")
+
+
+def link_sat_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the employers that asked for it, with all links and reviews beneath; return the purge record."""
+    sites = site_model()
+    hub = sites.table("employer_hub")
+    requested = add_hash_keys(read_table(spark, data_dir, "erasure_requests"), [hub])
+    record = purge_keys(loaded_reviews(spark, data_dir, sites), sites, hub, requested, RUN)
+    return record.withColumnRenamed("hub_key", hub.key)
+
+
+def review_vault_rekey(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Write a new review vault with all business keys trimmed and upper-cased, merging what then meets."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    reviews = feed_model("reviews")
+    rules = {table.name: _KEY_CLEANING for table in reviews.tables if table.kind is Kind.HUB}
+    rekey_vault(loaded_reviews(spark, data_dir, reviews), warehouse, reviews, rules, RUN, review_cells(spark, data_dir))
+    return vault_listing(warehouse, reviews.tables).select("table_name", "hash_key", "ldts", "hdiff")
+
+
+def orphan_repair(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Restore the hub rows that broken loads left out, with their names from the feed where it has them."""
+    movies = model("movies")
+    warehouse = working_copy(spark, data_dir, movies.tables, warehouse)
+    restored = repair_orphans(warehouse, movies, read_table(spark, data_dir, "movie_feed"), RUN)
+    listing = vault_listing(Snapshot(spark, {hub.name: rows for hub, rows in restored.items()}), restored)
+    return listing.selectExpr("table_name", "hash_key", "detail AS business_key", *AUDIT)
+
+
+def sat_history_archive(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Move the movie versions that were superseded by the retention date to an archive; list both tables."""
+    satellite = model("movies").table("movie_sat")
+    warehouse = working_copy(spark, data_dir, [satellite], warehouse)
+    layouts = satellite.layout, archive_history(warehouse, satellite, _RETENTION)
+    return union_all(
+        warehouse.read(layout).selectExpr(f"{literal(layout.name)} AS table_name", "*") for layout in layouts
+    )

@@ -12,17 +12,16 @@ from vaultloom.model.audit import AuditColumns
 from vaultloom.model.fields import DescriptorError, Field, Rules, check_choice
 from vaultloom.model.table import Kind, Table
 
-# The CSV dialects that can be read.
-CODEPAGES = ("UTF_8", "ISO_8859_1", "UTF_16")
-COLUMN_SEPARATORS = (",", ";", "\t", "|")
-ROW_SEPARATORS = ("\n", "\r\n")
-
 REJECT_PROCEDURES = ("quarantine", "drop", "fail")
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a CSV file is written. ``skip_rows`` lines of free text precede its header."""
+    """How a CSV file is written.
+
+    ``codepage`` is any text encoding that Python knows. Separators may have several characters.
+    ``skip_rows`` lines of free text precede the header.
+    """
 
     codepage: str = "UTF_8"
     column_sep: str = ","
@@ -30,9 +29,15 @@ class Dialect:
     skip_rows: int = 0
 
     def __post_init__(self) -> None:
-        check_choice("codepage", self.codepage, CODEPAGES)
-        check_choice("column separator", self.column_sep, COLUMN_SEPARATORS)
-        check_choice("row separator", self.row_sep, ROW_SEPARATORS)
+        separators = self.column_sep + self.row_sep
+        try:
+            separators.encode(self.codepage)
+        except LookupError:
+            raise DescriptorError(f"unknown codepage {self.codepage!r}") from None
+        except UnicodeError:
+            raise DescriptorError(f"{self.codepage} cannot spell the separators {separators!r}") from None
+        if self.column_sep in self.row_sep or self.row_sep in self.column_sep or '"' in separators:
+            raise DescriptorError("a separator cannot be empty, hold a quote or hold the other")
         if self.skip_rows < 0:
             raise DescriptorError("the number of rows to skip cannot be negative")
 
@@ -155,11 +160,9 @@ class Descriptor:
         """A hub and its children, each with the column that holds the hub's key."""
         return {t: t.key if t.is_satellite else hub.key for t in (hub, *self.children(hub))}
 
-    def require_flat(self, hub: Table) -> None:
-        """Refuse a model in which work on just the :meth:`key_holders` would leave orphans."""
-        for child in self.children(hub):
-            if self.children(child) or child.depth > 1:
-                raise DescriptorError(f"{child.name} is a nested link or has children of its own")
+    def beneath(self, hub: Table) -> list[Table]:
+        """A hub and all tables that depend on it at any depth, parents first."""
+        return sorted((table for table in self.tables if hub in table.hubs), key=lambda table: table.depth)
 
     def side_table(self, purpose: str) -> tuple[str, str]:
         """Namespace and name of a table that serves this source's loads, such as its rejects."""
@@ -203,6 +206,7 @@ def _field(spec: Mapping) -> Field:
         required=spec.get("required", False),
         rules=Rules(**{**rules, "null_markers": tuple(rules.get("null_markers", ()))}),
         description=spec.get("description", ""),
+        optional_column=spec.get("optional_column", False),
     )
 
 
@@ -246,11 +250,11 @@ def _tables(spec: Mapping, audit: AuditColumns) -> tuple[Table, ...]:
 
 
 def _extraction(spec: Mapping) -> Extraction:
-    """Read the extraction settings. An empty value means the default."""
+    """Read the extraction settings. An empty value means the default, except for a separator."""
     dialect = Dialect(
         codepage=(spec.get("codepage") or Dialect.codepage).upper().replace("-", "_"),
-        column_sep=spec.get("columnseparator") or Dialect.column_sep,
-        row_sep=spec.get("rowseparator") or Dialect.row_sep,
+        column_sep=spec.get("columnseparator", Dialect.column_sep),
+        row_sep=spec.get("rowseparator", Dialect.row_sep),
         skip_rows=int(spec.get("skip_first_rows") or 0),
     )
     return Extraction(

@@ -38,13 +38,18 @@ class Rules:
 
 @dataclass(frozen=True)
 class Field:
-    """A named, typed column. A record whose ``required`` field is blank is not loaded."""
+    """A named, typed column.
+
+    A record whose ``required`` field is blank is not loaded. A file's header may lack an
+    ``optional_column``, which is then null.
+    """
 
     name: str
     type: str = "STRING"
     required: bool = False
     rules: Rules = Rules()
     description: str = ""
+    optional_column: bool = False
 
     def __post_init__(self) -> None:
         check_name(self.name)

@@ -24,11 +24,6 @@ class Partitioning:
         """One partition for each UTC day of a timestamp column."""
         return cls("load_date", "DATE", utc_day(quoted(time_column)))
 
-    @classmethod
-    def by_key_shard(cls, key: str, shards: int) -> Partitioning:
-        """A fixed number of partitions, each with all rows of its keys. The name says how many."""
-        return cls(f"shard_of_{shards}", "BIGINT", f"pmod(xxhash64({quoted(key)}), {shards})")
-
     @classmethod
     def by_number(cls, column: str) -> Partitioning:
         """One partition for each value of an integer column, such as a job or batch id."""

@@ -5,6 +5,7 @@ Every function is idempotent: run against a table that holds its result, it retu
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,26 @@ from vaultloom.operators.timeline import Timeline
 
 
 class SatelliteDelta(NamedTuple):
-    """The versions to append, and the rows set aside as no newer than what is stored."""
+    """What a load holds for a satellite.
 
-    inserts: DataFrame
+    Attributes:
+        versions: Both :attr:`inserts` and :attr:`late_versions`, so that one cache can serve them.
+        late: All rows that are set aside as no newer than what is stored.
+    """
+
+    versions: DataFrame
     late: DataFrame
 
+    @property
+    def inserts(self) -> DataFrame:
+        """The versions to append."""
+        return self.versions.where("NOT _is_late").drop("_is_late")
+
+    @property
+    def late_versions(self) -> DataFrame:
+        """The late row that counts for each key and time."""
+        return self.versions.where("_is_late").drop("_is_late")
+
 
 def deduplicate(rows: DataFrame, table: Table) -> DataFrame:
     """Reduce one load's rows to what an empty table would take.
@@ -38,14 +54,15 @@ def deduplicate(rows: DataFrame, table: Table) -> DataFrame:
     return first_per_key(rows, [table.key], least, greatest).drop(SEQUENCE)
 
 
-def without_duplicates(stored: DataFrame, table: Table) -> DataFrame:
+def without_duplicates(stored: DataFrame, table: Table, trust_keys: bool = False) -> DataFrame:
     """Reduce a stored table that was appended to blindly, taking its hashes as they are.
 
     A link is identified by its parent keys as well, so that faulty link keys lose no relation.
+    With ``trust_keys`` it is identified by its own key alone, as in a load.
     """
     if table.is_satellite:
         return changes(stored, table)
-    identity = [table.key, *table.parent_keys]
+    identity = [table.key] if trust_keys else [table.key, *table.parent_keys]
     others = [name for name in stored.columns if name not in (*identity, table.load_time)]
     return first_per_key(stored, identity, least=[table.load_time, *others])
 
@@ -60,26 +77,33 @@ def new_keys(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     return deduplicate(rows, table).join(known, table.key, "left_anti")
 
 
-def satellite_delta(rows: DataFrame, stored: DataFrame, satellite: Table) -> SatelliteDelta:
+def satellite_delta(
+    rows: DataFrame,
+    stored: DataFrame,
+    satellite: Table,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> SatelliteDelta:
     """Continue each key's history from its latest stored version.
 
     A key whose latest version is a deletion mark is stored again, even with the same attributes.
+    ``keep`` may cache what is needed twice.
     """
     time = quoted(satellite.load_time)
     state = f"struct({name_list(state_columns(satellite))})"
-    latest = latest_states(stored, satellite).selectExpr(
+    latest = latest_states(stored, satellite, keep).selectExpr(
         quoted(satellite.key), f"{time} AS _stored_time", f"{state} AS _stored_state"
     )
+    is_late = f"coalesce({time} <= _stored_time, FALSE)"
     timeline = Timeline.of(rows, [satellite.key], satellite.load_time).join(latest)
-    inserts = (
-        timeline.where(f"_stored_time IS NULL OR {time} > _stored_time")
-        .one_per_time(precedence(rows, satellite))
-        .with_previous(_before=state)
-        .where(f"NOT (coalesce(_before, _stored_state) <=> {state})")
+    marked = (
+        timeline.one_per_time(precedence(rows, satellite))
+        .with_previous(_before=f"IF({is_late}, NULL, {state})")
+        .where(f"{is_late} OR NOT (coalesce(_before, _stored_state) <=> {state})")
+        .rows()
+        .selectExpr("*", f"{is_late} AS _is_late")
     )
-    late = timeline.where(f"{time} <= _stored_time")
     helpers = ("_stored_time", "_stored_state", "_before")
-    return SatelliteDelta(inserts.rows().drop(*helpers, SEQUENCE), late.rows().drop(*helpers))
+    return SatelliteDelta(marked.drop(*helpers, SEQUENCE), timeline.where(is_late).rows().drop(*helpers))
 
 
 def place_in_history(rows: DataFrame, stored: DataFrame, satellite: Table) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.sql import quoted, with_columns
+from vaultloom.functions.sql import name_list, quoted, with_columns
 from vaultloom.model import Table
 from vaultloom.operators.ranking import first_per_key
+from vaultloom.operators.skew import lookup_small
 from vaultloom.operators.staging import SEQUENCE
 from vaultloom.operators.targets import is_valid, valid_rows
 from vaultloom.operators.timeline import Timeline
@@ -55,19 +56,37 @@ def latest_versions(rows: DataFrame, satellite: Table) -> DataFrame:
     return first_per_key(rows, [satellite.key], greatest=order)
 
 
-def latest_states(rows: DataFrame, satellite: Table) -> DataFrame:
+def latest_states(
+    rows: DataFrame, satellite: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Key, load time and :func:`state_columns` of each key's last version.
 
-    Attributes are most of a satellite's bytes, and they decide the state only where a deletion
-    mark ties with a live row. So they are read only if the satellite has such a tie.
+    Attributes are most of a satellite's bytes, and they decide the state only where a deletion mark
+    ties with a live row at a key's latest time. One aggregation finds the states and such ties, and
+    attributes are fetched for the tied keys alone. ``keep`` may cache that aggregation.
     """
-    identity = [satellite.key, satellite.load_time, satellite.hash_diff]
-    states = rows.select(*identity, satellite.audit.deleted.name)
-    deleted = is_deleted(satellite)
-    ties = states.groupBy(identity).agg(F.expr(f"any({deleted}) != every({deleted}) AS tied"))
-    if states.where(deleted).isEmpty() or ties.where("tied").isEmpty():
-        return first_per_key(states, [satellite.key], greatest=identity[1:])
-    return latest_versions(rows, satellite).select(states.columns)
+    key, time, deleted = satellite.key, satellite.load_time, quoted(satellite.audit.deleted.name)
+    columns = [key, time, *state_columns(satellite)]
+    version = name_list([time, satellite.hash_diff])
+    if rows.where(is_deleted(satellite)).isEmpty():
+        return first_per_key(rows.select(columns), [key], greatest=columns[1:])
+    summary = keep(
+        rows.groupBy(key)
+        .agg(
+            F.expr(f"max(struct({version}, {deleted})) AS _marked"),
+            F.expr(f"max(struct({version}, NOT {is_deleted(satellite)} AS _live))._live AS _live"),
+        )
+        .select(key, "_marked.*", "_live")
+    )
+    is_tied = f"_live AND {is_deleted(satellite)}"
+    tied = summary.where(is_tied).select(key, time)
+    count, since = tied.agg(F.count("*"), F.unix_micros(F.min(time))).first()
+    settled = summary.where(f"NOT ({is_tied})").select(columns)
+    if not count:
+        return settled
+    recent = rows.where(f"{quoted(time)} >= timestamp_micros({since})")
+    rivals = lookup_small(recent, tied, [key, time], "left_semi", count)
+    return settled.union(latest_versions(rivals, satellite).select(columns))
 
 
 def current_versions(rows: DataFrame, satellite: Table) -> DataFrame:

@@ -14,6 +14,13 @@ from vaultloom.operators.ranking import first_per_key
 _DIGEST_PARTS = {"_low": 1, "_high": 17}
 
 
+def new_members(rows: DataFrame, stored: DataFrame, satellite: Table, member: str) -> DataFrame:
+    """The rows that a satellite lacks in which the field ``member`` tells apart those of one key and time."""
+    identity = [satellite.key, satellite.load_time, member]
+    offered = first_per_key(rows, identity, greatest=[satellite.hash_diff])
+    return offered.join(stored.select(identity), identity, "left_anti")
+
+
 def daily_members(rows: DataFrame, satellite: Table) -> DataFrame:
     """The earliest row of each key, UTC ``load_date`` and hash difference."""
     dated = rows.selectExpr("*", f"{utc_day(quoted(satellite.load_time))} AS load_date")

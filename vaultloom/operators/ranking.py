@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.sql import name_list, quoted
 
+# Shifts that make every value positive, and stand-ins for null that exceed them all.
+_TIME_SHIFT, _NO_TIME = 1 << 61, 1 << 62
+_NUMBER_SHIFT, _NO_NUMBER = 1 << 31, 9_999_999_999
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], least: Iterable[str] = (), greatest: Iterable[str] = ()
@@ -23,14 +27,18 @@ def first_per_key(
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def earliest_with_count(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: str
-) -> DataFrame:
-    """Reduce each key to the ``order`` values of its first row, nulls last, and count its rows."""
-    ranked = (
-        f"{quoted(name)} IS NULL AS _null_{position}, {quoted(name)}"
-        for position, name in enumerate(order)
+def earliest_with_count(rows: DataFrame, keys: Sequence[str], time: str, number: str, count: str) -> DataFrame:
+    """Reduce each key to its least timestamp ``time``, then 32-bit ``number``, nulls last; count its rows.
+
+    Both are packed into the digits of one decimal. Unlike a struct, Spark aggregates that in a hash
+    table, without sorting.
+    """
+    ticks = f"coalesce(unix_micros({quoted(time)}) + {_TIME_SHIFT}, {_NO_TIME})"
+    place = f"coalesce(int({quoted(number)}) + {_NUMBER_SHIFT}, {_NO_NUMBER})"
+    first = F.expr(f"min(CAST({ticks} AS DECIMAL(19, 0)) * {_NO_NUMBER + 1} + {place}) AS _first")
+    return rows.groupBy(*keys).agg(first, F.count("*").alias(count)).selectExpr(
+        *map(quoted, keys),
+        f"timestamp_micros(nullif(_first DIV {_NO_NUMBER + 1}, {_NO_TIME}) - {_TIME_SHIFT}) AS {quoted(time)}",
+        f"int(nullif(bigint(_first % {_NO_NUMBER + 1}), {_NO_NUMBER}) - {_NUMBER_SHIFT}) AS {quoted(number)}",
+        quoted(count),
     )
-    first = F.expr(f"min(struct({', '.join(ranked)})) AS _first")
-    reduced = rows.groupBy(*keys).agg(first, F.count("*").alias(count))
-    return reduced.select(*keys, *(f"_first.{name}" for name in order), count)

@@ -1,7 +1,7 @@
 """Merge new rows into tables that hold one row per key.
 
-Each function takes the stored rows and returns all rows after the merge. Merging the same rows
-again changes nothing, as :meth:`vaultloom.warehouse.KeyedTable.merge` requires.
+Each function takes the stored rows of the keys concerned and returns their rows after the merge.
+Merging the same rows again changes nothing, so a merge that may have stopped is simply repeated.
 """
 
 from __future__ import annotations

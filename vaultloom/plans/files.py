@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vaultloom.functions.sql import literal, quoted
-from vaultloom.model import AuditColumns, Descriptor, Layout, Partitioning, Run
+from vaultloom.model import AuditColumns, Descriptor, Field, Layout, Partitioning, Run
 from vaultloom.operators.staging import add_audit_columns
 from vaultloom.plans.load import Feed, LoadOptions, LoadPlan
+from vaultloom.plans.setup import set_up
 from vaultloom.sources.incremental import HighWaterMark
 from vaultloom.sources.rejects import REJECT_SCHEMA, accepted, read_source, rejects_to_keep
-from vaultloom.storage import join_path, materialize, read_text, temporary_folder
+from vaultloom.storage import absolute_uri, join_path, materialize, read_text, temporary_folder
 from vaultloom.warehouse import TableStore
 
 
@@ -60,9 +61,9 @@ def load_files(
         return plan_for(source)
     with temporary_folder(store.spark) as work:
         # The text is parsed once; every table then reads just its own columns of the result.
-        parsed = materialize(read_source(store.spark, resources, descriptor, work), work)
+        parsed = materialize(read_source(store.spark, resources, descriptor), work)
         if (rejects := rejects_to_keep(parsed, how.reject_procedure)) is not None:
-            keep_rejects(store, descriptor, rejects, run)
+            keep_rejects(store, descriptor, rejects, resources, run)
         if mark and options.delete:
             mark.reset()
         plan_for(parsed).execute()
@@ -72,17 +73,23 @@ def load_files(
 
 
 def reject_layout(descriptor: Descriptor) -> Layout:
-    """The table that keeps a source's rejects, with the audit columns of their run."""
+    """The table that keeps a source's rejects, with the audit columns of their run.
+
+    A file is known by its upload's id, or else by its path and the folder of ``resources``.
+    """
     audit = descriptor.audit
-    schema = StructType([*REJECT_SCHEMA, *(field.column for field in audit.trailing)])
+    schema = StructType([*REJECT_SCHEMA, Field("resources").column, *(field.column for field in audit.trailing)])
     by_day = Partitioning.by_day(audit.load_time.name)
     return Layout(*descriptor.side_table("rejects"), schema, by_day)
 
 
-def keep_rejects(store: TableStore, descriptor: Descriptor, rejects: DataFrame, run: Run) -> None:
-    """Append a run's rejects, unless an earlier attempt of the same run has done so."""
+def keep_rejects(store: TableStore, descriptor: Descriptor, rejects: DataFrame, resources: str, run: Run) -> None:
+    """Append the rejects of a resource folder, but for those that the same run has kept already."""
     layout = reject_layout(descriptor)
     audit = descriptor.audit
-    of_this_run = f"{quoted(audit.job_id.name)} = {literal(run.job_id)}"
-    if store.create(layout) or store.read(layout).where(of_this_run).isEmpty():
-        store.append(layout, add_audit_columns(rejects, audit, descriptor.record_source, run))
+    folder = literal(absolute_uri(store.spark, resources))
+    rejects = rejects.selectExpr(*REJECT_SCHEMA.names, f"IF(file_id IS NULL, {folder}, NULL) AS resources")
+    if not set_up(store, [layout], extend=True):
+        of_this_run = store.read(layout).where(f"{quoted(audit.job_id.name)} = {literal(run.job_id)}")
+        rejects = rejects.exceptAll(of_this_run.select(rejects.columns))
+    store.append(layout, add_audit_columns(rejects, audit, descriptor.record_source, run))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial, reduce
-from itertools import chain, groupby
+from itertools import groupby
 from threading import Lock
 from typing import NamedTuple
 
@@ -18,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vaultloom.execution import in_parallel, started, union_all
+from vaultloom.execution import cached, in_parallel, started, union_all
 from vaultloom.functions.sql import literal, quoted
 from vaultloom.model import Descriptor, DescriptorError, Kind, Layout, Run, Table
 from vaultloom.operators.delta import deduplicate, new_keys, place_in_history, satellite_delta
 from vaultloom.operators.skew import BROADCAST_ROWS
 from vaultloom.operators.staging import SEQUENCE, stage
 from vaultloom.operators.targets import TargetStep, apply_step, candidate_rows, target_rows
+from vaultloom.plans.late_rows import keep_late_rows, late_table
 from vaultloom.plans.setup import set_up
-from vaultloom.warehouse import TableStore
+from vaultloom.warehouse import Snapshot, TableStore
 from vaultloom.warehouse.schemas import check_layout
 
 logger = logging.getLogger(__name__)
@@ -49,7 +51,8 @@ class LoadOptions:
         extend_tables: Add the columns that a stored table lacks instead of refusing it.
         blind: Append every valid row without reading the targets, for a later cleanup.
         place_late_rows: Fit satellite rows that are not newer than their key's latest version
-            into its history. By default they are left out, as they are on a repeated load.
+            into its history. By default those that tell something new are kept in a side table.
+        keep_unchanged_late_rows: Keep the late rows that agree with the history there as well.
         stop_after: Write no later kind of table, for example only hubs.
         steps: The user's own step for some tables, by name. Columns that it adds are stored.
     """
@@ -59,6 +62,7 @@ class LoadOptions:
     extend_tables: bool = False
     blind: bool = False
     place_late_rows: bool = False
+    keep_unchanged_late_rows: bool = False
     stop_after: Kind = Kind.SATELLITE
     steps: Mapping[str, TargetStep] = field(default_factory=dict)
 
@@ -97,7 +101,13 @@ def load_feeds(
 
 
 class LoadPlan:
-    """The rows that some feeds hold for each table, at every step on their way into it."""
+    """The rows that some feeds hold for each table, at every step on their way into it.
+
+    Attributes:
+        tables: The tables by name.
+        created: The names of those that :meth:`execute` had to create.
+        late_rows: For each satellite, how many rows :meth:`execute` put into its side table.
+    """
 
     def __init__(
         self, store: TableStore, feeds: Sequence[Feed], run: Run, options: LoadOptions
@@ -105,6 +115,8 @@ class LoadPlan:
         self.tables = _shared_tables(feeds)
         if unknown := set(options.steps) - set(self.tables):
             raise DescriptorError(f"steps are given for unknown tables: {sorted(unknown)}")
+        self.created: list[str] = []
+        self.late_rows = {name: 0 for name, table in self.tables.items() if table.is_satellite}
         self._store = store
         self._feeds = feeds
         self._run = run
@@ -127,25 +139,44 @@ class LoadPlan:
             return self._pending(name, None)
         change = check_layout(self._store, layout, may_extend=self._options.extend_tables)
         lacking = {c: F.lit(None).cast(layout.schema[c].dataType) for c in change.added}
-        return self._pending(name, self._store.scan(layout).withColumns(lacking).select(layout.columns))
+        extended = self._store.scan(layout).withColumns(lacking)
+        return self._pending(name, Snapshot(self._store.spark, {name: extended}))
 
     def summary(self) -> DataFrame:
-        """Per table: ``source_rows``, ``valid_rows``, ``distinct_keys`` and ``would_insert``."""
-
-        def counts(name: str) -> list[DataFrame]:
-            keys = self.candidates(name).groupBy(self.tables[name].key).count()
+        """Per table: ``source_rows``, ``valid_rows``, ``distinct_keys`` and ``would_insert``.
+
+        The offered, stored and pending keys of all tables meet in one aggregation.
+        """
+
+        def keys(table: Table) -> DataFrame:
+            sources = {"offered": self.candidates(table.name)}
+            if table.is_satellite or self._options.blind:
+                sources["pending"] = self.pending(table.name)
+            elif not self._options.delete and self._store.exists(layout := self._layout(table.name)):
+                check_layout(self._store, layout, may_extend=self._options.extend_tables)
+                sources["stored"] = self._store.scan(layout)
+            described = f"{literal(table.name)} AS table_name", f"{'pending' not in sources} AS once"
+            return union_all(
+                rows.selectExpr(*described, f"{quoted(table.key)} AS key", f"'{role}' AS role")
+                for role, rows in sources.items()
+            )
+
+        def source_rows(table: Table) -> str:
             sizes = zip(self._feeds, self._feed_sizes())
-            offered = sum(size for feed, size in sizes if self.tables[name] in feed.descriptor.tables)
-            return [
-                self._store.spark.sql(f"SELECT {literal(name)}, {offered}L, 0L, 0L, 0L"),
-                keys.selectExpr(literal(name), "0L", "count", "1L", "0L"),
-                self.pending(name).selectExpr(literal(name), "0L", "0L", "0L", "1L"),
-            ]
+            offered = sum(size for feed, size in sizes if table in feed.descriptor.tables)
+            return f"({literal(table.name)}, {offered}L, 0L, 0L, 0L)"
 
         measures = ("source_rows", "valid_rows", "distinct_keys", "would_insert")
-        counted = chain.from_iterable(in_parallel(self._store.spark, counts, self.tables))
-        parts = (part.toDF("table_name", *measures) for part in counted)
-        return union_all(parts).groupBy("table_name").agg(*(F.sum(m).alias(m) for m in measures))
+        per_key = (
+            union_all(in_parallel(self._store.spark, keys, self.tables.values()))
+            .groupBy("table_name", "once", "key")
+            .agg(*(F.expr(f"count_if(role = '{role}') AS {role}") for role in ("offered", "stored", "pending")))
+            .where("offered > 0")
+            .selectExpr("table_name", "0L", "offered", "1L", "IF(once, bigint(stored = 0), pending)")
+        )
+        per_table = self._store.spark.sql(f"VALUES {', '.join(map(source_rows, self.tables.values()))}")
+        counts = per_table.toDF("table_name", *measures).union(per_key)
+        return counts.groupBy("table_name").agg(*(F.sum(m).alias(m) for m in measures))
 
     def execute(self) -> None:
         """Set the tables up and append to them, side by side where none depends on another."""
@@ -156,12 +187,18 @@ class LoadPlan:
             for tier in reversed(tiers(self.tables.values())):
                 for table in tier:
                     self._store.drop(table.layout)
-        set_up(self._store, list(layouts.values()), extend=self._options.extend_tables)
+                    if table.is_satellite:
+                        self._store.drop(late_table(table).layout)
+        created = set_up(self._store, list(layouts.values()), extend=self._options.extend_tables)
+        self.created = [layout.name for layout in created]
 
         def prepare(table: Table) -> DataFrame:
             layout = layouts[table.name]
-            unread = self._options.blind or not self._store.may_hold_rows(layout)
-            return self._pending(table.name, None if unread else self._store.read(layout))
+            if self._options.blind or layout in created or not self._store.may_hold_rows(layout):
+                return self._pending(table.name, None)
+            if table.is_satellite and not self._options.place_late_rows:
+                return self._without_late_rows(table, lambda rows: caches.enter_context(cached(rows)))
+            return self._pending(table.name, self._store)
 
         def append(table: Table) -> None:
             rows = prepared[due.index(table)].result()
@@ -171,7 +208,7 @@ class LoadPlan:
         kinds = list(Kind)[: list(Kind).index(self._options.stop_after) + 1]
         due = [table for table in self.tables.values() if table.kind in kinds]
         # The later tables are sampled and planned while the earlier ones are being written.
-        with started(self._store.spark, prepare, due) as prepared:
+        with ExitStack() as caches, started(self._store.spark, prepare, due) as prepared:
             for tier in tiers(due):
                 in_parallel(self._store.spark, append, tier)
 
@@ -199,22 +236,33 @@ class LoadPlan:
         added = [c for c in self.projected(name).schema if c.name not in layout.columns]
         return replace(layout, schema=StructType([*layout.schema, *added]))
 
-    def _pending(self, name: str, stored: DataFrame | None) -> DataFrame:
+    def _known(self, store: TableStore, table: Table, rows: DataFrame, history: bool = False) -> DataFrame:
+        few = table.name not in self._options.steps and sum(self._feed_sizes()) <= BROADCAST_ROWS
+        return store.known(table, rows, few=few, history=history)
+
+    def _pending(self, name: str, store: TableStore | None) -> DataFrame:
         table = self.tables[name]
         rows = self.candidates(name)
         if self._options.blind:
             return rows.drop(SEQUENCE)
-        if stored is None:
+        if store is None:
             return deduplicate(rows, table)
-        if sum(self._feed_sizes()) <= BROADCAST_ROWS and name not in self._options.steps:
-            # A small load filters the stored rows where they lie, and so never shuffles the vault.
-            keys = rows.selectExpr(quoted(table.key))
-            stored = stored.join(F.broadcast(keys), table.key, "left_semi")
         if not table.is_satellite:
-            return new_keys(rows, stored, table)
+            return new_keys(rows, self._known(store, table, rows), table)
         if self._options.place_late_rows:
-            return place_in_history(rows, stored, table)
-        return satellite_delta(rows, stored, table).inserts
+            return place_in_history(rows, self._known(store, table, rows, history=True), table)
+        return satellite_delta(rows, self._known(store, table, rows), table).inserts
+
+    def _without_late_rows(self, satellite: Table, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Put a satellite's late rows into its side table, and return its pending ones."""
+        rows = self.candidates(satellite.name)
+        delta = satellite_delta(rows, self._known(self._store, satellite, rows), satellite, keep)
+        keep(delta.versions)
+        if not (late := delta.late_versions).isEmpty():
+            history = self._known(self._store, satellite, late, history=True)
+            unchanged = self._options.keep_unchanged_late_rows
+            self.late_rows[satellite.name] = keep_late_rows(self._store, satellite, late, history, unchanged)
+        return delta.inserts
 
 
 def tiers(tables: Iterable[Table]) -> list[list[Table]]:

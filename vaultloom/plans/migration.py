@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 
 from vaultloom.execution import in_parallel, union_all
 from vaultloom.functions.hashing import add_hashes
-from vaultloom.functions.sql import quoted, with_columns
-from vaultloom.model import Descriptor, Rules, Run, Table
-from vaultloom.operators.delta import without_duplicates
+from vaultloom.functions.sql import literal, quoted, with_columns
+from vaultloom.model import Descriptor, Kind, Rules, Run, Table
+from vaultloom.operators.delta import deduplicate, without_duplicates
 from vaultloom.operators.marts import business_keys
 from vaultloom.operators.skew import lookup, lookup_small
-from vaultloom.operators.staging import apply_rules
-from vaultloom.operators.targets import is_valid, with_hash_diff
-from vaultloom.storage import materialize
+from vaultloom.operators.staging import apply_rules, stage
+from vaultloom.operators.targets import candidate_rows, is_valid, with_hash_diff
+from vaultloom.plans.load import tiers
+from vaultloom.storage import materialize, temporary_folder
 from vaultloom.warehouse import NumberedTable, TableStore, Warehouse
 
 
@@ -49,9 +51,11 @@ def migrate_link_keys(source: TableStore, target: Warehouse, link: Table, run: R
     ``status`` (``rekeyed`` or ``orphan``) and ``row_count``. ``source`` may be ``target``.
     A satellite of the link must be reloaded, as a faulty key does not say which link it meant.
     """
-    hubs = {hub: business_keys(source.read(hub.layout), hub) for hub in link.parents}
-    rows = materialize(_with_new_link_key(source.read(link.layout), link, hubs))
-    _write_rekeyed(target, link, rows, run)
+    if link.depth > 1:
+        raise ValueError(f"the parents of {link.name} are not all hubs")
+    maps = {hub: _as_map(business_keys(source.read(hub.layout), hub), hub, hub.key, hub.key_fields) for hub in link.parents}
+    rows = materialize(_with_new_keys(source.read(link.layout), link, maps))
+    _write_rekeyed(target, link, rows, run, merge=False)
     return (
         rows.where(f"NOT (_new_key <=> {quoted(link.key)})")
         .groupBy(F.col(link.key).alias("old_key"), *link.parent_keys, "_new_key")
@@ -68,80 +72,127 @@ def migrate_link_keys(source: TableStore, target: Warehouse, link: Table, run: R
 def rekey_hub(
     source: TableStore, target: Warehouse, descriptor: Descriptor, hub: Table, rules: Rules, run: Run
 ) -> DataFrame:
-    """Write a new vault in which a hub's business keys are cleaned by ``rules``.
+    """Like :func:`rekey_vault` for one hub, but links and satellites keep all their rows.
 
-    Spellings that clean to the same text merge into one key, which is carried into the hub's
-    satellites and links. Rows whose keys cannot be recomputed go to ``<table>_quarantine``.
-    Audit columns stay as they are. Returns the key map: ``old_key``, ``new_key``, the number of
-    ``merged_keys`` and of ``child_rows``.
+    Returns the hub's key map: ``old_key``, ``new_key``, the number of ``merged_keys`` and of
+    ``child_rows``.
     """
-    if source == target:
-        raise ValueError("a stop between two tables would leave mixed keys; name a new warehouse")
-    descriptor.require_flat(hub)
-    holders = descriptor.key_holders(hub)
-    key_fields = [replace(descriptor.field(name), rules=rules) for name in hub.key_fields]
-    cleaned = apply_rules(business_keys(source.read(hub.layout), hub), key_fields)
-    cleaned = materialize(
-        add_hashes(cleaned.where(is_valid(cleaned, hub)), {"_hub_key": hub.key_fields})
-    )
+    key_map = rekey_vault(source, target, descriptor, {hub.name: rules}, run, merge_children=False)
+    new_keys = key_map.where(f"table_name = {literal(hub.name)}").drop("table_name")
+    return _key_map(source, descriptor.key_holders(hub), hub, new_keys)
+
+
+def rekey_vault(
+    source: TableStore,
+    target: Warehouse,
+    descriptor: Descriptor,
+    rules: Mapping[str, Rules],
+    run: Run,
+    retained: DataFrame | None = None,
+    merge_children: bool = True,
+) -> DataFrame:
+    """Write a new vault in which the business keys of some hubs, given by name, are cleaned by ``rules``.
 
-    def write(table: Table) -> None:
-        if table in holders:
-            _write_rekeyed(target, table, _with_cleaned_key(source, table, hub, cleaned), run)
+    Spellings that clean to the same text merge into one key, which is carried down through links of
+    any depth into their satellites. Merged keys keep their earliest row, and merged histories their
+    changes. Rows whose keys cannot be recomputed go to ``<table>_quarantine``. Attributes and audit
+    columns stay as they are.
+
+    Key fields that a hub does not store are taken from its key's earliest row in the ``retained``
+    source. Returns the stored map of hub and link keys: ``table_name``, ``old_key`` and ``new_key``.
+    """
+    if getattr(source, "root", None) == target.root:
+        raise ValueError("a stop between two tables would leave mixed keys; name a new warehouse")
+    maps: dict[Table, DataFrame] = {}
+
+    def rekey(table: Table) -> None:
+        stored = rows = source.read(table.layout)
+        is_affected = any(hub.name in rules for hub in table.hubs)
+        if table.kind is Kind.HUB and table in needed:
+            keys = _hub_keys(stored, descriptor, table, retained, run)
+            fields = [replace(descriptor.field(name), rules=rules.get(table.name, Rules())) for name in table.key_fields]
+            cleaned = apply_rules(keys, fields)
+            cleaned = add_hashes(cleaned.where(is_valid(cleaned, table)), {"_new_key": table.key_fields})
+            new_key = "_new_key" if is_affected else table.key
+            maps[table] = materialize(_as_map(cleaned, table, new_key, table.key_fields), work)
+        if table in needed:
+            rows = _with_new_keys(stored, table, maps)
+        if table.kind is Kind.LINK and table in needed:
+            rows = materialize(rows, work)
+            maps[table] = materialize(_link_map(rows, table), work)
+        if is_affected:
+            _write_rekeyed(target, table, rows, run, merge_children or not table.parents)
         else:
-            target.replace(table.layout, source.read(table.layout))
+            target.replace(table.layout, stored)
+
+    needed = _with_ancestors(t for name in rules for t in descriptor.beneath(descriptor.table(name)))
+    with temporary_folder(target.spark) as work:
+        for tier in tiers(descriptor.tables):
+            in_parallel(target.spark, rekey, tier)
+        listed = (
+            keys.selectExpr(f"{literal(table.name)} AS table_name", "old_key", "_new.key AS new_key")
+            for table, keys in maps.items()
+        )
+        return target.save(*descriptor.side_table("key_map"), union_all(listed))
 
-    in_parallel(target.spark, write, descriptor.tables)
-    new_keys = cleaned.select(hub.key, "_hub_key").toDF("old_key", "new_key")
-    return _key_map(source, holders, hub, new_keys)
 
+def _with_ancestors(tables: Iterable[Table]) -> set[Table]:
+    return {each for table in tables for each in (table, *_with_ancestors(table.parents))}
 
-def _with_cleaned_key(source: TableStore, table: Table, hub: Table, cleaned: DataFrame) -> DataFrame:
-    """The rows of ``hub`` or of a child, each with its ``_new_key`` if that can be worked out."""
-    rows = source.read(table.layout)
-    if table == hub:
-        rows = lookup(rows, cleaned.selectExpr(quoted(hub.key), "struct(*) AS _clean"), [hub.key])
-        names = {n: f"nvl2(_clean, _clean.{quoted(n)}, {quoted(n)})" for n in hub.key_fields}
-        return with_columns(rows, {**names, "_new_key": "_clean._hub_key"})
-    if table.is_satellite:
-        new_keys = cleaned.select(hub.key, "_hub_key").toDF(table.key, "_new_key")
-        return lookup(rows, new_keys, [table.key])
-    others = {parent: _usable_keys(source, parent) for parent in table.parents if parent != hub}
-    rows = _with_new_link_key(rows, table, {hub: cleaned, **others})
-    return with_columns(rows, {hub.key: f"nvl2(_new_key, _hub_key, {quoted(hub.key)})"})
 
+def _hub_keys(stored: DataFrame, descriptor: Descriptor, hub: Table, retained: DataFrame | None, run: Run) -> DataFrame:
+    """One row per key of a hub, with all fields of its business key."""
+    lacking = [name for name in hub.key_fields if name not in hub.attributes]
+    if not lacking or retained is None:
+        return business_keys(stored, hub)
+    complete = replace(hub, fields=(*hub.fields, *map(descriptor.field, lacking)))
+    earliest = deduplicate(candidate_rows(stage(retained, descriptor.only(hub.name), run), complete), complete)
+    return business_keys(lookup(stored, earliest.select(hub.key, *lacking), [hub.key], "inner"), complete)
 
-def _usable_keys(source: TableStore, hub: Table) -> DataFrame:
-    keys = business_keys(source.read(hub.layout), hub)
-    return keys.where(is_valid(keys, hub))
 
+def _as_map(rows: DataFrame, table: Table, new_key: str, values: Iterable[str]) -> DataFrame:
+    """``old_key``, and as ``_new`` its new ``key`` with the values ``v0``, ``v1`` and so on that it hashes."""
+    numbered = ", ".join(f"{quoted(name)} AS v{n}" for n, name in enumerate(values))
+    return rows.selectExpr(f"{quoted(table.key)} AS old_key", f"struct({quoted(new_key)} AS key, {numbered}) AS _new")
 
-def _with_new_link_key(rows: DataFrame, link: Table, hubs: dict[Table, DataFrame]) -> DataFrame:
-    """Add ``_new_key`` from the business keys in ``hubs``; it is null if a parent is missing."""
-    if link.depth > 1:
-        raise ValueError(f"the parents of {link.name} are not all hubs")
-    hashed = []
-    found = []
-    for number, hub in enumerate(link.parents):
-        names = {name: f"_{number}_{name}" for name in hub.key_fields}
-        keys = hubs[hub].withColumnsRenamed(names).selectExpr("*", f"TRUE AS _found_{number}")
-        rows = lookup_small(rows, keys, [hub.key])
-        hashed += names.values()
-        found.append(f"_found_{number}")
-    rows = add_hashes(rows, {"_new_key": [*hashed, *link.key_fields]})
-    rows = with_columns(rows, {"_new_key": f"IF({' AND '.join(found)}, _new_key, NULL)"})
-    return rows.drop(*hashed, *found)
-
-
-def _write_rekeyed(target: Warehouse, table: Table, rows: DataFrame, run: Run) -> None:
+
+def _value_columns(table: Table) -> list[str]:
+    return [f"_value_{n}" for n in range(len(table.business_key))]
+
+
+def _link_map(rows: DataFrame, link: Table) -> DataFrame:
+    """A faulty old key that stands for several relations has no new one."""
+    known = _as_map(rows.where("_new_key IS NOT NULL"), link, "_new_key", _value_columns(link))
+    choices = known.groupBy("old_key").agg(F.min("_new").alias("_new"), F.max("_new.key").alias("_other"))
+    return choices.where("_new.key = _other").drop("_other")
+
+
+def _with_new_keys(rows: DataFrame, table: Table, maps: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add ``_new_key``, which is null if a parent is missing, and the ``_new_<n>`` of each parent."""
+    parents = table.parent_keys or {table.key: table}
+    values = []
+    for number, (column, parent) in enumerate(parents.items()):
+        rows = lookup_small(rows, maps[parent].toDF(column, f"_new_{number}"), [column])
+        values += (f"_new_{number}.v{n}" for n in range(len(parent.business_key)))
+    if table.kind is not Kind.LINK:
+        return with_columns(rows, {"_new_key": "_new_0.key"})
+    rows = with_columns(rows, dict(zip(_value_columns(table), [*values, *map(quoted, table.key_fields)])))
+    found = " AND ".join(f"_new_{number} IS NOT NULL" for number in range(len(parents)))
+    return with_columns(add_hashes(rows, {"_new_key": _value_columns(table)}), {"_new_key": f"IF({found}, _new_key, NULL)"})
+
+
+def _write_rekeyed(target: Warehouse, table: Table, rows: DataFrame, run: Run, merge: bool) -> None:
     """Quarantine the rows without a ``_new_key``, and only then swap in the others."""
     quarantine = NumberedTable(target, table.namespace, f"{table.name}_quarantine", "job_id")
     # On a repeat of the run, the rows set aside may have left the table already.
     if run.job_id not in quarantine.numbers():
         quarantine.write(run.job_id, rows.where("_new_key IS NULL").select(table.layout.columns))
-    rekeyed = with_columns(rows.where("_new_key IS NOT NULL"), {table.key: "_new_key"})
+    new_values = {column: f"_new_{n}.key" for n, column in enumerate(table.parent_keys)}
+    if table.kind is Kind.HUB:
+        new_values = {name: f"_new_0.v{n}" for n, name in enumerate(table.key_fields)}
+    rekeyed = with_columns(rows.where("_new_key IS NOT NULL"), {**new_values, table.key: "_new_key"})
     rekeyed = rekeyed.select(table.layout.columns)
-    target.replace(table.layout, rekeyed if table.parents else without_duplicates(rekeyed, table))
+    target.replace(table.layout, without_duplicates(rekeyed, table, trust_keys=True) if merge else rekeyed)
 
 
 def _key_map(

@@ -1,4 +1,4 @@
-"""Finish a load that stopped, under the load time and job id that it began with."""
+"""Go on where earlier runs left off, knowing nothing but what they stored."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from vaultloom.functions.sql import literal
 from vaultloom.model import Descriptor, Field, Layout, Run
+from vaultloom.operators.staging import apply_types
 from vaultloom.plans.load import LoadOptions, LoadPlan, load
+from vaultloom.sources.incremental import HighWaterMark
 from vaultloom.warehouse import TableStore
 
 _JOURNAL = (Field("job_id", "INTEGER"), Field("load_time", "TIMESTAMP"), Field("open", "INTEGER"))
@@ -37,6 +39,27 @@ def load_or_resume(
     return plan
 
 
+def load_increment(
+    store: TableStore,
+    descriptor: Descriptor,
+    source: DataFrame,
+    run: Run | None = None,
+    options: LoadOptions = LoadOptions(),
+) -> LoadPlan:
+    """Load the rows above the highest value of the descriptor's increment field that earlier runs saw."""
+    field = descriptor.field(descriptor.extraction.increment_field)
+    mark = HighWaterMark(store, *descriptor.side_table("mark"), field)
+    rows = apply_types(source, [field])
+    if not options.delete:
+        rows = mark.above(rows)
+    elif not options.dry_run:
+        mark.reset()
+    plan = load(store, descriptor, rows, run, options)
+    if options.writes_everything:
+        mark.advance(rows)
+    return plan
+
+
 def open_run(store: TableStore, descriptor: Descriptor) -> Run | None:
     """The run of this source that began and did not finish, if there is one."""
     journal = _journal(descriptor)

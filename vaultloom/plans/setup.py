@@ -13,8 +13,8 @@ from vaultloom.warehouse import TableStore
 from vaultloom.warehouse.schemas import check_layout
 
 
-def set_up(store: TableStore, layouts: Sequence[Layout], *, extend: bool = False) -> None:
-    """Create the missing namespaces and tables.
+def set_up(store: TableStore, layouts: Sequence[Layout], *, extend: bool = False) -> list[Layout]:
+    """Create the missing namespaces and tables, and return the layouts of those tables.
 
     Every existing table is compared with its layout before anything is changed. With
     ``extend`` it gains the columns that it lacks; any other difference is refused.
@@ -24,9 +24,7 @@ def set_up(store: TableStore, layouts: Sequence[Layout], *, extend: bool = False
     for layout, change in zip(existing, changes):
         if change.added:
             store.add_columns(layout, [layout.schema[name] for name in change.added])
-    for layout in layouts:
-        if layout not in existing:
-            store.create(layout)
+    return [layout for layout in layouts if layout not in existing and store.create(layout)]
 
 
 def copy_tables(source: TableStore, target: TableStore, tables: Iterable[Table]) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from vaultloom.operators.history import is_deleted, latest_versions
 from vaultloom.operators.skew import lookup_small
 from vaultloom.plans.load import tiers
 from vaultloom.plans.upkeep import rows_per_day
-from vaultloom.storage import materialize
+from vaultloom.storage import materialize, temporary_folder
 from vaultloom.warehouse import NumberedTable, Snapshot, TableStore, Warehouse
 
 
@@ -37,25 +36,34 @@ def purge_deleted(
     if run.job_id not in records.numbers():
         records.write(run.job_id, _purge_record(warehouse, satellite, descriptor.key_holders(hub)))
     record = records.read(run.job_id)
+    with temporary_folder(warehouse.spark) as work:
+        _erase(warehouse, descriptor, hub, _doomed_keys(warehouse, descriptor, hub, record.select(hub.key), work))
+    return record
 
-    # Keys are handed down from parents to children before anything is erased from the bottom up.
-    doomed = {hub: _Keys.counted(record.select(hub.key))}
-    beneath = [table for table in descriptor.tables if hub in table.hubs]
-    for link in chain.from_iterable(tiers(beneath)[1:]):
-        if descriptor.children(link):
-            erased, kept = _divide(warehouse.read(link.layout), link, doomed)
-            keys = erased.select(link.key).subtract(kept.select(link.key).distinct())
-            doomed[link] = _Keys.counted(materialize(keys))
 
-    def erase(table: Table) -> None:
-        layout = table.layout
-        days = rows_per_day(_divide(warehouse.read(layout), table, doomed)[0], table)
-        _, kept = _divide(warehouse.read_partitions(layout, days), table, doomed)
-        warehouse.replace_partitions(layout, days, kept)
+def purge_keys(warehouse: Warehouse, descriptor: Descriptor, hub: Table, keys: DataFrame, run: Run) -> DataFrame:
+    """Erase the hub keys in ``keys``, and every row that depends on them at any depth.
 
-    for tier in reversed(tiers(beneath)):
-        in_parallel(warehouse.spark, erase, tier)
-    return record
+    The purge record is written first, and returned: each ``table_name`` and ``hash_key`` that goes,
+    the ``hub_key`` that it descends from, and its ``rows_removed``. A repeat of ``run`` finishes the
+    purge from that record, whatever ``keys`` it is given. The old files of rewritten days remain until
+    :meth:`~vaultloom.warehouse.Warehouse.retired_files` are expired.
+    """
+    records = NumberedTable(warehouse, hub.namespace, f"{hub.name}_erasures", "job_id")
+    is_recorded = run.job_id in records.numbers()
+    keys = records.read(run.job_id).select("hub_key") if is_recorded else keys.select(hub.key)
+    with temporary_folder(warehouse.spark) as work:
+        doomed = _doomed_keys(warehouse, descriptor, hub, keys, work)
+        if not is_recorded:
+            erased = union_all(
+                _divide(warehouse.read(table.layout), table, doomed)[0].selectExpr(
+                    f"{literal(table.name)} AS table_name", f"{quoted(table.key)} AS hash_key", "_origin AS hub_key"
+                )
+                for table in descriptor.beneath(hub)
+            )
+            records.write(run.job_id, erased.groupBy(erased.columns).agg(F.count("*").alias("rows_removed")))
+        _erase(warehouse, descriptor, hub, doomed)
+    return records.read(run.job_id)
 
 
 def sample_vault(
@@ -68,24 +76,34 @@ def sample_vault(
 ) -> Snapshot:
     """Write a repeatable ``share`` of a hub's keys to ``namespace``, and return the new tables.
 
-    The keys with the lowest hashes are taken with all their link and satellite rows, which is a
-    filter on each scan and needs no join. Other hubs, and their satellites, keep the keys that a
-    taken link row points to.
+    The keys with the lowest hashes are taken with all rows that descend from them. For the hub's own
+    children that is a filter on each scan. Other hubs and links, and their satellites, keep the keys
+    that a taken link row points to, and bring in nothing more. So the sample has no new orphan.
     """
-    descriptor.require_flat(hub)
+
+    def with_keys(table: Table, column: str, keys: DataFrame) -> DataFrame:
+        return lookup_small(source.read(table.layout), keys.distinct().toDF(column), [column], "left_semi")
+
     # Every hash sorts below "g", so a share of one takes all of them.
     bound = "g" if share >= 1 else f"{int(share * 16**8):08x}".rstrip("0")
     holders = descriptor.key_holders(hub)
-    taken = {
-        table: source.read(table.layout).where(f"{quoted(column)} < {literal(bound)}")
-        for table, column in holders.items()
-    }
-    for parent in {parent for link in holders for parent in link.parents} - {hub}:
-        links = [link for link in holders if parent in link.parents]
-        keys = union_all(taken[link].select(parent.key) for link in links).distinct()
-        for table in (parent, *(t for t in descriptor.children(parent) if t.is_satellite)):
-            rows = source.read(table.layout)
-            taken[table] = lookup_small(rows, keys.toDF(table.key), [table.key], "left_semi")
+    taken, followed = {}, {}
+    for table in descriptor.beneath(hub):
+        if table in holders:
+            followed[table] = holders[table]
+            taken[table] = source.read(table.layout).where(f"{quoted(holders[table])} < {literal(bound)}")
+        else:
+            followed[table], parent = next(item for item in table.parent_keys.items() if item[1] in taken)
+            taken[table] = with_keys(table, followed[table], taken[parent].select(parent.key))
+
+    for parent in sorted(descriptor.tables, key=lambda table: -table.depth):
+        children = descriptor.children(parent)
+        needy = [t for t in children if t in taken and not t.is_satellite and followed.get(t) != parent.key]
+        if needy:
+            keys = union_all(taken[table].select(parent.key) for table in (parent, *needy) if table in taken)
+            for table in (parent, *(child for child in children if child.is_satellite)):
+                taken[table] = with_keys(table, table.key, keys)
+            followed.pop(parent, None)
 
     def write(table: Table) -> tuple[str, DataFrame]:
         layout = replace(table.layout, namespace=namespace)
@@ -96,22 +114,51 @@ def sample_vault(
 
 
 class _Keys(NamedTuple):
+    """Distinct keys of one table, each with the hub key that it descends from, and their number."""
+
     rows: DataFrame
     size: int
 
-    @classmethod
-    def counted(cls, rows: DataFrame) -> _Keys:
-        return cls(rows, rows.count())
+
+def _doomed_keys(
+    store: TableStore, descriptor: Descriptor, hub: Table, keys: DataFrame, work: str
+) -> dict[Table, _Keys]:
+    """Hand hub keys down to every link that has children, before anything is erased."""
+
+    def counted(rows: DataFrame) -> _Keys:
+        rows = materialize(rows, work)
+        return _Keys(rows, rows.count())
+
+    doomed = {hub: counted(keys.distinct().toDF("key").selectExpr("key", "key AS _origin"))}
+    for link in filter(descriptor.children, descriptor.beneath(hub)[1:]):
+        erased, kept = _divide(store.read(link.layout), link, doomed)
+        origins = erased.groupBy(link.key).agg(F.min("_origin").alias("_origin"))
+        # A faulty link key may also stand for a relation that stays.
+        doomed[link] = counted(origins.join(kept.select(link.key).distinct(), link.key, "left_anti"))
+    return doomed
+
+
+def _erase(warehouse: Warehouse, descriptor: Descriptor, hub: Table, doomed: dict[Table, _Keys]) -> None:
+    """Rewrite the days that hold doomed rows, children before parents."""
+
+    def erase(table: Table) -> None:
+        layout = table.layout
+        days = rows_per_day(_divide(warehouse.read(layout), table, doomed)[0], table)
+        _, kept = _divide(warehouse.read_partitions(layout, days), table, doomed)
+        warehouse.replace_partitions(layout, days, kept)
+
+    for tier in reversed(tiers(descriptor.beneath(hub))):
+        in_parallel(warehouse.spark, erase, tier)
 
 
 def _divide(rows: DataFrame, table: Table, doomed: dict[Table, _Keys]) -> tuple[DataFrame, DataFrame]:
-    """The rows that have, or point to, a doomed key; and the others."""
+    """The rows that have, or point to, a doomed key, with its ``_origin``; and the others."""
     erased = []
     for column, parent in (table.parent_keys or {table.key: table}).items():
         if parent in doomed:
-            keys = doomed[parent].rows.toDF(column)
+            keys = doomed[parent].rows.toDF(column, "_origin")
             size = doomed[parent].size
-            erased.append(lookup_small(rows, keys, [column], "left_semi", size))
+            erased.append(lookup_small(rows, keys, [column], "inner", size))
             rows = lookup_small(rows, keys, [column], "left_anti", size)
     return union_all(erased), rows
 

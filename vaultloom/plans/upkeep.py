@@ -1,4 +1,4 @@
-"""Keep stored tables sound: clean, repair, compact and roll back.
+"""Keep stored tables sound: clean, repair, archive, compact and roll back.
 
 Each job can be repeated after a stop, and leaves the days that it has no business with alone.
 """
@@ -7,18 +7,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.execution import in_parallel, union_all
 from vaultloom.functions.sql import literal, one_of, quoted
-from vaultloom.model import Layout, Table
-from vaultloom.operators.delta import without_duplicates
+from vaultloom.model import Descriptor, Kind, Layout, Run, Table
+from vaultloom.operators.delta import deduplicate, without_duplicates
 from vaultloom.operators.history import changes, history_differences
+from vaultloom.operators.integrity import orphans
+from vaultloom.operators.skew import lookup
+from vaultloom.operators.staging import add_audit_columns, stage
+from vaultloom.operators.targets import candidate_rows
 from vaultloom.plans.load import tiers
-from vaultloom.storage import materialize
+from vaultloom.storage import materialize, temporary_folder
 from vaultloom.warehouse import TableStore, Warehouse
 
 TARGET_FILE_BYTES = 128 << 20
@@ -29,11 +34,14 @@ def rows_per_day(rows: DataFrame, table: Table) -> dict[date, int]:
     return dict(rows.groupBy(F.expr(table.layout.partitioning.expression)).count().collect())
 
 
-def clean_up(warehouse: Warehouse, tables: Iterable[Table]) -> None:
-    """Remove what blind appends and retries repeated. Each table is swapped whole."""
+def clean_up(warehouse: Warehouse, tables: Iterable[Table], *, trust_keys: bool = False) -> None:
+    """Remove what blind appends and retries repeated. Each table is swapped whole.
+
+    Link rows with one key and different parents all stay, unless the caller says to ``trust_keys``.
+    """
 
     def clean(table: Table) -> None:
-        warehouse.replace(table.layout, without_duplicates(warehouse.read(table.layout), table))
+        warehouse.replace(table.layout, without_duplicates(warehouse.read(table.layout), table, trust_keys))
 
     in_parallel(warehouse.spark, clean, tables)
 
@@ -58,6 +66,59 @@ def repair_history(warehouse: Warehouse, satellite: Table, retained: DataFrame)
     return differences
 
 
+def repair_orphans(
+    store: TableStore, descriptor: Descriptor, source: DataFrame, run: Run, record_source: str = "repair"
+) -> dict[Table, DataFrame]:
+    """Append the hub rows that links and satellites point to in vain, and return them by hub.
+
+    A row takes its fields from the ``source`` row that hashes to its key, and is a placeholder with
+    null fields if there is none. Its load time is that of the earliest row that points to it.
+    """
+    hubs = {t.name: t for t in descriptor.tables if t.kind is Kind.HUB and descriptor.children(t)}
+    if not hubs:
+        return {}
+
+    def missing() -> DataFrame:
+        return orphans(store, descriptor.tables).where(one_of("parent_table", hubs))
+
+    def restore(hub: Table) -> DataFrame:
+        own = found.where(f"parent_table = {literal(hub.name)}")
+        keys = own.groupBy(F.col("missing_key").alias(hub.key)).agg(F.min("first_ldts").alias("_since"))
+        offered = deduplicate(candidate_rows(stage(source, descriptor.only(hub.name), run), hub), hub)
+        rows = keys.join(offered.select(hub.key, *hub.attributes), hub.key, "left")
+        rows = materialize(add_audit_columns(rows, hub.audit, record_source, run, "_since").drop("_since"))
+        store.append(hub.layout, rows)
+        return rows
+
+    with temporary_folder(store.spark) as work:
+        found = materialize(missing(), work)
+        restored = in_parallel(store.spark, restore, hubs.values())
+    if left := missing().first():
+        raise RuntimeError(f"orphans are left after the repair, such as {left.asDict()}")
+    return dict(zip(hubs.values(), restored))
+
+
+def archive_history(warehouse: Warehouse, satellite: Table, retention: datetime) -> Layout:
+    """Move the versions that were superseded at ``retention`` to ``<satellite>_archive``; return its layout.
+
+    Each key keeps the rows of its last load time up to then, and all later ones. The archive takes
+    what it lacks before any day of the satellite is rewritten, so a stop loses and doubles nothing.
+    """
+    layout, time = satellite.layout, quoted(satellite.load_time)
+    archive = replace(layout, name=f"{layout.name}_archive")
+    warehouse.create(archive)
+    old = warehouse.read_loaded_until(satellite, retention)
+    with temporary_folder(warehouse.spark) as work:
+        spans = old.groupBy(satellite.key).agg(F.expr(f"min({time}) AS _first"), F.expr(f"max({time}) AS _anchor"))
+        anchors = materialize(spans.where("_first < _anchor").drop("_first"), work)
+        moved = materialize(lookup(old, anchors, [satellite.key], "inner").where(f"{time} < _anchor"), work)
+        days = rows_per_day(moved, satellite)
+        warehouse.append(archive, moved.select(layout.columns).exceptAll(warehouse.read_partitions(archive, days)))
+        touched = lookup(warehouse.read_partitions(layout, days), anchors, [satellite.key])
+        warehouse.replace_partitions(layout, days, touched.where(f"_anchor IS NULL OR {time} >= _anchor"))
+    return archive
+
+
 def partition_files(warehouse: Warehouse, layout: Layout) -> DataFrame:
     """Per partition, the number of data ``files`` and their total ``bytes``."""
     column = layout.partitioning.column

@@ -1 +1,8 @@
-"""Getting records in: landing folders, CSV readers, reject handling and incremental extracts."""
+"""Land, find, read and screen source files."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the helpers that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,127 +1,187 @@
-"""Share one large CSV file among many tasks, although its cells may hold line breaks.
+"""Cut a large CSV file into chunks of whole records, so that many tasks can share it.
 
-A task that starts in the middle of a file cannot know whether it is inside a quoted cell. But a
-record that spans lines begins with a line that has an odd number of quotes and ends with the
-next such line. So each block counts its odd lines, a running total over the blocks tells every
-line how many came before it, and that number says which record the line belongs to. This relies
-on sound quoting: a lone quote at the edge of a cell joins all lines up to the next one.
+A task that starts at a line in the middle of a file cannot know whether it is inside a quoted cell.
+So each block works out, for both cases, where its first record begins and how it ends. Chaining
+these few facts along the file gives true record boundaries. The chunks between them are then read
+where they lie, and parsed exactly like small files. No text is shuffled or written.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from vaultloom.execution import union_all
-from vaultloom.functions.sql import literal, one_of
-from vaultloom.model.descriptor import COLUMN_SEPARATORS, ROW_SEPARATORS, Dialect
-from vaultloom.operators.skew import lookup_small, shuffle_tasks
-from vaultloom.storage import materialize
-
-# In these dialects the bytes of a row separator occur nowhere else. That is not so in UTF-16.
-_LINE_TEXT = {
-    "UTF_8": "try_validate_utf8(value)",
-    "ISO_8859_1": "decode(CAST(value AS BINARY), 'ISO-8859-1')",
+from collections.abc import Callable, Iterator
+from contextlib import closing
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from vaultloom.sources.csv_grammar import escaped, record_pattern
+from vaultloom.sources.encodings import codec_and_mark, has_unmistakable
+from vaultloom.sources.task_files import locate
+
+BLOCK_BYTES = 16 << 20
+
+_SEARCH_BYTES = 1 << 16
+_BLOCKS_PER_TASK = 4
+_FILE = {
+    **dict.fromkeys(["location", "file_path", "codepage", "column_sep", "row_sep"], pa.string()),
+    "file_id": pa.int64(),
+    "size": pa.int64(),
 }
-IS_SPLITTABLE = " AND ".join(
-    [
-        one_of("codepage", _LINE_TEXT),
-        one_of("column_sep", COLUMN_SEPARATORS),
-        one_of("row_sep", ROW_SEPARATORS),
-        "skip_rows >= 0",
-    ]
+_BODY = pa.schema({**_FILE, "body": pa.int64()})
+_SURVEY = pa.schema(
+    {
+        **_FILE,
+        **dict.fromkeys(["start", "start_if_quoted"], pa.int64()),
+        **dict.fromkeys(["decodes", "has_quote", "ends_quoted", "ends_quoted_if_quoted"], pa.bool_()),
+    }
 )
+_CHUNK = pa.schema({**_FILE, "header_text": pa.string(), "is_first": pa.bool_(), "start": pa.int64(), "end": pa.int64()})
 
 
-def split_large_files(
-    files: DataFrame, with_header: Callable[[DataFrame], DataFrame], work: str | None = None
-) -> DataFrame:
-    """Repeat each file's row for every ``record``, and once more with a null one.
+def find_chunks(files: DataFrame, total_bytes: int, block_bytes: int) -> DataFrame:
+    """One row per chunk: the file's columns, its ``header_text``, ``start``, ``end`` and ``is_first``.
 
-    ``with_header`` is applied to the files beforehand, when each has got its ``header_text``.
-    A file's header must begin within its first block. The lines are kept in the folder ``work``.
+    The first chunk begins with the header. A file that cannot be decoded is one empty chunk. Blocks
+    are smaller than ``block_bytes`` where that is needed to give every core one, and every file several.
     """
-    by_dialect = files.groupBy("codepage", "column_sep", "row_sep", "skip_rows")
-    # Spark's reader must be handed the paths, and has just held them all in its own listing.
-    listing = by_dialect.agg(F.collect_list("location")).collect()
-    records = union_all(
-        _records(files.sparkSession, locations, Dialect(*dialect), work)
-        for *dialect, locations in listing
-    )
-    first = records.where("position.block = 0").groupBy("location")
-    first = first.agg(
-        F.min("position").alias("header_at"), F.min_by("record", "position").alias("header_text")
-    )
-    headed = materialize(with_header(files.join(first, "location", "left")), work)
-    body = lookup_small(records, headed, ["location"]).where("position != header_at")
-    return body.unionByName(headed, allowMissingColumns=True)
-
-
-def _records(
-    spark: SparkSession, locations: list[str], dialect: Dialect, work: str | None
-) -> DataFrame:
-    lines = materialize(_numbered_lines(spark, locations, dialect), work)
-    in_file = "OVER (PARTITION BY location)"
-    totals = [
-        "sum(odd) AS odd",
-        "sum(IF(in_preamble, odd, 0)) AS meaningless",
-        "every(odd IS NOT NULL) AS decoded",
-    ]
-    earlier = f"sum(odd) OVER (PARTITION BY location ORDER BY block) - odd - sum(meaningless) {in_file}"
-    blocks = (
-        lines.groupBy("location", "block")
-        .agg(*map(F.expr, totals))
-        .selectExpr("location", "block", f"{earlier} AS earlier", f"every(decoded) {in_file} AS decoded")
-        .where("decoded")
-    )
-    body = lines.where("NOT in_preamble")
-    placed = lookup_small(body, materialize(blocks, work), ["location", "block"], "inner").selectExpr(
-        "location",
-        "struct(block, line_no) AS position",
-        "line",
-        "odd",
-        "earlier + odd_so_far - odd AS odd_before",
-    )
-    stands_alone = "odd = 0 AND (odd_before & 1) = 0"
-    single = placed.where(f"{stands_alone} AND line != ''")
-    in_order = "sort_array(collect_list(struct(position, line))).line"
-    spanning = (
-        placed.where(f"NOT ({stands_alone})")
-        .groupBy("location", F.expr("odd_before DIV 2"))
-        .agg(
-            F.min("position").alias("position"),
-            F.expr(f"concat_ws({literal(dialect.row_sep)}, {in_order}) AS line"),
-        )
-    )
-    return union_all(
-        part.selectExpr("location", "position", "line AS record") for part in (single, spanning)
-    )
-
-
-def _numbered_lines(spark: SparkSession, locations: list[str], dialect: Dialect) -> DataFrame:
-    """The lines of each block in order, counting the odd ones. An undecodable line is null."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(location)) for location in locations]
-    so_far = "OVER (PARTITION BY location, block ORDER BY serial ROWS UNBOUNDED PRECEDING)"
-    # A quote that touches neither a separator nor another quote is stray text, as in 7" reel.
-    other = f'[^{dialect.column_sep}"]'
-    quote = literal(f'"(?:(?<!{other}")|(?!{other}))')
-    return (
-        spark.read.text(paths, lineSep=dialect.row_sep)
-        .selectExpr(
-            "_metadata.file_path AS location",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            f"{_LINE_TEXT[dialect.codepage]} AS line",
-        )
-        .selectExpr("*", f"regexp_count(line, {quote}) & 1 AS odd")
-        # With many more tasks than blocks, two blocks seldom meet in one.
-        .repartition(4 * shuffle_tasks(spark), "location", "block")
-        .selectExpr(
-            "* EXCEPT (serial)", f"row_number() {so_far} AS line_no", f"sum(odd) {so_far} AS odd_so_far"
+
+    def with_body(file: dict) -> Iterator[dict]:
+        with closing(_CsvFile(file)) as opened:
+            yield {**file, "body": opened.skip_preamble(file["skip_rows"])}
+
+    def survey(block: dict) -> Iterator[dict]:
+        with closing(_CsvFile(block)) as opened:
+            start = block["from"] if block["from"] == block["body"] else opened.next_line(block["from"])
+            end = opened.next_line(block["from"] + block["step"])
+            if start < end or block["from"] == block["body"]:
+                yield {**block, **opened.survey(start, end)}
+
+    blocks = _map_rows(_spread(files.select(*_FILE, "skip_rows"), total_bytes), with_body, _BODY)
+    fewest = max(files.sparkSession.sparkContext.defaultParallelism, _BLOCKS_PER_TASK)
+    step = min(block_bytes, total_bytes // fewest + 1)
+    blocks = blocks.selectExpr("*", f"least({step}, size DIV {_BLOCKS_PER_TASK} + 1) AS step")
+    blocks = blocks.selectExpr("*", "explode(sequence(body, size, step)) AS `from`")
+    surveys = _map_rows(_spread(blocks, total_bytes), survey, _SURVEY)
+    return surveys.groupBy("location").applyInArrow(_chain, from_arrow_schema(_CHUNK))
+
+
+def read_chunks(chunks: DataFrame, total_bytes: int) -> DataFrame:
+    """Add the decoded ``text`` of each chunk."""
+
+    def with_text(chunk: dict) -> Iterator[dict]:
+        with closing(_CsvFile(chunk)) as opened:
+            yield {**chunk, "text": opened.text(chunk["start"], chunk["end"])}
+
+    return _map_rows(_spread(chunks, total_bytes), with_text, _CHUNK.append(pa.field("text", pa.string())))
+
+
+def _spread(rows: DataFrame, total_bytes: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, total_bytes // (_BLOCKS_PER_TASK * BLOCK_BYTES)))
+
+
+def _map_rows(rows: DataFrame, expand: Callable[[dict], Iterator[dict]], schema: pa.Schema) -> DataFrame:
+    """Each of these rows stands for megabytes of a file, so they are handed on one at a time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(expand(row)), schema)
+
+    return rows.mapInArrow(apply, from_arrow_schema(schema))
+
+
+def _chain(surveys: pa.Table) -> pa.Table:
+    blocks = surveys.sort_by("start").to_pylist()
+    file = blocks[0]
+    if not all(block["decodes"] for block in blocks):
+        return pa.Table.from_pylist([{**file, "is_first": True, "start": 0, "end": 0}], _CHUNK)
+    last_quote = max((block["start"] for block in blocks if block["has_quote"]), default=-1)
+    cuts, quoted = [], False
+    for block in blocks:
+        # A quote that nothing closes was plain text.
+        case = "_if_quoted" if quoted and block["start"] <= last_quote else ""
+        cuts.append(block[f"start{case}"])
+        quoted = block[f"ends_quoted{case}"]
+    spans = list(pairwise([*sorted(set(cuts) - {None}), file["size"]]))
+    with closing(_CsvFile(file)) as opened:
+        header = re.match(record_pattern(file["column_sep"], file["row_sep"]), opened.text(*spans[0]))[0]
+    chunks = [{"start": start, "end": end, "is_first": start == cuts[0]} for start, end in spans]
+    return pa.Table.from_pylist([{**file, **chunk, "header_text": header or None} for chunk in chunks], _CHUNK)
+
+
+class _CsvFile:
+    """Ranges of bytes of one file. All positions count bytes."""
+
+    def __init__(self, file: dict) -> None:
+        file_system, path = locate(file["location"])
+        self._file = file_system.open_input_file(path)
+        self._size, self._column_sep, self._row_sep = file["size"], file["column_sep"], file["row_sep"]
+        self._codec, self._mark = codec_and_mark(file["codepage"], self._file.read_at(4, 0))
+
+    def close(self) -> None:
+        self._file.close()
+
+    def text(self, start: int, end: int) -> str | None:
+        """The text between two line starts, or None if it cannot be decoded."""
+        try:
+            return self._file.read_at(end - start, start).decode(self._codec)
+        except UnicodeError:
+            return None
+
+    def next_line(self, position: int) -> int:
+        """The end of the first row separator from ``position`` on that cannot be part of anything else."""
+        if not has_unmistakable(self._codec, self._row_sep):
+            return self._size
+        sep, unit = self._bytes(self._row_sep), len(self._bytes("a"))
+        overlaps = tuple(
+            self._bytes(other[:n])
+            for other in (self._column_sep, self._row_sep)
+            for n in range(1, len(other))
+            if self._row_sep.startswith(other[n:])
         )
-        .selectExpr("*", f"block = 0 AND line_no <= {dialect.skip_rows} AS in_preamble")
-    )
+        for origin in range(position, self._size, _SEARCH_BYTES):
+            before = min(origin, max(map(len, overlaps), default=0))
+            data = self._file.read_at(before + _SEARCH_BYTES + len(sep), origin - before)
+            found = before - 1
+            while (found := data.find(sep, found + 1)) >= 0:
+                if (origin - before + found) % unit == 0 and not data.endswith(overlaps, 0, found):
+                    return origin - before + found + len(sep)
+        return self._size
+
+    def skip_preamble(self, lines: int) -> int:
+        """Where the header begins, after ``lines`` lines and any empty ones; else the file's end."""
+        start = self._mark
+        while start < self._size:
+            end = self.next_line(start + _SEARCH_BYTES)
+            if (text := self.text(start, end)) is None:
+                break
+            *skipped, rest = text.split(self._row_sep, lines)
+            lines -= len(skipped)
+            rest = rest[re.match(f"(?:{escaped(self._row_sep)})*+", rest).end() :]
+            if rest and not lines:
+                return start + len(self._bytes(text[: -len(rest)]))
+            start = end
+        return self._size
+
+    def survey(self, start: int, end: int) -> dict:
+        """What :func:`_chain` needs to know about the lines between two positions."""
+        if (text := self.text(start, end)) is None:
+            return {"start": start, "decodes": False}
+        record = record_pattern(self._column_sep, self._row_sep, closed=True) + escaped(self._row_sep)
+        records, reopened = re.compile(f"(?:{record})*+"), '"' + text
+        rest = re.match(record, reopened)
+        return {
+            "start": start,
+            "start_if_quoted": rest and start + len(self._bytes(rest[0][1:])),
+            "decodes": True,
+            "has_quote": '"' in text,
+            "ends_quoted": records.match(text).end() < len(text),
+            "ends_quoted_if_quoted": records.match(reopened).end() < len(reopened),
+        }
+
+    def _bytes(self, text: str) -> bytes:
+        return text.encode(self._codec)

@@ -11,70 +11,88 @@ Columns that describe a record begin with an underscore, which no field name doe
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import product
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from vaultloom.functions.sql import literal, one_of, quoted
-from vaultloom.model.descriptor import COLUMN_SEPARATORS, ROW_SEPARATORS
-from vaultloom.sources.csv_blocks import IS_SPLITTABLE, split_large_files
+from vaultloom.functions.sql import literal, quoted
+from vaultloom.sources.csv_blocks import BLOCK_BYTES, find_chunks, read_chunks
+from vaultloom.sources.csv_grammar import cell_pattern, escaped, record_pattern
 from vaultloom.sources.encodings import decode
+from vaultloom.sources.files import LARGE_FILE_BYTES
 
-LARGE_FILE_BYTES = 64 << 20
 _TINY_FILE_BYTES = 1 << 20
 _BYTES_PER_TASK = 64 << 20
 _WORTH_A_SHUFFLE_BYTES = 16 << 20
+_FILE = ("file_id", "file_path", "column_sep")
 
 
 def read_records(
     files: DataFrame,
     names: Sequence[str] = (),
-    work: str | None = None,
+    optional: Collection[str] = (),
+    *,
     large_file_bytes: int = LARGE_FILE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Cut the files of :func:`~vaultloom.sources.files.list_files` into records.
 
     The cells under ``names`` become text columns, found by exact header name and null where the
     header lacks it. Before those stand:
 
-    * ``_file_id``, ``_file_path``, ``_header``, and the first of ``names`` that is ``_missing``.
+    * ``_file_id``, ``_file_path``, ``_column_sep``, ``_header``, and the first of ``names`` that is
+      ``_missing`` and not ``optional``.
     * ``_is_record``. Every file also gives one row that is no record, so that an empty or
       refused file can be reported without a join.
     * The record's text as ``_record``, its ``_cells``, and whether it is ``_malformed``, that is
       of another field count than its header.
 
-    A file above ``large_file_bytes`` is shared among tasks, unless it is in UTF-16. Its lines
-    pass through the scratch folder ``work``.
+    A file above ``large_file_bytes`` is cut between records into chunks of about ``block_bytes`` or
+    less, which tasks share. The same expressions parse both, so neither size changes a record.
     """
-    is_small = f"(size <= {large_file_bytes} OR NOT ({IS_SPLITTABLE}))"
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    sizes = files.selectExpr("size", f"{is_small} AS small").coalesce(cores)
-    small_bytes, longest, small_files, large_files = sizes.selectExpr(
-        "sum(IF(small, size, 0))", "max(IF(small, size, 0))", "count_if(small)", "count_if(NOT small)"
-    ).first()
-
-    with_header = partial(_with_header, names=names)
-    records = _split_texts(_texts(files.where(is_small), small_files, small_bytes), with_header)
-    if small_files and longest > max(_TINY_FILE_BYTES, small_bytes / cores):
+    listing = _Listing(files, large_file_bytes, block_bytes)
+    pattern = listing.by_dialect(lambda sep, end: rf"({record_pattern(sep, end)})(?:{escaped(end)}|\z)")
+
+    def records_of(texts: DataFrame) -> DataFrame:
+        lines = f"array_remove(regexp_extract_all(text, {pattern}, 1), '') AS lines"
+        return (
+            texts.selectExpr(*_FILE, "is_first", "header_text", lines)
+            .withColumn("header_text", F.expr("IF(is_first, get(lines, 0), header_text)"))
+            .transform(_with_header, listing.column_seps)
+            .transform(_with_positions, names, optional)
+            .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
+            .where("is_first OR line IS NOT NULL")
+            .selectExpr("* EXCEPT (line_no, line)", "IF(is_first AND line_no = 0, NULL, line) AS record")
+        )
+
+    records = records_of(listing.small_texts().selectExpr("*", "TRUE AS is_first", "string(NULL) AS header_text"))
+    if listing.longest_small > max(_TINY_FILE_BYTES, listing.small_bytes / listing.cores):
         # One file outweighs a core's share, so all cores help to cut and type its cells.
-        records = records.repartition(cores)
-    if large_files:
-        large = files.where(f"NOT {is_small}").drop("content")
-        records = records.union(split_large_files(large, with_header, work).select(records.columns))
-    # Coming out of a generator, the cells are cut once, however many filters look at them.
-    return records.selectExpr("*", f"explode(array({_cells('record')})) AS _cells").selectExpr(
-        "file_id AS _file_id",
-        "file_path AS _file_path",
-        "header AS _header",
-        "missing AS _missing",
-        "record IS NOT NULL AS _is_record",
-        "record AS _record",
-        "_cells",
-        "record IS NOT NULL AND size(_cells) != width AS _malformed",
-        *(f"{cell_at(f'positions[{n}]')} AS {quoted(name)}" for n, name in enumerate(names)),
-    )
+        records = records.repartition(listing.cores)
+    if listing.large_bytes:
+        records = records.unionByName(records_of(read_chunks(listing.chunks(), listing.large_bytes)))
+    return _with_cells(records, names, listing.column_seps)
+
+
+def read_headers(files: DataFrame, *, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """``_file_id``, ``_file_path`` and ``_header`` of each file, without cutting out its records."""
+    listing = _Listing(files, large_file_bytes, BLOCK_BYTES)
+    pattern = listing.by_dialect(lambda sep, end: f"(?:{escaped(end)})*+({record_pattern(sep, end)})")
+    headers = listing.small_texts().selectExpr(*_FILE, f"nullif(regexp_extract(text, {pattern}), '') AS header_text")
+    if listing.large_bytes:
+        headers = headers.union(listing.chunks().where("is_first").select(headers.columns))
+    named = _with_header(headers, listing.column_seps)
+    return named.selectExpr("file_id AS _file_id", "file_path AS _file_path", "header AS _header")
+
+
+def reread_records(kept: DataFrame, names: Sequence[str], optional: Collection[str] = ()) -> DataFrame:
+    """Like :func:`read_records`, for records that were kept with their ``header`` and ``column_sep``.
+
+    Columns whose names begin with an underscore pass through.
+    """
+    column_seps = [sep for (sep,) in kept.select("column_sep").dropna().distinct().collect()]
+    return _with_cells(_with_positions(kept, names, optional), names, column_seps)
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -84,72 +102,108 @@ def well_formed(records: DataFrame) -> DataFrame:
 
 def cell_at(position: str) -> str:
     """SQL for the text of a record's cell at a position counted from 1. At 0 there is none."""
-    return f"""replace(nullif(get(_cells, int({position}) - 1), ''), '""', '"')"""
-
-
-def _texts(files: DataFrame, count: int, total_bytes: int) -> DataFrame:
-    """Add each file's decoded ``text``."""
-    text = f"{decode('content', 'codepage')} AS text"
-    if not count or total_bytes / count >= _TINY_FILE_BYTES:
-        return files.selectExpr("*", text)
-    # Spark reckons megabytes for opening a file, which gives tiny files far too many tasks.
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    texts = files.coalesce(tasks).selectExpr("*", text)
-    # It also lists files by size, which leaves all the larger ones to the first task.
-    return texts.repartition(tasks, "location") if total_bytes > _WORTH_A_SHUFFLE_BYTES else texts
-
-
-def _split_texts(files: DataFrame, with_header: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    body = f"""
-        CASE WHEN skip_rows = 0 THEN text
-             WHEN skip_rows BETWEEN 1 AND size AND {one_of("row_sep", ROW_SEPARATORS)}
-             THEN get(split(text, row_sep, skip_rows + 1), skip_rows)
-        END"""
-    lines = f"array_remove(regexp_extract_all({body}, {_by_dialect(_record_pattern)}, 1), '')"
-    return (
-        files.selectExpr("file_id", "file_path", "column_sep", f"{lines} AS lines")
-        .selectExpr("*", "get(lines, 0) AS header_text")
-        .transform(with_header)
-        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_no, line)")
-        .selectExpr("* EXCEPT (line_no, line)", "IF(line_no > 0, line, NULL) AS record")
+    cell = f"get(_cells, int({position}) - 1)"
+    return f"""IF({cell} IN ('', '""'), NULL, {_unquoted(cell)})"""
+
+
+class _Listing:
+    """The sizes and dialects of some files. There are a few dozen dialects at most."""
+
+    def __init__(self, files: DataFrame, large_file_bytes: int, block_bytes: int) -> None:
+        self.cores = files.sparkSession.sparkContext.defaultParallelism
+        self._files = files
+        self._is_small = f"size <= {large_file_bytes}"
+        groups = (
+            files.coalesce(self.cores)
+            .groupBy("codepage", "column_sep", "row_sep", F.expr(f"{self._is_small} AS small"))
+            .agg(F.count("*").alias("files"), F.sum("size").alias("bytes"), F.max("size").alias("longest"))
+            .collect()
+        )
+        small = [group for group in groups if group.small]
+        large = [group for group in groups if not group.small]
+        self.small_bytes = sum(group.bytes for group in small)
+        self.longest_small = max((group.longest for group in small), default=0)
+        self.large_bytes = sum(group.bytes for group in large if group.codepage)
+        self._has_unreadable_large = not all(group.codepage for group in large)
+        self._small_files = sum(group.files for group in small)
+        self._codepages = {group.codepage for group in small if group.codepage}
+        self._separators = sorted({(group.column_sep, group.row_sep) for group in groups if group.codepage})
+        self.column_seps = sorted({sep for sep, _ in self._separators})
+        self._block_bytes = block_bytes
+
+    def by_dialect(self, pattern: Callable[[str, str], str]) -> str:
+        """SQL for the pattern that belongs to a row's separators."""
+        return _case(
+            (f"column_sep = {literal(sep)} AND row_sep = {literal(end)}", pattern(sep, end))
+            for sep, end in self._separators
+        )
+
+    def small_texts(self) -> DataFrame:
+        """The files that are not cut into chunks, each with its ``text`` after the preamble."""
+        files = self._files.where(self._is_small)
+        tiny = 0 < self.small_bytes < self._small_files * _TINY_FILE_BYTES
+        tasks = max(self.cores, self.small_bytes // _BYTES_PER_TASK)
+        # Spark reckons megabytes for opening a file, which gives tiny files far too many tasks.
+        files = files.coalesce(tasks) if tiny else files
+        texts = files.withColumn("text", decode("content", "codepage", self._codepages)).drop("content")
+        if tiny and self.small_bytes > _WORTH_A_SHUFFLE_BYTES:
+            # It also lists files by size, which leaves all the larger ones to the first task.
+            texts = texts.repartition(tasks, "location")
+        if self._has_unreadable_large:
+            unopened = self._files.where(f"NOT ({self._is_small}) AND codepage IS NULL").drop("content")
+            texts = texts.unionByName(unopened, allowMissingColumns=True)
+        lines = f"split(text, {self.by_dialect(lambda _, end: escaped(end))}, skip_rows + 1)"
+        body = f"CASE WHEN skip_rows = 0 THEN text WHEN skip_rows <= size THEN get({lines}, skip_rows) END"
+        return texts.withColumn("text", F.expr(body))
+
+    def chunks(self) -> DataFrame:
+        """The chunks of the other files."""
+        large = self._files.where(f"NOT ({self._is_small}) AND codepage IS NOT NULL")
+        return find_chunks(large, self.large_bytes, self._block_bytes)
+
+
+def _with_header(files: DataFrame, column_seps: Iterable[str]) -> DataFrame:
+    header = f"transform({_cells('header_text', column_seps)}, name -> {_unquoted('name')})"
+    return files.selectExpr("* EXCEPT (header_text)", f"coalesce({header}, array()) AS header")
+
+
+def _with_positions(files: DataFrame, names: Sequence[str], optional: Collection[str]) -> DataFrame:
+    """Work out from ``header``, once per file, all that its records need to know."""
+    wanted, needed = (
+        f"CAST(array({', '.join(map(literal, some))}) AS ARRAY<STRING>)"
+        for some in (names, [name for name in names if name not in optional])
     )
-
-
-def _with_header(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Work out from ``header_text``, once per file, all that its records need to know."""
-    header = f"""transform({_cells("header_text")}, name -> replace(name, '""', '"'))"""
-    wanted = f"CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>)"
-    return files.selectExpr("*", f"coalesce({header}, array()) AS header").selectExpr(
-        "* EXCEPT (header_text)",
+    return files.selectExpr(
+        "*",
         "size(header) AS width",
         f"transform({wanted}, name -> array_position(header, name)) AS positions",
-        f"get(array_except({wanted}, header), 0) AS missing",
+        f"get(array_except({needed}, header), 0) AS missing",
     )
 
 
-def _cells(record: str) -> str:
-    """SQL for a record's cells without their enclosing quotes; inner quotes are still doubled."""
-    patterns = " ".join(
-        f"WHEN {literal(sep)} THEN {literal(_cell_pattern(sep))}" for sep in COLUMN_SEPARATORS
+def _with_cells(records: DataFrame, names: Sequence[str], column_seps: Iterable[str]) -> DataFrame:
+    # Coming out of a generator, the cells are cut once, however many filters look at them.
+    return records.selectExpr("*", f"explode(array({_cells('record', column_seps)})) AS _cells").selectExpr(
+        *(name for name in records.columns if name.startswith("_")),
+        *(f"{name} AS _{name}" for name in (*_FILE, "header", "missing", "record")),
+        "record IS NOT NULL AS _is_record",
+        "_cells",
+        "record IS NOT NULL AND size(_cells) != width AS _malformed",
+        *(f"{cell_at(f'positions[{n}]')} AS {quoted(name)}" for n, name in enumerate(names)),
     )
-    return f"regexp_extract_all({record} || column_sep, CASE column_sep {patterns} END, 1)"
 
 
-def _by_dialect(pattern: Callable[[str, str], str]) -> str:
-    cases = " ".join(
-        f"WHEN column_sep = {literal(sep)} AND row_sep = {literal(end)}"
-        f" THEN {literal(pattern(sep, end))}"
-        for sep, end in product(COLUMN_SEPARATORS, ROW_SEPARATORS)
-    )
-    return f"CASE {cases} END"
+def _cells(record: str, column_seps: Iterable[str]) -> str:
+    """SQL for a record's cells as :func:`cell_pattern` finds them."""
+    pattern = _case((f"column_sep = {literal(sep)}", cell_pattern(sep)) for sep in column_seps)
+    return f"regexp_extract_all(column_sep || {record}, {pattern}, 1)"
 
 
-# Every repetition in these two patterns is possessive, so long cells cannot exhaust the stack.
-def _record_pattern(sep: str, end: str) -> str:
-    unquoted = rf"[^{sep}\n]*+" if end == "\n" else rf"(?:[^{sep}\r]++|\r(?!\n))*+"
-    cell = rf'(?:"[^"]*+")*+{unquoted}'
-    return rf"({cell}(?:[{sep}]{cell})*+)(?:{end}|\z)"
+def _unquoted(cell: str) -> str:
+    is_quoted = f"""startswith({cell}, '"') AND endswith({cell}, '"') AND {cell} != '"' """
+    return f"""IF({is_quoted}, replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
 
 
-def _cell_pattern(sep: str) -> str:
-    return rf'"?((?<=")(?:[^"]++|"")*+(?=")|[^{sep}]*+)"?[{sep}]'
+def _case(choices: Iterable[tuple[str, str]]) -> str:
+    branches = " ".join(f"WHEN {condition} THEN {literal(text)}" for condition, text in choices)
+    return f"CASE {branches} END" if branches else "string(NULL)"

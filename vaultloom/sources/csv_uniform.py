@@ -8,32 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vaultloom.functions.sql import literal, quoted, require_columns
-from vaultloom.model import Extraction
+from vaultloom.model import DescriptorError, Dialect, Extraction
+from vaultloom.sources.files import ANY_FILE_AGE
 from vaultloom.storage import join_path
 
 
+def suits_spark(dialect: Dialect) -> bool:
+    """Whether Spark's own reader knows a dialect."""
+    return dialect.codepage in ("UTF_8", "ISO_8859_1", "UTF_16") and dialect.row_sep in ("\n", "\r\n")
+
+
 def read_uniform(
-    spark: SparkSession, resources: str, extraction: Extraction, names: Sequence[str]
+    spark: SparkSession, resources: str, extraction: Extraction, names: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
     """Read the columns ``names`` as text, in the shape that ``screen`` takes.
 
-    The header is taken from one file. A file with another header fails the read.
+    The header is taken from one file. A file with another header fails the read, and so does a
+    missing column that is not ``optional``.
     """
     folder = join_path(resources, extraction.folder)
     options = _options(extraction)
     sample = spark.read.options(**options).csv(folder)
-    require_columns(sample, names)
+    require_columns(sample, (name for name in names if name not in optional))
     reader = spark.read.options(**options).schema(_text_schema([*sample.columns, "_record"]))
     # The reader keeps only a malformed record's text; any other is spelled again from its cells.
     cells = ", ".join(_enclosed(quoted(name)) for name in sample.columns)
     return reader.csv(folder, columnNameOfCorruptRecord="_record").selectExpr(
         "CAST(NULL AS BIGINT) AS _file_id",
         "_metadata.file_path AS _file_path",
+        f"{literal(extraction.dialect.column_sep)} AS _column_sep",
+        f"array({', '.join(map(literal, sample.columns))}) AS _header",
         "CAST(NULL AS STRING) AS _missing",
         "TRUE AS _is_record",
         f"coalesce(_record, concat_ws({literal(extraction.dialect.column_sep)}, {cells})) AS _record",
         "_record IS NOT NULL AS _malformed",
-        *map(quoted, names),
+        *(quoted(name) if name in sample.columns else f"string(NULL) AS {quoted(name)}" for name in names),
     )
 
 
@@ -45,7 +54,7 @@ def watch_uniform(
     A malformed record or another header stops the stream. To quarantine those instead, use
     :class:`vaultloom.streaming.intake.FileIntake`.
     """
-    reader = spark.readStream.options(**_options(extraction)).schema(_text_schema(header))
+    reader = spark.readStream.options(**_options(extraction), **ANY_FILE_AGE).schema(_text_schema(header))
     return reader.csv(join_path(resources, extraction.folder), mode="FAILFAST")
 
 
@@ -59,6 +68,8 @@ def _text_schema(names: Sequence[str]) -> StructType:
 
 def _options(extraction: Extraction) -> dict[str, str | bool]:
     dialect = extraction.dialect
+    if not suits_spark(dialect):
+        raise DescriptorError(f"Spark's own CSV reader cannot read {dialect}")
     options = {
         "pathGlobFilter": extraction.pattern.replace("**", "*"),
         "encoding": dialect.codepage.replace("_", "-"),

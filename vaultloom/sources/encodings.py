@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import codecs
+from collections.abc import Collection
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from vaultloom.functions.sql import literal
 
+_BUILT_IN = {"UTF_8", "ISO_8859_1", "UTF_16"}
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Valid UTF-16 as a pattern over bytes: whole code units, with surrogates only in pairs.
 _UTF_16_FORMS = {
     "UTF-16BE": r"(?s)\A(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+\z",
@@ -11,11 +21,52 @@ _UTF_16_FORMS = {
 }
 
 
-def decode(content: str, codepage: str) -> str:
-    """SQL for the text of ``content``, without a byte order mark.
+def decode(content: str, codepage: str, codepages: Collection[str]) -> Column:
+    """The text of the column ``content``, without a byte order mark.
+
+    ``codepages`` are the values that the column ``codepage`` may have. Python's codecs step in
+    only if Spark lacks one of them.
+    """
+    if _BUILT_IN.issuperset(codepages):
+        return F.expr(_decode_built_in(content, codepage))
+
+    def text(data: bytes, name: str | None) -> str | None:
+        if name is None:
+            return None
+        codec, mark = codec_and_mark(name, data[:4])
+        try:
+            return data[mark:].decode(codec)
+        except UnicodeError:
+            return None
+
+    def texts(contents: pa.Array, names: pa.Array) -> pa.Array:
+        return pa.array(map(text, contents.to_pylist(), names.to_pylist()), pa.string())
 
-    UTF-16 without a mark is big-endian if it begins with a zero byte, as an ASCII letter would.
+    return F.arrow_udf(texts, "STRING")(content, codepage)
+
+
+def codec_and_mark(codepage: str, first_bytes: bytes) -> tuple[str, int]:
+    """Python's codec for a file that begins with ``first_bytes``, and the length of its byte order mark.
+
+    Without a mark, a file is big-endian if it begins with a zero byte, as an ASCII letter would.
     """
+    codec = codecs.lookup(codepage).name.removesuffix("-sig")
+    if codec in ("utf-16", "utf-32"):
+        codec += "-be" if first_bytes.startswith((b"\x00", codecs.BOM_UTF16_BE)) else "-le"
+    mark = _BYTE_ORDER_MARK.encode(codec, "ignore")
+    return codec, len(mark) if first_bytes.startswith(mark) else 0
+
+
+def has_unmistakable(codec: str, separator: str) -> bool:
+    """Whether a separator's bytes, at a code unit's start, stand for it whatever came before."""
+    if codec.startswith(("iso2022", "hz", "utf-7")):
+        return False
+    # In East Asian codepages a character's later bytes may look like anything from the digits on.
+    several_bytes = len("\u3000".encode(codec, "ignore")) > 1 and not codec.startswith("utf")
+    return not several_bytes or max(separator) < "0"
+
+
+def _decode_built_in(content: str, codepage: str) -> str:
     as_bytes = f"decode({content}, 'ISO-8859-1')"
 
     def without(mark: str) -> str:

@@ -7,12 +7,23 @@ from dataclasses import asdict
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultloom.functions.sql import literal
+from vaultloom.functions.sql import literal, one_of
 from vaultloom.model import Extraction
 from vaultloom.sources.landing import original_path, tag_part
 from vaultloom.storage import absolute_uri, join_path
 
+# A larger file is never held as one value.
+LARGE_FILE_BYTES = 64 << 20
+# By default a stream ignores a file that is a week older than its newest, as a moved one may be.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
+# What an upload may declare about itself. A descriptor may declare any dialect.
+UPLOAD_CODEPAGES = ("UTF_8", "ISO_8859_1", "UTF_16")
+UPLOAD_COLUMN_SEPARATORS = (",", ";", "\t", "|")
+UPLOAD_ROW_SEPARATORS = ("\n", "\r\n")
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _WILDCARDS = {"**/": "(.*/)?", "**": ".*", "*": "[^/]*", "?": "[^/]"}
 
@@ -23,26 +34,52 @@ def list_files(
     """One row per selected file under the resource folder; with ``watch``, a stream of them.
 
     The columns are ``location``, ``file_path`` (relative to ``resources``), ``file_id`` (of a
-    tagged upload), ``size``, the four dialect settings and ``content``. Everything but the
-    content comes from the listing, so a filter on it leaves the other files unopened. Spark
-    passes over files of no bytes and names that begin with a dot or an underscore.
+    tagged upload), ``size``, the four dialect settings and ``content``. The dialect is null if an
+    upload declares one that it may not. Everything but the content comes from the listing, so a
+    filter on it leaves the other files unopened. A stream leaves out the content of large files.
+    Spark passes over files of no bytes and names that begin with a dot or an underscore.
     """
-    reader = spark.readStream if watch else spark.read
+    reader = spark.readStream.options(**ANY_FILE_AGE) if watch else spark.read
     found = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     found = found.load(join_path(resources, extraction.folder), recursiveFileLookup=True)
-    defaults = {"file_id": None, **asdict(extraction.dialect)}
+    listed = ("_metadata.file_path AS location", "_metadata.file_size AS size")
+    if not watch:
+        return _selected(found.selectExpr(*listed, "content"), resources, extraction)
+    small = found.where(f"length <= {LARGE_FILE_BYTES}").selectExpr(*listed, "content")
+    large = found.where(f"length > {LARGE_FILE_BYTES}").selectExpr(*listed, "binary(NULL)")
+    return _selected(small.union(large), resources, extraction)
+
+
+def empty_files(
+    batch: DataFrame, number: int, checkpoint: str, resources: str, extraction: Extraction
+) -> DataFrame:
+    """The files of no bytes that arrived with a batch of watched files.
+
+    Spark gives no row for them, but notes them with the batch's other files in its checkpoint.
+    """
+    noted = batch.sparkSession.read.json(
+        join_path(checkpoint, f"sources/0/{{{number},{number}.compact}}"), "path STRING, batchId BIGINT"
+    )
+    as_empty = noted.where(f"batchId = {number}").selectExpr("path AS location", "0L AS size", "X'' AS content")
+    given = batch.selectExpr("file_path AS given_path", "file_id AS given_id")
+    is_given = F.expr("file_path = given_path AND file_id <=> given_id")
+    return _selected(as_empty, resources, extraction).join(given, is_given, "left_anti")
+
+
+def _selected(found: DataFrame, resources: str, extraction: Extraction) -> DataFrame:
+    """Describe the files in ``location``, ``size`` and ``content`` that the pattern selects."""
+    declared = asdict(extraction.dialect)
     types = {"file_id": "BIGINT", "skip_rows": "INT"}
     tagged = (
-        f"try_cast(coalesce({tag_part('_metadata.file_name', name)}, string({literal(default)}))"
+        f"try_cast(coalesce({tag_part('location', name)}, string({literal(default)}))"
         f" AS {types.get(name, 'STRING')}) AS {name}"
-        for name, default in defaults.items()
+        for name, default in {"file_id": None, **declared}.items()
     )
-    files = found.selectExpr(
-        "_metadata.file_path AS location",
-        f"{original_path(_relative_path(spark, resources))} AS file_path",
-        "_metadata.file_size AS size",
-        *tagged,
-        "content",
+    allowed = {"codepage": UPLOAD_CODEPAGES, "column_sep": UPLOAD_COLUMN_SEPARATORS, "row_sep": UPLOAD_ROW_SEPARATORS}
+    is_allowed = " AND ".join(one_of(name, [*values, declared[name]]) for name, values in allowed.items())
+    path = original_path(_relative_path(found.sparkSession, resources))
+    files = found.selectExpr("location", f"{path} AS file_path", "size", *tagged, "content").withColumns(
+        {name: F.expr(f"IF({is_allowed} AND skip_rows >= 0, {name}, NULL)") for name in allowed}
     )
     if extraction.pattern == "**":
         return files
@@ -51,9 +88,9 @@ def list_files(
 
 
 def _relative_path(spark: SparkSession, folder: str) -> str:
-    """SQL for the path of the file being scanned, relative to ``folder``."""
+    """SQL for the path of ``location``, relative to ``folder``."""
     root = unquote(urlparse(absolute_uri(spark, folder)).path)
-    encoded = "regexp_replace(_metadata.file_path, '^[^/]*:(//[^/]*)?', '')"
+    encoded = "regexp_replace(location, '^[^/]*:(//[^/]*)?', '')"
     return f"substr(url_decode(replace({encoded}, '+', '%2B')), {len(root) + 2})"
 
 

@@ -1,7 +1,8 @@
-"""Take a source in portions: above the highest loaded value, or some days at a time."""
+"""Take a source in portions: above the highest loaded value, or a stretch of time after the other."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ class HighWaterMark:
         """
         mark = None
         if self.store.exists(self._layout):
-            (mark,) = self.store.read(self._layout).agg(F.max(self.field.name)).first()
+            mark = self.store.read(self._layout).agg(F.max(self.field.name)).toArrow()[0][0].as_py()
         value = F.lit(mark).cast(self.field.column.dataType)
         taken = rows if mark is None else rows.where(F.col(self.field.name) > value)
         return taken.withColumn("previous_mark", value)
@@ -64,12 +65,27 @@ def extract(source: DataFrame, mark: HighWaterMark, target: NumberedTable, numbe
 
 def split_by_days(rows: DataFrame, time: str, parts: int = 3) -> list[DataFrame]:
     """Cut a backlog into ``parts`` loads in time order, each of about as many whole UTC days."""
-    days = rows.selectExpr(f"{period_number(quoted(time), SECONDS_PER_DAY)} AS day").distinct()
+    day = period_number(quoted(time), SECONDS_PER_DAY)
+    return _split(rows, day, lambda last: f"{quoted(time)} < timestamp_seconds({(last + 1) * SECONDS_PER_DAY})", parts)
+
+
+def split_by_time(rows: DataFrame, time: str, parts: int = 3) -> list[DataFrame]:
+    """Cut a backlog into ``parts`` loads in time order, each of about as many distinct times."""
+    return _split(rows, f"unix_micros({quoted(time)})", lambda last: f"{quoted(time)} <= timestamp_micros({last})", parts)
+
+
+def split_by_number(rows: DataFrame, number: str, parts: int = 3) -> list[DataFrame]:
+    """Cut a backlog into ``parts`` loads in the order of an integer column."""
+    return _split(rows, quoted(number), lambda last: f"{quoted(number)} <= {last}", parts)
+
+
+def _split(rows: DataFrame, position: str, up_to: Callable[[int], str], parts: int) -> list[DataFrame]:
+    """Rows with one ``position`` stay together, so there are fewer loads if there are few positions."""
+    positions = rows.selectExpr(f"{position} AS position").distinct()
     shares = [part / parts for part in range(1, parts)]
-    (last_days,) = days.agg(F.percentile_approx("day", shares)).first() if shares else [None]
+    (cuts,) = positions.agg(F.percentile_approx("position", shares)).first() if shares else [None]
     loads = []
-    for day in sorted(set(last_days or ())):
-        is_due = F.col(time) < F.timestamp_seconds(F.lit((day + 1) * SECONDS_PER_DAY))
+    for is_due in map(up_to, sorted(set(cuts or ()))):
         loads.append(rows.where(is_due))
-        rows = rows.where(~is_due | F.isnull(time))
+        rows = rows.where(f"NOT ({is_due}) OR {position} IS NULL")
     return [*loads, rows]

@@ -30,15 +30,14 @@ def count_records(records: DataFrame) -> DataFrame:
     )
 
 
-def header_drift(records: DataFrame, expected: Sequence[str], declared: Sequence[str]) -> DataFrame:
+def header_drift(headers: DataFrame, expected: Sequence[str], declared: Sequence[str]) -> DataFrame:
     """Report each file's ``missing``, ``unknown`` and ``moved`` columns.
 
     ``expected`` is the usual header. Only the ``declared`` names among it can be missing.
     """
     usual, needed = (f"array({', '.join(map(literal, names))})" for names in (expected, declared))
     return (
-        records.where("NOT _is_record")
-        .selectExpr(*_FILE, "_header", f"explode(array_union(_header, {needed})) AS column_name")
+        headers.selectExpr(*_FILE, "_header", f"explode(array_union(_header, {needed})) AS column_name")
         .selectExpr("*", "int(nullif(array_position(_header, column_name), 0)) AS header_position")
         .selectExpr(
             "file_id",

@@ -7,19 +7,25 @@ knows a file's dialect from the listing alone, without a manifest to join.
 
 from __future__ import annotations
 
+import codecs
 import re
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
 
 from vaultloom.functions.hashing import value_text
 from vaultloom.functions.sql import literal, quoted, with_columns
-from vaultloom.storage import absolute_uri
+from vaultloom.model import Dialect
+from vaultloom.sources.csv_grammar import escaped
+from vaultloom.sources.task_files import locate, whole_file
+from vaultloom.storage import absolute_uri, unique_name
 
 _TAG_PARTS = ("file_id", "codepage", "column_sep", "row_sep", "skip_rows")
 _TAG_PATTERN = literal(r"@(-?\d+)@([\w-]+)@(x[0-9a-f]*)@(x[0-9a-f]*)@(-?\d+)\z")
@@ -35,45 +41,37 @@ def land_uploads(uploads: DataFrame, folder: str) -> None:
     The executors write the files. A file gets its name only once it is complete, and the name
     depends on the row alone, so a repeated task does no harm.
     """
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = absolute_uri(uploads.sparkSession, folder).replace("s3a://", "s3://", 1)
-
-    def safe_name(part: str) -> str:
-        """Escape one part of a path, so that it is neither hidden, too long nor a way out."""
-        name = quote(part, safe="")
-        pieces = [name[at : at + _LONGEST_NAME] for at in range(0, len(name) or 1, _LONGEST_NAME)]
-        return "+/".join("!" + piece if piece[:1] in "._" else piece for piece in pieces)
-
-    def tag(upload: dict) -> str:
-        codepage = re.sub(r"\W", "-", upload["codepage"], flags=re.ASCII) or "-"
-        separators = "".join(f"@x{upload[sep].encode().hex()}" for sep in ("column_sep", "row_sep"))
-        return f"@{upload['file_id']}@{codepage}{separators}@{upload['skip_rows']}"
+    uri = absolute_uri(uploads.sparkSession, folder)
 
     def empty_line(upload: dict) -> bytes:
         """Spark never lists a file of no bytes. One empty line holds just as little."""
         return (upload["row_sep"] or "\n").encode("utf-16" if upload["codepage"] == "UTF_16" else "utf-8")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        # An object store shows a file only when it is closed; elsewhere a rename does that.
-        renames = file_system.type_name in ("local", "hdfs")
-        for batch in batches:
-            for upload in batch.to_pylist():
-                path = "/".join([root, *map(safe_name, upload["file_path"].split("/"))])
-                path += tag(upload)
-                parent = path.rpartition("/")[0]
-                draft = f"{parent}/_{uuid.uuid4().hex}" if renames else path
-                if renames:
-                    file_system.create_dir(parent)
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(upload["file_bytes"] or empty_line(upload))
-                if renames:
-                    file_system.move(draft, path)
-            yield batch.select(["file_id"])
-
-    rows = uploads.select("file_path", "file_bytes", *_TAG_PARTS)
-    landed = rows.mapInArrow(write, rows.select("file_id").schema)
-    landed.write.format("noop").mode("append").save()
+    def write(rows: Iterator[dict]) -> None:
+        file_system, root = locate(uri)
+        for upload in rows:
+            with whole_file(file_system, f"{root}/{_landed_path(upload)}") as stream:
+                stream.write(upload["file_bytes"] or empty_line(upload))
+
+    _in_tasks(uploads.select("file_path", "file_bytes", *_TAG_PARTS), write)
+
+
+def land_pieces(pieces: DataFrame, folder: str, file_path: str, dialect: Dialect = Dialect()) -> None:
+    """Join the ``piece_bytes`` of each ``file_id`` in the order of ``piece_id``, and land them as one upload.
+
+    A file has one writer, through which its pieces stream. It never holds them all.
+    """
+    uri, settings = absolute_uri(pieces.sparkSession, folder), asdict(dialect)
+
+    def write(rows: Iterator[dict]) -> None:
+        file_system, root = locate(uri)
+        for file_id, own in groupby(rows, itemgetter("file_id")):
+            path = _landed_path({"file_id": file_id, "file_path": file_path, **settings})
+            with whole_file(file_system, f"{root}/{path}") as stream:
+                stream.writelines(piece["piece_bytes"] for piece in own)
+
+    by_file = pieces.repartition("file_id").sortWithinPartitions("file_id", "piece_id")
+    _in_tasks(by_file.select("file_id", "piece_bytes"), write)
 
 
 def tag_part(landed_path: str, part: str) -> str:
@@ -88,14 +86,21 @@ def original_path(landed_path: str) -> str:
     return f"IF({landed_path} RLIKE {_TAG_PATTERN}, try_url_decode({escaped}), {landed_path})"
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Add ``rows`` to ``folder`` as CSV files in the default dialect, each with a header."""
+def export_csv(rows: DataFrame, folder: str, dialect: Dialect = Dialect()) -> None:
+    """Add ``rows`` to ``folder`` as CSV files, each with a header.
+
+    A character that the codepage lacks is written as a question mark.
+    """
     times = {
         column.name: value_text(quoted(column.name), column.dataType)
         for column in rows.schema
         if column.dataType == TimestampType()
     }
-    writer = with_columns(rows, times).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+    rows = with_columns(rows, times)
+    if dialect != Dialect():
+        _export_in_dialect(rows, folder, **asdict(dialect))
+        return
+    writer = rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
     writer.csv(
         folder,
         mode="append",
@@ -107,3 +112,50 @@ def export_csv(rows: DataFrame, folder: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+
+
+def _export_in_dialect(
+    rows: DataFrame, folder: str, codepage: str, column_sep: str, row_sep: str, skip_rows: int
+) -> None:
+    """Spark's own writer knows few codepages and only short row separators."""
+    uri, name = absolute_uri(rows.sparkSession, folder), unique_name("part")
+    # Any character beyond ASCII may become a question mark, and an empty line would be no record.
+    risky = r"\P{ASCII}" if "?" in column_sep + row_sep else ""
+    needs_quotes = literal(rf'["\r\n{escaped(column_sep + row_sep)}{risky}]' + r"|\A\z" * (len(rows.columns) == 1))
+
+    def line(cells: Iterable[str]) -> str:
+        texts = (f"coalesce(string({cell}), '')" for cell in cells)
+        spelled = (f"""IF({t} RLIKE {needs_quotes}, '"' || replace({t}, '"', '""') || '"', {t})""" for t in texts)
+        return f"concat_ws({literal(column_sep)}, {', '.join(spelled)}) || {literal(row_sep)} AS line"
+
+    header = row_sep * skip_rows + rows.sparkSession.sql(f"SELECT {line(map(literal, rows.columns))}").first().line
+
+    def write(lines: Iterator[dict]) -> None:
+        file_system, root = locate(uri)
+        with whole_file(file_system, f"{root}/{name}_{TaskContext.get().partitionId()}.csv") as stream:
+            stream.writelines(codecs.iterencode(chain([header], map(itemgetter("line"), lines)), codepage, "replace"))
+
+    _in_tasks(rows.selectExpr(line(map(quoted, rows.columns))), write)
+
+
+def _landed_path(upload: dict) -> str:
+    def safe_name(part: str) -> str:
+        """Escape one part of a path, so that it is neither hidden, too long nor a way out."""
+        name = quote(part, safe="")
+        pieces = [name[at : at + _LONGEST_NAME] for at in range(0, len(name) or 1, _LONGEST_NAME)]
+        return "+/".join("!" + piece if piece[:1] in "._" else piece for piece in pieces)
+
+    codepage = re.sub(r"\W", "-", upload["codepage"], flags=re.ASCII) or "-"
+    separators = "".join(f"@x{upload[sep].encode().hex()}" for sep in ("column_sep", "row_sep"))
+    tag = f"@{upload['file_id']}@{codepage}{separators}@{upload['skip_rows']}"
+    return "/".join(map(safe_name, upload["file_path"].split("/"))) + tag
+
+
+def _in_tasks(rows: DataFrame, write: Callable[[Iterator[dict]], None]) -> None:
+    """Hand each task's rows to ``write``, one batch in memory at a time."""
+
+    def consume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        write(row for batch in batches for row in batch.to_pylist())
+        yield from ()
+
+    rows.mapInArrow(consume, "nothing INT").write.format("noop").mode("append").save()

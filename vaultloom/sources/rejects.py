@@ -10,49 +10,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from vaultloom.functions.sql import literal, quoted
 from vaultloom.functions.types import parse
 from vaultloom.model import Descriptor, Field
 from vaultloom.operators.staging import apply_rules, has_value
-from vaultloom.sources.csv_files import read_records
-from vaultloom.sources.csv_uniform import read_uniform
+from vaultloom.sources.csv_files import read_records, reread_records
+from vaultloom.sources.csv_uniform import read_uniform, suits_spark
 from vaultloom.sources.files import list_files
 
+# With its file's header and separator, a record can be read again when the file is long gone.
 REJECT_SCHEMA = StructType(
     [
         Field("file_id", "INTEGER").column,
-        *(Field(name).column for name in ("file_path", "reason", "field_name", "cell", "record")),
+        *(Field(name).column for name in ("file_path", "reason", "field_name", "cell", "record", "column_sep")),
+        StructField("header", ArrayType(StringType())),
     ]
 )
+_CONTENT = ("_record", "_column_sep", "_header")
 
 
 class RejectedRecordError(ValueError):
     """The source holds a faulty file or record, and the reject procedure is ``fail``."""
 
 
-def read_source(
-    spark: SparkSession, resources: str, descriptor: Descriptor, work: str | None = None
-) -> DataFrame:
+def read_source(spark: SparkSession, resources: str, descriptor: Descriptor) -> DataFrame:
     """Read the files that a descriptor selects, and :func:`screen` their records."""
-    names = [field.name for field in descriptor.fields]
-    if descriptor.extraction.uniform:
-        return screen(read_uniform(spark, resources, descriptor.extraction, names), descriptor)
-    return screen_files(list_files(spark, resources, descriptor.extraction), descriptor, work)
+    how = descriptor.extraction
+    if how.uniform and suits_spark(how.dialect):
+        return screen(read_uniform(spark, resources, how, *_columns(descriptor)), descriptor)
+    return screen_files(list_files(spark, resources, how), descriptor)
 
 
-def screen_files(files: DataFrame, descriptor: Descriptor, work: str | None = None) -> DataFrame:
+def screen_files(files: DataFrame, descriptor: Descriptor) -> DataFrame:
     """Read listed files, each in its own dialect, and :func:`screen` their records."""
-    names = [field.name for field in descriptor.fields]
-    return screen(read_records(files, names, work), descriptor)
+    return screen(read_records(files, *_columns(descriptor)), descriptor)
+
+
+def screen_again(rejects: DataFrame, descriptor: Descriptor, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`screen` what was :func:`rejected` under other rules."""
+    return screen(reread_records(rejects, *_columns(descriptor)), descriptor, keep)
 
 
-def screen(records: DataFrame, descriptor: Descriptor) -> DataFrame:
+def screen(records: DataFrame, descriptor: Descriptor, keep: Sequence[str] = ()) -> DataFrame:
     """Clean and type the declared fields, and note each row's first fault as ``_fault``.
 
-    A record's text is kept only if it has a fault, which makes the result cheap to cache.
+    A record's text and header are kept only if it has a fault, which makes the result cheap to
+    store. The columns ``keep`` pass through.
     """
     fields = descriptor.fields
     typed = {field.name: f"_typed_{position}" for position, field in enumerate(fields)}
@@ -80,7 +88,8 @@ def screen(records: DataFrame, descriptor: Descriptor) -> DataFrame:
             "_file_path",
             "_is_record",
             "_fault",
-            "IF(_fault IS NULL, NULL, _record) AS _record",
+            *(f"IF(_fault IS NULL, NULL, {name}) AS {name}" for name in _CONTENT),
+            *keep,
             *(f"{value} AS {quoted(name)}" for name, value in typed.items()),
         )
     )
@@ -89,13 +98,17 @@ def screen(records: DataFrame, descriptor: Descriptor) -> DataFrame:
 def accepted(screened: DataFrame) -> DataFrame:
     """The faultless records: ``_file_id`` and the typed fields."""
     faultless = screened.where("_is_record AND _fault IS NULL")
-    return faultless.drop("_file_path", "_is_record", "_fault", "_record")
+    return faultless.drop("_file_path", "_is_record", "_fault", *_CONTENT)
 
 
-def rejected(screened: DataFrame) -> DataFrame:
+def rejected(screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per rejected record, and one with a null ``record`` per refused file."""
     return screened.where("_fault IS NOT NULL").selectExpr(
-        "_file_id AS file_id", "_file_path AS file_path", "_fault.*", "_record AS record"
+        "_file_id AS file_id",
+        "_file_path AS file_path",
+        "_fault.*",
+        *(f"{name} AS {name[1:]}" for name in _CONTENT),
+        *keep,
     )
 
 
@@ -106,6 +119,12 @@ def rejects_to_keep(screened: DataFrame, procedure: str) -> DataFrame | None:
     return rejected(screened) if procedure == "quarantine" else None
 
 
+def _columns(descriptor: Descriptor) -> tuple[list[str], list[str]]:
+    """The names of all fields, and of those that a header may lack."""
+    fields = descriptor.fields
+    return [field.name for field in fields], [field.name for field in fields if field.optional_column]
+
+
 def _fault(reason: str, field_name: str = "NULL", cell: str = "NULL") -> str:
     parts = {"reason": literal(reason), "field_name": field_name, "cell": cell}
     return f"struct({', '.join(f'string({value}) AS {name}' for name, value in parts.items())})"

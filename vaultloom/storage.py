@@ -19,7 +19,7 @@ def join_path(folder: str, *parts: str) -> str:
 
 def absolute_uri(spark: SparkSession, location: str) -> str:
     """The full, percent-encoded URI of a location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString().rstrip("/")
 
 
@@ -28,21 +28,34 @@ def make_folder(spark: SparkSession, location: str) -> str:
 
     A catalog must be given that, as it would take a relative one to lie in its own folder.
     """
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether a folder exists and holds a name that a glob pattern matches."""
+    file_system, path = resolve(spark, folder)
+    matches = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return file_system.exists(path) and len(file_system.listStatus(path, matches)) > 0
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small UTF-8 file, such as a descriptor."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 file, such as a table schema."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     with closing(file_system.create(path)) as stream:
         stream.write(text.encode())
 
@@ -81,7 +94,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _resolve(spark, folder)
+        file_system, path = resolve(spark, folder)
         file_system.delete(path, True)
 
 
@@ -96,6 +109,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

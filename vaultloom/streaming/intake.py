@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vaultloom.execution import in_parallel
+from vaultloom.execution import cached, in_parallel
 from vaultloom.model import Descriptor
-from vaultloom.sources.files import list_files
+from vaultloom.sources.files import list_files, empty_files
 from vaultloom.sources.rejects import REJECT_SCHEMA, accepted, rejected, screen_files
 from vaultloom.storage import materialize, temporary_folder
 from vaultloom.streaming.runner import Progress
-from vaultloom.warehouse import NumberedTable, Warehouse
+from vaultloom.warehouse import BatchTable, Warehouse
 
 _LOG_SCHEMA = (
     "file_id BIGINT, file_path STRING, status STRING,"
@@ -30,9 +30,9 @@ class FileIntake:
     warehouse: Warehouse
     descriptor: Descriptor
 
-    def table(self, purpose: str) -> NumberedTable:
+    def table(self, purpose: str) -> BatchTable:
         """One of the three tables."""
-        return NumberedTable(self.warehouse, *self.descriptor.side_table(purpose))
+        return BatchTable(self.warehouse, *self.descriptor.side_table(purpose))
 
     def start(self, resources: str, progress: Progress) -> StreamingQuery:
         """Start taking in the files that the descriptor selects, as they land."""
@@ -40,13 +40,18 @@ class FileIntake:
         self.table("stage").create(StructType([REJECT_SCHEMA["file_id"], *fields]))
         self.table("quarantine").create(REJECT_SCHEMA)
         self.table("log").create(StructType.fromDDL(_LOG_SCHEMA))
-        files = list_files(self.warehouse.spark, resources, self.descriptor.extraction, watch=True)
-        return progress.for_each_batch(files, self.take_in)
+        how = self.descriptor.extraction
+
+        def take_batch(files: DataFrame, number: int) -> None:
+            with cached(empty_files(files, number, progress.checkpoint, resources, how)) as empty:
+                self.take_in(files if empty.isEmpty() else files.union(empty), number)
+
+        return progress.for_each_batch(list_files(self.warehouse.spark, resources, how, watch=True), take_batch)
 
     def take_in(self, files: DataFrame, number: int) -> None:
         """Take in one batch of listed files. The log comes last, so it names only finished ones."""
         with temporary_folder(self.warehouse.spark) as work:
-            screened = materialize(screen_files(files, self.descriptor, work), work)
+            screened = materialize(screen_files(files, self.descriptor), work)
             staged = accepted(screened).withColumnRenamed("_file_id", "file_id")
             outputs = {"stage": staged, "quarantine": rejected(screened)}
             in_parallel(

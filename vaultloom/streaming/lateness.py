@@ -19,7 +19,7 @@ from vaultloom.functions.sql import quoted
 from vaultloom.functions.times import utc_day
 from vaultloom.operators.skew import lookup_small
 from vaultloom.streaming.runner import Progress
-from vaultloom.warehouse import NumberedTable, Warehouse
+from vaultloom.warehouse import BatchTable, KeyedTable, Warehouse
 
 
 @dataclass(frozen=True)
@@ -36,20 +36,22 @@ class LateRowRouter:
     arrival_time: str
     delay: timedelta = timedelta(days=1)
 
-    def table(self, name: str) -> NumberedTable:
-        """One of the three outputs, or ``daily_peaks``, from which the watermarks follow."""
-        return NumberedTable(self.warehouse, self.namespace, name)
+    def table(self, name: str) -> BatchTable:
+        """One of the three outputs."""
+        return BatchTable(self.warehouse, self.namespace, name)
 
     def start(self, stream: DataFrame, progress: Progress) -> StreamingQuery:
         """Start routing a stream whose days arrive in order."""
         return progress.for_each_batch(stream, self.route)
 
     def route(self, batch: DataFrame, number: int) -> None:
-        """Route one batch. Routing it again replaces what it wrote."""
+        """Route one batch. Routing it again changes nothing."""
         time = quoted(self.event_time)
         dated = batch.selectExpr("*", f"{utc_day(quoted(self.arrival_time))} AS _day")
-        peaks = self.table("daily_peaks")
-        peaks.write(number, dated.groupBy("_day").agg(F.max(self.event_time).alias("peak")))
+        own = dated.groupBy("_day").agg(F.max(self.event_time).alias("peak"))
+        peaks = KeyedTable(self.warehouse, self.namespace, "daily_peaks", own.schema, "_day")
+        earlier = peaks.read().withColumnRenamed("peak", "earlier")
+        peaks.upsert(own.join(earlier, "_day", "left").withColumn("peak", F.greatest("peak", "earlier")))
         marked = lookup_small(dated, self._watermarks(peaks.read()), ["_day"]).drop("_day")
         routes = {
             "timely": f"{time} >= coalesce(watermark, {time})",

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vaultloom.functions.sql import quoted
 from vaultloom.model import Descriptor, Field, Run, Table
-from vaultloom.operators.history import periods
-from vaultloom.operators.skew import lookup_small
+from vaultloom.operators.history import periods, versions
+from vaultloom.operators.staging import SEQUENCE
 from vaultloom.operators.upserts import merge_latest
 from vaultloom.plans.load import LoadOptions, load
 from vaultloom.plans.setup import set_up
 from vaultloom.streaming.runner import Progress
-from vaultloom.warehouse import KeyedTable, TableStore, Warehouse
+from vaultloom.warehouse import IndexedWarehouse, KeyedTable, TableStore, Warehouse
 
 
 def start_vault_load(
@@ -31,6 +31,9 @@ def start_vault_load(
 
     The tables are the only state, so a key is recognised however long ago it came, and a
     repeated batch adds nothing. Without ``run``, each batch is stamped with the clock.
+
+    In a :class:`Warehouse`, a batch looks its keys up in indexes and does not read the vault. Only
+    a satellite into which late rows are placed is read itself.
     """
     if options.delete or options.blind or not options.writes_everything:
         raise ValueError("a stream can only load what is new into all tables")
@@ -38,6 +41,9 @@ def start_vault_load(
         raise ValueError("with one load time for all batches, no later change would be newer")
     plain = [table.layout for table in descriptor.tables if table.name not in options.steps]
     set_up(store, plain, extend=options.extend_tables)
+    if isinstance(store, Warehouse):
+        indexed = [table for table in descriptor.tables if not (table.is_satellite and options.place_late_rows)]
+        store = IndexedWarehouse(store, indexed)
 
     def load_batch(batch: DataFrame, _: int) -> None:
         load(store, descriptor, batch, run, options)
@@ -45,30 +51,46 @@ def start_vault_load(
     return progress.for_each_batch(stream, load_batch)
 
 
-def start_history(
-    rows: DataFrame, warehouse: Warehouse, satellite: Table, name: str, progress: Progress
-) -> StreamingQuery:
-    """Keep the end-dated history of a stream of satellite rows in the table ``name``.
+class History:
+    """The end-dated history of satellite rows that arrive late and in any order, in the table ``name``.
 
-    A late row can turn an old repeat into a change, so all rows are retained in
-    ``<name>_facts``. Each batch recomputes the periods of its own keys from those.
+    A late row can turn an old repeat into a change, so the table retains a row for every key and
+    time, and marks those that open a period. A batch reads the rows of its own keys, and writes
+    those that it adds or alters.
     """
-    key = satellite.key
-    namespace = satellite.namespace
-    bounds = Field("valid_from", "TIMESTAMP"), Field("valid_to", "TIMESTAMP")
-    schema = StructType([field.column for field in (Field(key), *bounds, *satellite.fields)])
-    history = KeyedTable.open(warehouse, namespace, name, schema, key)
-    facts = KeyedTable.open(warehouse, namespace, f"{name}_facts", rows.schema, key)
-
-    def correct(batch: DataFrame, _: int) -> None:
-        # A repeated batch is retained twice, which changes no period.
-        warehouse.append(facts.layout, batch)
-        keys = batch.select(key).distinct()
-        by_key = partial(lookup_small, other=keys, keys=[key], size=keys.count())
-        fresh = periods(by_key(facts.read_shards_of(batch), how="left_semi"), satellite)
-        history.merge(batch, lambda stored: by_key(stored, how="left_anti").unionByName(fresh))
-
-    return progress.for_each_batch(rows, correct)
+
+    def __init__(self, warehouse: Warehouse, satellite: Table, name: str) -> None:
+        self._satellite = satellite
+        fields = [Field(satellite.key), satellite.audit.load_time, satellite.audit.hash_diff, *satellite.fields]
+        self._facts = StructType([field.column for field in fields]).add(SEQUENCE, "long")
+        schema = StructType([*self._facts, *StructType.fromDDL("_opens BOOLEAN, _valid_to TIMESTAMP")])
+        self.table = KeyedTable(warehouse, satellite.namespace, name, schema, satellite.key, [satellite.load_time])
+
+    def start(self, rows: DataFrame, progress: Progress) -> StreamingQuery:
+        """Start to :meth:`correct` the history with every batch of a stream."""
+        return progress.for_each_batch(rows, lambda batch, _: self.correct(batch))
+
+    def correct(self, rows: DataFrame) -> None:
+        """Take in rows. Of those with one key and time, the highest in an integer sequence counts."""
+        key, time = self._satellite.key, self._satellite.load_time
+        sequence = f"bigint({SEQUENCE if SEQUENCE in rows.columns else 'NULL'}) AS {SEQUENCE}"
+        arrived = rows.selectExpr(*map(quoted, self._facts.names[:-1]), sequence)
+
+        def marked(stored: DataFrame) -> DataFrame:
+            facts = stored.select(self._facts.names).union(arrived)
+            opening = periods(facts, self._satellite).selectExpr(
+                quoted(key), f"valid_from AS {quoted(time)}", "TRUE AS _opens", "valid_to AS _valid_to"
+            )
+            return versions(facts, self._satellite).rows().join(opening, [key, time], "left")
+
+        self.table.merge(rows, marked)
+
+    def read(self) -> DataFrame:
+        """One row per period: key, ``valid_from``, an exclusive ``valid_to`` and the attributes."""
+        satellite = self._satellite
+        bounds = f"{quoted(satellite.load_time)} AS valid_from", "_valid_to AS valid_to"
+        opening = self.table.read().where("_opens")
+        return opening.selectExpr(quoted(satellite.key), *bounds, *map(quoted, satellite.attributes))
 
 
 def start_latest(

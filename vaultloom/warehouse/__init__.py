@@ -1,17 +1,32 @@
-"""Where tables are kept: Spark's catalog, an external warehouse, or plain DataFrames."""
+"""Where tables are kept: under a root folder, in an external warehouse, or as plain DataFrames."""
 
-from vaultloom.warehouse.base import MissingTableError, Snapshot, TableStore
+from vaultloom.warehouse.base import MissingTableError, Snapshot, TableStore, UnknownStateError
+from vaultloom.warehouse.batches import BatchTable
 from vaultloom.warehouse.catalog import Warehouse
-from vaultloom.warehouse.connector import ConnectorWarehouse
+from vaultloom.warehouse.connector import (
+    Connector,
+    ConnectorWarehouse,
+    DataSourceConnector,
+    FolderConnector,
+    TableId,
+)
+from vaultloom.warehouse.indexed import IndexedWarehouse
 from vaultloom.warehouse.keyed import KeyedTable
 from vaultloom.warehouse.numbered import NumberedTable
 
 __all__ = [
+    "BatchTable",
+    "Connector",
     "ConnectorWarehouse",
+    "DataSourceConnector",
+    "FolderConnector",
+    "IndexedWarehouse",
     "KeyedTable",
     "MissingTableError",
     "NumberedTable",
     "Snapshot",
+    "TableId",
     "TableStore",
+    "UnknownStateError",
     "Warehouse",
 ]

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from vaultloom.functions.sql import literal, quoted
@@ -18,6 +19,10 @@ class MissingTableError(LookupError):
     """A table was read or appended to before it was created."""
 
 
+class UnknownStateError(PermissionError):
+    """Nothing says which of a table's files are live, so none may be replaced or given up."""
+
+
 class TableStore(ABC):
     """A set of tables. A store that cannot make some change refuses it."""
 
@@ -39,6 +44,15 @@ class TableStore(ABC):
         """The table with the columns of ``layout``, in their order."""
         return self.scan(layout).selectExpr(*map(quoted, layout.columns))
 
+    def known(self, table: Table, keys: DataFrame, *, few: bool, history: bool = False) -> DataFrame:
+        """At least what a load must know about ``keys``: which are stored, and a satellite's latest states.
+
+        With ``history``, the states of all their versions. If the caller has counted the keys and found
+        them ``few``, the stored rows are filtered where they lie, and so never shuffled.
+        """
+        rows = self.read(table.layout)
+        return rows.join(F.broadcast(keys.select(table.key)), table.key, "left_semi") if few else rows
+
     def read_loaded_between(self, table: Table, since: datetime, until: datetime) -> DataFrame:
         """The rows loaded from ``since`` up to but excluding ``until``, reading only those days."""
         return self._read_loaded(table, {">=": since, "<=": until - timedelta(microseconds=1)})

@@ -1,15 +1,20 @@
-"""Partitioned external tables in the session's catalog.
+"""Partitioned external tables under one root folder, which the session's catalog points to.
 
-Rows are never changed in place. A rewrite goes to a new folder, and only when that is complete
-is the catalog pointed to it, so a job that stops midway loses nothing. Superseded files stay
-where they are for running readers; :meth:`Warehouse.retired_files` lists them for expiry.
-Each table is expected to have one writer at a time.
+Rows are never changed in place. A rewrite goes to a new folder, and counts only once the table's
+journal names that folder, so a job that stops midway loses nothing. The catalog follows the journal:
+a session that lacks a table, or knows an older state of it, registers it again. So a vault needs no
+metastore to outlive a process.
+
+Superseded files stay where they are for running readers; :meth:`Warehouse.retired_files` lists
+them for expiry. Each table is expected to have one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -17,11 +22,34 @@ from pyspark.sql.types import StructField, StructType
 from vaultloom.execution import default_setting
 from vaultloom.functions.sql import literal, one_of, quoted, require_columns
 from vaultloom.model import Layout, Partitioning
-from vaultloom.storage import join_path, make_folder, new_folder, unique_name
-from vaultloom.warehouse.base import TableStore
+from vaultloom.storage import has_match, join_path, make_folder, new_folder, unique_name
+from vaultloom.warehouse.base import TableStore, UnknownStateError
+from vaultloom.warehouse.journal import Journal
 
-_SUCCESSOR = "__next"
 _MIN_PARTITION_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_STAMP = "vaultloom.stamp"
+
+
+@dataclass(frozen=True)
+class _State:
+    """All that is needed to register a table. Folders are relative to the table's own.
+
+    Attributes:
+        columns, clauses: The parts of ``CREATE TABLE``.
+        partition: The name of the partition column, if any.
+        folder: Holds all partitions but those that were ``moved`` to the folder given with them.
+        stamp: Changes with any of the above. The catalog keeps it as a table property.
+    """
+
+    columns: list[str]
+    clauses: list[str]
+    partition: str | None
+    folder: str = field(default_factory=lambda: unique_name("data"))
+    moved: dict[str, str] = field(default_factory=dict)
+    stamp: str = field(default_factory=lambda: unique_name("state"))
+
+    def changed(self, **changes) -> _State:
+        return replace(self, **changes, stamp=unique_name("state"))
 
 
 @dataclass(frozen=True)
@@ -46,44 +74,48 @@ class Warehouse(TableStore):
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"), unique_name("scratch") + "_", **options)
 
-    def table_name(self, layout: Layout, suffix: str = "") -> str:
-        """The name by which SQL finds the table."""
-        return f"{quoted(self.prefix + layout.namespace)}.{quoted(layout.name + suffix)}"
+    def reopened(self) -> Warehouse:
+        """The same storage under names that the catalog has never seen, as a new process finds it."""
+        return replace(self, prefix=unique_name("reopened") + "_")
+
+    def table_name(self, layout: Layout) -> str:
+        """The name by which SQL finds the table, once any method here has been asked about it."""
+        return f"{quoted(self.prefix + layout.namespace)}.{quoted(layout.name)}"
+
+    def folder(self, namespace: str, name: str) -> str:
+        """The folder that holds all of a table."""
+        return join_path(self.root, namespace, name)
 
     def exists(self, layout: Layout) -> bool:
-        """Whether the table is there, finishing a swap that stopped in its last step."""
-        name = self.table_name(layout)
-        successor = self.table_name(layout, _SUCCESSOR)
-        if self.spark.catalog.tableExists(name):
-            return True
-        if not self.spark.catalog.tableExists(successor):
-            return False
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
-        return True
+        return self._entry(layout).refresh()
+
+    def edition(self, layout: Layout) -> int:
+        """A number that rises with every change to the table, also with one that did not finish."""
+        return self._entry(layout).journal.last()[0]
 
     def create(self, layout: Layout) -> bool:
         """Create the table and its namespace if they are missing; tell whether the table was."""
         if self.exists(layout):
             return False
-        namespace = quoted(self.prefix + layout.namespace)
-        if not self.spark.catalog.databaseExists(namespace):
-            folder = make_folder(self.spark, join_path(self.root, layout.namespace))
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {literal(folder)}")
-        self._define(self.table_name(layout), layout)
+        entry = self._entry(layout)
+        if not self.edition(layout) and has_match(self.spark, entry.folder, "data_*"):
+            raise UnknownStateError(f"{entry.folder} holds a table that has no journal")
+        entry.commit(self._new_state(layout))
         return True
 
     def drop(self, layout: Layout) -> None:
-        """Remove the table from the catalog. Its files are retired, not deleted."""
-        self._unregister(self.table_name(layout, _SUCCESSOR))
-        self._unregister(self.table_name(layout))
+        """Remove the table. Its files are retired, not deleted."""
+        if self.exists(layout):
+            self._state(layout)
+            self._entry(layout).commit(None)
 
     def add_columns(self, layout: Layout, columns: Sequence[StructField]) -> None:
-        added = ", ".join(map(_column_ddl, columns))
-        self.spark.sql(f"ALTER TABLE {self.table_name(layout)} ADD COLUMNS ({added})")
+        state = self._state(layout)
+        self._entry(layout).commit(state.changed(columns=[*state.columns, *map(_column_ddl, columns)]))
 
     def scan(self, layout: Layout) -> DataFrame:
         self._require(layout)
-        # Another application may have appended since the files were listed.
+        # Another tool may have appended since the files were listed.
         self.spark.catalog.refreshTable(self.table_name(layout))
         return self.spark.table(self.table_name(layout))
 
@@ -99,7 +131,7 @@ class Warehouse(TableStore):
     def partitions(self, layout: Layout) -> set[str]:
         """The values of the table's partitions, as text."""
         self._require(layout)
-        return self._partitions(self.table_name(layout))
+        return _partitions(self.spark, self.table_name(layout))
 
     def may_hold_rows(self, layout: Layout) -> bool:
         if not self.exists(layout):
@@ -107,11 +139,14 @@ class Warehouse(TableStore):
         partitioning = layout.partitioning
         name = self.table_name(layout)
         is_partitioned = partitioning and partitioning.column in self.spark.table(name).columns
-        return not is_partitioned or bool(self._partitions(name))
+        return not is_partitioned or bool(self.spark.sql(f"SHOW PARTITIONS {name}").take(1))
 
     def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
         self._require(layout)
+        entry = self._entry(layout)
+        entry.touch()
         self._insert(self.table_name(layout), layout, rows, arranged)
+        entry.touch()
         if rows.sparkSession is not self.spark:
             # A stream writes through a session of its own, which leaves this one's listing stale.
             self.spark.catalog.refreshTable(self.table_name(layout))
@@ -121,41 +156,30 @@ class Warehouse(TableStore):
         if self.create(layout):
             self.append(layout, rows)
             return
-        self._write_successor(layout, rows)
-        self._promote_successor(layout)
+        state = self._state(layout).changed(folder=unique_name("data"), moved={})
+        self._write_aside(layout, state, rows)
+        self._entry(layout).commit(state)
 
     def replace_partitions(
         self, layout: Layout, values: Collection, rows: DataFrame, *, arranged: bool = False
     ) -> None:
-        """Make ``rows`` the content of the partitions ``values``, and touch no other.
+        """Make ``rows`` the content of the partitions ``values`` in one step, and touch no other.
 
-        Each partition changes in one step, and one that gets no rows is emptied.
+        A partition that gets no rows is emptied.
         """
         if not values:
             return
-        stored = self.partitions(layout)
-        folder = self._write_successor(layout, rows, arranged)
-        successor = self.table_name(layout, _SUCCESSOR)
-        written = self._partitions(successor)
-        wanted = set(map(str, values))
+        state, stored, wanted = self._state(layout), self.partitions(layout), set(map(str, values))
+        aside = state.changed(folder=unique_name("data"), moved={})
+        written = self._write_aside(layout, aside, rows, arranged)
         if stray := written - wanted:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
-        if len(stored) > 1 and stored <= wanted:
-            self._promote_successor(layout)
+        if stored <= wanted:
+            self._entry(layout).commit(aside)
             return
-
-        self._unregister(successor)
-        alter = f"ALTER TABLE {self.table_name(layout)}"
-        column = layout.partitioning.column
-        spec = {value: f"PARTITION ({quoted(column)} = {literal(value)})" for value in wanted}
-        place = {value: f"{folder}/{column}={value}" for value in wanted}
-        if added := [f"{spec[v]} LOCATION {literal(place[v])}" for v in written - stored]:
-            self.spark.sql(f"{alter} ADD {' '.join(added)}")
-        for value in sorted(wanted & stored):
-            # An emptied partition gets an empty folder. If it were dropped, the next append
-            # would create it again in its old folder, on top of the retired files.
-            make_folder(self.spark, place[value])
-            self.spark.sql(f"{alter} {spec[value]} SET LOCATION {literal(place[value])}")
+        # An emptied partition gets an empty folder. If it were dropped, the next append would
+        # create it again in its old folder, on top of the retired files.
+        self._entry(layout).move(state, dict.fromkeys(written | wanted & stored, aside.folder))
 
     def save(
         self, namespace: str, name: str, rows: DataFrame, partitioning: Partitioning | None = None
@@ -166,79 +190,73 @@ class Warehouse(TableStore):
             self.append(layout, rows)
         else:
             # Unlike a rewrite, a new edition may have other columns.
-            successor = self.table_name(layout, _SUCCESSOR)
-            self._unregister(successor)
-            self._define(successor, layout)
-            self._insert(successor, layout, rows)
-            self._promote_successor(layout)
+            self._state(layout)
+            state = self._new_state(layout)
+            self._write_aside(layout, state, rows)
+            self._entry(layout).commit(state)
         return self.read(layout)
 
     def retired_files(self, layout: Layout) -> DataFrame:
-        """List ``path`` and ``bytes`` of the table's files that the catalog no longer points to.
+        """List ``path`` and ``bytes`` of the table's files that its journal no longer points to.
 
-        Ask while nothing writes to the table, since an unfinished rewrite looks the same.
+        A table without a journal is refused, since any of its files may be live. Ask while nothing
+        writes to the table, since an unfinished rewrite looks the same.
         """
-        files = (
-            self.spark.read.format("binaryFile")
-            .load(join_path(self.root, layout.namespace, layout.name), recursiveFileLookup=True)
-            .selectExpr("_metadata.file_path AS path", "length AS bytes")
-        )
-        if not self.exists(layout):
+        entry = self._entry(layout)
+        edition, state = entry.journal.last()
+        if not edition:
+            raise UnknownStateError(f"{entry.folder} has no journal that says which files are live")
+        files = files_under(self.spark, entry.folder)
+        if state is None:
             return files
-        live = self.scan(layout).selectExpr("_metadata.file_path AS path").distinct()
-        return files.join(live, "path", "left_anti")
-
-    def _new_location(self, layout: Layout) -> str:
-        folder = join_path(self.root, layout.namespace, layout.name, unique_name("data"))
-        return make_folder(self.spark, folder)
-
-    def _partitions(self, name: str) -> set[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        return {spec.partition("=")[2] for (spec,) in listed}
+        state = _State(**state)
+        # A path ends in the folder, the partition if there is one, and the file.
+        folder = f"split_part(path, '/', {-3 if state.partition else -2})"
+        moved = ", ".join(f"{literal(f'{state.partition}={v}')}, {literal(to)}" for v, to in state.moved.items())
+        live = f"coalesce(CAST(map({moved}) AS MAP<STRING, STRING>)[split_part(path, '/', -2)], {literal(state.folder)})"
+        return files.where(f"{folder} != {live}")
+
+    def _entry(self, layout: Layout) -> _CatalogEntry:
+        return _catalog_entry(self.spark, self.root, self.prefix, layout.namespace, layout.name)
+
+    def _state(self, layout: Layout) -> _State:
+        """The state of a table that is about to be rewritten or dropped."""
+        self._require(layout)
+        if (state := self._entry(layout).journal.last()[1]) is None:
+            raise UnknownStateError(f"{self.table_name(layout)} has no journal under {self.root}")
+        return _State(**state)
 
-    def _define(self, name: str, layout: Layout) -> None:
+    def _new_state(self, layout: Layout) -> _State:
         columns = [_column_ddl(column) for column in layout.schema]
-        clauses = [f"USING {self.file_format}", f"LOCATION {literal(self._new_location(layout))}"]
+        clauses = [f"USING {self.file_format}"]
         if partitioning := layout.partitioning:
             clauses.append(f"PARTITIONED BY ({quoted(partitioning.column)})")
             if partitioning.column not in layout.columns:
                 columns.append(f"{quoted(partitioning.column)} {partitioning.data_type}")
         if self.buckets and layout.key:
             clauses.append(f"CLUSTERED BY ({quoted(layout.key)}) INTO {self.buckets} BUCKETS")
-        self.spark.sql(f"CREATE TABLE {name} ({', '.join(columns)}) {' '.join(clauses)}")
-
-    def _require_external(self, name: str) -> None:
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise PermissionError(f"{name} is not external, so the catalog would erase its files")
-
-    def _unregister(self, name: str) -> None:
-        if self.spark.catalog.tableExists(name):
-            self._require_external(name)
+        return _State(columns, clauses, partitioning and partitioning.column)
+
+    def _write_aside(self, layout: Layout, state: _State, rows: DataFrame, arranged: bool = False) -> set[str]:
+        """Fill the folder of a state that does not hold yet, and return the partitions written."""
+        entry = self._entry(layout)
+        name = self.table_name(replace(layout, name=unique_name(layout.name)))
+        entry.define(name, state)
+        try:
+            self._insert(name, layout, rows, arranged)
+            return _partitions(self.spark, name) if state.partition else set()
+        finally:
             self.spark.sql(f"DROP TABLE {name}")
 
-    def _promote_successor(self, layout: Layout) -> None:
-        """A successor without its table is complete, so :meth:`exists` can finish this swap."""
-        self._unregister(self.table_name(layout))
-        self._require(layout)
-
-    def _write_successor(self, layout: Layout, rows: DataFrame, arranged: bool = False) -> str:
-        """Write ``rows`` to a new table of the same shape, and return its folder."""
-        successor = self.table_name(layout, _SUCCESSOR)
-        folder = self._new_location(layout)
-        self._require_external(self.table_name(layout))
-        self._unregister(successor)
-        self.spark.sql(
-            f"CREATE TABLE {successor} LIKE {self.table_name(layout)} LOCATION {literal(folder)}"
-        )
-        self._insert(successor, layout, rows, arranged)
-        return folder
-
     def _insert(self, name: str, layout: Layout, rows: DataFrame, arranged: bool = False) -> None:
         require_columns(rows, layout.columns)
         partitioning = layout.partitioning
         derived = {partitioning.column: partitioning.expression} if partitioning else {}
         columns = self.spark.table(name).columns
         rows = rows.selectExpr(*(f"{derived.get(c, quoted(c))} AS {quoted(c)}" for c in columns))
+        if rows.sparkSession is not self.spark:
+            # A stream's own session may remember a folder that has been superseded since.
+            rows.sparkSession.catalog.refreshTable(name)
         if self.buckets and layout.key:
             rows.repartition(self.buckets, layout.key).write.insertInto(name)
         elif arranged or not partitioning:
@@ -250,6 +268,104 @@ class Warehouse(TableStore):
                 rows.hint("rebalance", partitioning.column).write.insertInto(name)
 
 
+def files_under(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``bytes`` of the data files at any depth of a folder."""
+    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return found.selectExpr("_metadata.file_path AS path", "length AS bytes")
+
+
+class _CatalogEntry:
+    """Keeps one name in the catalog in step with one table's journal."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str, namespace: str, name: str) -> None:
+        self.folder = join_path(root, namespace, name)
+        self.journal = Journal(spark, join_path(self.folder, "_journal"))
+        self._spark = spark
+        self._namespace, self._namespace_folder = quoted(prefix + namespace), join_path(root, namespace)
+        self._name = f"{self._namespace}.{quoted(name)}"
+        self._registered = 0
+        self._lock = RLock()
+
+    def refresh(self) -> bool:
+        """Bring the catalog up to date, and tell whether the table exists."""
+        with self._lock:
+            edition, state = self.journal.last()
+            is_known = self._spark.catalog.tableExists(self._name)
+            if not edition:
+                return is_known
+            if edition != self._registered or is_known != bool(state):
+                if not (is_known and state and self._is_current_in_metastore(state["stamp"])):
+                    self._register(state and _State(**state), is_known)
+                self._registered = edition
+            return bool(state)
+
+    def commit(self, state: _State | None) -> None:
+        """Make a new state hold. None drops the table."""
+        with self._lock:
+            self.journal.add(state and asdict(state))
+            self.refresh()
+
+    def move(self, state: _State, moved: dict[str, str]) -> None:
+        """Like :meth:`commit` of the present ``state`` with more partitions moved, at the cost of just those."""
+        with self._lock:
+            state = state.changed(moved=state.moved | moved)
+            edition = self.journal.add(asdict(state))
+            self._relocate(state, moved)
+            self._registered = edition
+
+    def touch(self) -> None:
+        """Note that rows are being added, by a writer who keeps its own catalog informed."""
+        with self._lock:
+            if state := self.journal.last()[1]:
+                self._registered = self.journal.add(state)
+
+    def define(self, name: str, state: _State) -> None:
+        """Create a catalog table on the state's main folder."""
+        location = literal(make_folder(self._spark, join_path(self.folder, state.folder)))
+        self._spark.sql(
+            f"CREATE TABLE {name} ({', '.join(state.columns)}) {' '.join(state.clauses)} LOCATION {location}"
+        )
+
+    def _is_current_in_metastore(self, stamp: str) -> bool:
+        """Only a metastore learns of the partitions that other processes append."""
+        if self._spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            return False
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect()).get(_STAMP) == stamp
+
+    def _register(self, state: _State | None, is_known: bool) -> None:
+        sql = self._spark.sql
+        if is_known:
+            if self._spark.catalog.getTable(self._name).tableType != "EXTERNAL":
+                raise PermissionError(f"{self._name} is not external, so the catalog would erase its files")
+            sql(f"DROP TABLE {self._name}")
+        if state is None:
+            return
+        if not self._spark.catalog.databaseExists(self._namespace):
+            location = literal(make_folder(self._spark, self._namespace_folder))
+            sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} LOCATION {location}")
+        self.define(self._name, state)
+        if state.partition and has_match(self._spark, join_path(self.folder, state.folder), "*=*"):
+            sql(f"ALTER TABLE {self._name} RECOVER PARTITIONS")
+        self._relocate(state, state.moved)
+
+    def _relocate(self, state: _State, values: Collection[str]) -> None:
+        """Point some moved partitions to their folders, which completes the registration of ``state``."""
+        known = _partitions(self._spark, self._name) if values else set()
+        for value in values:
+            folder = join_path(self.folder, state.moved[value], f"{state.partition}={value}")
+            partition = f"PARTITION ({quoted(state.partition)} = {literal(value)})"
+            change = f"{partition} SET" if value in known else f"ADD {partition}"
+            self._spark.sql(f"ALTER TABLE {self._name} {change} LOCATION {literal(make_folder(self._spark, folder))}")
+        self._spark.sql(f"ALTER TABLE {self._name} SET TBLPROPERTIES ('{_STAMP}' = {literal(state.stamp)})")
+
+
+_catalog_entry = lru_cache(maxsize=4096)(_CatalogEntry)
+
+
+def _partitions(spark: SparkSession, name: str) -> set[str]:
+    return {spec.partition("=")[2] for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+
 def _column_ddl(column: StructField) -> str:
     ddl = f"{quoted(column.name)} {column.dataType.simpleString()}"
     comment = column.metadata.get("comment")

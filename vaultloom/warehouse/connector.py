@@ -1,82 +1,226 @@
-"""An external warehouse that is reached through a Spark data source."""
+"""An external warehouse, reached only through a connector that the caller supplies."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from importlib import import_module
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vaultloom.functions.sql import quoted, require_columns
-from vaultloom.model import AuditColumns, Destination, Layout
+from vaultloom.model import Descriptor, DescriptorError, Destination, Layout, Partitioning
 from vaultloom.model.fields import check_choice
-from vaultloom.warehouse.base import TableStore
+from vaultloom.storage import exists, join_path, make_folder, unique_name
+from vaultloom.warehouse.base import MissingTableError, TableStore
+from vaultloom.warehouse.journal import Journal
 
 # How data sources say that a table is not there. Any other failure is passed on.
-_NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "Not found: Table", "{name} not found")
+_NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "Not found: Table", "Not found: Dataset", "{name} not found")
+
+
+class TableId(NamedTuple):
+    """The address of an external table. Without a project, the connector's default applies."""
+
+    project: str | None
+    dataset: str
+    table: str = ""
+
+    def __str__(self) -> str:
+        return ".".join(filter(None, self))
+
+
+class Connector(ABC):
+    """What an external warehouse must offer. ``day_column`` is the timestamp that partitions a table, if any."""
+
+    @abstractmethod
+    def create_dataset(self, dataset: TableId) -> None:
+        """Create the dataset unless it is there."""
+
+    @abstractmethod
+    def exists(self, table: TableId) -> bool:
+        """Whether the table is there."""
+
+    @abstractmethod
+    def create_table(self, table: TableId, schema: StructType, day_column: str | None) -> None:
+        """Create an empty table in an existing dataset."""
+
+    @abstractmethod
+    def drop_table(self, table: TableId) -> None:
+        """Drop an existing table."""
+
+    @abstractmethod
+    def read(self, table: TableId) -> DataFrame:
+        """All rows of an existing table."""
+
+    @abstractmethod
+    def append(self, table: TableId, rows: DataFrame, day_column: str | None) -> None:
+        """Add rows, which have all its columns, to an existing table."""
 
 
 @dataclass(frozen=True)
 class ConnectorWarehouse(TableStore):
-    """Tables behind the data source ``source``, addressed by the ``options`` of each layout.
+    """The tables of one ``project`` behind a connector, with a dataset for each namespace.
 
-    A data source can read and append. Dropping and altering tables is left to the warehouse's
-    own tools.
+    Tables that have the column ``load_time`` are partitioned by its day.
     """
 
     spark: SparkSession
-    source: str
-    options: Callable[[Layout], Mapping[str, str]]
+    connector: Connector
+    project: str | None = None
+    load_time: str = "ldts"
 
     @classmethod
-    def for_destination(
-        cls, spark: SparkSession, destination: Destination, audit: AuditColumns
+    def for_descriptor(
+        cls, spark: SparkSession, descriptor: Descriptor, connector: Connector | None = None
     ) -> ConnectorWarehouse:
-        """The BigQuery project that a descriptor names, with one dataset per namespace.
+        """The project that a descriptor names, behind ``connector`` or else the one that it names."""
+        destination = descriptor.destination
+        if not (connector or destination):
+            raise DescriptorError("the descriptor names no destination")
+        connector = connector or DataSourceConnector.for_destination(spark, destination)
+        return cls(spark, connector, destination and destination.project, descriptor.audit.load_time.name)
+
+    def exists(self, layout: Layout) -> bool:
+        return self.connector.exists(self._id(layout))
+
+    def scan(self, layout: Layout) -> DataFrame:
+        self._require(layout)
+        return self.connector.read(self._id(layout))
+
+    def create(self, layout: Layout) -> bool:
+        if self.exists(layout):
+            return False
+        self.connector.create_dataset(TableId(self.project, layout.namespace))
+        self.connector.create_table(self._id(layout), layout.schema, self._day_column(layout))
+        return True
+
+    def drop(self, layout: Layout) -> None:
+        if self.exists(layout):
+            self.connector.drop_table(self._id(layout))
+
+    def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
+        self._require(layout)
+        require_columns(rows, layout.columns)
+        self.connector.append(self._id(layout), rows.selectExpr(*map(quoted, layout.columns)), self._day_column(layout))
 
-        The datasets must exist, and the spark-bigquery connector must be on the class path.
-        """
+    def _id(self, layout: Layout) -> TableId:
+        return TableId(self.project, layout.namespace, layout.name)
+
+    def _day_column(self, layout: Layout) -> str | None:
+        return self.load_time if self.load_time in layout.columns else None
+
+
+@dataclass(frozen=True)
+class DataSourceConnector(Connector):
+    """Reads and appends through the Spark data source ``source``.
+
+    Attributes:
+        options: The data source's options for a table and its day column.
+        execute: Runs a statement in the warehouse, which a data source cannot. Without it, datasets
+            must exist and tables cannot be dropped.
+    """
+
+    spark: SparkSession
+    source: str
+    options: Callable[[TableId, str | None], Mapping[str, str]]
+    execute: Callable[[str], object] | None = None
+
+    @classmethod
+    def for_destination(cls, spark: SparkSession, destination: Destination) -> DataSourceConnector:
+        """BigQuery, which needs the spark-bigquery connector and the google-cloud-bigquery package."""
         check_choice("destination database", destination.database, ["bigquery"])
 
-        def options(layout: Layout) -> dict[str, str]:
-            parts = destination.project, layout.namespace, layout.name
-            chosen = {"table": ".".join(filter(None, parts))}
+        def options(table: TableId, day_column: str | None) -> dict[str, str]:
+            chosen = {"table": str(table)}
             if destination.staging_folder:
                 chosen["temporaryGcsBucket"] = urlparse(destination.staging_folder).netloc
-            if audit.load_time.name in layout.columns:
-                chosen |= {"partitionField": audit.load_time.name, "partitionType": "DAY"}
+            if day_column:
+                chosen |= {"partitionField": day_column, "partitionType": "DAY"}
             return chosen
 
-        return cls(spark, destination.database, options)
+        def execute(statement: str) -> None:
+            import_module("google.cloud.bigquery").Client(destination.project).query(statement).result()
 
-    def exists(self, layout: Layout) -> bool:
+        return cls(spark, destination.database, options, execute)
+
+    def create_dataset(self, dataset: TableId) -> None:
+        if self.execute:
+            self.execute(f"CREATE SCHEMA IF NOT EXISTS {quoted(str(dataset))}")
+
+    def exists(self, table: TableId) -> bool:
         try:
-            return bool(self._load(layout).columns)
+            return bool(self.read(table).columns)
         except (AnalysisException, Py4JJavaError) as failure:
-            if any(sign.format(name=layout.name) in str(failure) for sign in _NOT_FOUND):
+            if any(sign.format(name=table.table) in str(failure) for sign in _NOT_FOUND):
                 return False
             raise
 
-    def scan(self, layout: Layout) -> DataFrame:
-        self._require(layout)
-        return self._load(layout)
+    def create_table(self, table: TableId, schema: StructType, day_column: str | None) -> None:
+        self.append(table, self.spark.createDataFrame([], schema), day_column)
 
-    def create(self, layout: Layout) -> bool:
-        if self.exists(layout):
-            return False
-        self._write(layout, self.spark.createDataFrame([], layout.schema))
-        return True
+    def drop_table(self, table: TableId) -> None:
+        if not self.execute:
+            raise PermissionError(f"this connector cannot run statements, and so cannot drop {table}")
+        self.execute(f"DROP TABLE IF EXISTS {quoted(str(table))}")
 
-    def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
-        self._require(layout)
-        require_columns(rows, layout.columns)
-        self._write(layout, rows.selectExpr(*map(quoted, layout.columns)))
+    def read(self, table: TableId) -> DataFrame:
+        return self.spark.read.format(self.source).options(**self.options(table, None)).load()
+
+    def append(self, table: TableId, rows: DataFrame, day_column: str | None) -> None:
+        rows.write.format(self.source).options(**self.options(table, day_column)).mode("append").save()
 
-    def _load(self, layout: Layout) -> DataFrame:
-        return self.spark.read.format(self.source).options(**self.options(layout)).load()
 
-    def _write(self, layout: Layout, rows: DataFrame) -> None:
-        rows.write.format(self.source).options(**self.options(layout)).mode("append").save()
+@dataclass(frozen=True)
+class FolderConnector(Connector):
+    """A warehouse of files in ``root/project/dataset/table``, which uses no catalog.
+
+    Dropping a table ends it in its journal and leaves its files for expiry.
+    """
+
+    spark: SparkSession
+    root: str
+    file_format: str = "parquet"
+
+    def create_dataset(self, dataset: TableId) -> None:
+        make_folder(self.spark, self._folder(dataset))
+
+    def exists(self, table: TableId) -> bool:
+        return self._journal(table).last()[1] is not None
+
+    def create_table(self, table: TableId, schema: StructType, day_column: str | None) -> None:
+        if not exists(self.spark, self._folder(table._replace(table=""))):
+            raise MissingTableError(f"there is no dataset for {table}")
+        folder = unique_name("data")
+        make_folder(self.spark, self._folder(table, folder))
+        self._journal(table).add({"schema": schema.jsonValue(), "folder": folder})
+
+    def drop_table(self, table: TableId) -> None:
+        self._journal(table).add(None)
+
+    def read(self, table: TableId) -> DataFrame:
+        _, state = self._journal(table).last()
+        return self.spark.read.load(
+            self._folder(table, state["folder"]), self.file_format, StructType.fromJson(state["schema"])
+        )
+
+    def append(self, table: TableId, rows: DataFrame, day_column: str | None) -> None:
+        writer = rows.write
+        if day_column:
+            day = Partitioning.by_day(day_column)
+            dated = rows.withColumn(day.column, F.expr(day.expression)).hint("rebalance", day.column)
+            writer = dated.write.partitionBy(day.column)
+        writer.save(self._folder(table, self._journal(table).last()[1]["folder"]), self.file_format, "append")
+
+    def _folder(self, table: TableId, *parts: str) -> str:
+        return join_path(self.root, *filter(None, table), *parts)
+
+    def _journal(self, table: TableId) -> Journal:
+        return Journal(self.spark, self._folder(table, "_journal"))

@@ -1,64 +1,149 @@
-"""Tables whose rows are inserted and updated by key."""
+"""Tables whose rows are inserted and updated by key, at the cost of the change and not of the table.
+
+A merge appends the rows that it changes as a new *run*, and a reader takes each row from the
+newest run that has it. Runs are cut by a hash of the key into shards of bounded size, so finding
+some keys opens only their shards. A run is compacted with all later ones once those have outgrown it
+threefold. That keeps the number of runs, and how often a row is written again, logarithmic.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from vaultloom.execution import cached
+from vaultloom.functions.sql import one_of
+from vaultloom.operators.ranking import first_per_key
+from vaultloom.operators.skew import lookup_small
+from vaultloom.storage import exists, join_path, unique_name
+from vaultloom.warehouse.base import UnknownStateError
+from vaultloom.warehouse.catalog import Warehouse, files_under
+from vaultloom.warehouse.journal import Journal
 
-from vaultloom.model import Layout, Partitioning
-from vaultloom.warehouse.catalog import Warehouse
+SHARD_ROWS = 250_000
+_OUTGROWN = 3
 
-# Every touched shard costs a catalog update. A large one is still written by many tasks.
-_MOST_SHARDS = 256
+
+class _Run(NamedTuple):
+    folder: str
+    rows: int
+    shards: int
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table that is cut into shards by key, so that a merge rewrites only those it touches."""
+    """A table with one row per ``key``, or per key and the columns ``within``. It is empty at first.
 
-    warehouse: Warehouse
-    layout: Layout
-    key: str
+    Every change takes effect in one step, by an entry in the table's journal.
+    """
 
-    @classmethod
-    def open(
-        cls,
+    def __init__(
+        self,
         warehouse: Warehouse,
         namespace: str,
         name: str,
         schema: StructType,
         key: str,
-        shards: int | None = None,
-    ) -> KeyedTable:
-        """Open the table, creating it if it is missing.
+        within: Sequence[str] = (),
+        shard_rows: int = SHARD_ROWS,
+    ) -> None:
+        self.key = key
+        self._spark, self._folder = warehouse.spark, warehouse.folder(namespace, name)
+        self._journal = Journal(self._spark, join_path(self._folder, "_runs"))
+        self._columns, self._identity = schema.names, [key, *within]
+        self._schema = StructType([*schema, StructField("_run", LongType())])
+        self._shard_rows = shard_rows
 
-        A new table gets ``shards`` shards, by default one per core up to 256. An existing one
-        keeps its number, since its keys could not be found under any other.
-        """
-        if warehouse.exists(Layout(namespace, name, schema)):
-            shards = int(warehouse.table(namespace, name).columns[-1].rpartition("_")[2])
-        shards = shards or min(warehouse.spark.sparkContext.defaultParallelism, _MOST_SHARDS)
-        layout = Layout(namespace, name, schema, Partitioning.by_key_shard(key, shards))
-        warehouse.create(layout)
-        return cls(warehouse, layout, key)
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self._runs()
+
+    @property
+    def note(self) -> int | None:
+        """What the last change noted with its rows, such as how far a source had got."""
+        return (self._journal.last()[1] or {}).get("note")
 
     def read(self) -> DataFrame:
         """The whole table."""
-        return self.warehouse.read(self.layout)
+        runs = self._runs()
+        return self._newest(self._scan(runs), runs)
 
-    def read_shards_of(self, keys: DataFrame) -> DataFrame:
-        """The shards that hold the keys in ``keys``."""
-        return self.warehouse.read_partitions(self.layout, self.layout.partitioning.values_of(keys))
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows of the keys in ``keys``, from only their shards."""
+        runs = self._runs()
+        if not runs:
+            return self.read()
+        keys = keys.select(self.key).distinct()
+        counts = dict(keys.groupBy(self._shard(max(run.shards for run in runs))).count().collect())
+        found = lookup_small(self._scan(runs, counts), keys, [self.key], "left_semi", sum(counts.values()))
+        return self._newest(found, runs)
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the shards of the keys in ``keys``.
+        """Write the rows that ``combine`` makes or alters, given the stored rows of the keys in ``keys``.
 
-        ``combine`` gets all stored rows of those shards and returns the rows that replace them.
-        It must be idempotent, since a merge that stopped between two shards is simply repeated.
+        Keys are never null. A row that ``combine`` leaves out stays as it is.
         """
-        touched = self.layout.partitioning.values_of(keys)
-        stored = self.warehouse.read_partitions(self.layout, touched)
-        self.warehouse.replace_partitions(self.layout, touched, combine(stored))
+        if self.is_empty:
+            self.upsert(combine(self.read()))
+            return
+        with cached(self.rows_of(keys)) as stored:
+            self.upsert(combine(stored).select(self._columns).subtract(stored))
+
+    def upsert(self, rows: DataFrame, note: int | None = None) -> None:
+        """Insert or overwrite rows, which must be distinct in their keys, without reading any."""
+        runs = [*self._runs(), *self._write_counted(rows)]
+        sizes = [run.rows for run in runs]
+        due = next((n for n, size in enumerate(sizes) if _OUTGROWN * size <= sum(sizes[n + 1 :])), None)
+        if due is not None:
+            compacted = self._write(self._newest(self._scan(runs[due:]), runs), sum(sizes[due:]))
+            runs[due:] = [compacted._replace(rows=self._scan([compacted]).count())]
+        self._journal.add({"runs": runs, "note": note})
+
+    def reset(self, rows: DataFrame, note: int | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._journal.add({"runs": self._write_counted(rows), "note": note})
+
+    def retired_files(self) -> DataFrame:
+        """List ``path`` and ``bytes`` of the files that no run needs any more. Ask while nothing writes."""
+        if not self._journal.last()[0]:
+            raise UnknownStateError(f"{self._folder} has no journal that says which files are live")
+        is_live = one_of("split_part(path, '/', -3)", (run.folder for run in self._runs()))
+        return files_under(self._spark, self._folder).where(f"NOT ({is_live})")
+
+    def _runs(self) -> list[_Run]:
+        return [_Run(*run) for run in (self._journal.last()[1] or {}).get("runs", ())]
+
+    def _shard(self, shards: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast(self._schema[self.key].dataType)), F.lit(shards))
+
+    def _scan(self, runs: Sequence[_Run], shards: Collection[int] | None = None) -> DataFrame:
+        """Numbers of shards are powers of two, so a shard of the largest run lies within one of any other."""
+        paths = []
+        for run in runs:
+            folder = join_path(self._folder, run.folder)
+            wanted = range(run.shards) if shards is None else {shard % run.shards for shard in shards}
+            if len(wanted) == run.shards:
+                paths.append(folder)
+            else:
+                paths += (path for n in wanted if exists(self._spark, path := f"{folder}/_shard={n}"))
+        if not paths:
+            return self._spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self._schema))
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _newest(self, rows: DataFrame, runs: Sequence[_Run]) -> DataFrame:
+        return (first_per_key(rows, self._identity, greatest=["_run"]) if len(runs) > 1 else rows).drop("_run")
+
+    def _write_counted(self, rows: DataFrame) -> list[_Run]:
+        with cached(rows.select(self._columns)) as rows:
+            return [self._write(rows, count)] if (count := rows.count()) else []
+
+    def _write(self, rows: DataFrame, count: int) -> _Run:
+        run = _Run(unique_name("run"), count, 1 << ((count - 1) // self._shard_rows).bit_length())
+        added = {"_run": F.lit(self._journal.last()[0]).cast("long"), "_shard": self._shard(run.shards)}
+        arranged = rows.withColumns(added).hint("rebalance", "_shard").sortWithinPartitions("_shard", *self._identity)
+        arranged.write.parquet(join_path(self._folder, run.folder), partitionBy="_shard")
+        return run

@@ -1,4 +1,4 @@
-"""Tables that grow by one numbered part per run or micro-batch."""
+"""Tables that grow by one numbered part per run. Streams use a ``BatchTable`` instead."""
 
 from __future__ import annotations
 
