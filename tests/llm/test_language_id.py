@@ -1,5 +1,3 @@
-import math
-
 import numpy as np
 import pytest
 import regex
@@ -18,11 +16,12 @@ def model(spark):
 def test_words_come_first_and_then_the_longest_known_grams(model):
     assert model.languages == ["de", "en"]
     (hat,) = model.evidence("hat")
-    assert model.log_frequencies[hat] == pytest.approx([math.log(1 / 6), math.log(1 / 4)])
+    frequencies = np.exp(model.gains[model.offsets[hat] : model.offsets[hat + 1]]) / 12
+    assert frequencies == pytest.approx([1 / 6, 1 / 4])
     assert model.evidence("hunde") == [model.rows[4][gram] for gram in (" hun", "hund")]
     assert model.evidence("mat") == [model.rows[3]["at "]]
     assert model.evidence("süs") == [model.rows[1]["ü"]]
-    assert model.evidence("日本") == [0]
+    assert model.evidence("日本") == []
 
 
 def test_scores_are_shares_of_the_likelihood(spark, model):
@@ -37,7 +36,7 @@ def test_scores_are_shares_of_the_likelihood(spark, model):
 def test_odd_rows_with_a_model_of_bounded_size(spark):
     other = vocabulary(3000, letters="jkqvwxyzäö")
     rows = [(*row, "aa") for row in odd_rows()] + [(200, prose(20_000, 1, other), "bb")]
-    small = train_language_model(documents(spark, rows), model_bytes=300_000)
+    small = train_language_model(documents(spark, rows), max_entries=5_500)
     assert 0 < len(small.rows[0]) < 1100
     found = identify_languages(documents(spark, rows), small).collect()
     assert bag(row[:1] for row in found if row.lang_pred == "und") == bag(

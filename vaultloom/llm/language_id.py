@@ -16,14 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.llm.arrays import offsets_of, row_sums, slices, structs
+from vaultloom.llm.arrays import offsets_of, ranges, row_numbers, row_sums, runs, slices, structs
 from vaultloom.llm.frames import BATCH_BYTES, count_floors, describe, store, text_function, texts_of
 from vaultloom.llm.words import Words, byte_classes
 from vaultloom.storage import temporary_folder
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-MODEL_BYTES = 64 << 20
+MODEL_ENTRIES = 1 << 20
 MIN_SCORE = 0.5
 
 # Longer words are known only by their n-grams, which bounds the size of a model's entry.
@@ -40,12 +40,16 @@ class LanguageModel:
     Attributes:
         languages: The learned languages, in order.
         rows: For words (at index 0) and for n-grams of each length, the row of each known one.
-        log_frequencies: A column per language. Row 0 is all zeros, for a word of which nothing is known.
+        offsets: Where the entries of each row begin. Rows count from 1.
+        columns: The language of each entry.
+        gains: By how much each entry's log frequency exceeds that of a language without an entry.
     """
 
     languages: list[str]
     rows: list[dict[str, int]]
-    log_frequencies: np.ndarray
+    offsets: np.ndarray
+    columns: np.ndarray
+    gains: np.ndarray
 
     def evidence(self, word: str) -> list[int]:
         """The row of a known word, or else those of its longest known n-grams."""
@@ -56,7 +60,7 @@ class LanguageModel:
             known = self.rows[length].get
             if found := [row for n in range(len(padded) - length + 1) if (row := known(padded[n : n + length]))]:
                 return found
-        return [0]
+        return []
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """``lang_pred`` and ``score`` for a batch of texts."""
@@ -66,9 +70,12 @@ class LanguageModel:
         different, which = words.distinct()
         evidence = [self.evidence(word.decode()) for word in different]
         amounts = np.fromiter(map(len, evidence), np.int64)
-        found = self.log_frequencies[np.fromiter(chain.from_iterable(evidence), np.int64)]
-        of_words = row_sums(found, offsets_of(amounts)) / amounts[:, None]
-        sums = row_sums(of_words[which], words.offsets)
+        found = np.fromiter(chain.from_iterable(evidence), np.int64)
+        sizes = self.offsets[found + 1] - self.offsets[found]
+        entries, owners = ranges(self.offsets[found], sizes), np.repeat(row_numbers(amounts), sizes)
+        of_words = np.zeros((len(self.languages), len(different)))
+        np.add.at(of_words.ravel(), self.columns[entries] * len(different) + owners, self.gains[entries] / amounts[owners])
+        sums = np.stack([row_sums(gains[which], words.offsets) for gains in of_words], axis=1)
         chances = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         return structs(
@@ -78,12 +85,12 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, longest_gram: int = LONGEST_GRAM, model_bytes: int = MODEL_BYTES
+    docs: DataFrame, longest_gram: int = LONGEST_GRAM, max_entries: int = MODEL_ENTRIES
 ) -> LanguageModel:
     """Count the lower-cased words of all texts that have a ``lang``, and the n-grams of those words.
 
-    The model is broadcast, so ``model_bytes`` bounds its texts and numbers: each language keeps its most
-    frequent words and n-grams, and a rarer word is scored like an unseen one. What a language lacks
+    The model is broadcast, so it has at most ``max_entries``: each language keeps an equal share of
+    its most frequent words and n-grams, and a rarer word is scored like an unseen one. What a language lacks
     gets half the frequency of the rarest entry of that kind. Repeated rows each count.
     """
     labelled = texts_of(docs.where(F.col("lang").isNotNull()), "string(lang) AS lang").drop("doc_id")
@@ -93,8 +100,8 @@ def train_language_model(
         counts = words.unionByName(store(_summed(_grams(words, longest_gram)), folder))
         totals = counts.groupBy("lang", "kind").agg(F.sum("count").alias("total"))
         language_count = words.select("lang").distinct().count()
-        entry_bytes = _LONGEST_WORD_BYTES + 4 * language_count
-        entries = model_bytes // (entry_bytes * max(language_count, 1) * (longest_gram + 1))
+        if not (entries := max_entries // (max(language_count, 1) * (longest_gram + 1))):
+            raise ValueError(f"{max_entries} entries are too few for {language_count} languages")
         short = counts.where(F.octet_length("feature") <= _LONGEST_WORD_BYTES)
         # There are fewer of these rows than the model has entries.
         floors = count_floors(short, ["lang", "kind"], "1", entries).join(totals, ["lang", "kind"])
@@ -160,14 +167,13 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 def _model(entries: pa.Table, longest_gram: int) -> LanguageModel:
     languages = sorted(entries["lang"].unique().to_pylist())
-    rows, tables = [], [np.zeros((1, len(languages)), np.float32)]
-    for kind in range(longest_gram + 1):
-        own = entries.filter(pc.equal(entries["kind"], kind))
-        features, values = own["feature"].combine_chunks().dictionary_encode(), own["value"].to_numpy()
-        table = np.full((len(features.dictionary), len(languages)), values.min(initial=0) - np.log(2), np.float32)
-        columns = pc.index_in(own["lang"], pa.array(languages, pa.string()))
-        table[features.indices.to_numpy(), columns.to_numpy()] = values
-        first = sum(map(len, tables))
-        rows.append({feature: row for row, feature in enumerate(features.dictionary.to_pylist(), first)})
-        tables.append(table)
-    return LanguageModel(languages, rows, np.concatenate(tables))
+    entries = entries.sort_by([(name, "ascending") for name in ("kind", "feature", "lang")])
+    kinds, features, gains = (entries[name].to_numpy().copy() for name in ("kind", "feature", "value"))
+    starts, sizes = runs(kinds, features)
+    rows: list[dict[str, int]] = [{} for _ in range(longest_gram + 1)]
+    for row, (kind, feature) in enumerate(zip(kinds[starts].tolist(), features[starts]), 1):
+        rows[kind][feature] = row
+    for kind in np.unique(kinds):
+        gains[kinds == kind] -= gains[kinds == kind].min() - np.log(2)
+    columns = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
+    return LanguageModel(languages, rows, offsets_of([0, *sizes]), columns, gains)
