@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, pairwise
 
 import numpy as np
@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 
 from vaultloom.llm.frames import store
 from vaultloom.operators.skew import lookup_small
+from vaultloom.storage import temporary_folder
 
 START = ""
 PART_TURNS = 1000
 
 _PARTS_AT_ONCE = 256
+_WHOLE = ("0 AS entry", "int(NULL) AS exit")
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _RENDERED = pa.schema(
     {
@@ -98,13 +100,16 @@ def format_conversations(
         "lower(trim(role)) AS role",
         "coalesce(string(text), '') AS text",
     )
-    long = rows.groupBy("conversation").count().where(F.col("count") > part_turns).select("conversation")
-    long_count = long.count()
-    short = lookup_small(rows, long, ["conversation"], "left_anti", long_count) if long_count else rows
-    parts = _gathered(short.withColumn("part", F.lit(0).cast("long"))).selectExpr("*", "0 AS entry", "int(NULL) AS exit")
+    long = rows.groupBy("conversation").count().where(F.col("count") > part_turns)
+    long_count, most_turns = long.agg(F.count("*"), F.max("count")).first()
+    by_length = partial(lookup_small, rows, long.drop("count"), ["conversation"], size=long_count)
+    short = by_length("left_anti") if long_count else rows
+    parts = _gathered(short.selectExpr("*", "0L AS part")).selectExpr("*", *_WHOLE)
     if long_count:
-        long_parts = store(_gathered(_cut(lookup_small(rows, long, ["conversation"], "left_semi", long_count), part_turns)))
-        parts = parts.unionByName(long_parts.join(_border_states(long_parts, repairer), ["conversation", "part"]))
+        with temporary_folder(turns.sparkSession) as folder:
+            long_parts = store(_gathered(_cut(by_length("left_semi"), part_turns, folder)))
+        borders = _border_states(long_parts, repairer, -(-most_turns // part_turns), max(part_turns, 2))
+        parts = parts.unionByName(long_parts.join(borders, ["conversation", "part"]))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,12 +127,13 @@ def _gathered(rows: DataFrame) -> DataFrame:
     return rows.groupBy("conversation", "part").agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
 
 
-def _cut(rows: DataFrame, part_turns: int) -> DataFrame:
+def _cut(rows: DataFrame, part_turns: int, folder: str) -> DataFrame:
     """Number the turns of long conversations through a range sort, and give each its ``part``."""
     ranged = store(
         rows.repartitionByRange("conversation", *_TURN_ORDER)
         .sortWithinPartitions("conversation", *_TURN_ORDER)
-        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}),
+        folder,
     )
     so_far = F.sum("turns").over(Window.partitionBy("conversation").orderBy("range"))
     shifts = (
@@ -138,27 +144,49 @@ def _cut(rows: DataFrame, part_turns: int) -> DataFrame:
     return ranged.join(shifts, ["conversation", "range"]).withColumn("part", F.expr(f"(serial + shift) DIV {part_turns}"))
 
 
-def _border_states(parts: DataFrame, repairer: _Repairer) -> DataFrame:
+def _border_states(parts: DataFrame, repairer: _Repairer, most_parts: int, fan_out: int) -> DataFrame:
     """The states in which the cheapest repair enters and leaves each part. The last has no ``exit``.
 
-    A part is reduced to the cost of getting from each state to each other. The search over these
-    small tables is the same as that over the turns of a part.
+    A part is reduced to a small table of the cost from each state to each other. The search over these
+    is the same as that over turns. If a conversation has more than ``fan_out`` parts, groups of them
+    are reduced in turn, and the states at the groups' borders are found first.
     """
 
-    def tables(roles: pa.Array) -> pa.Array:
-        return pa.array([repairer.costs_across(part).ravel() for part in roles.to_pylist()], pa.list_(pa.float64()))
+    def of_turns(roles: pa.Array) -> pa.Array:
+        tables = [_across(map(repairer.costs, part)) for part in roles.to_pylist()]
+        return pa.array(tables, pa.list_(pa.float64()))
 
-    def chain(conversation: pa.Table) -> pa.Table:
-        conversation = conversation.sort_by("part")
-        size = len(repairer.states)
-        costs = conversation["costs"].combine_chunks().flatten().to_numpy().reshape(-1, size, size)
-        path = _cheapest_path(costs, 0, repairer.closing_costs)
-        entered = conversation.drop_columns("costs").append_column("entry", pa.array(path[:-1], pa.int32()))
-        return entered.append_column("exit", pa.array([*path[1:-1], None], pa.int32()))
+    def tables_of(group: pa.Table) -> np.ndarray:
+        return group["costs"].combine_chunks().flatten().to_numpy().reshape(len(group), len(repairer.states), -1)
 
-    reduced = parts.select("conversation", "part", F.arrow_udf(tables, "ARRAY<DOUBLE>")("turns.role").alias("costs"))
-    schema = reduced.schema[:2].add("entry", "integer").add("exit", "integer")
-    return reduced.groupBy("conversation").applyInArrow(chain, schema)
+    def reduce_group(group: pa.Table) -> pa.Table:
+        costs = [_across(tables_of(group.sort_by("part")))]
+        return pa.table({"conversation": group["conversation"][:1], "part": group["group"][:1], "costs": costs})
+
+    def search_group(group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")
+        entry, exit = group["entry"][0].as_py(), group["exit"][0].as_py()
+        path = _cheapest_path(tables_of(group), entry, repairer.closing_costs(exit))
+        entered = group.select(["conversation", "part"]).append_column("entry", pa.array(path[:-1], pa.int32()))
+        return entered.append_column("exit", pa.array([*path[1:-1], exit], pa.int32()))
+
+    def states(reduced: DataFrame, count: int) -> DataFrame:
+        grouped, keys = reduced.withColumn("group", F.expr(f"part DIV {fan_out}")), ["conversation", "group"]
+        if count <= fan_out:
+            bounded = grouped.selectExpr("*", *_WHOLE)
+        else:
+            outer = states(grouped.groupBy(keys).applyInArrow(reduce_group, reduced.schema), -(-count // fan_out))
+            bounded = grouped.join(outer.withColumnRenamed("part", "group"), keys)
+        schema = reduced.schema[:2].add("entry", "integer").add("exit", "integer")
+        return bounded.groupBy(keys).applyInArrow(search_group, schema)
+
+    costs = F.arrow_udf(of_turns, "ARRAY<DOUBLE>")("turns.role")
+    return states(parts.select("conversation", "part", costs.alias("costs")), most_parts)
+
+
+def _across(costs: Iterable[np.ndarray]) -> np.ndarray:
+    """The least cost of several steps, from each state before them to each state after them, row by row."""
+    return reduce(lambda left, right: (left[:, :, None] + right).min(axis=1), costs).ravel()
 
 
 def _cheapest_path(costs: Sequence[np.ndarray], entry: int, closing_costs: np.ndarray) -> list[int]:
@@ -183,21 +211,26 @@ class _Repairer:
         self.states = list(dict.fromkeys([START, *rules.follows, *chain.from_iterable(rules.follows.values())]))
         self._detours = {state: self._shortest_detours(state) for state in self.states}
         self._endings = {state: self._shortest_ending(state) for state in self.states}
-        self.closing_costs = np.array([rules.insert * len(self._endings[state]) for state in self.states], float)
         moves = np.array([[self._move_cost(before, role) for role in self.states] for before in self.states])
         self._unknown_role = moves + rules.assign
         self._known_roles = {
             role: moves + np.where(np.array(self.states) == role, 0, rules.relabel) for role in self.states[1:]
         }
 
-    def costs_across(self, roles: Sequence[str | None]) -> np.ndarray:
-        """The least cost of some turns, from each state before them to each state after them."""
-        return reduce(lambda left, right: (left[:, :, None] + right).min(axis=1), map(self._costs, roles))
+    def costs(self, role: str | None) -> np.ndarray:
+        """The cost of a turn with this role, from each state to each role that it may end up with."""
+        return self._known_roles.get(role, self._unknown_role)
+
+    def closing_costs(self, exit: int | None) -> np.ndarray:
+        """The cost of stopping in each state, if the conversation must go on from ``exit`` or else end."""
+        if exit is None:
+            return np.array([self._rules.insert * len(self._endings[state]) for state in self.states], float)
+        return np.where(np.arange(len(self.states)) == exit, 0, np.inf)
 
     def render(self, turns: Sequence[dict], entry: int, exit: int | None) -> dict:
         """Repair and render turns between two states. Without ``exit``, the conversation ends with them."""
-        costs = [self._costs(turn["role"]) for turn in turns]
-        closing = self.closing_costs if exit is None else np.where(np.arange(len(self.states)) == exit, 0, np.inf)
+        costs = [self.costs(turn["role"]) for turn in turns]
+        closing = self.closing_costs(exit)
         path = _cheapest_path(costs, entry, closing)
         roles = [self.states[state] for state in path]
         opened, pieces, merged = [], [], 0
@@ -230,9 +263,6 @@ class _Repairer:
             "text": "".join(pieces),
         }
 
-    def _costs(self, role: str | None) -> np.ndarray:
-        return self._known_roles.get(role, self._unknown_role)
-
     def _detour_cost(self, before: str, role: str) -> float:
         detours = self._detours[before]
         return self._rules.insert * len(detours[role]) if role in detours else np.inf
