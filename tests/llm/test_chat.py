@@ -70,9 +70,11 @@ def test_repairs_are_legal_and_cheapest_also_in_parts(spark, part_turns):
     found = sorted(format_conversations(turns(spark, rows), template=BRACKETS, part_turns=part_turns).collect())
     for number, roles in enumerate(conversations):
         parts = [row for row in found if row.conv_id == number]
-        assert [part.n_turns for part in parts] == [len(roles[n : n + part_turns]) for n in range(0, len(roles), part_turns)]
+        sizes = [len(roles[n : n + part_turns]) for n in range(0, len(roles), part_turns)]
+        assert [part.n_turns for part in parts] == sizes
         assert sum(part.cost for part in parts) == least_cost(roles)
-        repaired, texts = zip(*(message.split(":") for message in "".join(part.text for part in parts)[1:-1].split("][")))
+        messages = "".join(part.text for part in parts)[1:-1].split("][")
+        repaired, texts = zip(*(message.split(":") for message in messages))
         assert all(b in RULES.follows[a] for a, b in pairwise((START, *repaired))) and repaired[-1] == "assistant"
         assert "+".join(filter(None, texts)) == "+".join(map(str, range(len(roles))))
 

@@ -9,8 +9,8 @@ from vaultloom.llm.queries import language_id
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, "The cat, the hat", "en"), (2, "der Hut—der HUND hat Füße", "de"), (3, "ignored", None), (4, None, "fr")]
-    return train_language_model(documents(spark, rows))
+    rows = [(1, "The cat, the hat", "en"), (2, "der Hut—der HUND hat Füße", "de")]
+    return train_language_model(documents(spark, [*rows, (3, "ignored", None), (4, None, "fr")]))
 
 
 def test_words_come_first_and_then_the_longest_known_grams(model):

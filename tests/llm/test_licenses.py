@@ -71,7 +71,7 @@ def test_notices_get_their_most_specific_labels(spark):
 
 def test_overlaps_are_settled_by_containment_priority_and_order():
     def labels(*matches):
-        listed = [Match(*span, place, Rule(name, priority, (), "")) for place, (name, priority, *span) in enumerate(matches)]
+        listed = [Match(*span, n, Rule(name, priority, (), "")) for n, (name, priority, *span) in enumerate(matches)]
         return [match.rule.label for match in resolve(listed, 10)]
 
     assert labels(("inner", 70, 1, 3), ("outer", 70, 0, 5), ("apart", 10, 5, 6)) == ["outer", "apart"]

@@ -23,7 +23,8 @@ ROWS = [
 def tables(spark, folder, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(1, QUESTION)], "item_id BIGINT, text STRING").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id BIGINT, text STRING")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -66,6 +66,6 @@ def test_the_stored_documents_keep_their_clean_texts_and_lose_their_junk(spark,
     expected = (base_measures(*row) for row in stored(data_dir, "documents", "doc_id", "text"))
     assert bag(row[: len(BASE)] for row in judged) == bag(expected)
     labels = dict(stored(data_dir, "labels", "doc_id", "quality"))
-    kept = {label: [row.kept for row in judged if labels.get(row.doc_id) == label and row.n_words >= 20] for label in (0, 1)}
-    assert np.mean(kept[1]) > 0.97
-    assert np.mean(kept[0]) < 0.1
+    long_enough = [row for row in judged if row.n_words >= 20]
+    assert np.mean([row.kept for row in long_enough if labels.get(row.doc_id) == 1]) > 0.97
+    assert np.mean([row.kept for row in long_enough if labels.get(row.doc_id) == 0]) < 0.1

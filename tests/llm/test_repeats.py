@@ -60,7 +60,8 @@ def test_suffix_order_and_previous_factors(text, repeats, depth, draw):
 
 def test_later_copies_go_and_the_first_stays(spark):
     found = deduplicate(documents(spark, borrowing_rows())).collect()
-    assert bag((*row[:2], tuple(map(tuple, row.spans)), row.kept) for row in found) == bag(brute_force(borrowing_rows()))
+    expected = bag(brute_force(borrowing_rows()))
+    assert bag((*row[:2], tuple(map(tuple, row.spans)), row.kept) for row in found) == expected
 
 
 @pytest.mark.parametrize(("width", "hot_anchor"), [(50, 1), (50, 10), (13, 4)])
@@ -72,7 +73,7 @@ def test_small_blocks_and_hot_anchors_change_nothing(spark, width, hot_anchor):
 
 def test_cut_texts_stay_valid_and_emptied_rows_go(spark):
     passage = prose(20, 1)
-    docs = documents(spark, [(1, f"Ω{passage}é"), (2, f"start é{passage}è end"), (3, f"\n{passage}"), (4, None), (5, "")])
+    docs = documents(spark, enumerate([f"Ω{passage}é", f"start é{passage}è end", f"\n{passage}", None, ""], 1))
     cut = remove_repeats(docs)
     assert cut.columns == docs.columns
     assert dict(cut.select("doc_id", "text").collect()) == {1: f"Ω{passage}é", 2: "start  end", 4: None, 5: ""}

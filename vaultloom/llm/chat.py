@@ -141,7 +141,7 @@ def _cut(rows: DataFrame, part_turns: int, folder: str) -> DataFrame:
         .agg(F.count("*").alias("turns"), F.min("serial").alias("first"))
         .select("conversation", "range", (so_far - F.col("turns") - F.col("first")).alias("shift"))
     )
-    return ranged.join(shifts, ["conversation", "range"]).withColumn("part", F.expr(f"(serial + shift) DIV {part_turns}"))
+    return ranged.join(shifts, ["conversation", "range"]).selectExpr("*", f"(serial + shift) DIV {part_turns} AS part")
 
 
 def _border_states(parts: DataFrame, repairer: _Repairer, most_parts: int, fan_out: int) -> DataFrame:

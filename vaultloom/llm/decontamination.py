@@ -86,13 +86,12 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, automaton_bytes
     scanners = _scanners(benchmark_windows(benchmark, window), automaton_bytes)
     found = next(scanners)("text")
     with temporary_folder(docs.sparkSession) as folder:
-        further = [
-            store(keyed_texts(docs).select(*ROW_KEY, scan("text").alias("found")).where("size(found.spans) > 0"), folder)
-            for scan in scanners
-        ]
+        # Coming out of a generator, the findings are computed once for both the filter and the result.
+        scans = (keyed_texts(docs).select(*ROW_KEY, F.explode(F.array(scan("text")))) for scan in scanners)
+        further = [store(hits.where("size(col.spans) > 0"), folder) for hits in scans]
         if not further:
             return docs, found
-        gathered = store(union_all(further).groupBy(*ROW_KEY).agg(F.collect_set("found").alias("found")))
+        gathered = store(union_all(further).groupBy(*ROW_KEY).agg(F.collect_set("col").alias("found")))
     rows, name = attach(docs, gathered, "found")
     return rows, _united(F.array_append(F.coalesce(name, F.array()), found))
 

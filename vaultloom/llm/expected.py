@@ -6,7 +6,8 @@ SIMILARITY_GROUPS = rf"""
 WITH RECURSIVE
 split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[n:n + 3], ' ') FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[n:n + 3], ' ') FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
 common AS (
@@ -27,7 +28,8 @@ BENCHMARK_HITS = rf"""
 WITH
 texts AS (
     SELECT doc_id, item_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)),
+    FROM (SELECT doc_id, text FROM documents
+          UNION ALL BY NAME SELECT item_id::VARCHAR AS item_id, text FROM benchmark)),
 widths AS (SELECT list(DISTINCT least(len(words), 10)) AS widths FROM texts WHERE doc_id IS NULL),
 sized AS (
     SELECT *, unnest(IF(doc_id IS NULL, [least(len(words), 10)], (SELECT widths FROM widths))) AS width FROM texts),

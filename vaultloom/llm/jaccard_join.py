@@ -127,8 +127,8 @@ class SizeAwareJoin:
             "size",
             """inline(concat(
                 transform(short, shingle -> struct(false AS light, shingle AS list, 1D AS weight)),
-                transform(slice(long, 2, size(long)),
-                    (shingle, n) -> struct(true AS light, xxhash64(long[n], shingle) AS list, size(long) / 2 AS weight))))""",
+                transform(slice(long, 2, size(long)), (shingle, n) ->
+                    struct(true AS light, xxhash64(long[n], shingle) AS list, size(long) / 2 AS weight))))""",
         )
         others = F.sum("entries").over(Window.partitionBy("list")) - 1
         costs = (

@@ -74,7 +74,8 @@ class LanguageModel:
         sizes = self.offsets[found + 1] - self.offsets[found]
         entries, owners = ranges(self.offsets[found], sizes), np.repeat(row_numbers(amounts), sizes)
         of_words = np.zeros((len(self.languages), len(different)))
-        np.add.at(of_words.ravel(), self.columns[entries] * len(different) + owners, self.gains[entries] / amounts[owners])
+        cells = self.columns[entries] * len(different) + owners
+        np.add.at(of_words.ravel(), cells, self.gains[entries] / amounts[owners])
         sums = np.stack([row_sums(gains[which], words.offsets) for gains in of_words], axis=1)
         chances = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
