@@ -56,7 +56,8 @@ def test_a_second_process_finds_tables_mark_open_run_and_stream(spark, tmp_path)
 
     command = [sys.executable, "-m", __name__, str(tmp_path)]
     printed = subprocess.run(command, cwd=Path(__file__).parents[1], stdout=subprocess.PIPE, check=True, timeout=300)
-    assert json.loads(printed.stdout.splitlines()[-1]) == {"retired": superseded, "open_job": RUN.job_id, "batches": [1]}
+    found = json.loads(printed.stdout.splitlines()[-1])
+    assert found == {"retired": superseded, "open_job": RUN.job_id, "batches": [1]}
     assert values_of(warehouse.read(FIRMS.layout), "firm") == ["Acme", "Bolt"]
     assert values_of(warehouse.read(PERSONS.layout), "person") == ["Ann", "Bo"]
 

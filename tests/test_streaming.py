@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.helpers import FIRMS, HOMES, RUN, STAFF, day, rows_of, staff_rows, staff_spec, values_of
-from vaultloom import Descriptor, LoadOptions, Warehouse, load
+from vaultloom import Descriptor, LoadOptions, load
 from vaultloom.operators.staging import stage
 from vaultloom.operators.targets import candidate_rows
 from vaultloom.plans.upkeep import roll_back

@@ -53,7 +53,8 @@ def migrate_link_keys(source: TableStore, target: Warehouse, link: Table, run: R
     """
     if link.depth > 1:
         raise ValueError(f"the parents of {link.name} are not all hubs")
-    maps = {hub: _as_map(business_keys(source.read(hub.layout), hub), hub, hub.key, hub.key_fields) for hub in link.parents}
+    keys = {hub: business_keys(source.read(hub.layout), hub) for hub in link.parents}
+    maps = {hub: _as_map(rows, hub, hub.key, hub.key_fields) for hub, rows in keys.items()}
     rows = materialize(_with_new_keys(source.read(link.layout), link, maps))
     _write_rekeyed(target, link, rows, run, merge=False)
     return (
@@ -110,8 +111,8 @@ def rekey_vault(
         is_affected = any(hub.name in rules for hub in table.hubs)
         if table.kind is Kind.HUB and table in needed:
             keys = _hub_keys(stored, descriptor, table, retained, run)
-            fields = [replace(descriptor.field(name), rules=rules.get(table.name, Rules())) for name in table.key_fields]
-            cleaned = apply_rules(keys, fields)
+            own = rules.get(table.name, Rules())
+            cleaned = apply_rules(keys, [replace(descriptor.field(name), rules=own) for name in table.key_fields])
             cleaned = add_hashes(cleaned.where(is_valid(cleaned, table)), {"_new_key": table.key_fields})
             new_key = "_new_key" if is_affected else table.key
             maps[table] = materialize(_as_map(cleaned, table, new_key, table.key_fields), work)
@@ -178,7 +179,8 @@ def _with_new_keys(rows: DataFrame, table: Table, maps: Mapping[Table, DataFrame
         return with_columns(rows, {"_new_key": "_new_0.key"})
     rows = with_columns(rows, dict(zip(_value_columns(table), [*values, *map(quoted, table.key_fields)])))
     found = " AND ".join(f"_new_{number} IS NOT NULL" for number in range(len(parents)))
-    return with_columns(add_hashes(rows, {"_new_key": _value_columns(table)}), {"_new_key": f"IF({found}, _new_key, NULL)"})
+    rows = add_hashes(rows, {"_new_key": _value_columns(table)})
+    return with_columns(rows, {"_new_key": f"IF({found}, _new_key, NULL)"})
 
 
 def _write_rekeyed(target: Warehouse, table: Table, rows: DataFrame, run: Run, merge: bool) -> None:

@@ -43,8 +43,8 @@ class StagingArea:
         set_up(self.warehouse, [self._stage, self._quarantine])
         origin = (f"{literal(run.job_id)} AS _job_id", "_fault.reason AS _first_reason")
         with temporary_folder(spark) as work:
-            screened = read_source(spark, resources, self.descriptor)
-            screened = materialize(screened.selectExpr("*", *origin, "monotonically_increasing_id() AS _record_no"), work)
+            screened = read_source(spark, resources, self.descriptor).selectExpr("*", *origin)
+            screened = materialize(screened.selectExpr("*", "monotonically_increasing_id() AS _record_no"), work)
             parts = [(self._stage, _typed(screened)), (self._quarantine, rejected(screened, _ORIGIN_NAMES))]
             in_parallel(
                 spark,

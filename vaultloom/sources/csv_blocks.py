@@ -38,7 +38,9 @@ _SURVEY = pa.schema(
         **dict.fromkeys(["decodes", "has_quote", "ends_quoted", "ends_quoted_if_quoted"], pa.bool_()),
     }
 )
-_CHUNK = pa.schema({**_FILE, "header_text": pa.string(), "is_first": pa.bool_(), "start": pa.int64(), "end": pa.int64()})
+_CHUNK = pa.schema(
+    {**_FILE, "header_text": pa.string(), "is_first": pa.bool_(), "start": pa.int64(), "end": pa.int64()}
+)
 
 
 def find_chunks(files: DataFrame, total_bytes: int, block_bytes: int) -> DataFrame:

@@ -71,7 +71,8 @@ def split_by_days(rows: DataFrame, time: str, parts: int = 3) -> list[DataFrame]
 
 def split_by_time(rows: DataFrame, time: str, parts: int = 3) -> list[DataFrame]:
     """Cut a backlog into ``parts`` loads in time order, each of about as many distinct times."""
-    return _split(rows, f"unix_micros({quoted(time)})", lambda last: f"{quoted(time)} <= timestamp_micros({last})", parts)
+    column = quoted(time)
+    return _split(rows, f"unix_micros({column})", lambda last: f"{column} <= timestamp_micros({last})", parts)
 
 
 def split_by_number(rows: DataFrame, number: str, parts: int = 3) -> list[DataFrame]:

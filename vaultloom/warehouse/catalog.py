@@ -106,7 +106,7 @@ class Warehouse(TableStore):
     def drop(self, layout: Layout) -> None:
         """Remove the table. Its files are retired, not deleted."""
         if self.exists(layout):
-            self._state(layout)
+            self._entry(layout).require_external()
             self._entry(layout).commit(None)
 
     def add_columns(self, layout: Layout, columns: Sequence[StructField]) -> None:
@@ -213,8 +213,8 @@ class Warehouse(TableStore):
         # A path ends in the folder, the partition if there is one, and the file.
         folder = f"split_part(path, '/', {-3 if state.partition else -2})"
         moved = ", ".join(f"{literal(f'{state.partition}={v}')}, {literal(to)}" for v, to in state.moved.items())
-        live = f"coalesce(CAST(map({moved}) AS MAP<STRING, STRING>)[split_part(path, '/', -2)], {literal(state.folder)})"
-        return files.where(f"{folder} != {live}")
+        moved_to = f"CAST(map({moved}) AS MAP<STRING, STRING>)[split_part(path, '/', -2)]"
+        return files.where(f"{folder} != coalesce({moved_to}, {literal(state.folder)})")
 
     def _entry(self, layout: Layout) -> _CatalogEntry:
         return _catalog_entry(self.spark, self.root, self.prefix, layout.namespace, layout.name)
@@ -292,6 +292,8 @@ class _CatalogEntry:
             edition, state = self.journal.last()
             is_known = self._spark.catalog.tableExists(self._name)
             if not edition:
+                if is_known and self._stamp():
+                    raise UnknownStateError(f"{self._name} belongs to another root; give this warehouse a prefix")
                 return is_known
             if edition != self._registered or is_known != bool(state):
                 if not (is_known and state and self._is_current_in_metastore(state["stamp"])):
@@ -326,17 +328,22 @@ class _CatalogEntry:
             f"CREATE TABLE {name} ({', '.join(state.columns)}) {' '.join(state.clauses)} LOCATION {location}"
         )
 
+    def require_external(self) -> None:
+        """Refuse a table whose files the catalog would erase along with its name."""
+        if self._spark.catalog.getTable(self._name).tableType != "EXTERNAL":
+            raise PermissionError(f"{self._name} is not external, so the catalog would erase its files")
+
+    def _stamp(self) -> str | None:
+        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect()).get(_STAMP)
+
     def _is_current_in_metastore(self, stamp: str) -> bool:
         """Only a metastore learns of the partitions that other processes append."""
-        if self._spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            return False
-        return dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._name}").collect()).get(_STAMP) == stamp
+        return self._spark.conf.get("spark.sql.catalogImplementation") != "in-memory" and self._stamp() == stamp
 
     def _register(self, state: _State | None, is_known: bool) -> None:
         sql = self._spark.sql
         if is_known:
-            if self._spark.catalog.getTable(self._name).tableType != "EXTERNAL":
-                raise PermissionError(f"{self._name} is not external, so the catalog would erase its files")
+            self.require_external()
             sql(f"DROP TABLE {self._name}")
         if state is None:
             return

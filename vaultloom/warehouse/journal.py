@@ -14,8 +14,8 @@ from vaultloom.storage import resolve, unique_name
 class Journal:
     """Numbered JSON entries in a folder, of which the last one holds.
 
-    An entry appears in one step and is never changed. The folder is never listed, so finding the
-    last entry costs the same few look-ups however many there are.
+    An entry appears in one step and is never changed. The folder is never listed, so keeping up
+    costs the same two look-ups however many entries there are, and catching up a logarithmic number.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -24,6 +24,8 @@ class Journal:
 
     def last(self) -> tuple[int, dict | None]:
         """The number and content of the last entry, or 0 and None."""
+        if self._last[0] and not self._exists(self._last[0]):
+            self._last = 0, None
         (known, _), stride = self._last, 1
         while self._exists(known + stride):
             stride *= 2
