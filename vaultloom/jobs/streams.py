@@ -102,7 +102,7 @@ def stream_hub_delta(spark: SparkSession, data_dir: str) -> DataFrame:
         return start_vault_load(stream, warehouse, movies, progress, RUN)
 
     feed = read_table(spark, data_dir, "movie_feed")
-    replay(split_by_number(feed.select([field.name for field in movies.fields]), "row_id"), start)
+    replay(_small_deliveries(feed.select([field.name for field in movies.fields])), start)
     added = appended_rows(warehouse, data_dir, movies.tables)
     return added.selectExpr("hash_key AS hk_movie", "detail AS movie_name", "ldts")
 
@@ -116,7 +116,7 @@ def stream_sat_history(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(stream: DataFrame, progress: Progress) -> StreamingQuery:
         return history.start(candidates(stream, addresses, "address_sat"), progress)
 
-    replay(_deliveries(read_table(spark, data_dir, "address_feed")), start)
+    replay(_small_deliveries(read_table(spark, data_dir, "address_feed")), start)
     return history.read()
 
 
@@ -134,7 +134,7 @@ def stream_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     schema = facts(feed).schema
     current = KeyedTable(warehouse, "addresses", "current_address", schema, "hk_person")
-    replay(split_by_number(feed, "row_id"), start)
+    replay(_small_deliveries(feed), start)
     return current.read()
 
 
@@ -161,3 +161,9 @@ def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deliveries(feed: DataFrame) -> list[DataFrame]:
     return split_by_time(feed, "delivered_at")
+
+
+def _small_deliveries(feed: DataFrame) -> list[DataFrame]:
+    """Like :func:`_deliveries`, but rows of one time are parted if there are too few times."""
+    parts = _deliveries(feed)
+    return parts if len(parts) == 3 else [piece for part in parts for piece in split_by_number(part, "row_id")]

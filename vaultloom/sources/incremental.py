@@ -83,10 +83,9 @@ def split_by_number(rows: DataFrame, number: str, parts: int = 3) -> list[DataFr
 def _split(rows: DataFrame, position: str, up_to: Callable[[int], str], parts: int) -> list[DataFrame]:
     """Rows with one ``position`` stay together, so there are fewer loads if there are few positions."""
     positions = rows.selectExpr(f"{position} AS position").distinct()
-    shares = [part / parts for part in range(1, parts)]
-    (cuts,) = positions.agg(F.percentile_approx("position", shares)).first() if shares else [None]
+    (ends,) = positions.agg(F.percentile_approx("position", [part / parts for part in range(1, parts + 1)])).first()
     loads = []
-    for is_due in map(up_to, sorted(set(cuts or ()))):
+    for is_due in map(up_to, sorted(set(ends or ()))[:-1]):
         loads.append(rows.where(is_due))
         rows = rows.where(f"NOT ({is_due}) OR {position} IS NULL")
     return [*loads, rows]
