@@ -55,11 +55,11 @@ def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null text has no tokens.
     """
     tokenizer = bpe.WordTokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
-    return bpe.encode(docs, tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.expr("length(ids) DIV 4 AS n_tokens"),
         "ids",
-        F.sha2(bpe.decoder(spark, tokenizer)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vaultloom.llm.arrays import merge_intervals, offsets_of, pack, row_sums, slices, unpack
+from vaultloom.llm.arrays import merge_intervals, offsets_of, pack, pack_varints, row_sums, slices, unpack, unpack_varints
 from vaultloom.llm.words import ALPHANUMERIC, Words
 
 patient = settings(deadline=None)
@@ -22,13 +22,13 @@ def test_merged_intervals_cover_the_same_points_and_never_touch(intervals):
 
 
 @patient
-@given(st.lists(st.lists(st.integers(0, 1000), max_size=4)))
+@given(st.lists(st.lists(st.integers(0, 1 << 29) | st.integers(126, 129), max_size=4)))
 def test_ragged_rows_are_packed_and_summed(rows):
     offsets = offsets_of([len(row) for row in rows])
     values = np.array([value for row in rows for value in row], np.uint32)
     assert row_sums(values, offsets).tolist() == list(map(sum, rows))
-    again, bounds = unpack(pack(offsets, values)[1:], np.uint32)
-    assert [again[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == rows[1:]
+    for again, bounds in (unpack(pack(offsets, values)[1:], "u4"), unpack_varints(pack_varints(offsets, values)[1:])):
+        assert [again[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == rows[1:]
 
 
 def test_slices_keep_every_row_whatever_its_size():

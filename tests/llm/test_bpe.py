@@ -27,7 +27,7 @@ def test_words_encode_like_whole_texts_however_many_are_broadcast(spark, tokeniz
     assert bag(encoded.withColumn("text", bpe.decoder(spark, tokenizer)("ids"))) == bag(whole_texts(odd_rows()))
 
 
-def test_more_frequent_words_than_two_bytes_can_number(spark, tokenizer):
+def test_frequent_words_whose_codes_take_three_bytes(spark, tokenizer):
     rows = [(1, " ".join(f"w{n}" for n in range(70_000)))]
     assert bag(bpe.encode(documents(spark, rows), tokenizer)) == bag(row[:2] for row in whole_texts(rows))
 

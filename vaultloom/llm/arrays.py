@@ -95,6 +95,22 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np.nd
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
 
+def pack_varints(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`pack` for numbers that are mostly small: seven bits to a byte, and the eighth ends a number."""
+    sizes = np.searchsorted(128 ** np.arange(1, 5), values, "right") + 1
+    digits = (np.repeat(values, sizes) >> 7 * ranges(0, sizes)).astype(np.uint8) & 127
+    starts = offsets_of(sizes)
+    digits[starts[1:] - 1] |= 128
+    return pack(starts[offsets], digits)
+
+
+def unpack_varints(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that :func:`pack_varints` was given."""
+    digits, offsets = flat_bytes(packed)
+    starts = np.append(0, np.flatnonzero(digits >= 128) + 1)
+    return row_sums((digits & 127) << 7 * ranges(0, np.diff(starts)), starts), np.searchsorted(starts, offsets)
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Each row as a list."""
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)

@@ -5,23 +5,26 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vaultloom.llm.arrays import flat_bytes, lists, pack, slices, unpack
+from vaultloom.llm.arrays import flat_bytes, lists, pack, pack_varints, slices, unpack, unpack_varints
 from vaultloom.llm.frames import BATCH_BYTES, count_floors, store, text_function, texts_of
+from vaultloom.llm.words import NON_SPACE, Words
 from vaultloom.storage import temporary_folder
 
 BROADCAST_BYTES = 32 << 20
 
 _ID = "<u4"
-# A frequent word is known by a code of three bytes. Each takes this much besides its text and ids.
-_MOST_CODES = 1 << 24
+_ENCODED = "doc_id BIGINT, ids BINARY"
+# A frequent word takes this much besides its text and ids.
 _WORD_OVERHEAD = 8
 _RARE = 0
 
@@ -65,37 +68,27 @@ def encode(docs: DataFrame, tokenizer: WordTokenizer, broadcast_bytes: int = BRO
     ``broadcast_bytes``, are joined back where the texts lie, so no hot word is shuffled. The
     occurrences of all others are joined by shuffle and put back by position.
     """
-    if broadcast_bytes >= _MOST_CODES * _WORD_OVERHEAD:
-        raise ValueError(f"broadcast_bytes must be less than {_MOST_CODES * _WORD_OVERHEAD}")
-    spark = docs.sparkSession
-    # Outer white space leaves an empty word, which has no ids.
-    split = texts_of(docs).select(
-        "doc_id",
-        F.coalesce("doc_id", F.xxhash64("text")).alias("key"),
-        F.hash("text").alias("variant"),
-        F.split("text", r"\s+").alias("words"),
-    )
-    with temporary_folder(spark) as folder:
-        table = store(word_table(split, tokenizer), folder)
-        size = f"octet_length(word) + length(ids) + {_WORD_OVERHEAD}"
-        floor = count_floors(table, [], size, broadcast_bytes).first().floor
-        is_frequent = F.col("count") >= floor if floor else F.lit(False)
-        frequent = _FrequentWords(spark, table.where(is_frequent).toArrow())
-        if table.where(~is_frequent).isEmpty():
-            return split.mapInArrow(lambda batches: frequent.ids(frequent.codes(batches)), frequent.IDS)
-        rare = store(
-            split.mapInArrow(frequent.others, frequent.OTHERS)
-            .join(table.where(~is_frequent), "word")
-            .groupBy("key", "variant")
-            .agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS rare"))
-        )
-    coded = split.mapInArrow(frequent.codes, frequent.CODES)
-    return coded.join(rare, ["key", "variant"], "left").mapInArrow(frequent.ids, frequent.IDS)
+    coded, to_ids = _joined(docs, tokenizer, broadcast_bytes)
+    return coded.mapInArrow(to_ids, _ENCODED)
+
 
+def round_trip(docs: DataFrame, tokenizer: WordTokenizer, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Like :func:`encode`, with what the :func:`decoder` makes of the ids as ``decoded``.
 
-def word_table(split: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """Each distinct ``word`` of a ``words`` column, with its ``count`` and its packed ``ids``."""
-    definition = split.sparkSession.sparkContext.broadcast(tokenizer.definition)
+    Both steps share one Python worker, which halves the memory that they take one after the other.
+    """
+    coded, to_ids = _joined(docs, tokenizer, broadcast_bytes)
+    decode = _piece_join(docs.sparkSession, tokenizer)
+
+    def there_and_back(batches: Batches) -> Batches:
+        return (batch.append_column("decoded", decode(batch["ids"])) for batch in to_ids(batches))
+
+    return coded.mapInArrow(there_and_back, f"{_ENCODED}, decoded STRING")
+
+
+def word_table(texts: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    """Each distinct ``word`` between the white space of ``text``, with its ``count`` and its packed ``ids``."""
+    definition = texts.sparkSession.sparkContext.broadcast(tokenizer.definition)
 
     def encode_words(batches: Batches) -> Batches:
         # A task has one core.
@@ -106,7 +99,7 @@ def word_table(split: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
             ids = pa.array([word.ids for word in encoded], pa.list_(pa.uint32()))
             yield batch.append_column("ids", pack(ids.offsets.to_numpy(), ids.values.to_numpy().astype(_ID)))
 
-    counted = split.select(F.explode("words").alias("word")).groupBy("word").count()
+    counted = texts.select(F.explode(F.split("text", r"\s+")).alias("word")).groupBy("word").count()
     return counted.mapInArrow(encode_words, "word STRING, count BIGINT, ids BINARY")
 
 
@@ -117,14 +110,7 @@ def decoder(spark: SparkSession, tokenizer: WordTokenizer) -> Callable[[Column |
     ids where they lie, in their order. Special tokens are kept, unknown ids are left out, and null
     gives the empty text.
     """
-    table = spark.sparkContext.broadcast(pa.array(tokenizer.pieces(), pa.string()))
-
-    def decode(packed: pa.Array) -> pa.Array:
-        ids, offsets = unpack(packed, _ID)
-        pieces = table.value.take(pa.array(ids, mask=ids >= len(table.value)))
-        unknown = pc.indices_nonzero(pieces.is_null()).to_numpy().astype(np.int64)
-        return pc.binary_join(lists(offsets - np.searchsorted(unknown, offsets), pieces.drop_null()), " ")
-
+    decode = _piece_join(spark, tokenizer)
     return text_function(lambda: decode, "STRING")
 
 
@@ -138,43 +124,80 @@ def id_list(ids: Column | str) -> Column:
     return text_function(lambda: numbers, "ARRAY<BIGINT>")(ids)
 
 
+def _joined(
+    docs: DataFrame, tokenizer: WordTokenizer, broadcast_bytes: int
+) -> tuple[DataFrame, Callable[[Batches], Batches]]:
+    """The texts with the ids of their rare words, and the step that adds those of the frequent ones."""
+    spark = docs.sparkSession
+    texts = texts_of(docs).selectExpr("*", "coalesce(doc_id, xxhash64(text)) AS key", "hash(text) AS variant")
+    with temporary_folder(spark) as folder:
+        table = store(word_table(texts, tokenizer), folder)
+        size = f"octet_length(word) + length(ids) + {_WORD_OVERHEAD}"
+        floor = count_floors(table, [], size, broadcast_bytes).first().floor
+        is_frequent = F.col("count") >= floor if floor else F.lit(False)
+        frequent = _FrequentWords(spark, table.where(is_frequent).toArrow())
+        if table.where(~is_frequent).isEmpty():
+            return texts, lambda batches: frequent.ids(frequent.codes(batches))
+        rare = store(
+            texts.mapInArrow(frequent.others, frequent.OTHERS)
+            .join(table.where(~is_frequent), "word")
+            .groupBy("key", "variant")
+            .agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS rare"))
+        )
+    coded = texts.mapInArrow(frequent.codes, frequent.CODES)
+    return coded.join(rare, ["key", "variant"], "left"), frequent.ids
+
+
+def _piece_join(spark: SparkSession, tokenizer: WordTokenizer) -> Callable[[pa.Array], pa.Array]:
+    table = spark.sparkContext.broadcast(pa.array(tokenizer.pieces(), pa.string()))
+
+    def decode(packed: pa.Array) -> pa.Array:
+        ids, offsets = unpack(packed, _ID)
+        pieces = table.value.take(pa.array(ids, mask=ids >= len(table.value)))
+        unknown = pc.indices_nonzero(pieces.is_null()).to_numpy().astype(np.int64)
+        return pc.binary_join(lists(offsets - np.searchsorted(unknown, offsets), pieces.drop_null()), " ")
+
+    return decode
+
+
 class _FrequentWords:
     """The broadcast part of the word table. A word's code is its rank, counted from one."""
 
     OTHERS = "key BIGINT, variant INT, position INT, word STRING"
-    # The high bytes of the codes are mostly zero, and shrink in a shuffle if they stand together.
-    CODES = "doc_id BIGINT, key BIGINT, variant INT, low BINARY, high BINARY"
-    IDS = "doc_id BIGINT, ids BINARY"
+    CODES = "doc_id BIGINT, key BIGINT, variant INT, codes BINARY"
 
     def __init__(self, spark: SparkSession, table: pa.Table) -> None:
         ranked = table.sort_by([("count", "descending")])
-        self._words = spark.sparkContext.broadcast(ranked["word"].combine_chunks())
+        words = ranked["word"].combine_chunks().cast(pa.binary())
+        # Sorted hashes take far less memory than a hash table. The seed is one that keeps all apart.
+        for seed in count():
+            self._seed = seed
+            hashes, ranks = np.unique(self._hashes(words), return_index=True)
+            if len(hashes) == len(words):
+                break
+        self._words = spark.sparkContext.broadcast((words, hashes, ranks.astype(np.int32)))
         self._ids = spark.sparkContext.broadcast(ranked["ids"].combine_chunks())
 
     def others(self, batches: Batches) -> Batches:
         """The occurrences of the words that are not frequent."""
-        for batch in batches:
-            words, offsets, codes = self._look_up(batch)
+        for batch, words, codes in self._look_up(batches):
             places = np.flatnonzero(codes == _RARE)
-            rows = np.searchsorted(offsets, places, "right") - 1
+            rows = np.searchsorted(words.offsets, places, "right") - 1
             found = batch.select(["key", "variant"]).take(rows)
-            found = found.append_column("position", pa.array(places - offsets[rows], pa.int32()))
-            yield found.append_column("word", words.take(places))
+            found = found.append_column("position", pa.array(places - words.offsets[rows], pa.int32()))
+            yield found.append_column("word", words.values.take(places).cast(pa.string()))
 
     def codes(self, batches: Batches) -> Batches:
         """Each text as the codes of its words, which take half as much as the text in a shuffle."""
-        for batch in batches:
-            _, offsets, codes = self._look_up(batch)
-            coded = batch.drop_columns("words").append_column("low", pack(offsets, codes.astype(np.uint16)))
-            yield coded.append_column("high", pack(offsets, (codes >> 16).astype(np.uint8)))
+        for batch, words, codes in self._look_up(batches):
+            yield batch.drop_columns("text").append_column("codes", pack_varints(words.offsets, codes))
 
     def ids(self, batches: Batches) -> Batches:
         """Replace codes by their ids, and fill the gaps in turn from ``rare``."""
         for whole in batches:
-            for part in slices(pc.binary_length(whole["low"]).to_numpy(), BATCH_BYTES // 4):
+            for part in slices(pc.binary_length(whole["codes"]).to_numpy(), BATCH_BYTES // 4):
                 batch = whole[part]
-                low, offsets = unpack(batch["low"], np.uint16)
-                codes = unpack(batch["high"], np.uint8)[0].astype(np.int32) << 16 | low
+                codes, offsets = unpack_varints(batch["codes"])
                 gaps = codes == _RARE
                 ids = self._ids.value.take(pa.array(codes - 1, mask=gaps))
                 if gaps.any():
@@ -182,7 +205,18 @@ class _FrequentWords:
                 data, starts = flat_bytes(ids)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(starts[offsets], data)})
 
-    def _look_up(self, batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        words, offsets = batch["words"].flatten(), batch["words"].offsets.to_numpy()
-        ranks = pc.index_in(words, self._words.value).fill_null(-1).to_numpy()
-        return words, offsets - offsets[0], ranks + 1
+    def _look_up(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+        known, hashes, ranks = self._words.value
+        for batch in batches:
+            for part in slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+                words = Words(batch["text"][part], NON_SPACE)
+                encoded = words.values.dictionary_encode()
+                codes = np.full(len(encoded.dictionary), _RARE, np.int32)
+                if len(known):
+                    nearest = ranks[np.searchsorted(hashes, self._hashes(encoded.dictionary)) % len(known)]
+                    codes = np.where(pc.equal(known.take(nearest), encoded.dictionary), nearest + 1, codes)
+                yield batch[part], words, codes[encoded.indices.to_numpy()]
+
+    def _hashes(self, words: pa.Array) -> np.ndarray:
+        values = words.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, values, repeat(self._seed)), np.uint64, len(words))

@@ -45,11 +45,11 @@ def held_out(folds: int, fold: int) -> Column:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, and decode its ids again."""
     tokenizer = bpe.WordTokenizer.from_file(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    return bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer).select(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), tokenizer).select(
         "doc_id",
         F.expr("length(ids) DIV 4 AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoder(spark, tokenizer)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
