@@ -31,7 +31,7 @@ _FILE = {
     "size": pa.int64(),
 }
 _BODY = pa.schema({**_FILE, "body": pa.int64()})
-_SURVEY = pa.schema(
+_OUTLINE = pa.schema(
     {
         **_FILE,
         **dict.fromkeys(["start", "start_if_quoted"], pa.int64()),
@@ -54,20 +54,20 @@ def find_chunks(files: DataFrame, total_bytes: int, block_bytes: int) -> DataFra
         with closing(_CsvFile(file)) as opened:
             yield {**file, "body": opened.skip_preamble(file["skip_rows"])}
 
-    def survey(block: dict) -> Iterator[dict]:
+    def outline(block: dict) -> Iterator[dict]:
         with closing(_CsvFile(block)) as opened:
             start = block["from"] if block["from"] == block["body"] else opened.next_line(block["from"])
             end = opened.next_line(block["from"] + block["step"])
             if start < end or block["from"] == block["body"]:
-                yield {**block, **opened.survey(start, end)}
+                yield {**block, **opened.outline(start, end)}
 
     blocks = _map_rows(_spread(files.select(*_FILE, "skip_rows"), total_bytes), with_body, _BODY)
     fewest = max(files.sparkSession.sparkContext.defaultParallelism, _BLOCKS_PER_TASK)
     step = min(block_bytes, total_bytes // fewest + 1)
     blocks = blocks.selectExpr("*", f"least({step}, size DIV {_BLOCKS_PER_TASK} + 1) AS step")
     blocks = blocks.selectExpr("*", "explode(sequence(body, size, step)) AS `from`")
-    surveys = _map_rows(_spread(blocks, total_bytes), survey, _SURVEY)
-    return surveys.groupBy("location").applyInArrow(_chain, from_arrow_schema(_CHUNK))
+    outlines = _map_rows(_spread(blocks, total_bytes), outline, _OUTLINE)
+    return outlines.groupBy("location").applyInArrow(_chain, from_arrow_schema(_CHUNK))
 
 
 def read_chunks(chunks: DataFrame, total_bytes: int) -> DataFrame:
@@ -96,8 +96,8 @@ def _map_rows(rows: DataFrame, expand: Callable[[dict], Iterator[dict]], schema:
     return rows.mapInArrow(apply, from_arrow_schema(schema))
 
 
-def _chain(surveys: pa.Table) -> pa.Table:
-    blocks = surveys.sort_by("start").to_pylist()
+def _chain(outlines: pa.Table) -> pa.Table:
+    blocks = outlines.sort_by("start").to_pylist()
     file = blocks[0]
     if not all(block["decodes"] for block in blocks):
         return pa.Table.from_pylist([{**file, "is_first": True, "start": 0, "end": 0}], _CHUNK)
@@ -169,7 +169,7 @@ class _CsvFile:
             start = end
         return self._size
 
-    def survey(self, start: int, end: int) -> dict:
+    def outline(self, start: int, end: int) -> dict:
         """What :func:`_chain` needs to know about the lines between two positions."""
         if (text := self.text(start, end)) is None:
             return {"start": start, "decodes": False}

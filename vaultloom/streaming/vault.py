@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vaultloom.functions.sql import quoted
+from vaultloom.functions.sql import name_list, quoted
 from vaultloom.model import Descriptor, Field, Run, Table
-from vaultloom.operators.history import periods, versions
+from vaultloom.operators.history import versions
 from vaultloom.operators.staging import SEQUENCE
 from vaultloom.operators.upserts import merge_latest
 from vaultloom.plans.load import LoadOptions, load
@@ -72,16 +72,16 @@ class History:
 
     def correct(self, rows: DataFrame) -> None:
         """Take in rows. Of those with one key and time, the highest in an integer sequence counts."""
-        key, time = self._satellite.key, self._satellite.load_time
+        time, state = quoted(self._satellite.load_time), f"struct({name_list(self._satellite.attributes)})"
         sequence = f"bigint({SEQUENCE if SEQUENCE in rows.columns else 'NULL'}) AS {SEQUENCE}"
         arrived = rows.selectExpr(*map(quoted, self._facts.names[:-1]), sequence)
 
         def marked(stored: DataFrame) -> DataFrame:
-            facts = stored.select(self._facts.names).union(arrived)
-            opening = periods(facts, self._satellite).selectExpr(
-                quoted(key), f"valid_from AS {quoted(time)}", "TRUE AS _opens", "valid_to AS _valid_to"
-            )
-            return versions(facts, self._satellite).rows().join(opening, [key, time], "left")
+            facts = versions(stored.select(self._facts.names).union(arrived), self._satellite)
+            facts = facts.with_previous(_before=state)
+            opening = facts.where(f"NOT (_before <=> {state})").with_next(_valid_to=time).rows()
+            repeats = facts.where(f"_before <=> {state}").rows()
+            return opening.selectExpr("*", "TRUE AS _opens").unionByName(repeats, allowMissingColumns=True)
 
         self.table.merge(rows, marked)
 

@@ -144,6 +144,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, count: int) -> _Run:
         run = _Run(unique_name("run"), count, 1 << ((count - 1) // self._shard_rows).bit_length())
         added = {"_run": F.lit(self._journal.last()[0]).cast("long"), "_shard": self._shard(run.shards)}
-        arranged = rows.withColumns(added).hint("rebalance", "_shard").sortWithinPartitions("_shard", *self._identity)
-        arranged.write.parquet(join_path(self._folder, run.folder), partitionBy="_shard")
+        rows = rows.withColumns(added)
+        # A run of one shard is small enough for one task.
+        arranged = rows.coalesce(1) if run.shards == 1 else rows.hint("rebalance", "_shard")
+        ordered = arranged.sortWithinPartitions("_shard", *self._identity)
+        ordered.write.parquet(join_path(self._folder, run.folder), partitionBy="_shard")
         return run
