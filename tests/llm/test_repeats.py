@@ -65,7 +65,8 @@ def test_later_copies_go_and_the_first_stays(spark):
 
 
 @pytest.mark.parametrize(("width", "hot_anchor"), [(50, 1), (50, 10), (13, 4)])
-def test_small_blocks_and_hot_anchors_change_nothing(spark, width, hot_anchor):
+def test_small_blocks_hot_anchors_and_waves_change_nothing(spark, monkeypatch, width, hot_anchor):
+    monkeypatch.setattr("vaultloom.llm.repeats.task_count", lambda _, size: 2 if size else 1)
     found = repeated_spans(documents(spark, borrowing_rows()), width, 20_000, hot_anchor).collect()
     expected = [(doc_id, spans) for doc_id, _, spans, _ in brute_force(set(borrowing_rows()), width) if spans]
     assert bag((row.doc_id, tuple(map(tuple, row.spans))) for row in found) == bag(expected)

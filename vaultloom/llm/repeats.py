@@ -26,6 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultloom.execution import union_all
 from vaultloom.llm.arrays import (
     changes,
     flat_bytes,
@@ -48,6 +49,8 @@ MIN_BYTES = 50
 HOT_ANCHOR = 2048
 
 _SEGMENT_WINDOWS = 32
+# Shuffled segments take several times their stored size, so only a share of them is shuffled at a time.
+_WAVES = 2
 _CACHED_POSITIONS = 1 << 15
 # ``bytes`` is null where the block itself has found all ``length`` bytes to be repeated.
 _SEGMENTS = "key INT, doc_id BIGINT, variant INT, length INT, bytes BINARY, starts ARRAY<INT>"
@@ -104,13 +107,16 @@ def repeated_spans(
         )
         segments = store(segments, folder)
         size = total(segments, "length")
+        buckets = segments.withColumn("key", F.pmod("key", F.lit(max(1, math.ceil(size / block_bytes)))))
+        waves = min(_WAVES, task_count(spark, size) // task_count(spark, 0))
         found = (
-            segments.withColumn("key", F.pmod("key", F.lit(max(1, math.ceil(size / block_bytes)))))
-            .repartition(task_count(spark, size), "key")
+            buckets.where(F.col("key") % waves == wave)
+            .repartition(task_count(spark, size // waves), "key")
             .groupBy("key")
             .applyInArrow(lambda bucket: _matches(bucket, min_bytes), _SPANS)
+            for wave in range(waves)
         )
-        return store(_united(found))
+        return store(_united(union_all(store(spans, folder) for spans in found)))
 
 
 def _stretches(docs: DataFrame, min_bytes: int, step: int) -> DataFrame:
