@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count, repeat
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ _ENCODED = "doc_id BIGINT, ids BINARY"
 # A frequent word takes this much besides its text and ids.
 _WORD_OVERHEAD = 8
 _RARE = 0
+_HASHED_AT_ONCE = 1 << 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -136,11 +137,14 @@ def _joined(
         floor = count_floors(table, [], size, broadcast_bytes).first().floor
         is_frequent = F.col("count") >= floor if floor else F.lit(False)
         frequent = _FrequentWords(spark, table.where(is_frequent).toArrow())
+        _release_memory()
         if table.where(~is_frequent).isEmpty():
             return texts, lambda batches: frequent.ids(frequent.codes(batches))
+        # Storing the join releases its shuffle files before those of the regrouping are written.
+        joined = texts.mapInArrow(frequent.others, frequent.OTHERS).join(table.where(~is_frequent), "word")
         rare = store(
-            texts.mapInArrow(frequent.others, frequent.OTHERS)
-            .join(table.where(~is_frequent), "word")
+            store(joined.drop("word", "count"), folder)
+            .repartition("key", "variant")
             .groupBy("key", "variant")
             .agg(F.expr("sort_array(collect_set(struct(position, ids))).ids AS rare"))
         )
@@ -194,29 +198,39 @@ class _FrequentWords:
 
     def ids(self, batches: Batches) -> Batches:
         """Replace codes by their ids, and fill the gaps in turn from ``rare``."""
-        for whole in batches:
-            for part in slices(pc.binary_length(whole["codes"]).to_numpy(), BATCH_BYTES // 4):
-                batch = whole[part]
-                codes, offsets = unpack_varints(batch["codes"])
-                gaps = codes == _RARE
-                ids = self._ids.value.take(pa.array(codes - 1, mask=gaps))
-                if gaps.any():
-                    ids = pc.replace_with_mask(ids, pa.array(gaps), batch["rare"].flatten())
-                data, starts = flat_bytes(ids)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(starts[offsets], data)})
+        for batch in _small_batches(batches, "codes", BATCH_BYTES // 4):
+            codes, offsets = unpack_varints(batch["codes"])
+            gaps = codes == _RARE
+            ids = self._ids.value.take(pa.array(codes - 1, mask=gaps))
+            if gaps.any():
+                ids = pc.replace_with_mask(ids, pa.array(gaps), batch["rare"].flatten())
+            data, starts = flat_bytes(ids)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pack(starts[offsets], data)})
 
     def _look_up(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
         known, hashes, ranks = self._words.value
-        for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
-                words = Words(batch["text"][part], NON_SPACE)
-                encoded = words.values.dictionary_encode()
-                codes = np.full(len(encoded.dictionary), _RARE, np.int32)
-                if len(known):
-                    nearest = ranks[np.searchsorted(hashes, self._hashes(encoded.dictionary)) % len(known)]
-                    codes = np.where(pc.equal(known.take(nearest), encoded.dictionary), nearest + 1, codes)
-                yield batch[part], words, codes[encoded.indices.to_numpy()]
+        for batch in _small_batches(batches, "text", BATCH_BYTES):
+            words = Words(batch["text"], NON_SPACE)
+            encoded = words.values.dictionary_encode()
+            codes = np.full(len(encoded.dictionary), _RARE, np.int32)
+            if len(known):
+                nearest = ranks[np.searchsorted(hashes, self._hashes(encoded.dictionary)) % len(known)]
+                codes = np.where(pc.equal(known.take(nearest), encoded.dictionary), nearest + 1, codes)
+            yield batch, words, codes[encoded.indices.to_numpy()]
 
     def _hashes(self, words: pa.Array) -> np.ndarray:
-        values = words.to_numpy(zero_copy_only=False)
+        parts = (words.slice(start, _HASHED_AT_ONCE) for start in range(0, len(words), _HASHED_AT_ONCE))
+        values = chain.from_iterable(part.to_numpy(zero_copy_only=False) for part in parts)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, values, repeat(self._seed)), np.uint64, len(words))
+
+
+def _small_batches(batches: Batches, column: str, budget: int) -> Batches:
+    for batch in batches:
+        _release_memory()
+        yield from (batch[part] for part in slices(pc.binary_length(batch[column]).to_numpy(), budget))
+
+
+def _release_memory() -> None:
+    """The allocators would keep all that has been freed, on top of the word table."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
