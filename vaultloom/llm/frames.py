@@ -22,6 +22,7 @@ TASK_BYTES = 24 << 20
 # Together these tell rows apart even where an id is null or stands for several texts.
 ROW_KEY = ("doc_id", "variant")
 
+_ROW_KEY_SQL = ("bigint(doc_id) AS doc_id", "hash(text) AS variant")
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
@@ -33,9 +34,12 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The :data:`ROW_KEY`, and ``text`` with null as empty."""
-    return docs.selectExpr(
-        "bigint(doc_id) AS doc_id", "hash(text) AS variant", "coalesce(string(text), '') AS text"
-    )
+    return docs.selectExpr(*_ROW_KEY_SQL, "coalesce(string(text), '') AS text")
+
+
+def row_key() -> Column:
+    """The :data:`ROW_KEY` of a document as one struct, which matches in a join even where it holds a null."""
+    return F.struct(*map(F.expr, _ROW_KEY_SQL))
 
 
 def attach(docs: DataFrame, findings: DataFrame, column: str) -> tuple[DataFrame, str]:
@@ -45,8 +49,7 @@ def attach(docs: DataFrame, findings: DataFrame, column: str) -> tuple[DataFrame
     """
     key, name = unique_name("key"), unique_name(column)
     found = findings.select(F.struct(*ROW_KEY).alias(key), F.col(column).alias(name))
-    own = F.expr("struct(bigint(doc_id) AS doc_id, hash(text) AS variant)")
-    return docs.join(found, own == F.col(key), "left").drop(key), name
+    return docs.join(found, row_key() == F.col(key), "left").drop(key), name
 
 
 def text_function(

@@ -22,11 +22,11 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.llm.frames import BATCH_BYTES, ROW_KEY, attach, store
+from vaultloom.llm.frames import BATCH_BYTES, ROW_KEY, row_key, store
 from vaultloom.llm.shingles import BITMAP_WORDS, shingle_sets
 from vaultloom.operators.graph import EDGES_IN_MEMORY, connected_components
 from vaultloom.operators.skew import lookup, lookup_small
-from vaultloom.storage import temporary_folder
+from vaultloom.storage import temporary_folder, unique_name
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -92,9 +92,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, threshold:
 
     Of rows with the same ``doc_id`` and text, any one stays.
     """
-    firsts = similarity_groups(docs, width, threshold).where("is_first").select(*ROW_KEY).distinct()
-    rows, key = attach(docs, firsts.withColumn("key", F.struct(*ROW_KEY)), "key")
-    return rows.where(F.col(key).isNotNull()).dropDuplicates([key]).drop(key)
+    key = unique_name("key")
+    later = similarity_groups(docs, width, threshold).where("NOT is_first").select(F.struct(*ROW_KEY).alias(key))
+    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(later, key, "left_anti").drop(key)
 
 
 class SizeAwareJoin:
@@ -115,7 +115,7 @@ class SizeAwareJoin:
         )
 
     def cheapest_boundary(self) -> int:
-        """The size up to which sets should be light.
+        """The size up to which sets should be light: the largest of those with the least cost.
 
         A set pays for each list that it is posted to, and for the other entries there. The lengths of
         inverted lists are counted. Those of all subsets' lists are estimated from the subsets of
@@ -136,10 +136,10 @@ class SizeAwareJoin:
             .agg(F.count("*").alias("entries"), F.sum("weight").alias("weight"))
             .withColumn("cost", F.col("weight") * (_POSTING_COST + others))
             .groupBy("size")
-            .agg(F.expr("sum(IF(light, cost, -cost)) AS extra"))
+            .agg(F.expr("sum(IF(light, -cost, cost)) AS saving"))
         )
-        sizes, extras = zip((0, 0.0), *sorted(costs.collect()))
-        return min(zip(accumulate(extras), sizes))[1]
+        sizes, savings = zip((0, 0.0), *sorted(costs.collect()))
+        return max(zip(accumulate(savings), sizes))[1]
 
     def postings(self, boundary: int) -> DataFrame:
         """Post each set to its lists, with the largest size of a partner that it can ``reach`` there.

@@ -102,8 +102,7 @@ def well_formed(records: DataFrame) -> DataFrame:
 
 def cell_at(position: str) -> str:
     """SQL for the text of a record's cell at a position counted from 1. At 0 there is none."""
-    cell = f"get(_cells, int({position}) - 1)"
-    return f"""IF({cell} IN ('', '""'), NULL, {_unquoted(cell)})"""
+    return f"nullif(get(_cells, int({position}) - 1), '')"
 
 
 class _Listing:
@@ -163,7 +162,7 @@ class _Listing:
 
 
 def _with_header(files: DataFrame, column_seps: Iterable[str]) -> DataFrame:
-    header = f"transform({_cells('header_text', column_seps)}, name -> {_unquoted('name')})"
+    header = _cells("header_text", column_seps)
     return files.selectExpr("* EXCEPT (header_text)", f"coalesce({header}, array()) AS header")
 
 
@@ -194,14 +193,13 @@ def _with_cells(records: DataFrame, names: Sequence[str], column_seps: Iterable[
 
 
 def _cells(record: str, column_seps: Iterable[str]) -> str:
-    """SQL for a record's cells as :func:`cell_pattern` finds them."""
+    """SQL for the texts of a record's cells. One loop unquotes them all, which keeps the generated code short."""
     pattern = _case((f"column_sep = {literal(sep)}", cell_pattern(sep)) for sep in column_seps)
-    return f"regexp_extract_all(column_sep || {record}, {pattern}, 1)"
-
-
-def _unquoted(cell: str) -> str:
-    is_quoted = f"""startswith({cell}, '"') AND endswith({cell}, '"') AND {cell} != '"' """
-    return f"""IF({is_quoted}, replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+    is_quoted = """startswith(cell, '"') AND endswith(cell, '"') AND cell != '"' """
+    # Cutting bytes spares a walk over the characters.
+    inner = """replace(string(substr(binary(cell), 2, octet_length(cell) - 2)), '""', '"')"""
+    cells = f"regexp_extract_all(column_sep || {record}, {pattern}, 1)"
+    return f"transform({cells}, cell -> IF({is_quoted}, {inner}, cell))"
 
 
 def _case(choices: Iterable[tuple[str, str]]) -> str:
