@@ -33,6 +33,12 @@ ODD_TEXTS = [
     "again " * 500,
 ]
 
+# Spark's 32-bit hash cannot tell these two texts apart.
+LOOK_ALIKES = (
+    "c5aa48e6ffdc1b3fb37d7150d7892345decf128b02a8274b0f531dc4420f62d3",
+    "0e0d244cdac984978ff00fc5af9c7377b70be82d51eb626be89e7c3adb678d06",
+)
+
 
 def vocabulary(size: int, seed: int = 0, letters: str = "abcdefghilmnoprstué") -> list[str]:
     draw = random.Random(seed)
@@ -52,6 +58,8 @@ def odd_rows(*texts: str | None) -> list[tuple[int | None, str | None]]:
         (51, prose(40, 51)),
         (51, prose(40, 51)),
         (51, prose(40, 52)),
+        (52, LOOK_ALIKES[0]),
+        *((53, text) for text in LOOK_ALIKES),
         (None, prose(40, 53)),
         (None, prose(40, 54)),
         (None, None),

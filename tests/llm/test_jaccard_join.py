@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import bag, by_sql, documents, odd_rows, prose, vocabulary
+from tests.llm.corpus import LOOK_ALIKES, bag, by_sql, documents, odd_rows, prose, vocabulary
 from vaultloom.llm import jaccard_join
 from vaultloom.llm.expected import SIMILARITY_GROUPS
 from vaultloom.llm.frames import store
@@ -87,6 +87,12 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert bag(kept) == bag(documents(spark, [(2, full), (4, other), (5, None), (6, None)]))
 
 
+def test_different_texts_stay_even_if_they_share_an_id_and_a_short_hash(spark):
+    docs = documents(spark, [(doc_id, text) for doc_id in (1, None) for text in LOOK_ALIKES])
+    assert docs.select(F.hash("text")).distinct().count() == 1
+    assert bag(drop_near_duplicates(docs), "doc_id", "text") == bag((1, text) for text in LOOK_ALIKES)
+
+
 def test_no_documents(spark):
     assert similarity_groups(documents(spark, [])).collect() == []
 

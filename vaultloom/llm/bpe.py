@@ -130,7 +130,8 @@ def _joined(
 ) -> tuple[DataFrame, Callable[[Batches], Batches]]:
     """The texts with the ids of their rare words, and the step that adds those of the frequent ones."""
     spark = docs.sparkSession
-    texts = texts_of(docs).selectExpr("*", "coalesce(doc_id, xxhash64(text)) AS key", "hash(text) AS variant")
+    # Rows with one key and variant have the same text, and so share their rare words.
+    texts = texts_of(docs).selectExpr("*", "coalesce(doc_id, 0) AS key", "xxhash64(text) AS variant")
     with temporary_folder(spark) as folder:
         table = store(word_table(texts, tokenizer), folder)
         size = f"octet_length(word) + length(ids) + {_WORD_OVERHEAD}"
@@ -167,8 +168,8 @@ def _piece_join(spark: SparkSession, tokenizer: WordTokenizer) -> Callable[[pa.A
 class _FrequentWords:
     """The broadcast part of the word table. A word's code is its rank, counted from one."""
 
-    OTHERS = "key BIGINT, variant INT, position INT, word STRING"
-    CODES = "doc_id BIGINT, key BIGINT, variant INT, codes BINARY"
+    OTHERS = "key BIGINT, variant BIGINT, position INT, word STRING"
+    CODES = "doc_id BIGINT, key BIGINT, variant BIGINT, codes BINARY"
 
     def __init__(self, spark: SparkSession, table: pa.Table) -> None:
         ranked = table.sort_by([("count", "descending")])

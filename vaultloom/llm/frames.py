@@ -19,10 +19,11 @@ from vaultloom.storage import materialize, unique_name
 BATCH_BYTES = 2 << 20
 TASK_BYTES = 24 << 20
 
-# Together these tell rows apart even where an id is null or stands for several texts.
+# Together these tell rows apart even where an id is null or stands for several texts. The variant
+# has 64 bits, because 32 would confuse two of some ten thousand texts with one id.
 ROW_KEY = ("doc_id", "variant")
 
-_ROW_KEY_SQL = ("bigint(doc_id) AS doc_id", "hash(text) AS variant")
+_ROW_KEY_SQL = ("bigint(doc_id) AS doc_id", "xxhash64(text) AS variant")
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 

@@ -53,8 +53,8 @@ _SEGMENT_WINDOWS = 32
 _WAVES = 2
 _CACHED_POSITIONS = 1 << 15
 # ``bytes`` is null where the block itself has found all ``length`` bytes to be repeated.
-_SEGMENTS = "key INT, doc_id BIGINT, variant INT, length INT, bytes BINARY, starts ARRAY<INT>"
-_SPANS = "doc_id BIGINT, variant INT, start INT, end INT"
+_SEGMENTS = "key INT, doc_id BIGINT, variant BIGINT, length INT, bytes BINARY, starts ARRAY<INT>"
+_SPANS = "doc_id BIGINT, variant BIGINT, start INT, end INT"
 
 
 def deduplicate(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:

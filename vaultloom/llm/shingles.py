@@ -18,7 +18,7 @@ from vaultloom.llm.words import NON_SPACE, Words
 BITMAP_WORDS = 8
 
 _SETS = (
-    "doc_id BIGINT, variant INT, size BIGINT, digest BINARY, "
+    "doc_id BIGINT, variant BIGINT, size BIGINT, digest BINARY, "
     "shared ARRAY<BIGINT>, commonness DOUBLE, bitmap ARRAY<BIGINT>"
 )
 
