@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "block bucket bytes count digest draw feature first found ids kept key kind label lang_pred lines n_words "
-    "origin part peers rank score size spans variant word words"
+    "block bucket bytes copies count digest draw feature first found ids kept key kind label lang_pred lines "
+    "n_words origin part peers rank score size spans variant word words"
 ).split()
 
 ODD_TEXTS = [

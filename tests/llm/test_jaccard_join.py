@@ -54,7 +54,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, request, width, thr
     if boundary:
         request.getfixturevalue("small_hot_keys")
         monkeypatch.setattr(jaccard_join, "_TILE", 3)
-    rows = odd_rows("ONE", "", *drifting_copies())
+        monkeypatch.setattr(jaccard_join, "_COPIES_AT_ONCE", 3)
+    rows = odd_rows("ONE", "", *drifting_copies()) + [(60, "One")] * 7 + [(None, None)] * 5
     found = similarity_groups(documents(spark, rows), width, float(threshold), boundary, block_bytes=40_000)
     assert bag(found, "doc_id", "n_shingles", "component_id") == bag(brute_force(rows, width, threshold))
 

@@ -40,7 +40,8 @@ def map_blocks_with_counts(
     """Count ``fingerprints`` over all blocks of ``rows``, then ``finish`` each block.
 
     Args:
-        rows: A ``text`` column, and others that tell the rows apart.
+        rows: A ``text`` column, and others that tell the rows apart. A block holds a repeated row
+            once, with its number of ``copies``, so that no row can make a block overflow.
         fingerprints: The evenly spread 64-bit hashes of a block. Each counts as often as it is listed.
         finish: Makes rows of ``schema`` from a block and a look-up of its fingerprints' counts.
         block_bytes: The text in a block. Larger blocks need more memory and send fewer rows.
@@ -76,8 +77,13 @@ def map_blocks_with_counts(
         return finish(block, look_up)
 
     # Both passes read the same exchange, so the texts are shuffled once.
-    number = F.pmod(F.xxhash64(*(name for name in rows.columns if name != "text")), F.lit(block_count))
-    blocks = rows.withColumn("block", number).repartition(tasks, "block")
+    keys = [name for name in rows.columns if name != "text"]
+    blocks = (
+        rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(block_count)))
+        .repartition(tasks, "block")
+        .groupBy("block", *keys)
+        .agg(F.any_value("text").alias("text"), F.count("*").alias("copies"))
+    )
     answers = (
         blocks.groupBy("block")
         .applyInArrow(ask, _MESSAGE)

@@ -36,6 +36,7 @@ _POSTING_COST = 20
 # A set with a longer prefix has so many subsets that its cost is not even estimated.
 _LONGEST_LIGHT_PREFIX = 32
 _TILE = 512
+_COPIES_AT_ONCE = 4096
 
 
 def similarity_groups(
@@ -73,11 +74,12 @@ def similarity_groups(
         grouped = store(_labelled(sets.select("node", "digest", "first"), labels), folder)
         firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
         firsts = lookup(grouped.drop("first"), firsts, ["component"]).select("digest", "first")
-        narrow = rows.select("rank", "size", "digest")
+        narrow = rows.select("rank", "copies", "size", "digest")
         alone = narrow.where(~may_link).withColumn("first", F.col("rank"))
         return store(
             lookup(narrow.where(may_link), firsts, ["digest"])
             .unionByName(alone)
+            .transform(_once_per_copy)
             .selectExpr(
                 *(f"rank.{name}" for name in ROW_KEY),
                 "size AS n_shingles",
@@ -236,6 +238,12 @@ class SizeAwareJoin:
         return store(rows, self._folder)
 
 
+def _once_per_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row as often as its ``copies`` say, in two steps that keep the arrays short."""
+    steps = rows.withColumn("copies", F.expr(f"explode(sequence(copies, 1, -{_COPIES_AT_ONCE}))"))
+    return steps.withColumn("copies", F.expr(f"explode(sequence(1, least(copies, {_COPIES_AT_ONCE})))")).drop("copies")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``component`` of each ``node``, which is the node itself unless it has a label."""
     return lookup_small(rows, labels, ["node"]).withColumn("component", F.coalesce("component", "node"))

@@ -18,13 +18,13 @@ from vaultloom.llm.words import NON_SPACE, Words
 BITMAP_WORDS = 8
 
 _SETS = (
-    "doc_id BIGINT, variant BIGINT, size BIGINT, digest BINARY, "
+    "doc_id BIGINT, variant BIGINT, copies BIGINT, size BIGINT, digest BINARY, "
     "shared ARRAY<BIGINT>, commonness DOUBLE, bitmap ARRAY<BIGINT>"
 )
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The row key of every row and the ``size`` of its set of shingles, which are 64-bit hashes.
+    """Each distinct row key with its ``copies`` and the ``size`` of its set of shingles, which are 64-bit hashes.
 
     A set that has too many shingles all to itself cannot reach ``threshold`` with any other, and has
     a null ``digest``. The others have:
@@ -79,6 +79,7 @@ def _ordered_sets(block: pa.Table, corpus_counts: CorpusCounts, width: int, thre
         {
             "doc_id": block["doc_id"],
             "variant": block["variant"],
+            "copies": block["copies"],
             "size": sizes,
             "digest": pa.array(digests, pa.binary()),
             "shared": lists(offsets_of(shared_sizes), np.concatenate(shared)),
