@@ -8,7 +8,7 @@ whole. Its suffixes are dealt into buckets, so that equal windows always meet:
 2. A window whose anchor occurs nowhere else has no match, and stays behind.
 3. The windows of a very common anchor would crowd one bucket. Each block of texts settles those that
    it can with a suffix array of its own, and deals out the rest by a hash of the whole window.
-4. Each bucket sorts its suffixes and finds their longest previous factors.
+4. Each bucket sorts the suffixes of its distinct segments, and finds their longest previous factors.
 
 Hashes only decide where suffixes go. Whether they match is decided on their bytes.
 """
@@ -211,18 +211,32 @@ def _window_hashes(data: np.ndarray, starts: np.ndarray, min_bytes: int) -> np.n
     return hashes
 
 
+def _earliest(bucket: pa.Table) -> np.ndarray:
+    """Whether a segment has bytes, and no equal one has a smaller ``doc_id``."""
+    distinct = bucket["bytes"].combine_chunks().dictionary_encode(null_encoding="encode")
+    which, places = distinct.indices.to_numpy(), bucket["doc_id"].to_numpy()
+    least = np.full(len(distinct.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, places)
+    return (places == least[which]) & bucket["bytes"].is_valid().to_numpy()
+
+
 def _matches(bucket: pa.Table, min_bytes: int) -> pa.Table:
-    """The spans of the suffixes in a bucket whose longest previous factor fills a window."""
-    data, offsets = flat_bytes(bucket["bytes"])
-    counts = np.maximum(np.diff(offsets) - min_bytes + 1, 0)
+    """The spans of the suffixes in a bucket whose longest previous factor fills a window.
+
+    The suffixes of equal segments would tie to the last byte, which is the sort's worst case. So only
+    the earliest of them is sorted: it is the previous factor of the later ones, and of all that they match.
+    """
+    earliest = _earliest(bucket)
+    entered, settled = np.flatnonzero(earliest), np.flatnonzero(~earliest)
+    data, offsets = flat_bytes(bucket["bytes"].take(entered))
+    counts = np.diff(offsets) - min_bytes + 1
     suffixes, segments = ranges(offsets[:-1], counts), row_numbers(counts)
-    places = bucket["doc_id"].to_numpy()[segments]
+    places = bucket["doc_id"].to_numpy()[entered][segments]
     later = np.flatnonzero(longest_previous_factors(data, suffixes, places, min_bytes, min_bytes))
     heads, windows = runs(suffixes[later] - np.arange(len(later)))
     matched = segments[later[heads]]
 
-    settled = np.flatnonzero(counts == 0)
-    rows = np.concatenate([matched, settled])
+    rows = np.concatenate([entered[matched], settled])
     skipped = np.concatenate([suffixes[later[heads]] - offsets[matched], np.zeros_like(settled)])
     lengths = np.concatenate([windows + min_bytes - 1, bucket["length"].to_numpy()[settled]])
     occurrences = bucket["starts"].combine_chunks().take(rows)
