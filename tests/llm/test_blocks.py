@@ -6,7 +6,7 @@ from vaultloom.llm.frames import keyed_texts
 from vaultloom.llm.words import NON_SPACE, Words
 
 
-def test_a_repeated_row_enters_its_block_once_and_the_texts_are_shuffled_once(spark):
+def word_counts(spark, rows):
     def fingerprints(block):
         return Words(block["text"], NON_SPACE).hashes()
 
@@ -14,8 +14,31 @@ def test_a_repeated_row_enters_its_block_once_and_the_texts_are_shuffled_once(sp
         counts = pa.array(corpus_counts(fingerprints(block)), pa.int64())
         return block.select(["doc_id", "copies"]).append_column("count", counts)
 
-    rows = keyed_texts(documents(spark, [(1, "common")] * 5000 + [(2, "common"), (3, "rare")]))
-    counted = map_blocks_with_counts(rows, fingerprints, finish, "doc_id BIGINT, copies BIGINT, count BIGINT", 1000)
+    texts = keyed_texts(documents(spark, rows))
+    return map_blocks_with_counts(texts, fingerprints, finish, "doc_id BIGINT, copies BIGINT, count BIGINT", 1000)
+
+
+def shuffled_rows(plan):
+    """The number of rows that each exchange of an executed plan has written."""
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if plan.nodeName() == "Exchange" else []
+    children = plan.children()
+    return own + [count for n in range(children.size()) for count in shuffled_rows(children.apply(n))]
+
+
+def final_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().executedPlan()
+
+
+def test_a_repeated_row_enters_its_block_once_and_the_texts_are_shuffled_once(spark):
+    counted = word_counts(spark, [(1, "common")] * 5000 + [(2, "common"), (3, "rare")])
     assert bag(counted.collect()) == bag([(1, 5000, 2), (2, 1, 2), (3, 1, 1)])
-    final_plan = counted._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert (final_plan.count("- Exchange"), final_plan.count("- ReusedExchange")) == (3, 1)
+    plan = final_plan(counted).toString()
+    assert (plan.count("- Exchange"), plan.count("- ReusedExchange")) == (3, 1)
+
+
+def test_the_copies_of_a_hot_row_are_added_up_before_any_shuffle(spark, small_hot_keys):
+    counted = word_counts(spark, [(1, "common"), (None, "common")] * 2500 + [(1, "other"), (2, "common")])
+    assert bag(counted.collect()) == bag([(1, 2500, 3), (None, 2500, 3), (1, 1, 1), (2, 1, 3)])
+    assert max(shuffled_rows(final_plan(counted))) < 50

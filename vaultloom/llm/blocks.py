@@ -14,7 +14,7 @@ rule out, never to conclude that two things are equal.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import offsets_of, pack, runs, unpack
 from vaultloom.llm.frames import BATCH_BYTES, task_count, total
+from vaultloom.operators.skew import find_hot_keys
 
 CorpusCounts = Callable[[np.ndarray], np.ndarray]
 
@@ -40,8 +41,8 @@ def map_blocks_with_counts(
     """Count ``fingerprints`` over all blocks of ``rows``, then ``finish`` each block.
 
     Args:
-        rows: A ``text`` column, and others that tell the rows apart. A block holds a repeated row
-            once, with its number of ``copies``, so that no row can make a block overflow.
+        rows: ``text``, and ``doc_id`` with other columns that tell the rows apart. A block holds a
+            repeated row once, with its number of ``copies``, so that no row can make a block overflow.
         fingerprints: The evenly spread 64-bit hashes of a block. Each counts as often as it is listed.
         finish: Makes rows of ``schema`` from a block and a look-up of its fingerprints' counts.
         block_bytes: The text in a block. Larger blocks need more memory and send fewer rows.
@@ -79,10 +80,10 @@ def map_blocks_with_counts(
     # Both passes read the same exchange, so the texts are shuffled once.
     keys = [name for name in rows.columns if name != "text"]
     blocks = (
-        rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(block_count)))
+        _with_copies(rows, keys)
+        .withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(block_count)))
         .repartition(tasks, "block")
-        .groupBy("block", *keys)
-        .agg(F.any_value("text").alias("text"), F.count("*").alias("copies"))
+        .transform(_added_up, ["block", *keys])
     )
     answers = (
         blocks.groupBy("block")
@@ -96,6 +97,20 @@ def map_blocks_with_counts(
     return again.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
 
 
+def _with_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``copies``. The rows of a hot id are added up where they lie, as they may all be bound for one block."""
+    single = rows.withColumn("copies", F.lit(1).cast("long"))
+    hot = find_hot_keys(rows, ["doc_id"])
+    if not hot:
+        return single
+    is_hot = F.expr(hot.condition)
+    return single.where(~is_hot).unionByName(_added_up(single.where(is_hot), keys))
+
+
+def _added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.any_value("text").alias("text"), F.sum("copies").alias("copies"))
+
+
 def _answer(questions: pa.Table) -> pa.Table:
     tails, offsets = unpack(questions["tails"], np.uint32)
     _, which = np.unique(tails, return_inverse=True)
