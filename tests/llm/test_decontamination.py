@@ -59,6 +59,13 @@ def test_hits_are_the_same_with_one_automaton_or_several(spark, automaton_bytes)
     assert bag(drop_contaminated(docs, items, automaton_bytes=automaton_bytes)) == bag(documents(spark, clean))
 
 
+def test_repeated_items_need_no_further_automaton(spark):
+    found = find_contamination(documents(spark, ROWS), benchmark(spark, ITEMS * 200), automaton_bytes=20_000)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    summary = found.selectExpr("doc_id", "n_words", "n_hit", "array_join(item_ids, ',')")
+    assert bag(summary) == bag(brute_force(*row) for row in ROWS)
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "Größe:  FORTY -- two!"
     (span,) = find_contamination(documents(spark, [(1, text)]), benchmark(spark, ITEMS)).first().spans

@@ -42,8 +42,8 @@ def find_contamination(
     ``end_word``, and from ``start`` up to ``end`` in the UTF-8 bytes of the original text.
     ``item_ids`` are distinct, and sorted as strings.
 
-    A null text has no words. An item without an id hits words, but is not listed. Rows are scanned
-    one by one, also if they are repeated or their ``doc_id`` is null.
+    A null text has no words. An item without an id hits words, but is not listed, and a repeated one
+    counts once. Rows are scanned one by one, also if they are repeated or their ``doc_id`` is null.
 
     The corpus is not shuffled as long as the windows fit ``automaton_bytes``. More are dealt to
     several automata, each with a scan of its own, and the findings are united.
@@ -63,7 +63,7 @@ def drop_contaminated(
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Each normalised ``window`` of each ``item_id``, with a space at both ends."""
+    """Each distinct, normalised ``window`` of each ``item_id``, with a space at both ends."""
 
     def cut(texts: pa.Array) -> pa.Array:
         words = Words(texts, ALPHANUMERIC, lower=True)
@@ -76,16 +76,16 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
         return pa.array(map(windows, range(len(texts))), pa.list_(pa.binary()))
 
     windows = text_function(lambda: cut, "ARRAY<BINARY>")(F.col("text").cast("string"))
-    return benchmark.select(F.col("item_id").cast("string"), F.explode(windows).alias("window"))
+    return benchmark.select(F.col("item_id").cast("string"), F.explode(windows).alias("window")).distinct()
 
 
 def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, automaton_bytes: int) -> tuple[DataFrame, Column]:
     """``docs``, perhaps with one more column at the end, and the expression for a row's findings."""
     if window < 1:
         raise ValueError("window must be at least 1")
-    scanners = _scanners(benchmark_windows(benchmark, window), automaton_bytes)
-    found = next(scanners)("text")
     with temporary_folder(docs.sparkSession) as folder:
+        scanners = _scanners(store(benchmark_windows(benchmark, window), folder), automaton_bytes)
+        found = next(scanners)("text")
         # Coming out of a generator, the findings are computed once for both the filter and the result.
         scans = (keyed_texts(docs).select(*ROW_KEY, F.explode(F.array(scan("text")))) for scan in scanners)
         further = [store(hits.where("size(col.spans) > 0"), folder) for hits in scans]
