@@ -72,6 +72,13 @@ def test_small_blocks_hot_anchors_and_waves_change_nothing(spark, monkeypatch, w
     assert bag((row.doc_id, tuple(map(tuple, row.spans))) for row in found) == bag(expected)
 
 
+def test_a_row_that_fills_most_of_the_corpus_is_cut_in_every_copy(spark, small_hot_keys):
+    passage, own = prose(20, 1), prose(20, 2)
+    rows = [(1, passage), *[(2, f"{own} {passage}")] * 300, (2, passage), (3, own)]
+    found = deduplicate(documents(spark, rows))
+    assert bag(found, "doc_id", "kept") == bag((doc_id, kept) for doc_id, _, _, kept in brute_force(rows))
+
+
 def test_cut_texts_stay_valid_and_emptied_rows_go(spark):
     passage = prose(20, 1)
     docs = documents(spark, enumerate([f"Ω{passage}é", f"start é{passage}è end", f"\n{passage}", None, ""], 1))
