@@ -5,6 +5,7 @@ from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import (
     FIRMS,
@@ -15,16 +16,19 @@ from tests.helpers import (
     STAFF,
     day,
     md5,
+    plan_of,
     rows_of,
     staff_rows,
     values_of,
 )
 from vaultloom import LoadOptions, Run, Warehouse, load
+from vaultloom.execution import default_setting
 from vaultloom.functions.sql import with_columns
 from vaultloom.jobs.common import read_table, vault_listing
 from vaultloom.jobs.loads import append_then_cleanup_load
 from vaultloom.model import Rules
 from vaultloom.operators.integrity import orphans
+from vaultloom.operators.skew import HOT_KEY_ROWS_SETTING
 from vaultloom.plans.migration import migrate_link_keys, rebuild_hash_diffs, rekey_hub, rekey_vault
 from vaultloom.plans.subsets import purge_deleted, purge_keys, sample_vault
 from vaultloom.plans.upkeep import (
@@ -212,6 +216,48 @@ def test_rekeying_reaches_through_nested_links_and_merges_histories(spark, wareh
     assert orphans(target, NESTED.tables).isEmpty()
 
 
+def test_a_large_history_is_shuffled_neither_for_its_orphans_nor_for_its_files(spark, warehouse, monkeypatch):
+    plans, insert_into = {}, DataFrameWriter.insertInto
+
+    def recorded(writer, name):
+        plans[name] = plan_of(writer._df)
+        insert_into(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recorded)
+    monkeypatch.setattr("vaultloom.operators.skew.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("vaultloom.warehouse.bulk.LEAST_FILE_ROWS", 0)
+    source = staff_rows(spark, ("ann", "Acme", "A", 1), ("Ann", "Acme", "A", 2), ("Bo", "Acme", "B", 2))
+    target = Warehouse.scratch(spark)
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        load(warehouse, STAFF, source, RUN)
+        rekey_vault(warehouse, target, STAFF, {"persons": Rules(upper=True)}, RUN)
+
+    assert rows_of(target.read(HOMES.layout), "ldts", "hk_person") == [(day(1), md5("ANN")), (day(2), md5("BO"))]
+    assert rows_of(target.read(JOBS.layout), "ldts", "lk_job") == [(day(1), md5("ANN|Acme")), (day(2), md5("BO|Acme"))]
+    assert ["REBALANCE" in plan for name, plan in plans.items() if name.endswith(("`homes`", "`jobs`"))] == [False] * 4
+    assert ["hashpartitioning" in plan for name, plan in plans.items() if "homes_quarantine" in name] == [False]
+
+
+@pytest.mark.parametrize("hot_key_rows", ["1", "10000"])
+def test_rekeying_reduces_lone_and_merged_histories_and_sets_orphans_aside(spark, warehouse, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("vaultloom.warehouse.bulk.LEAST_FILE_ROWS", 0)
+    histories = {"ann": "AB", "Ann": "CAB", "Bo": "AABA", "Cy": "A", "Di": "B"}
+    rows = [(person, "Acme", town, at) for person, towns in histories.items() for at, town in enumerate(towns, 1)]
+    faults = {
+        "persons": lambda rows: rows.where("person != 'Cy'"),
+        "homes": lambda rows: with_columns(rows, {"hk_person": "nullif(hk_person, md5('Di'))", "hdiff": "town"}),
+    }
+    homes, target = STAFF.only("persons", "homes"), Warehouse.scratch(spark)
+    load(warehouse, homes, staff_rows(spark, *rows, *rows), RUN, LoadOptions(blind=True, steps=faults))
+    with default_setting(spark, HOT_KEY_ROWS_SETTING, hot_key_rows):
+        rekey_vault(warehouse, target, homes, {"persons": Rules(upper=True)}, RUN)
+
+    kept = [("ANN", 1, "C"), ("ANN", 2, "B"), ("BO", 1, "A"), ("BO", 3, "B"), ("BO", 4, "A")]
+    expected = sorted((md5(person), day(at), town) for person, at, town in kept)
+    assert rows_of(target.read(HOMES.layout), "hk_person", "ldts", "town") == expected
+    assert values_of(target.table("staff", "homes_quarantine"), "hk_person") == [None, None, md5("Cy"), md5("Cy")]
+
+
 def test_a_requested_purge_that_stopped_is_finished_from_its_record(spark, warehouse, monkeypatch):
     load(warehouse, NESTED, staff_rows(spark, ("Ann", "Acme", "Ulm", 1), ("Ann", "Bolt", "Ulm", 1)), RUN)
     keys = spark.sql("SELECT md5(explode) AS hk_firm FROM explode(array('Acme', 'Acme', 'unknown')) t(explode)")

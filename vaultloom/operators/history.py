@@ -13,7 +13,7 @@ from vaultloom.operators.ranking import first_per_key
 from vaultloom.operators.skew import lookup_small
 from vaultloom.operators.staging import SEQUENCE
 from vaultloom.operators.targets import is_valid, valid_rows
-from vaultloom.operators.timeline import Timeline
+from vaultloom.operators.timeline import Step, Timeline, unchanged
 
 
 def precedence(rows: DataFrame, satellite: Table) -> list[str]:
@@ -44,10 +44,10 @@ def versions(rows: DataFrame, satellite: Table, greatest: Sequence[str] = ()) ->
     return timeline.one_per_time(greatest or precedence(rows, satellite))
 
 
-def changes(rows: DataFrame, satellite: Table, greatest: Sequence[str] = ()) -> DataFrame:
+def changes(rows: DataFrame, satellite: Table, greatest: Sequence[str] = (), arrange: Step = unchanged) -> DataFrame:
     """Reduce unordered rows to the versions at which a key's attributes change."""
     changed = versions(rows, satellite, greatest).changes(state_columns(satellite))
-    return changed.rows().drop(SEQUENCE)
+    return changed.drop(SEQUENCE).rows(arrange)
 
 
 def latest_versions(rows: DataFrame, satellite: Table) -> DataFrame:

@@ -27,6 +27,11 @@ _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The step that does nothing."""
+    return rows
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows ordered by ``time`` within ``keys``. Steps chain, and :meth:`rows` ends the chain.
@@ -60,11 +65,11 @@ class Timeline:
         crowded = len(cuts) < len(shares)
         return cls(keys, time, hot, rows.where(f"NOT {hot.condition}"), sliced, crowded)
 
-    def rows(self) -> DataFrame:
-        """The rows of all keys."""
+    def rows(self, arrange: Step = unchanged) -> DataFrame:
+        """The rows of all keys. ``arrange`` spreads those of ordinary and of hot keys over tasks, each on their own."""
         if self.sliced is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.sliced.drop("_slice"))
+            return arrange(self.ordinary)
+        return arrange(self.ordinary).unionByName(arrange(self.sliced.drop("_slice")))
 
     def where(self, condition: str) -> Timeline:
         """Keep the rows that meet a SQL condition."""

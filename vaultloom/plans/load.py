@@ -23,12 +23,14 @@ from vaultloom.execution import cached, in_parallel, started, union_all
 from vaultloom.functions.sql import literal, quoted
 from vaultloom.model import Descriptor, DescriptorError, Kind, Layout, Run, Table
 from vaultloom.operators.delta import deduplicate, new_keys, place_in_history, satellite_delta
+from vaultloom.operators.history import changes
 from vaultloom.operators.skew import BROADCAST_ROWS
 from vaultloom.operators.staging import SEQUENCE, stage
 from vaultloom.operators.targets import TargetStep, apply_step, candidate_rows, target_rows
 from vaultloom.plans.late_rows import keep_late_rows, late_table
 from vaultloom.plans.setup import set_up
 from vaultloom.warehouse import Snapshot, TableStore
+from vaultloom.warehouse.bulk import DirectWrite
 from vaultloom.warehouse.schemas import check_layout
 
 logger = logging.getLogger(__name__)
@@ -192,17 +194,22 @@ class LoadPlan:
         created = set_up(self._store, list(layouts.values()), extend=self._options.extend_tables)
         self.created = [layout.name for layout in created]
 
-        def prepare(table: Table) -> DataFrame:
+        def prepare(table: Table) -> tuple[DataFrame, DirectWrite]:
             layout = layouts[table.name]
             if self._options.blind or layout in created or not self._store.may_hold_rows(layout):
-                return self._pending(table.name, None)
-            if table.is_satellite and not self._options.place_late_rows:
-                return self._without_late_rows(table, lambda rows: caches.enter_context(cached(rows)))
-            return self._pending(table.name, self._store)
+                if table.parents and not (self._options.blind or one_day):
+                    return self._first_rows(table)
+                rows = self._pending(table.name, None)
+            elif table.is_satellite and not self._options.place_late_rows:
+                rows = self._without_late_rows(table, lambda rows: caches.enter_context(cached(rows)))
+            else:
+                rows = self._pending(table.name, self._store)
+            return rows, DirectWrite(layout)
 
         def append(table: Table) -> None:
-            rows = prepared[due.index(table)].result()
-            self._store.append(layouts[table.name], rows, arranged=one_day)
+            rows, direct = prepared[due.index(table)].result()
+            with direct.settings(rows.sparkSession):
+                self._store.append(layouts[table.name], rows, arranged=one_day or bool(direct))
             logger.info("loaded %s.%s", table.namespace, table.name)
 
         kinds = list(Kind)[: list(Kind).index(self._options.stop_after) + 1]
@@ -253,6 +260,14 @@ class LoadPlan:
             return place_in_history(rows, self._known(store, table, rows, history=True), table)
         return satellite_delta(rows, self._known(store, table, rows), table).inserts
 
+    def _first_rows(self, table: Table) -> tuple[DataFrame, DirectWrite]:
+        """What an empty link or satellite takes. If that is much, the tasks that reduce it also write it."""
+        rows = self.candidates(table.name)
+        direct = DirectWrite.of(rows, table.layout)
+        if table.is_satellite:
+            return changes(rows, table, arrange=direct.arrange), direct
+        return direct.arrange(deduplicate(rows, table)), direct
+
     def _without_late_rows(self, satellite: Table, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Put a satellite's late rows into its side table, and return its pending ones."""
         rows = self.candidates(satellite.name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,16 @@ from vaultloom.functions.hashing import add_hashes
 from vaultloom.functions.sql import literal, quoted, with_columns
 from vaultloom.model import Descriptor, Kind, Rules, Run, Table
 from vaultloom.operators.delta import deduplicate, without_duplicates
+from vaultloom.operators.history import changes, precedence, state_columns
 from vaultloom.operators.marts import business_keys
 from vaultloom.operators.skew import lookup, lookup_small
 from vaultloom.operators.staging import apply_rules, stage
 from vaultloom.operators.targets import candidate_rows, is_valid, with_hash_diff
+from vaultloom.operators.timeline import Step, Timeline
 from vaultloom.plans.load import tiers
 from vaultloom.storage import materialize, temporary_folder
 from vaultloom.warehouse import NumberedTable, TableStore, Warehouse
+from vaultloom.warehouse.bulk import DirectWrite, dense_files
 
 
 def rebuild_hash_diffs(source: TableStore, target: Warehouse, satellite: Table) -> DataFrame:
@@ -56,7 +59,7 @@ def migrate_link_keys(source: TableStore, target: Warehouse, link: Table, run: R
     keys = {hub: business_keys(source.read(hub.layout), hub) for hub in link.parents}
     maps = {hub: _as_map(rows, hub, hub.key, hub.key_fields) for hub, rows in keys.items()}
     rows = materialize(_with_new_keys(source.read(link.layout), link, maps))
-    _write_rekeyed(target, link, rows, run, merge=False)
+    _write_rekeyed(target, link, _with_new_values(rows, link), run, merge=False)
     return (
         rows.where(f"NOT (_new_key <=> {quoted(link.key)})")
         .groupBy(F.col(link.key).alias("old_key"), *link.parent_keys, "_new_key")
@@ -106,28 +109,37 @@ def rekey_vault(
         raise ValueError("a stop between two tables would leave mixed keys; name a new warehouse")
     maps: dict[Table, DataFrame] = {}
 
+    def keep_map(table: Table, keys: DataFrame) -> None:
+        merges_histories = merge_children and any(t.is_satellite and table in t.parents for t in needed)
+        maps[table] = materialize(_with_sharing(keys) if merges_histories else keys, work)
+
     def rekey(table: Table) -> None:
         stored = rows = source.read(table.layout)
         is_affected = any(hub.name in rules for hub in table.hubs)
+        if table.is_satellite and is_affected:
+            _rekey_satellite(target, table, stored, maps[table.parents[0]], run, merge_children, work)
+            return
         if table.kind is Kind.HUB and table in needed:
             keys = _hub_keys(stored, descriptor, table, retained, run)
             own = rules.get(table.name, Rules())
             cleaned = apply_rules(keys, [replace(descriptor.field(name), rules=own) for name in table.key_fields])
             cleaned = add_hashes(cleaned.where(is_valid(cleaned, table)), {"_new_key": table.key_fields})
             new_key = "_new_key" if is_affected else table.key
-            maps[table] = materialize(_as_map(cleaned, table, new_key, table.key_fields), work)
-        if table in needed:
-            rows = _with_new_keys(stored, table, maps)
+            keep_map(table, _as_map(cleaned, table, new_key, table.key_fields))
+            rows = _with_new_values(_with_new_keys(stored, table, maps), table)
         if table.kind is Kind.LINK and table in needed:
-            rows = materialize(rows, work)
-            maps[table] = materialize(_link_map(rows, table), work)
+            # Only a link beneath this one hashes its business keys again.
+            is_nested = any(t.kind is Kind.LINK and table in t.parents for t in needed)
+            values = _value_columns(table) if is_nested else []
+            rows = materialize(_with_new_values(_with_new_keys(stored, table, maps), table, values), work)
+            keep_map(table, _link_map(rows, table, values))
         if is_affected:
             _write_rekeyed(target, table, rows, run, merge_children or not table.parents)
         else:
             target.replace(table.layout, stored)
 
     needed = _with_ancestors(t for name in rules for t in descriptor.beneath(descriptor.table(name)))
-    with temporary_folder(target.spark) as work:
+    with temporary_folder(target.spark) as work, dense_files(target.spark):
         for tier in tiers(descriptor.tables):
             in_parallel(target.spark, rekey, tier)
         listed = (
@@ -153,21 +165,27 @@ def _hub_keys(stored: DataFrame, descriptor: Descriptor, hub: Table, retained: D
 
 def _as_map(rows: DataFrame, table: Table, new_key: str, values: Iterable[str]) -> DataFrame:
     """``old_key``, and as ``_new`` its new ``key`` with the values ``v0``, ``v1`` and so on that it hashes."""
-    numbered = ", ".join(f"{quoted(name)} AS v{n}" for n, name in enumerate(values))
-    return rows.selectExpr(f"{quoted(table.key)} AS old_key", f"struct({quoted(new_key)} AS key, {numbered}) AS _new")
+    numbered = "".join(f", {quoted(name)} AS v{n}" for n, name in enumerate(values))
+    return rows.selectExpr(f"{quoted(table.key)} AS old_key", f"struct({quoted(new_key)} AS key{numbered}) AS _new")
 
 
 def _value_columns(table: Table) -> list[str]:
     return [f"_value_{n}" for n in range(len(table.business_key))]
 
 
-def _link_map(rows: DataFrame, link: Table) -> DataFrame:
+def _link_map(rows: DataFrame, link: Table, values: Sequence[str]) -> DataFrame:
     """A faulty old key that stands for several relations has no new one."""
-    known = _as_map(rows.where("_new_key IS NOT NULL"), link, "_new_key", _value_columns(link))
+    known = _as_map(rows.where("_new_key IS NOT NULL"), link, "_new_key", values)
     choices = known.groupBy("old_key").agg(F.min("_new").alias("_new"), F.max("_new.key").alias("_other"))
     return choices.where("_new.key = _other").drop("_other")
 
 
+def _with_sharing(keys: DataFrame) -> DataFrame:
+    """Note in a map's ``_new.is_shared`` whether another old key has the same new one."""
+    flat = keys.select("old_key", "_new.*").selectExpr("*", "count(*) OVER (PARTITION BY key) > 1 AS is_shared")
+    return flat.select("old_key", F.struct(flat.columns[1:]).alias("_new"))
+
+
 def _with_new_keys(rows: DataFrame, table: Table, maps: Mapping[Table, DataFrame]) -> DataFrame:
     """Add ``_new_key``, which is null if a parent is missing, and the ``_new_<n>`` of each parent."""
     parents = table.parent_keys or {table.key: table}
@@ -183,18 +201,69 @@ def _with_new_keys(rows: DataFrame, table: Table, maps: Mapping[Table, DataFrame
     return with_columns(rows, {"_new_key": f"IF({found}, _new_key, NULL)"})
 
 
-def _write_rekeyed(target: Warehouse, table: Table, rows: DataFrame, run: Run, merge: bool) -> None:
-    """Quarantine the rows without a ``_new_key``, and only then swap in the others."""
+def _with_new_values(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
+    """The table's columns, ``_new_key`` and ``keep``. A row with a new key gets its new parents or business key."""
+    new_values = {column: f"_new_{n}.key" for n, column in enumerate(table.parent_keys)}
+    if table.kind is Kind.HUB:
+        new_values = {name: f"_new_0.v{n}" for n, name in enumerate(table.key_fields) if name in table.attributes}
+    chosen = {name: f"IF(_new_key IS NULL, {quoted(name)}, {new})" for name, new in new_values.items()}
+    return with_columns(rows, chosen).select(*table.layout.columns, "_new_key", *keep)
+
+
+def _rekeyed(rows: DataFrame, table: Table) -> DataFrame:
+    return with_columns(rows.where("_new_key IS NOT NULL"), {table.key: "_new_key"}).select(table.layout.columns)
+
+
+def _quarantine(target: Warehouse, table: Table, rows: DataFrame, run: Run) -> None:
     quarantine = NumberedTable(target, table.namespace, f"{table.name}_quarantine", "job_id")
     # On a repeat of the run, the rows set aside may have left the table already.
     if run.job_id not in quarantine.numbers():
-        quarantine.write(run.job_id, rows.where("_new_key IS NULL").select(table.layout.columns))
-    new_values = {column: f"_new_{n}.key" for n, column in enumerate(table.parent_keys)}
-    if table.kind is Kind.HUB:
-        new_values = {name: f"_new_0.v{n}" for n, name in enumerate(table.key_fields)}
-    rekeyed = with_columns(rows.where("_new_key IS NOT NULL"), {**new_values, table.key: "_new_key"})
-    rekeyed = rekeyed.select(table.layout.columns)
-    target.replace(table.layout, without_duplicates(rekeyed, table, trust_keys=True) if merge else rekeyed)
+        quarantine.write(run.job_id, rows.select(table.layout.columns))
+
+
+def _write_rekeyed(target: Warehouse, table: Table, rows: DataFrame, run: Run, merge: bool) -> None:
+    """Quarantine the rows of a hub or link without a ``_new_key``, and only then swap in the others."""
+    _quarantine(target, table, rows.where("_new_key IS NULL"), run)
+    rekeyed = _rekeyed(rows, table)
+    direct = DirectWrite.of(rekeyed, table.layout) if merge and table.parents else DirectWrite(table.layout)
+    if merge:
+        rekeyed = direct.arrange(without_duplicates(rekeyed, table, trust_keys=True))
+    _replace(target, rekeyed, direct)
+
+
+def _replace(target: Warehouse, rows: DataFrame, direct: DirectWrite) -> None:
+    with direct.settings(rows.sparkSession):
+        target.replace(direct.layout, rows, arranged=bool(direct))
+
+
+def _rekey_satellite(
+    target: Warehouse, satellite: Table, stored: DataFrame, keys: DataFrame, run: Run, merge: bool, work: str
+) -> None:
+    """Like :func:`_write_rekeyed`. Attributes are most of a vault's bytes, so orphans are sought without them."""
+    key, layout = satellite.key, satellite.layout
+    keys = keys.toDF(key, "_new").withColumn("_new_key", F.col("_new.key"))
+    unknown = materialize(stored.select(key).distinct().join(keys, key, "left_anti"), work)
+    orphans = lookup_small(stored, unknown, [key], "left_semi").unionByName(stored.where(F.isnull(key)))
+    _quarantine(target, satellite, orphans, run)
+    if not merge:
+        target.replace(layout, _rekeyed(lookup_small(stored, keys, [key]), satellite))
+        return
+    direct = DirectWrite.of(stored, layout)
+    _replace(target, _merged_histories(stored, satellite, keys, direct.arrange), direct)
+
+
+def _merged_histories(stored: DataFrame, satellite: Table, keys: DataFrame, arrange: Step) -> DataFrame:
+    """The changes of every new key.
+
+    A history that meets no other is reduced under its old key, in the shuffle that joins it to ``keys``.
+    Only the rest is shuffled again.
+    """
+    keys = keys.selectExpr(quoted(satellite.key), "_new_key", "_new.is_shared AS _is_shared")
+    timeline = Timeline.of(stored, [satellite.key], satellite.load_time).join(keys)
+    alone = timeline.where("NOT _is_shared").one_per_time(precedence(stored, satellite))
+    alone = _rekeyed(alone.changes(state_columns(satellite)).rows(arrange), satellite)
+    meeting = _rekeyed(timeline.where("_is_shared").rows(), satellite)
+    return alone.unionByName(changes(meeting, satellite, arrange=arrange))
 
 
 def _key_map(

@@ -151,13 +151,13 @@ class Warehouse(TableStore):
             # A stream writes through a session of its own, which leaves this one's listing stale.
             self.spark.catalog.refreshTable(self.table_name(layout))
 
-    def replace(self, layout: Layout, rows: DataFrame) -> None:
+    def replace(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
         """Make ``rows`` the whole table, all at once. They may be computed from the table."""
         if self.create(layout):
-            self.append(layout, rows)
+            self.append(layout, rows, arranged=arranged)
             return
         state = self._state(layout).changed(folder=unique_name("data"), moved={})
-        self._write_aside(layout, state, rows)
+        self._write_aside(layout, state, rows, arranged)
         self._entry(layout).commit(state)
 
     def replace_partitions(
