@@ -2,12 +2,14 @@
 
 import os
 from datetime import timedelta
+from unittest import mock
 from unittest.mock import Mock
 
 import pytest
 
 from tests.helpers import FIRMS, HOMES, RUN, STAFF, day, rows_of, staff_rows, staff_spec, values_of
 from vaultloom import Descriptor, LoadOptions, load
+from vaultloom.execution import evened
 from vaultloom.operators.staging import stage
 from vaultloom.operators.targets import candidate_rows
 from vaultloom.plans.upkeep import roll_back
@@ -55,6 +57,23 @@ def test_a_streamed_satellite_continues_across_restarts(spark, warehouse):
     ]
 
 
+def test_a_stream_parses_its_load_times_before_the_tables_read_them(spark, warehouse):
+    (batch,) = deliveries(spark, [("A", 1), ("B", 2)])
+    text = batch.selectExpr("person", "town", "IF(town = 'A', ' 2024-01-02', 'noon') AS seen", "string(number)")
+    with mock.patch("vaultloom.streaming.vault.load", side_effect=load) as loading:
+        replay([text], lambda stream, progress: start_vault_load(stream, warehouse, STAFF.only("homes"), progress, RUN))
+    assert loading.call_args.args[2].dtypes[-2:] == [("seen", "timestamp"), ("number", "bigint")]
+    assert rows_of(warehouse.read(HOMES.layout), "ldts", "town") == [(day(2), "A")]
+
+
+def test_a_large_delivery_is_shuffled_only_if_it_lies_in_few_tasks(spark):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 5_000_000, numPartitions=tasks)
+    assert evened(rows) is rows
+    crowded = rows.where("id < 1000")
+    assert (evened(crowded) is crowded) == (spark.sparkContext.defaultParallelism <= 2)
+
+
 def test_indexed_loads_never_read_the_vault(spark, warehouse, monkeypatch):
     store = IndexedWarehouse(warehouse, STAFF.tables)
     first, second = deliveries(spark, [("A", 1), ("B", 3)], [("C", 2), ("B", 4), ("A", 5)])
@@ -76,6 +95,25 @@ def test_a_look_up_opens_no_more_files_as_the_vault_grows(spark, warehouse, size
     assert len(known.inputFiles()) == 1 and spark.read.parquet(*known.inputFiles()).count() < 150
 
 
+def test_only_a_small_batch_picks_its_keys_from_the_index(spark, warehouse):
+    store, homes = IndexedWarehouse(warehouse, [HOMES]), STAFF.only("homes")
+    persons = [str(number) for number in range(10)]
+    first, *later = (staff_rows(spark, *((p, None, town, at) for p in persons)) for at, town in enumerate("ABBA", 1))
+    load(store, homes, first, RUN)
+    frame = type(first)
+    with (
+        mock.patch.object(KeyedTable, "rows_of", autospec=True, side_effect=KeyedTable.rows_of) as look_up,
+        mock.patch.object(frame, "persist", autospec=True, side_effect=frame.persist) as persist,
+    ):
+        for batch in later:
+            load(store, homes, batch, RUN)
+        assert (look_up.call_count, persist.call_count) == (0, len(later))
+        load(store, homes, staff_rows(spark, ("0", None, "A", 5)), RUN)
+        assert look_up.call_count == 1
+    expected = [(day(at), town) for at, town in [(1, "A"), (2, "B"), (4, "A")] for _ in persons]
+    assert rows_of(warehouse.read(HOMES.layout), "ldts", "town") == expected
+
+
 def test_an_index_follows_a_stop_and_other_jobs(spark, warehouse, monkeypatch):
     store, firms = IndexedWarehouse(warehouse, [FIRMS]), STAFF.only("firms")
     (batch,) = deliveries(spark, [("A", 1)])

@@ -12,12 +12,14 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
 _TINY_INPUT_BYTES = 1 << 20
+_LARGE_INPUT_BYTES = 32 << 20
 _ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
@@ -67,8 +69,16 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def evened(rows: DataFrame) -> DataFrame:
-    """Even out the tasks of rows that a filter has left in a few of them, unless they are tiny."""
-    return rows if input_bytes(rows) < _TINY_INPUT_BYTES else rows.hint("rebalance")
+    """Even out the tasks of rows that a filter has left in a few of them, unless they are tiny.
+
+    A large input is counted first, and left where it is if no task has over twice a core's share.
+    """
+    size = input_bytes(rows)
+    if size >= _LARGE_INPUT_BYTES:
+        most, total = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        if total and most * rows.sparkSession.sparkContext.defaultParallelism <= 2 * total:
+            return rows
+    return rows if size < _TINY_INPUT_BYTES else rows.hint("rebalance")
 
 
 @contextmanager

@@ -37,6 +37,16 @@ def stage(source: DataFrame, descriptor: Descriptor, run: Run) -> DataFrame:
     )
 
 
+def type_shared_fields(source: DataFrame, descriptor: Descriptor) -> DataFrame:
+    """Clean and type the fields that every table reads, such as the load time; :func:`stage` does the rest.
+
+    A source that is cached after this step parses them once instead of for each table.
+    """
+    shared = {descriptor.extraction.sequence_field, *(field.name for field in descriptor.required_fields)}
+    fields = [field for field in descriptor.fields if field.name in shared and field.type != "STRING"]
+    return apply_types(apply_rules(source, fields), fields)
+
+
 def apply_rules(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Apply each field's hard rules. A field that is no longer text has had them already."""
     ruled = [field for field in fields if field.rules != Rules()]

@@ -244,8 +244,10 @@ class LoadPlan:
         return replace(layout, schema=StructType([*layout.schema, *added]))
 
     def _known(self, store: TableStore, table: Table, rows: DataFrame, history: bool = False) -> DataFrame:
-        few = table.name not in self._options.steps and sum(self._feed_sizes()) <= BROADCAST_ROWS
-        return store.known(table, rows, few=few, history=history)
+        if table.name in self._options.steps:
+            return store.known(table, rows, few=False, history=history)
+        size = sum(self._feed_sizes())
+        return store.known(table, rows, few=size <= BROADCAST_ROWS, history=history, size=size)
 
     def _pending(self, name: str, store: TableStore | None) -> DataFrame:
         table = self.tables[name]
@@ -272,11 +274,13 @@ class LoadPlan:
         """Put a satellite's late rows into its side table, and return its pending ones."""
         rows = self.candidates(satellite.name)
         delta = satellite_delta(rows, self._known(self._store, satellite, rows), satellite, keep)
-        keep(delta.versions)
-        if not (late := delta.late_versions).isEmpty():
-            history = self._known(self._store, satellite, late, history=True)
-            unchanged = self._options.keep_unchanged_late_rows
-            self.late_rows[satellite.name] = keep_late_rows(self._store, satellite, late, history, unchanged)
+        versions = keep(delta.versions)
+        if (late := delta.late_versions).isEmpty():
+            # Given the cached frame itself, a store that reads it twice need not cache a copy.
+            return versions
+        history = self._known(self._store, satellite, late, history=True)
+        unchanged = self._options.keep_unchanged_late_rows
+        self.late_rows[satellite.name] = keep_late_rows(self._store, satellite, late, history, unchanged)
         return delta.inserts
 
 

@@ -13,6 +13,7 @@ from vaultloom.session import LISTING_TASKS
 from vaultloom.storage import join_path, make_folder, temporary_folder
 
 LIVE_INTERVAL = "15 seconds"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,13 @@ def replay_files(
     """
     spark = deliveries[0].sparkSession
     listing_tasks = str(spark.sparkContext.defaultParallelism)
+    # Deliveries are often stretches of one table, and each should still give every core a split.
+    splits = str(len(deliveries) * spark.sparkContext.defaultParallelism)
     with temporary_folder(spark) as work, default_setting(spark, LISTING_TASKS, listing_tasks):
         landing = make_folder(spark, join_path(work, "landing"))
         for delivery in deliveries:
-            land(evened(delivery), landing)
+            with default_setting(spark, _LEAST_SPLITS, splits):
+                land(evened(delivery), landing)
             start(landing, Progress(join_path(work, "progress"))).awaitTermination()
 
 

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vaultloom.execution import default_setting
 from vaultloom.functions.sql import name_list, quoted
 from vaultloom.model import Descriptor, Field, Run, Table
 from vaultloom.operators.history import versions
-from vaultloom.operators.staging import SEQUENCE
+from vaultloom.operators.staging import SEQUENCE, type_shared_fields
 from vaultloom.operators.upserts import merge_latest
 from vaultloom.plans.load import LoadOptions, load
 from vaultloom.plans.setup import set_up
 from vaultloom.streaming.runner import Progress
 from vaultloom.warehouse import IndexedWarehouse, KeyedTable, TableStore, Warehouse
 
+_COMPRESS_CACHES = "spark.sql.inMemoryColumnarStorage.compressed"
+
 
 def start_vault_load(
     stream: DataFrame,
@@ -48,7 +51,9 @@ def start_vault_load(
     def load_batch(batch: DataFrame, _: int) -> None:
         load(store, descriptor, batch, run, options)
 
-    return progress.for_each_batch(stream, load_batch)
+    # A stream keeps the settings that it starts with. Its caches last for one batch, too short to repay compression.
+    with default_setting(stream.sparkSession, _COMPRESS_CACHES, "false"):
+        return progress.for_each_batch(type_shared_fields(stream, descriptor), load_batch)
 
 
 class History:

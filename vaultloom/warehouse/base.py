@@ -44,11 +44,12 @@ class TableStore(ABC):
         """The table with the columns of ``layout``, in their order."""
         return self.scan(layout).selectExpr(*map(quoted, layout.columns))
 
-    def known(self, table: Table, keys: DataFrame, *, few: bool, history: bool = False) -> DataFrame:
+    def known(self, table: Table, keys: DataFrame, *, few: bool, history: bool = False, size: int = 0) -> DataFrame:
         """At least what a load must know about ``keys``: which are stored, and a satellite's latest states.
 
         With ``history``, the states of all their versions. If the caller has counted the keys and found
-        them ``few``, the stored rows are filtered where they lie, and so never shuffled.
+        them ``few``, the stored rows are filtered where they lie, and so never shuffled. ``size`` is about how
+        many rows ``keys`` has, if the caller knows.
         """
         rows = self.read(table.layout)
         return rows.join(F.broadcast(keys.select(table.key)), table.key, "left_semi") if few else rows

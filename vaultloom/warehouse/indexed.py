@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from vaultloom.warehouse.keyed import SHARD_ROWS, KeyedTable
 
 # A satellite's index has a row for each version, and one more with a null here for the latest.
 _VERSION = "version_time"
+# Up to this many index rows per row of a load, reading them all costs less than picking out the load's keys.
+_ROWS_PER_LOOK_UP = 8
 
 
 class IndexedWarehouse(TableStore):
@@ -51,10 +54,12 @@ class IndexedWarehouse(TableStore):
         index = self._current_index(layout)
         return not index.is_empty if index else self._warehouse.may_hold_rows(layout)
 
-    def known(self, table: Table, keys: DataFrame, *, few: bool, history: bool = False) -> DataFrame:
+    def known(self, table: Table, keys: DataFrame, *, few: bool, history: bool = False, size: int = 0) -> DataFrame:
         if not (index := self._current_index(table.layout)):
             return super().known(table, keys, few=few, history=history)
-        rows = index.rows_of(keys)
+        # An overwritten entry is an earlier version of its key, and so does not alter which is the latest.
+        is_large = not history and index.size <= _ROWS_PER_LOOK_UP * size
+        rows = index.read_runs() if is_large else index.rows_of(keys)
         return rows.where(F.isnull(_VERSION) != history).drop(_VERSION) if table.is_satellite else rows
 
     def append(self, layout: Layout, rows: DataFrame, *, arranged: bool = False) -> None:
@@ -63,10 +68,11 @@ class IndexedWarehouse(TableStore):
             self._warehouse.append(layout, rows, arranged=arranged)
             return
         table, _ = self._indexes[layout.namespace, layout.name]
-        with cached(rows):
+        with nullcontext() if rows.is_cached else cached(rows):
             self._warehouse.append(layout, rows, arranged=arranged)
             entries = rows.select(_indexed_columns(table))
-            index.upsert(_with_latest(entries, table), self._warehouse.edition(layout))
+            at_most = rows.count() * (2 if table.is_satellite else 1)
+            index.upsert(_with_latest(entries, table), self._warehouse.edition(layout), at_most)
 
     def _current_index(self, layout: Layout) -> KeyedTable | None:
         """A table without a journal cannot tell when it changes, and so has no index."""

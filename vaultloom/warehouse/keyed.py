@@ -62,6 +62,11 @@ class KeyedTable:
         """Whether the table has no rows."""
         return not self._runs()
 
+    @property
+    def size(self) -> int:
+        """At most how many rows :meth:`read_runs` gives."""
+        return sum(run.rows for run in self._runs())
+
     @property
     def note(self) -> int | None:
         """What the last change noted with its rows, such as how far a source had got."""
@@ -72,6 +77,10 @@ class KeyedTable:
         runs = self._runs()
         return self._newest(self._scan(runs), runs)
 
+    def read_runs(self) -> DataFrame:
+        """The whole table and some of the rows that it has overwritten, without a shuffle."""
+        return self._scan(self._runs()).drop("_run")
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The rows of the keys in ``keys``, from only their shards."""
         runs = self._runs()
@@ -93,9 +102,12 @@ class KeyedTable:
         with cached(self.rows_of(keys)) as stored:
             self.upsert(combine(stored).select(self._columns).subtract(stored))
 
-    def upsert(self, rows: DataFrame, note: int | None = None) -> None:
-        """Insert or overwrite rows, which must be distinct in their keys, without reading any."""
-        runs = [*self._runs(), *self._write_counted(rows)]
+    def upsert(self, rows: DataFrame, note: int | None = None, at_most: int | None = None) -> None:
+        """Insert or overwrite rows, which must be distinct in their keys, without reading any.
+
+        A caller who knows how many they are ``at_most`` spares them being cached and counted.
+        """
+        runs = [*self._runs(), *self._write_counted(rows, at_most)]
         sizes = [run.rows for run in runs]
         due = next((n for n, size in enumerate(sizes) if _OUTGROWN * size <= sum(sizes[n + 1 :])), None)
         if due is not None:
@@ -137,9 +149,11 @@ class KeyedTable:
     def _newest(self, rows: DataFrame, runs: Sequence[_Run]) -> DataFrame:
         return (first_per_key(rows, self._identity, greatest=["_run"]) if len(runs) > 1 else rows).drop("_run")
 
-    def _write_counted(self, rows: DataFrame) -> list[_Run]:
+    def _write_counted(self, rows: DataFrame, count: int | None = None) -> list[_Run]:
+        if count is not None:
+            return [self._write(rows.select(self._columns), count)] if count else []
         with cached(rows.select(self._columns)) as rows:
-            return [self._write(rows, count)] if (count := rows.count()) else []
+            return self._write_counted(rows, rows.count())
 
     def _write(self, rows: DataFrame, count: int) -> _Run:
         run = _Run(unique_name("run"), count, 1 << ((count - 1) // self._shard_rows).bit_length())
